@@ -11,10 +11,10 @@ WITH text AS (
     FROM {{records}} WHERE data_source = 'price_target_news'
 )
 SELECT response_id, position, record ->> 'symbol' AS symbol,
-    try_cast(concat(
-        published.day, ' ', coalesce(nullif(published.time, ''), '00:00'), coalesce(nullif(published.seconds, ''), ':00'),
-        coalesce(nullif(published.zone, ''), 'Z')
-    ) AS TIMESTAMPTZ) AS published_date,
+    CASE WHEN published.day >= '0001' THEN try_cast(concat(
+        published.day, ' ', coalesce(nullif(published.time, ''), '00:00'),
+        coalesce(nullif(published.seconds, ''), ':00'), coalesce(nullif(published.zone, ''), 'Z')
+    ) AS TIMESTAMPTZ) END AS published_date,
     record ->> 'analystName' AS analyst_name, record ->> 'analystCompany' AS analyst_company,
     prices[1] AS price_target, prices[2] AS adj_price_target, prices[3] AS price_when_posted,
     record ->> 'newsURL' AS news_url, record ->> 'newsTitle' AS news_title,
