@@ -17,8 +17,10 @@ from tickerfold.plans import requests
 from tickerfold.plans.symbols import Symbols, universe
 from tickerfold.session import concurrently
 from tickerfold.sources import staged
+from tickerfold.sources.landing import Landing
 from tickerfold.sources.service import Service
 from tickerfold.sources.store import Store
+from tickerfold.tables import STOCK_PEERS
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,15 @@ def load_files(store: Store, files: DataFrame, run_date: date, datasets: Sequenc
     return concurrently(store.spark, [load, export])[0]
 
 
+def load_landing(store: Store, landing: Landing, run_date: date, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """Load and fold a landing folder's tables. A store without peer lists takes those too. Returns the load report."""
+    report = loading.load_tables(store, {dataset: landing.rows(dataset) for dataset in datasets})
+    loading.fold_tables(store, run_date, datasets)
+    if not store.current(STOCK_PEERS.name):
+        peers.import_edges(store, landing.peers())
+    return report
+
+
 def _load_and_fold(store: Store, rows: DataFrame, run_date: date, datasets: Sequence[Dataset]) -> DataFrame:
     offered = {
         dataset: conform_loose(rows.where(f"extract_name = '{dataset.table_name}'"), dataset) for dataset in datasets

@@ -11,10 +11,10 @@ from tickerfold.datasets import NEWS, RATIOS, STATEMENTS, TRANSCRIPTS
 from tickerfold.functions import bags, ratios
 from tickerfold.functions.literals import literal, literals
 from tickerfold.functions.periods import fiscal_quarter
-from tickerfold.operators.conform import cast_columns, in_declared_types, pick_cells
+from tickerfold.operators.conform import cast_columns, cell, in_declared_types
 from tickerfold.operators.keys import first_per_key, new_rows, union_all, upsert
 from tickerfold.plans.valuation import Valuations
-from tickerfold.tables import FACT_KEY, LINEAGE, Columns, arrival_order, columns
+from tickerfold.tables import FACT_KEY, LINEAGE, arrival_order, columns
 
 ENRICHED_TYPES = tuple(dataset.metric_type for dataset in (*STATEMENTS, RATIOS))
 
@@ -81,13 +81,13 @@ def entries(facts: DataFrame, *keep: str) -> DataFrame:
 
 def unpack(rows: DataFrame, names: Sequence[str], bag: str = "metric_values") -> DataFrame:
     """Add a lower-case double column per name, from a bag held as a map or as JSON text. Case does not matter."""
-    as_map = bags.from_json_text(bag) if dict(rows.dtypes)[bag] == "string" else f"CAST({bag} AS map<string,string>)"
+    as_map = bags.from_json_text(bag) if dict(rows.dtypes)[bag] == "string" else bag
     loose = rows.selectExpr("*", f"{as_map} AS _bag").selectExpr(
         "*", "transform(map_keys(_bag), name -> lower(name)) AS header", "map_values(_bag) AS cells"
     )
-    wanted = [name.lower() for name in names]
-    picked = pick_cells(loose, dict(zip(wanted, wanted)), *rows.columns)
-    return cast_columns(picked, dict.fromkeys(wanted, "double"), *rows.columns)
+    wanted = dict.fromkeys((name.lower() for name in names), "double")
+    picked = loose.selectExpr(*rows.columns, *(f"{cell(name)} AS {name}" for name in wanted))
+    return cast_columns(picked, wanted, *rows.columns)
 
 
 def overview(financial: DataFrame, text: DataFrame, *lineage: str) -> DataFrame:
