@@ -74,12 +74,13 @@ def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame
 
 def append_financial_facts(store: Store, by_type: Mapping[str, DataFrame], valuations: Valuations | None) -> DataFrame:
     """Enrich and append the facts that are not stored yet, and return them. Stored facts keep their bags."""
-    return store.append(FINANCIAL_METRICS, facts.fold_financial(by_type, valuations, store.read(FINANCIAL_METRICS)))
+    stored = store.read_if_written(FINANCIAL_METRICS)
+    return store.append(FINANCIAL_METRICS, facts.fold_financial(by_type, valuations, stored))
 
 
 def append_text_facts(store: Store, by_type: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     """Append the documents that are not stored yet, and return them."""
-    return store.append(TEXT_METRICS, facts.fold_text(by_type, run_date, store.read(TEXT_METRICS)))
+    return store.append(TEXT_METRICS, facts.fold_text(by_type, run_date, store.read_if_written(TEXT_METRICS)))
 
 
 def report_fold(store: Store, by_type: Mapping[str, DataFrame], appended: DataFrame) -> DataFrame:

@@ -5,32 +5,28 @@ Both operators first reduce a company to one entry per day, so the calendar boun
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tickerfold.operators.keys import aggregate, match, union_all, window
 
 
-def nearest_in_year(rows: DataFrame, candidates: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
-    """Add the struct ``name`` with the ``date`` and ``fields`` of each row's best-dated candidate, or null.
+def nearest_in_year(rows: DataFrame, **candidates: DataFrame) -> DataFrame:
+    """Per named set of candidates, add a struct with the ``date`` and values of each row's best-dated one, or null.
 
     A candidate of the same day beats one of the same month, which beats one of the same year. Within a tier the
-    nearest wins, then the earlier. A match may lie ahead but never in another year, and wins even if its fields are
-    null. ``candidates`` must be unique by ``symbol`` and ``date``, which limits a company's year to 366 of them.
+    nearest wins, then the earlier. A match may lie ahead but never in another year, and wins even if its values are
+    null. Candidates must be unique by ``symbol`` and ``date``, which limits a company's year to 366 of them. All
+    lookups join on the same key, so ``rows`` is shuffled once at most.
     """
-    by_year = aggregate(
-        candidates.where("date IS NOT NULL"),
-        ["symbol", "year(date) AS _year"],
-        f"collect_list(struct(date, {', '.join(fields)})) AS _candidates",
-    )
-    ranked = """transform(_candidates, candidate -> struct(
-        month(candidate.date) <> month(date) AS other_month, abs(datediff(candidate.date, date)) AS days_off,
-        candidate AS picked))"""
-    return (
-        rows.selectExpr("*", "year(date) AS _year")
-        .join(by_year, ["symbol", "_year"], "left")
-        .selectExpr(*rows.columns, f"array_min({ranked}).picked AS {name}")
+    joined = rows.selectExpr("*", "year(date) AS _year")
+    for name, offered in candidates.items():
+        fields = ", ".join(["date", *(field for field in offered.columns if field not in ("symbol", "date"))])
+        by_year = aggregate(offered, ["symbol", "year(date) AS _year"], f"collect_list(struct({fields})) AS {name}")
+        joined = joined.join(by_year, ["symbol", "_year"], "left")
+    closeness = """candidate -> struct(month(candidate.date) <> month(date) AS other_month,
+        abs(datediff(candidate.date, date)) AS days_off, candidate AS picked)"""
+    return joined.selectExpr(
+        *rows.columns, *(f"array_min(transform({name}, {closeness})).picked AS {name}" for name in candidates)
     )
 
 

@@ -64,10 +64,16 @@ def correct(stored: DataFrame, by_type: Mapping[str, DataFrame]) -> DataFrame:
 def fold_text(by_type: Mapping[str, DataFrame], run_date: date, stored: DataFrame | None = None) -> DataFrame:
     """One document per company, day and type, from its earliest row, leaving out the keys of ``stored``.
 
-    A document without any date is dated ``run_date``, and one without a fiscal year takes that of its date.
+    A document without a fiscal year takes that of its date. One without any date is dated ``run_date``; a later run
+    knows it by its origin, and does not store it again under its own date.
     """
-    documents = union_all(_documents(kind, rows, run_date) for kind, rows in by_type.items())
-    return new_rows(documents, stored, FACT_KEY, arrival_order(documents.columns)).selectExpr(
+    documents = union_all(_documents(kind, rows) for kind, rows in by_type.items())
+    origin = arrival_order(documents.columns)
+    if stored is not None:
+        unseen = match(documents.where("date IS NULL"), stored, ["symbol", "metric_type", *origin], "left_anti")
+        documents = documents.where("date IS NOT NULL").unionByName(unseen)
+    dated = documents.selectExpr("* EXCEPT (date)", f"coalesce(date, DATE '{run_date}') AS date")
+    return new_rows(dated, stored, FACT_KEY, origin).selectExpr(
         "* EXCEPT (fiscalyear)",
         "coalesce(fiscalyear, year(date)) AS fiscalyear",
         f"{fiscal_quarter('period')} AS fiscalquarter",
@@ -143,10 +149,10 @@ def _pack_facts(facts: DataFrame, by_type: Mapping[str, DataFrame], valuations:
     )
 
 
-def _documents(kind: str, rows: DataFrame, run_date: date) -> DataFrame:
+def _documents(kind: str, rows: DataFrame) -> DataFrame:
     found = {role: [name for name in names if name in rows.columns] for role, names in _TEXT_ROLES[kind].items()}
     placed = {"symbol", "fiscalquarter", *_TEXT_CONTEXT, *_ROLE_COLUMNS, *LINEAGE}
-    dates = ", ".join([*(f"try_cast({name} AS date)" for name in found["date"]), f"DATE '{run_date}'"])
+    dates = ", ".join([*(f"try_cast({name} AS date)" for name in found["date"]), "date(NULL)"])
     return rows.where("symbol IS NOT NULL").selectExpr(
         "symbol",
         f"coalesce({dates}) AS date",

@@ -20,7 +20,7 @@ MARKET_FIELDS = ("enterprisevalue", "numberofshares", "addtotaldebt", "marketcap
 
 def with_market_values(rows: DataFrame, enterprise_values: DataFrame, *fields: str) -> DataFrame:
     """Add the struct ``ev`` with the given fields of the best-dated enterprise value."""
-    return nearest_in_year(rows, history.dated(enterprise_values), fields, "ev")
+    return nearest_in_year(rows, ev=_candidates(enterprise_values, *fields))
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,11 @@ class Valuations:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the structs ``ev`` and ``dcf``, each picked on its own: same day, else same month, else same year."""
-        priced = with_market_values(rows, self.enterprise_values, *MARKET_FIELDS, "stockprice")
-        return nearest_in_year(priced, history.dated(self.cash_flow_models), ["dilutedsharesoutstanding"], "dcf")
+        return nearest_in_year(
+            rows,
+            ev=_candidates(self.enterprise_values, *MARKET_FIELDS, "stockprice"),
+            dcf=_candidates(self.cash_flow_models, "dilutedsharesoutstanding"),
+        )
 
 
 def valuation_matches(statements: DataFrame, valuations: Valuations) -> DataFrame:
@@ -105,5 +108,9 @@ def cash_yield_leaders(cash_flows: DataFrame, enterprise_values: DataFrame, top:
     return leaders.select("quarter_start", "position", "symbol", "date", "fcf_yield")
 
 
+def _candidates(valuations: DataFrame, *fields: str) -> DataFrame:
+    return history.dated(valuations).select(*history.REPORT_KEY, *fields)
+
+
 def _formula_columns(rows: DataFrame) -> list[str]:
     return [*history.REPORT_KEY, *(name for name in rows.columns if name in ORIGIN or name in ratios.INPUT_COLUMNS)]

@@ -30,6 +30,14 @@ class Folder:
         self._file_system.create(self._path_class(self.uri, name), False).close()
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has already listed for a scan. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text), spark).toDF("uri")
+
+
 def no_rows(spark: SparkSession, declared: Columns) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins and unions with it cost nothing."""
     return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in declared.items())} LIMIT 0")

@@ -8,7 +8,7 @@ from tickerfold.datasets import DATASETS
 from tickerfold.functions import csv_text
 from tickerfold.functions.literals import text_map
 from tickerfold.operators.conform import normalize_header
-from tickerfold.sources.files import Folder
+from tickerfold.sources.files import Folder, listed_files
 
 FILE_PREFIX = "substring_index(file_name, '_', 1)"
 
@@ -23,12 +23,15 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     dataset works just like a prefix per dataset.
     """
     root = Folder(spark, path).uri
-    files = spark.read.text(root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     depth = len([part for part in root.split("/") if part])
-    relative = f"regexp_replace(_metadata.file_path, '^(?:[^/]+/+){{{depth}}}', '')"
-    return files.selectExpr(
-        f"replace(url_decode(replace({relative}, '+', '%2B')), '/', '_') AS file_name", "value AS content"
-    )
+    relative = f"regexp_replace(uri, '^(?:[^/]+/+){{{depth}}}', '')"
+    name = f"replace(url_decode(replace({relative}, '+', '%2B')), '/', '_') AS file_name"
+
+    scan = spark.read.load(root, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    filled = scan.selectExpr("_metadata.file_path AS uri", "content").selectExpr(name, "string(content) AS content")
+    # A scan passes over files of zero bytes, but they too have to be reported.
+    empty = listed_files(scan).selectExpr(name, "'' AS content").join(filled, "file_name", "left_anti")
+    return filled.unionByName(empty)
 
 
 def parse_files(files: DataFrame) -> DataFrame:

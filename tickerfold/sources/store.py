@@ -42,9 +42,14 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
+        rows = self.read_if_written(table)
+        return no_rows(self.spark, table.columns) if rows is None else rows
+
+    def read_if_written(self, table: Table) -> DataFrame | None:
+        """The table's current rows, or None, which lets a first load skip all checks against stored keys."""
         loads = self.current(table.name)
         if not loads:
-            return no_rows(self.spark, table.columns)
+            return None
         rows = self._scan(table, loads)
         if table.version and len(loads) > 1:
             rows = first_per_key(rows, table.key, [f"{table.version} DESC"])
@@ -56,9 +61,8 @@ class Store:
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the earliest arrival of each key that the table lacks, and return the added rows."""
-        stored = self.read(table) if self.current(table.name) else None
         keyed = with_missing(rows, table.columns)
-        return self.append(table, new_rows(keyed, stored, table.key, arrival_order(rows.columns)))
+        return self.append(table, new_rows(keyed, self.read_if_written(table), table.key, arrival_order(rows.columns)))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as written."""

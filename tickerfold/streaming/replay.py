@@ -26,7 +26,7 @@ class Feed:
     def deliver(self, deliveries: int) -> Iterator[None]:
         """Land the rows in that many parts of about equal size, pausing after each."""
         shares = [part / deliveries for part in range(1, deliveries)]
-        cuts = self._rows.approxQuantile(self._arrival, shares, 0.01) or [0] * len(shares)
+        cuts = (shares and self._rows.approxQuantile(self._arrival, shares, 0.01)) or [0] * len(shares)
         for low, high in pairwise([None, *map(int, cuts), None]):
             above = "true" if low is None else f"{self._arrival} > {low}"
             up_to = "true" if high is None else f"{self._arrival} <= {high}"
