@@ -21,9 +21,9 @@ _PARSERS = {"double": parse_number, "int": parse_number, "date": parse_date, "ti
 _NUMBER_CHECKS = {"double": finite, "int": whole_number}
 
 
-def cell(name: str, header: str = "header") -> str:
+def cell(name: str) -> str:
     """The expression for a loose row's leftmost cell under ``name``, null if there is none."""
-    return f"get(cells, CAST(array_position({header}, {literal(name)}) AS int) - 1)"
+    return f"get(cells, int(array_position(header, {literal(name)})) - 1)"
 
 
 def normalize_header(rows: DataFrame) -> DataFrame:
@@ -35,9 +35,13 @@ def pick_cells(rows: DataFrame, names: Mapping[str, str], *keep: str) -> DataFra
     """One text column per entry of ``names``, which maps the column to its name in the header, after ``keep``.
 
     Of colliding names the leftmost non-empty cell counts. Absent and empty cells are null.
+
+    Names are searched by their 64-bit hash. Spark computes the shared array of hashes once per row, and its lambda
+    keeps the searches out of whole-stage code, where they would form one method too large for the JVM to compile.
     """
-    filled = rows.selectExpr(*keep, "cells", "zip_with(header, cells, (name, text) -> IF(text <> '', name, NULL)) filled")
-    return filled.selectExpr(*keep, *(f"{cell(name, 'filled')} AS {column}" for column, name in names.items()))
+    filled = "zip_with(header, cells, (name, text) -> IF(text <> '', xxhash64(name), NULL))"
+    positions = {column: f"array_position({filled}, xxhash64({literal(name)}))" for column, name in names.items()}
+    return rows.selectExpr(*keep, *(f"get(cells, int({found}) - 1) AS {column}" for column, found in positions.items()))
 
 
 def in_declared_types(rows: DataFrame, declared: Columns) -> list[str]:

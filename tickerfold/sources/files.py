@@ -33,7 +33,7 @@ class Folder:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that Spark has already listed for a scan. The list never leaves the JVM."""
     spark = scan.sparkSession
-    uris = getattr(spark._jvm, "java.util.Arrays").asList(scan._jdf.inputFiles())
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text), spark).toDF("uri")
 
