@@ -43,10 +43,11 @@ SYMBOLS = ["ZQVORA", "ZQTANU", "zqmeld", "ZQVORA ", "B", "", "O'K$", "Ａ", "\U0
 TEXTS = ["", " padded ", 'say "B", twice: B', "two\r\nlines\n", "back\\slash\\", "é€\U0001f600 ZQTANU", "x" * 40, None]
 PERIODS = ["Q1", "Q2", "Q3", "Q4"] * 4 + ["FY"] * 4 + ["q1", "Q10", "Q", "annual", "", None]
 ODD_NUMBERS = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, -0.0004, -3.0, 2.675, 1e9]
-ODD_DATE_TEXTS = [None, "", "n/a", "2024-02-30", "13/01/2024", "2024-3-1", " 2024-03-01", "0000-01-01", "03/01/2024 9:00"]
+ODD_DATE_TEXTS = [None, "", "n/a", "2024-02-30", "13/01/2024", "2024-3-1", " 2024-03-01"]
+ODD_DATE_TEXTS += ["0000-01-01", "03/01/2024 9:00"]
 ODD_CELLS = [None, "", "N/A", "NaN", "1,200", "12", "1e2", "-.5", "1e999", 2024.0, 7.5, 10**12]
-ODD_BODIES = [None, "", "[]", " [ ] ", "{}", "null", "false", "true", "0", "-0.0", "7", '""', '"text"', "[[]]", "<html>"]
-ODD_BODIES += ["[] junk", "{}{}", '[{"symbol": "B"', '{"Error Message": "Too many calls"}', "[null, {}]"]
+ODD_BODIES = [None, "", "[]", " [ ] ", "{}", "null", "false", "true", "0", "-0.0", "7", '""', '"text"']
+ODD_BODIES += ["[[]]", "<html>", "[] junk", "{}{}", '[{"symbol": "B"', '{"Error Message": "Limit"}', "[null, {}]"]
 QUARTER_ENDS = [date(2020 + (n + 1) // 4, (n + 1) % 4 * 3 + 1, 1) - timedelta(1) for n in range(21)]
 
 
@@ -136,7 +137,8 @@ class _Maker(random.Random):
         return [self.record(dataset, left_out) for _ in range(self.randint(1, 5))]
 
     def responses(self):
-        asked = [*requests.full_run(), *requests.PEER_DATA_RUN, *(requests.PEER_LIST_RUN + requests.PRICE_TARGET_RUN) * 6]
+        asked = [*requests.full_run(), *requests.PEER_DATA_RUN]
+        asked += [*requests.PEER_LIST_RUN, *requests.PRICE_TARGET_RUN] * 6
         rows = []
         for response_id in self.sample(range(5000), 500):
             request = self.choice(asked)
@@ -161,7 +163,8 @@ class _Maker(random.Random):
         rows = []
         for number in range(150):
             dataset = self.choice(DATASETS)
-            records = [self.mostly({"data_source": dataset.source}, [{}], 0.5) | r for r in self.payload(dataset.source)]
+            labels = [{"data_source": dataset.source}, {}]
+            records = [self.choice(labels) | record for record in self.payload(dataset.source)]
             text = io.StringIO()
             writer = csv.DictWriter(text, list(dict.fromkeys(name for record in records for name in record)))
             writer.writeheader()

@@ -91,6 +91,23 @@ def test_resuming_repeats_only_what_failed(spark, store, tmp_path):
     assert requests.outstanding(planned, store.read(FETCH_LOG)).isEmpty()
 
 
+def test_a_fetch_that_stops_keeps_its_finished_waves(spark, store, tmp_path, monkeypatch):
+    transport = FakeTransport(tmp_path)
+    service = HttpService(ADDRESS, KEY, pause=0, wave_size=11, transport=transport)
+    planned = requests.plan(universe(spark, "A"), requests.full_run())
+    append = store.append
+
+    def append_then_stop(table, rows):
+        append(table, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store, "append", append_then_stop)
+        fetching.fetch(store, service, planned)
+    assert 0 < store.read(FETCH_LOG).count() < 33
+    assert fetching.resume(store, service, planned).where("status = 200").count() == len(transport.calls()) == 33
+
+
 def test_one_lane_pauses_between_its_requests(spark, store, tmp_path):
     transport = FakeTransport(tmp_path)
     service = HttpService(ADDRESS, KEY, concurrency=1, pause=0.05, transport=transport)

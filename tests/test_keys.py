@@ -1,5 +1,6 @@
 """Picking and merging rows by key."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -16,6 +17,16 @@ def test_new_rows_skip_stored_keys_and_later_copies(spark):
     assert tuples(new_rows(batch, stored, ["k"], ["seq"])) == [("d2", 2, "first")]
 
 
+@pytest.mark.parametrize(("small_batch_rows", "narrowed"), [(2, True), (1, False)])
+def test_only_a_batch_counted_as_small_is_broadcast(spark, monkeypatch, small_batch_rows, narrowed):
+    monkeypatch.setattr("tickerfold.operators.keys.LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr("tickerfold.operators.keys.SMALL_BATCH_ROWS", small_batch_rows)
+    stored = frame(spark, ROW, (None, 0, "stored"), ("other", 0, "stored"))
+    added = new_rows(frame(spark, ROW, ("", 1, "again"), ("new", 2, "first")), stored, ["coalesce(k, '')"], ["seq"])
+    assert tuples(added, "k") == [("new",)]
+    assert ("strategy=broadcast" in added._jdf.queryExecution().analyzed().toString()) == narrowed
+
+
 def test_keys_can_be_expressions(spark):
     targets = frame(spark, ROW, (None, 1, "x"), ("", 2, "x"), ("Lee", 3, "x"))
     assert sorted(tuples(first_per_key(targets, ["coalesce(k, '')"], ["seq"]), "seq")) == [(1,), (3,)]

@@ -6,7 +6,6 @@ from collections import defaultdict
 from datetime import date, datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.awkward import QUARTER_ENDS
 from tests.support.frames import frame, tuples

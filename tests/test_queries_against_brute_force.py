@@ -153,7 +153,7 @@ def test_metric_bag_export(spark, data_dir):
 def test_peer_groups(spark, data_dir, edges):
     mutual = set(edges) & {(target, source) for source, target in edges}
     members = brute_force.components(brute_force.peer_lists(edges), mutual)
-    expected = [{"symbol": node, "group_symbol": min(group), "group_size": len(group)} for node, group in members.items()]
+    expected = [{"symbol": node, "group_symbol": min(of), "group_size": len(of)} for node, of in members.items()]
     assert_same_rows(peers.peer_groups(spark, data_dir), expected)
 
 
@@ -209,7 +209,8 @@ def test_approx_metric_quantiles(spark, data_dir):
                 groups[row["date"].year, metric].append(value)
     quantiles = valuation.approx_metric_quantiles(spark, data_dir).collect()
 
-    assert sorted(row[:3] for row in quantiles) == sorted((*g, percent) for g in groups for percent in (5, 25, 50, 75, 95))
+    expected_keys = [(*group, percent) for group in groups for percent in (5, 25, 50, 75, 95)]
+    assert sorted(row[:3] for row in quantiles) == sorted(expected_keys)
     for row in quantiles:
         values = np.array(groups[row.year, row.metric])
         assert row.n_values == len(values) and values.min() <= row.value <= values.max()
@@ -227,7 +228,8 @@ def test_implied_discount_rate(spark, data_dir):
     for symbol, years in forecasts.items():
         rows = [years.get(str(year), defaultdict(lambda: math.nan)) for year in range(2025, 2030)]
         flows, last = [row["freecashflow"] for row in rows], rows[-1]
-        growth, value = last["longtermgrowthrate"] / 100, last["price"] * last["dilutedsharesoutstanding"] + last["netdebt"]
+        growth = last["longtermgrowthrate"] / 100
+        value = last["price"] * last["dilutedsharesoutstanding"] + last["netdebt"]
         if symbol is not None and all(flow > 0 for flow in flows) and value > 0 and growth >= 0:
             row = solved.pop(symbol)
             rate = row.implied_rate
@@ -250,5 +252,6 @@ def test_valuation_multiple_model(spark, data_dir):
     expected = []
     for points, design in (zip(*year) for year in years.values() if len(year) >= 10):
         weights = np.linalg.lstsq(np.array(design), np.log([point["multiple"] for point in points]))[0]
-        expected += [point | {"fitted_multiple": math.exp(fit)} for point, fit in zip(points, np.array(design) @ weights)]
+        fitted = np.exp(np.array(design) @ weights)
+        expected += [point | {"fitted_multiple": float(fit)} for point, fit in zip(points, fitted)]
     assert_same_rows(models.valuation_multiple_model(spark, data_dir), expected, tolerance=1e-7)

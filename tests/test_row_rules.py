@@ -72,7 +72,7 @@ def test_a_tie_is_bullish_and_a_missing_price_is_not(spark):
 @pytest.mark.parametrize(
     ("render", "expected"),
     [
-        (formatting.price_text, {2.675: "$2.68", -0.0: "$0.00", -0.001: "$-0.00", 1234567.0: "$1234567.00", None: "N/A"}),
+        (formatting.price_text, {2.675: "$2.68", -0.0: "$0.00", -0.001: "$-0.00", 12345.0: "$12345.00", None: "N/A"}),
         (formatting.millions_text, {1.5e9: "$1500.0M", -250_000.0: "$-0.3M", -1.0: "$-0.0M", 0.0: "N/A", None: "N/A"}),
         (formatting.percent_text, {0.35: "35.0%", 0.0025: "0.3%", -0.0004: "-0.0%", 0.0: "N/A", None: "N/A"}),
     ],

@@ -20,7 +20,7 @@ from tickerfold.tables import FETCH_LOG, FINANCIAL_METRICS, STOCK_PEERS, TEXT_ME
 RUN_DATE = date(2025, 6, 30)
 QUARTER = {"symbol": "A", "date": "2024-03-31", "period": "Q1", "revenue": 100}
 TARGET = {"symbol": "A", "publishedDate": "2024-05-01T10:00:00Z", "priceTarget": 12, "priceWhenPosted": 10}
-# Symbol, dataset, year and period of a request, and the records that answer it.
+REQUEST = ("symbol", "data_source", "year", "period")
 ANSWERS = {
     ("A", "income_statement", 2024, "quarter"): [
         QUARTER | {"ebitdaRatio": 0.5},
@@ -51,7 +51,7 @@ FEW_DATASETS = (INCOME, RATIOS, NEWS)
 def service(spark):
     arrival = {"status": 200, "fetched_at": datetime(2025, 6, 1, tzinfo=timezone.utc)}
     rows = [
-        dict(zip(("symbol", "data_source", "year", "period"), request), response_id=n, body=json.dumps(records)) | arrival
+        dict(zip(REQUEST, request), response_id=n, body=json.dumps(records)) | arrival
         for n, (request, records) in enumerate(ANSWERS.items())
     ]
     return RecordedService(frame(spark, ddl(RESPONSE_COLUMNS), *rows))
@@ -139,7 +139,7 @@ def test_a_store_is_exported_to_a_database_once(spark, loaded):
 def test_a_restart_after_a_stop_neither_loses_nor_repeats_rows(store, service, monkeypatch):
     options = RunOptions("A", run_date=RUN_DATE, datasets=FEW_DATASETS)
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -170,7 +170,8 @@ def test_price_targets_go_before_the_other_modes_and_are_added_once(store, servi
 
 def test_merging_peer_lists_keeps_unmentioned_edges(with_peers, service):
     options = RunOptions("A,CLEARED,FAILED", peers_only=True, staged_only=True)
-    expected = [("A", "B", "Old"), ("A", "C", "Renamed"), ("A", "D", None), ("CLEARED", "B", "Old"), ("FAILED", "B", "Old")]
+    expected = [("A", "B", "Old"), ("A", "C", "Renamed"), ("A", "D", None)]
+    expected += [("CLEARED", "B", "Old"), ("FAILED", "B", "Old")]
     for inserted, updated in ((1, 1), (0, 2)):
         report = runs.run(with_peers, service, options)
         assert sorted(tuples(report)) == [("A", 3, inserted, updated, 1), ("CLEARED", 0, 0, 0, 0)]

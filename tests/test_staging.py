@@ -23,8 +23,9 @@ def written_rows(folder):
 
 
 def extracts(spark, store, **contents):
-    files = frame(spark, "file_name string, content string", *((f"{name}.csv", text) for name, text in contents.items()))
-    return staging.Extracts(store, staged.loose_rows(staging.read_files(store, files)))
+    named = [(f"{name}.csv", text) for name, text in contents.items()]
+    files = frame(spark, "file_name string, content string", *named)
+    return staging.Extracts.of_files(store, staging.read_files(store, files))
 
 
 def stage(spark, store, source, *records):
@@ -55,7 +56,7 @@ def test_a_folder_is_read_file_by_file_and_its_unreadable_files_are_listed(spark
 def test_staging_keeps_every_field_and_replaces_the_earlier_output(spark, store):
     text = ' "a", b\r\nc\\ é '
     first, second = stage(spark, store, "ratios", {"Revenue": 1, "revenue": 2, "a.b`": text}, {"nested": {"x": [1]}})
-    assert [first[name] for name in ("Revenue", "revenue", "a.b`", "symbol", "data_source")] == ["1", "2", text, "A", "ratios"]
+    assert first.items() >= {"Revenue": "1", "revenue": "2", "a.b`": text, "symbol": "A"}.items()
     assert json.loads(second["nested"]) == {"x": [1]}
 
     assert [row["data_source"] for row in stage(spark, store, "dcf", {"year": "2024"})] == ["dcf"]
@@ -68,7 +69,8 @@ def test_the_request_supplies_a_field_only_if_no_record_has_it(spark, store):
 
 def test_extracts_align_columns_by_name_and_replace_earlier_ones(spark, store):
     extracts(spark, store, dcf_A="x\n0\n").write_datasets()
-    written = extracts(spark, store, ratios_A="x,y\n1,2\n", ratios_B="Y,x\n3,4\n", ratios_C="x,z\n5,6\n").write_datasets()
+    files = {"ratios_A": "x,y\n1,2\n", "ratios_B": "Y,x\n3,4\n", "ratios_C": "x,z\n5,6\n"}
+    written = extracts(spark, store, **files).write_datasets()
 
     (folder,) = store.current(staging.EXTRACTS)
     assert written["financial_ratios"].folder == f"{folder}/financial_ratios"

@@ -67,6 +67,19 @@ def test_the_highest_version_of_a_key_shows_before_and_after_compaction(spark, s
     assert len(store.current(table.name)) == 1
 
 
+def test_a_consumer_gets_each_load_until_it_has_finished_with_it(spark, store):
+    def consume(name):
+        with store.consuming([TABLE.name], name) as pending:
+            return sorted(tuples(store.read(TABLE, pending[TABLE.name]), "k"))
+
+    store.append(TABLE, things(spark, ("a", 1)))
+    with pytest.raises(InterruptedError), store.consuming([TABLE.name], "first"):
+        raise InterruptedError
+    assert consume("first") == [("a",)]
+    store.append(TABLE, things(spark, ("b", 2)))
+    assert [consume("first"), consume("first"), consume("second")] == [[("b",)], [], [("a",), ("b",)]]
+
+
 def test_any_value_can_split_a_materialized_table(spark):
     rows = [("", 1), (None, 2), ("../up", 3), ("_hidden", 4), ("é %2F +*", 5), ("007", 6)]
     assert set(tuples(materialize(things(spark, *rows), "k"), "k", "ingest_seq")) == set(rows)

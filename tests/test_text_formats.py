@@ -32,7 +32,8 @@ def corrupted_bodies():
 def test_json_validity_agrees_with_a_strict_parser(spark):
     bodies = [None, *corrupted_bodies()]
     verdicts = evaluate(spark, json_text.is_json("x"), "string", bodies)
-    assert [body for body, ok in zip(bodies, verdicts) if ok == (brute_force.parse_json(body) is brute_force.INVALID)] == []
+    for body, valid in zip(bodies, verdicts):
+        assert valid == (brute_force.parse_json(body) is not brute_force.INVALID), body
 
 
 def test_json_objects_agree_with_a_strict_parser(spark):
@@ -71,4 +72,5 @@ def test_long_texts_are_read_whole(spark):
     speech = 'He said "yes", then\r\nleft. ' * 100_000
     quoted = speech.replace('"', '""')
     assert parsed_files(spark, [f'symbol,content\nA,"{quoted}"\n']) == [(None, [["symbol", "content"], ["A", speech]])]
-    assert evaluate(spark, json_text.objects("x"), "string", [json.dumps([{"content": speech}])]) == [[[("content", speech)]]]
+    body = json.dumps([{"content": speech}])
+    assert evaluate(spark, json_text.objects("x"), "string", [body]) == [[[("content", speech)]]]

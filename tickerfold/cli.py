@@ -133,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--period", choices=catalog.PERIOD_FILTERS, default="quarter")
 
     export = add("export", _export, "Bring a relational database up to date with a store.")
-    export.add_argument("--jdbc-url", required=True, help=f"the login is in {' and '.join(DATABASE_VARIABLES.values())}")
+    login = " and ".join(DATABASE_VARIABLES.values())
+    export.add_argument("--jdbc-url", required=True, help=f"address of the database, whose login is in {login}")
     export.add_argument("--connections", type=int, default=Database.connections, help="use 1 for SQLite")
 
     listing = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())

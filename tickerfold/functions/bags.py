@@ -12,12 +12,15 @@ def pack_arrays(names: str, values: str) -> str:
     return f"map_filter(map_from_arrays({names}, {values}), (name, value) -> value IS NOT NULL)"
 
 
+def values_of(names: Sequence[str], value_type: str) -> str:
+    """The named columns as an array of one type."""
+    values = ", ".join(f"CAST({name} AS {value_type})" for name in names)
+    return f"CAST(array({values}) AS array<{value_type}>)"
+
+
 def pack(names: Sequence[str], value_type: str) -> str:
     """A bag of the named columns, keyed by column name."""
-    if not names:
-        return f"CAST(map() AS map<string,{value_type}>)"
-    values = ", ".join(f"CAST({name} AS {value_type})" for name in names)
-    return pack_arrays(f"array({literals(names)})", f"array({values})")
+    return pack_arrays(f"CAST(array({literals(names)}) AS array<string>)", values_of(names, value_type))
 
 
 def from_json_text(text: str) -> str:

@@ -8,8 +8,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tickerfold.datasets import DATASETS, Dataset
-from tickerfold.operators.keys import union_all
 from tickerfold.sources.database import Database
+from tickerfold.sources.files import literal_rows
 from tickerfold.sources.store import Store
 from tickerfold.tables import FINANCIAL_METRICS, STOCK_PEERS, TEXT_METRICS
 
@@ -38,7 +38,5 @@ def export_store(store: Store, database: Database, datasets: Sequence[Dataset] =
         dated_by = next(name for name in table.key if table.columns.get(name) in ("date", "timestamp"))
         database.append_new(table.name, maps_as_json(store.read(table)), table.key, dated_by)
     database.replace(STOCK_PEERS.name, store.read(STOCK_PEERS))
-    return union_all(
-        database.read(table.name).selectExpr(f"'{table.name}' AS table_name", "count(*) AS n_rows")
-        for table in (*growing, STOCK_PEERS)
-    )
+    counts = [(table.name, database.count(table.name)) for table in (*growing, STOCK_PEERS)]
+    return literal_rows(store.spark, {"table_name": "string", "n_rows": "bigint"}, counts)

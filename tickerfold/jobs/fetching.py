@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from tickerfold.plans import requests
 from tickerfold.plans.responses import archive_entries
+from tickerfold.session import materialize
 from tickerfold.sources.service import RecordedService, Service
 from tickerfold.sources.store import Store
 from tickerfold.tables import FETCH_LOG, Table, columns
@@ -24,9 +28,13 @@ def fetch(store: Store, service: Service, planned: DataFrame) -> DataFrame:
     """Make each planned request once, and return the answers as the store's fetch log now holds them.
 
     A failure is a row with its ``outcome`` (missing, failed or malformed), not an error. Later stages read the
-    log, so nothing they do, and no executor they lose, calls the service again.
+    log, so nothing they do, and no executor they lose, calls the service again. A long plan is fetched in waves
+    that are each logged as they end: a stop or a lost executor costs part of one wave, and `resume` goes on from it.
     """
-    return store.append(FETCH_LOG, service.answer(planned).selectExpr("*", f"{requests.OUTCOME} AS outcome"))
+    n_earlier_loads = len(store.current(FETCH_LOG.name))
+    for wave in _waves(planned, service.wave_size):
+        store.append(FETCH_LOG, service.answer(wave).selectExpr("*", f"{requests.OUTCOME} AS outcome"))
+    return store.read(FETCH_LOG, store.current(FETCH_LOG.name)[n_earlier_loads:])
 
 
 def resume(store: Store, service: Service, planned: DataFrame) -> DataFrame:
@@ -38,3 +46,12 @@ def resume(store: Store, service: Service, planned: DataFrame) -> DataFrame:
 def archive(store: Store, responses: DataFrame) -> None:
     """Keep each request's latest non-empty body as JSON, in a folder per dataset. A newer body replaces the entry."""
     store.append(RAW_ARCHIVE, archive_entries(responses))
+
+
+def _waves(planned: DataFrame, size: int | None) -> Iterable[DataFrame]:
+    n_waves = math.ceil(planned.count() / size) if size else 1
+    if n_waves <= 1:
+        return [planned]
+    wave = f"string(pmod(xxhash64(symbol, request_seq), {n_waves})) AS wave"
+    numbered = materialize(planned.selectExpr("*", wave), "wave")
+    return (numbered.where(f"wave = '{number}'").drop("wave") for number in range(n_waves))

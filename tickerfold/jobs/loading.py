@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tickerfold.datasets import DATASETS, NUMERIC_DATASETS, TEXT_DATASETS, Dataset
+from tickerfold.datasets import CASH_FLOW_MODELS, DATASETS, ENTERPRISE_VALUES, NUMERIC_DATASETS, TEXT_DATASETS, Dataset
 from tickerfold.operators.keys import aggregate, union_all
 from tickerfold.plans import facts, history
 from tickerfold.plans.valuation import Valuations
 from tickerfold.session import concurrently
+from tickerfold.sources.files import literal_rows
 from tickerfold.sources.store import Store
 from tickerfold.tables import FINANCIAL_METRICS, TEXT_METRICS, Table, columns
 
@@ -47,29 +48,16 @@ def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame
     The report has one row per table, even an empty one. Its counts come from reading the tables back.
     """
 
-    def load(dataset: Dataset, rows: DataFrame) -> DataFrame:
-        inserted = load_rows(store, dataset.table, rows)
-        tally = union_all(
-            [
-                rows.selectExpr("IF(symbol IS NULL, 'rejected', 'accepted') AS state"),
-                inserted.selectExpr("'inserted' AS state"),
-                store.read(dataset.table).selectExpr("'stored' AS state"),
-                store.spark.sql("SELECT 'declared' AS state"),
-            ]
+    def load(table: Table, rows: DataFrame) -> Sequence[str | int]:
+        (n_input, n_accepted), inserted = concurrently(
+            store.spark, [rows.selectExpr("count(*)", "count(symbol)").first, partial(load_rows, store, table, rows)]
         )
-        return tally.selectExpr(f"'{dataset.table_name}' AS table_name", "state")
+        n_rows = store.read(table).count()
+        n_inserted = inserted.count() if len(store.current(table.name)) > 1 else n_rows
+        return table.name, n_input, n_input - n_accepted, n_accepted - n_inserted, n_inserted, n_rows
 
-    tallies = concurrently(store.spark, (partial(load, dataset, rows) for dataset, rows in offered.items()))
-    report = aggregate(
-        union_all(tallies),
-        ["table_name"],
-        "count_if(state IN ('accepted', 'rejected')) AS n_input",
-        "count_if(state = 'rejected') AS n_rejected",
-        "count_if(state = 'accepted') - count_if(state = 'inserted') AS n_skipped",
-        "count_if(state = 'inserted') AS n_inserted",
-        "count_if(state = 'stored') AS n_rows",
-    )
-    return store.append(LOAD_REPORTS, report)
+    counts = concurrently(store.spark, (partial(load, dataset.table, rows) for dataset, rows in offered.items()))
+    return store.append(LOAD_REPORTS, literal_rows(store.spark, LOAD_REPORTS.columns, counts))
 
 
 def append_financial_facts(store: Store, by_type: Mapping[str, DataFrame], valuations: Valuations | None) -> DataFrame:
@@ -97,17 +85,25 @@ def report_fold(store: Store, by_type: Mapping[str, DataFrame], appended: DataFr
 
 
 def fold_tables(store: Store, run_date: date, datasets: Sequence[Dataset] = DATASETS) -> None:
-    """Fold the store's typed tables into both fact tables. Absent tables add nothing."""
-    tables = {dataset.metric_type: dataset.table for dataset in datasets}
-
-    def stored(group: Sequence[Dataset]) -> dict[str, DataFrame]:
-        return {member.metric_type: store.read(tables.get(member.metric_type, member.table)) for member in group}
+    """Fold the store's typed tables into both fact tables. Absent tables add nothing.
 
-    def fold_numbers() -> None:
-        numeric = stored(NUMERIC_DATASETS)
-        append_financial_facts(store, numeric, Valuations.among(numeric))
-
-    concurrently(store.spark, [fold_numbers, lambda: append_text_facts(store, stored(TEXT_DATASETS), run_date)])
+    Only the loads that have not been folded yet are read, so a daily run costs what its new rows cost.
+    """
+    declared = {dataset.table_name: dataset.table for dataset in (*DATASETS, *datasets)}
+
+    def fold(group: Sequence[Dataset], into: Table, append: Callable[[Mapping[str, DataFrame]], object]) -> None:
+        kinds = {dataset.table_name: dataset.metric_type for dataset in group}
+        with store.consuming(kinds, into.name) as pending:
+            fresh = {kinds[name]: store.read(declared[name], loads) for name, loads in pending.items() if loads}
+            if fresh:
+                append(fresh)
+
+    valuations = Valuations(store.read(ENTERPRISE_VALUES.table), store.read(CASH_FLOW_MODELS.table))
+    folds = [
+        (NUMERIC_DATASETS, FINANCIAL_METRICS, partial(append_financial_facts, store, valuations=valuations)),
+        (TEXT_DATASETS, TEXT_METRICS, partial(append_text_facts, store, run_date=run_date)),
+    ]
+    concurrently(store.spark, (partial(fold, *arguments) for arguments in folds))
 
 
 def apply_corrections(store: Store, by_type: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,9 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tickerfold.datasets import DATASETS, Dataset
-from tickerfold.functions.literals import text_map
 from tickerfold.jobs import fetching, loading, peers, price_targets, staging
-from tickerfold.operators.conform import conform_loose, normalize_header
+from tickerfold.operators.conform import conform_loose
 from tickerfold.plans import requests
 from tickerfold.plans.symbols import Symbols, universe
 from tickerfold.session import concurrently
@@ -75,13 +74,10 @@ def load_responses(
     Bodies are parsed once. The CSV files and the typed tables are both written from the parsed records, side by side.
     """
     fetched = staging.fetched_rows(responses)
-    table_by_source = text_map({dataset.source: dataset.table_name for dataset in datasets})
-    rows = normalize_header(fetched).selectExpr(
-        "*", f"coalesce({table_by_source}[data_source], data_source) AS extract_name"
-    )
+    rows = staging.normalized_rows(fetched)
 
     def export() -> None:
-        extracts = staging.Extracts(store, rows.selectExpr("*", "request_name AS file_name", "position + 1 AS row_no"))
+        extracts = staging.Extracts.of_records(store, rows)
         concurrently(store.spark, [extracts.write_master, extracts.write_preview, extracts.write_datasets])
 
     steps = [
@@ -95,13 +91,13 @@ def load_responses(
 
 def load_files(store: Store, files: DataFrame, run_date: date, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Load and fold staged CSV files, and write their master extract. Returns the load report."""
-    rows = staged.loose_rows(staging.read_files(store, files))
+    parsed = staging.read_files(store, files)
 
     def export() -> None:
-        extracts = staging.Extracts(store, rows)
+        extracts = staging.Extracts.of_files(store, parsed)
         concurrently(store.spark, [extracts.write_master, extracts.write_preview])
 
-    load = partial(_load_and_fold, store, rows.where("row_no IS NOT NULL"), run_date, datasets)
+    load = partial(_load_and_fold, store, staged.loose_rows(parsed), run_date, datasets)
     return concurrently(store.spark, [load, export])[0]
 
 

@@ -14,10 +14,8 @@ from tickerfold.operators.keys import aggregate, match, top_per_key, union_all
 from tickerfold.operators.ordering import with_position
 from tickerfold.session import materialize
 
-# These keep plans small: the PageRank steps that are chained in one job, and the levels of a search that are read
-# as separate tables before they are merged.
-_STEPS_PER_JOB = 5
-_LEVELS_PER_TABLE = 12
+# Steps that are chained in one job share one shuffle of the edges, but make its plan larger.
+_STEPS_PER_JOB = 4
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -39,16 +37,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     shares = nodes.where("out_degree > 0").selectExpr("node AS src", f"{damping!r}D / out_degree AS share")
     links = materialize(match(edges.where("src <> dst"), shares, ["src"], "inner"))
 
-    current = nodes.selectExpr("node AS src", "0 AS step", "1D AS mass")
-    walked = [current]
+    walked = [nodes.selectExpr("node AS src", "1D AS mass", "0 AS step")]
     for done in range(0, iterations, _STEPS_PER_JOB):
-        steps = []
-        for step in range(done + 1, min(done + _STEPS_PER_JOB, iterations) + 1):
-            moves = match(links, current.drop("step"), ["src"], "inner")
-            current = aggregate(moves, ["dst AS src"], "sum(mass * share) AS mass")
-            steps.append(current.selectExpr("*", f"{step} AS step"))
-        walked.append(materialize(union_all(steps)))
-        current = walked[-1].where(f"step = {done + len(steps)}")
+        n_steps = min(_STEPS_PER_JOB, iterations - done)
+        walked.append(materialize(_walk(links, walked[-1], done, n_steps, "sum(mass * share) AS mass")))
 
     masses = union_all(walked)
     totals = dict(aggregate(masses, ["step"], "sum(mass)").collect())
@@ -61,18 +53,24 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each ``node`` reachable from the nodes of ``origins``, with the fewest ``hops`` and the least such ``origin``."""
-    reached = frontier = materialize(origins.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
-    hops = 0
-    while not frontier.isEmpty():
-        hops += 1
-        steps = match(edges, frontier.selectExpr("node AS src", "origin"), ["src"], "inner")
-        arrivals = aggregate(steps, ["dst AS node"], f"{hops} AS hops", "min(origin) AS origin")
-        frontier = materialize(arrivals.join(reached, "node", "left_anti"))
-        reached = reached.unionByName(frontier)
-        if hops % _LEVELS_PER_TABLE == 0:
-            reached = materialize(reached)
-    return reached
+    """Each ``node`` reachable from those of ``origins``, with the fewest ``hops`` and the least such ``origin``."""
+    reached = materialize(origins.distinct().selectExpr("node AS src", "0 AS step", "node AS origin"))
+    done = 0
+    while not reached.where(f"step = {done}").isEmpty():
+        visits = _walk(edges, reached, done, _STEPS_PER_JOB, "min(origin) AS origin")
+        arrivals = aggregate(visits, ["src"], "min(step) AS step", "min_by(origin, step) AS origin")
+        reached = materialize(reached.unionByName(arrivals.join(reached, "src", "left_anti")))
+        done += _STEPS_PER_JOB
+    return reached.selectExpr("src AS node", "step AS hops", "origin")
+
+
+def _walk(edges: DataFrame, state: DataFrame, done: int, n_steps: int, combine: str) -> DataFrame:
+    """Go on from the nodes of ``state`` at step ``done``: a row per ``step`` and node, which ``combine`` fills."""
+    steps = [state.where(f"step = {done}")]
+    for step in range(done + 1, done + n_steps + 1):
+        moves = match(edges, steps[-1].drop("step"), ["src"], "inner")
+        steps.append(aggregate(moves, ["dst AS src"], combine, f"{step} AS step"))
+    return union_all(steps[1:])
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -119,7 +117,7 @@ def second_neighbours(edges: DataFrame, limit: int, hub_degree: int = 200) -> Da
     onward = edges.selectExpr("src AS dst", "dst AS candidate")
     has_hubs = not hubs.isEmpty()
 
-    ordinary = match(onward, hubs, ["dst"], "left_anti") if has_hubs else onward
+    ordinary = materialize(match(onward, hubs, ["dst"], "left_anti")) if has_hubs else onward
     counts = aggregate(match(edges, ordinary, ["dst"], "inner"), ["src", "candidate"], "count(*) AS n_paths")
     if has_hubs:
         counts = _add_hub_paths(counts, match(edges, hubs, ["dst"], "left_semi"), onward, out_degrees, limit)
@@ -143,10 +141,14 @@ def _add_hub_paths(
     shared = aggregate(match(onward, members, ["dst"], "inner"), ["hub_set", "candidate"], "count(*) AS via_hubs")
     ranking = materialize(with_position(shared, ["hub_set"], [F.desc("via_hubs"), "candidate"]))
 
-    places = hub_sets.join(out_degrees, "src").selectExpr(
-        "src", "hub_set", f"explode(sequence(1, degree + 1 + {limit})) AS position"
+    # Places are joined by the length of their binary number, so a node meets at most twice the places it needs.
+    needs = hub_sets.join(out_degrees, "src").selectExpr("src", "hub_set", f"degree + 1 + {limit} AS n_places")
+    bands = needs.selectExpr("*", "explode(sequence(1, length(bin(n_places)))) AS band")
+    leaders = (
+        match(bands, ranking.selectExpr("*", "length(bin(position)) AS band"), ["hub_set", "band"], "inner")
+        .where("position <= n_places")
+        .selectExpr("src", "candidate", "via_hubs AS n_paths")
     )
-    leaders = match(places, ranking, ["hub_set", "position"], "inner").selectExpr("src", "candidate", "via_hubs n_paths")
     completed = match(match(counts, hub_sets, ["src"]), ranking, ["hub_set", "candidate"]).selectExpr(
         "src", "candidate", "n_paths + coalesce(via_hubs, 0) AS n_paths"
     )

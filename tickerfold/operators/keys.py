@@ -11,6 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LARGE_TABLE_BYTES = 1 << 30
+SMALL_BATCH_ROWS = 1_000_000
+
 
 def window(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """An ``OVER`` clause."""
@@ -57,9 +60,17 @@ def match(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "le
 
 
 def new_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in ``batch`` that is not stored yet. Only the keys of ``stored`` are read."""
+    """The first row of each key in ``batch`` that is not stored yet. Only the keys of ``stored`` are read.
+
+    An anti join would shuffle all keys of a large table for the sake of a small batch. So a batch is counted first,
+    and if it is small its keys are broadcast to pick the few stored ones that matter during the scan.
+    """
     firsts = first_per_key(batch, keys, order)
-    return firsts if stored is None else match(firsts, stored, keys, "left_anti")
+    if stored is None:
+        return firsts
+    if _planned_bytes(stored) > LARGE_TABLE_BYTES and batch.count() <= SMALL_BATCH_ROWS:
+        stored = match(stored, F.broadcast(batch), keys, "left_semi")
+    return match(firsts, stored, keys, "left_anti")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,3 +92,7 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 def replace_groups(stored: DataFrame, groups: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with every row of the listed ``groups`` swapped for ``members``. A group may end up empty."""
     return match(stored, groups, keys, "left_anti").unionByName(members, allowMissingColumns=True)
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

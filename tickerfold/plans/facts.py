@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from tickerfold.functions import bags, ratios
 from tickerfold.functions.literals import literal, literals
 from tickerfold.functions.periods import fiscal_quarter
 from tickerfold.operators.conform import cast_columns, cell, in_declared_types
-from tickerfold.operators.keys import first_per_key, new_rows, union_all, upsert
+from tickerfold.operators.keys import first_per_key, match, new_rows, union_all, upsert
 from tickerfold.plans.valuation import Valuations
 from tickerfold.tables import FACT_KEY, LINEAGE, arrival_order, columns
 
@@ -112,28 +112,34 @@ def _measures(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "double" or name in _ANALYST_COUNTS]
 
 
+def _leftovers(rows: DataFrame) -> list[str]:
+    placed = {*FACT_KEY, *_CONTEXT, *LINEAGE, *_FILING_DETAILS, *_measures(rows)}
+    return [name for name in rows.columns if name not in placed]
+
+
 def _unpacked_facts(by_type: Mapping[str, DataFrame]) -> DataFrame:
-    """All types in one shape. Measures travel as a bare array, so that shuffles do not carry their names."""
+    """All types in one shape. Values travel as bare arrays, so that sorts and shuffles do not carry their names."""
 
     def reshape(kind: str, rows: DataFrame) -> DataFrame:
-        measures = _measures(rows)
-        placed = {*FACT_KEY, *_CONTEXT, *LINEAGE, *_FILING_DETAILS, *measures}
         return rows.where("symbol IS NOT NULL").selectExpr(
             "symbol",
             "date",
             f"{literal(kind)} AS metric_type",
             *in_declared_types(rows, _CONTEXT),
             *(name for name in rows.columns if name in LINEAGE or name in ratios.INPUT_COLUMNS),
-            f"CAST(array({', '.join(measures)}) AS array<double>) AS measures",
-            f"{bags.pack([name for name in rows.columns if name not in placed], 'string')} AS attributes",
+            f"{bags.values_of(_measures(rows), 'double')} AS measures",
+            f"{bags.values_of(_leftovers(rows), 'string')} AS leftovers",
         )
 
     return union_all(reshape(kind, rows) for kind, rows in by_type.items())
 
 
 def _pack_facts(facts: DataFrame, by_type: Mapping[str, DataFrame], valuations: Valuations | None) -> DataFrame:
-    by_kind = ", ".join(f"{literal(kind)}, array({literals(_measures(rows))})" for kind, rows in by_type.items())
-    names, values = f"CAST(map({by_kind})[metric_type] AS array<string>)", "measures"
+    def names_of(chosen: Callable[[DataFrame], list[str]]) -> str:
+        by_kind = ", ".join(f"{literal(kind)}, array({literals(chosen(rows))})" for kind, rows in by_type.items())
+        return f"CAST(map({by_kind}) AS map<string,array<string>>)[metric_type]"
+
+    names, values = names_of(_measures), "measures"
     if valuations:
         derived = ratios.derived_metrics(facts.columns)
         names = f"concat({names}, array({literals(derived)}))"
@@ -144,7 +150,7 @@ def _pack_facts(facts: DataFrame, by_type: Mapping[str, DataFrame], valuations:
         *_CONTEXT,
         f"{fiscal_quarter('period')} AS fiscalquarter",
         f"{bags.pack_arrays(names, values)} AS metric_values",
-        "attributes",
+        f"{bags.pack_arrays(names_of(_leftovers), 'leftovers')} AS attributes",
         *(name for name in facts.columns if name in LINEAGE),
     )
 

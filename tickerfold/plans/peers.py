@@ -14,6 +14,8 @@ from tickerfold.operators.ordering import middle, with_position
 from tickerfold.plans import history
 from tickerfold.tables import FACT_KEY, STOCK_PEERS
 
+_WORD_CHARACTER = "[A-Za-z0-9]"
+
 
 def comparison(edges: DataFrame, ratios: DataFrame, income: DataFrame) -> DataFrame:
     """Every edge whose peer has ratios, with the peer's latest margins and, from its own latest date, revenue."""
@@ -66,13 +68,21 @@ def implied_valuation(edges: DataFrame, trailing: DataFrame, enterprise_values:
 
 
 def mentions(edges: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per edge, how often and in how many of the company's documents the peer's ticker stands as a word."""
-    words = documents.selectExpr(*FACT_KEY, "explode(regexp_extract_all(content, '[A-Za-z0-9]+', 0)) AS peer_symbol")
+    """Per edge, how often and in how many of the company's documents the peer's ticker stands as a word.
+
+    A word is a run of ASCII letters and digits. Whole texts are searched, but only words made of characters that
+    occur in tickers, of which there are 62 at most, are shuffled.
+    """
+    characters = edges.selectExpr(f"explode(regexp_extract_all(peer_symbol, '{_WORD_CHARACTER}', 0))").distinct()
+    alphabet = "".join(sorted(character for (character,) in characters.collect())) or "A"
+    ticker_like = f"(?<!{_WORD_CHARACTER})[{alphabet}]++(?!{_WORD_CHARACTER})"
+    words = documents.selectExpr(*FACT_KEY, f"explode(regexp_extract_all(content, '{ticker_like}', 0)) AS peer_symbol")
     per_document = aggregate(words, [*FACT_KEY, "peer_symbol"], "count(*) AS n")
     per_word = aggregate(
         per_document, STOCK_PEERS.key, "sum(n) AS n_mentions", "count(*) AS n_documents", "max(date) AS last_date"
     )
-    return edges.select(*STOCK_PEERS.key).join(per_word, list(STOCK_PEERS.key), "left").fillna(0)
+    # The planner cannot tell how many rows the words make, so it must not pick them for a broadcast.
+    return edges.select(*STOCK_PEERS.key).join(per_word.hint("merge"), list(STOCK_PEERS.key), "left").fillna(0)
 
 
 def _other_companies(edges: DataFrame) -> DataFrame:

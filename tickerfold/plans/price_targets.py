@@ -140,9 +140,8 @@ def scorecard(targets: DataFrame, enterprise_values: DataFrame, horizon: int = 3
 
 def with_public_results(targets: DataFrame, income: DataFrame) -> DataFrame:
     """Each target with the newest quarterly results filed before its day, so that no later knowledge leaks in."""
-    filings = history.quarterly(income).selectExpr(
-        "symbol", "date_add(fillingdate, 1) AS day", "struct(date AS statement_date, fillingdate, revenue, eps) AS known"
-    )
+    results = "struct(date AS statement_date, fillingdate, revenue, eps)"
+    filings = history.quarterly(income).selectExpr("symbol", "date_add(fillingdate, 1) AS day", f"{results} AS known")
     shown = (*arrival_order(targets.columns), "symbol", "published_date")
     return greatest_until(targets.selectExpr(*shown, f"{DAY} AS day"), filings, "known").select(*shown, "known.*")
 

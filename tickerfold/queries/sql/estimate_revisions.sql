@@ -7,7 +7,8 @@ WITH versions AS (
 SELECT symbol, date, estimatedate, (row_number() OVER w)::INTEGER AS revision_no, revenueavg,
     (revenueavg - lag(revenueavg) OVER w) / nullif(abs(lag(revenueavg) OVER w), 0) AS change,
     CASE WHEN row_number() OVER w > 1
-        THEN (revenueavg - first_value(revenueavg) OVER w) / nullif(abs(first_value(revenueavg) OVER w), 0) END AS drift,
+        THEN (revenueavg - first_value(revenueavg) OVER w) / nullif(abs(first_value(revenueavg) OVER w), 0)
+            END AS drift,
     (revenuehigh - revenuelow) / nullif(abs(revenueavg), 0) AS spread
 FROM versions
 WINDOW w AS (PARTITION BY symbol, date ORDER BY estimatedate)

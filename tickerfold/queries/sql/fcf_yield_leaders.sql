@@ -5,7 +5,8 @@ WITH yields AS (
     WHERE period IN ('Q1', 'Q2', 'Q3', 'Q4') AND freecashflow IS NOT NULL AND marketcapitalization > 0
     QUALIFY row_number() OVER (PARTITION BY symbol, quarter_start ORDER BY date DESC) = 1
 )
-SELECT quarter_start, row_number() OVER (PARTITION BY quarter_start ORDER BY fcf_yield DESC, symbol)::INTEGER AS position,
+SELECT quarter_start,
+    row_number() OVER (PARTITION BY quarter_start ORDER BY fcf_yield DESC, symbol)::INTEGER AS position,
     symbol, date, fcf_yield
 FROM yields
 QUALIFY position <= 10

@@ -1,6 +1,7 @@
 WITH series AS (
     SELECT symbol, date, metric, value, median(value) OVER (PARTITION BY symbol, metric) AS median
-    FROM (UNPIVOT {{quarterly_income}} ON revenue, operatingexpenses, weightedaverageshsout INTO NAME metric VALUE value)
+    FROM (UNPIVOT {{quarterly_income}} ON revenue, operatingexpenses, weightedaverageshsout
+        INTO NAME metric VALUE value)
 )
 SELECT *, median(abs(value - median)) OVER (PARTITION BY symbol, metric) AS mad
 FROM series

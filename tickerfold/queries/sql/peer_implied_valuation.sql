@@ -9,7 +9,8 @@ WITH figures AS (
         WHERE enterprisevalue > 0 GROUP BY ALL
     ) USING (symbol)
 )
-SELECT own.symbol, own.ttm_revenue, count(*) AS n_peers, median(peer.enterprisevalue / peer.ttm_revenue) AS peer_multiple,
+SELECT own.symbol, own.ttm_revenue, count(*) AS n_peers,
+    median(peer.enterprisevalue / peer.ttm_revenue) AS peer_multiple,
     peer_multiple * own.ttm_revenue AS implied_value, own.enterprisevalue
 FROM {{links}} l
 JOIN figures own ON own.symbol = l.symbol

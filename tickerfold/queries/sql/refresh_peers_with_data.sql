@@ -2,7 +2,8 @@ WITH peers AS (
     SELECT peer_symbol, count(DISTINCT symbol) AS n_subjects FROM {{listings}} GROUP BY ALL
 ), wanted AS (
     SELECT *, unnest(['annual', 'quarter']) AS period FROM (
-        SELECT *, unnest(['income_statement', 'balance_sheet_statement', 'cash_flow_statement', 'ratios']) AS data_source
+        SELECT *, unnest(['income_statement', 'balance_sheet_statement', 'cash_flow_statement', 'ratios'])
+            AS data_source
         FROM peers
     )
 )

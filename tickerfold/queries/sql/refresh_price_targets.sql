@@ -1,6 +1,7 @@
 SELECT symbol, published_date, coalesce(analyst_name, '') AS analyst_name, price_target, adj_price_target,
     price_when_posted, coalesce(analyst_company, '') AS analyst_company, news_url, news_title, news_publisher,
-    coalesce(news_base_url, '') AS news_base_url, coalesce(price_target >= price_when_posted, false)::INTEGER AS bullish,
+    coalesce(news_base_url, '') AS news_base_url,
+    coalesce(price_target >= price_when_posted, false)::INTEGER AS bullish,
     ingest_seq IS NULL AS is_new
 FROM (FROM {{finite price_targets}} UNION ALL BY NAME FROM {{fetched_targets}})
 WHERE symbol IS NOT NULL

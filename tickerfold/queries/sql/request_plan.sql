@@ -15,7 +15,8 @@ WITH grid (step, data_source, year, quarter, period, fixed) AS (
     SELECT symbol, unnest((SELECT list(grid) FROM grid), recursive := true)
     FROM (SELECT DISTINCT symbol FROM api_responses)
 )
-SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY step, year, quarter)::INTEGER AS request_seq, data_source,
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY step, year, quarter)::INTEGER AS request_seq,
+    data_source,
     year::INTEGER AS year, quarter::INTEGER AS quarter, period,
     concat_ws('&', fixed, 'period=' || period, 'quarter=' || quarter,
         if(data_source = 'news_press_releases', 'symbols=', 'symbol=') || symbol, 'year=' || year) AS params

@@ -6,7 +6,8 @@ WITH text AS (
         ) AS published,
         list_transform(
             record ->> ['priceTarget', 'adjPriceTarget', 'priceWhenPosted'],
-            lambda v: CASE WHEN regexp_full_match(v, '[-+.\deE]+') AND isfinite(try_cast(v AS DOUBLE)) THEN v::DOUBLE END
+            lambda v: CASE WHEN regexp_full_match(v, '[-+.\deE]+') AND isfinite(try_cast(v AS DOUBLE))
+                THEN v::DOUBLE END
         ) AS prices
     FROM {{records}} WHERE data_source = 'price_target_news'
 )

@@ -4,8 +4,10 @@ WITH landed AS (
         UNION ALL BY NAME SELECT 'ratio' AS metric_type, * FROM {{finite financial_ratios}}
     ) WHERE symbol IS NOT NULL
 ), facts AS (
-    SELECT * EXCLUDE (corrects, fetched_at, data_source, reportedcurrency, fiscalyear, cik, link, fillingdate, accepteddate),
-        CASE WHEN NOT corrects THEN 'kept' WHEN bool_and(corrects) OVER fact THEN 'inserted' ELSE 'replaced' END AS action
+    SELECT * EXCLUDE (corrects, fetched_at, data_source, reportedcurrency, fiscalyear, cik, link,
+        fillingdate, accepteddate),
+        CASE WHEN NOT corrects THEN 'kept' WHEN bool_and(corrects) OVER fact THEN 'inserted'
+            ELSE 'replaced' END AS action
     FROM landed
     WINDOW fact AS (PARTITION BY symbol, date, metric_type)
     QUALIFY row_number() OVER (fact ORDER BY corrects DESC, if(corrects, -ingest_seq, ingest_seq)) = 1

@@ -23,8 +23,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loading the ICU case tables takes seconds per JVM, and only column names are ever lower-cased.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # A full run compiles several hundred projections, far more than the default cache holds.
+    # A full run compiles several hundred projections. These let stages, streams and tasks share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

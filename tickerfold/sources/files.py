@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerfold.functions.literals import literals
 from tickerfold.tables import Columns
 
 
@@ -38,6 +41,14 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text), spark).toDF("uri")
 
 
+def literal_rows(spark: SparkSession, declared: Columns, rows: Iterable[Sequence[str | int]]) -> DataFrame:
+    """A few rows of counts as a frame, without a detour through Python workers."""
+    values = ", ".join(f"({literals(row)})" for row in rows)
+    typed = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items())
+    return spark.sql(f"SELECT {typed} FROM VALUES {values} AS rows({', '.join(declared)})")
+
+
 def no_rows(spark: SparkSession, declared: Columns) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in declared.items())} LIMIT 0")
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in declared.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

@@ -35,7 +35,9 @@ _ANSWER = pa.schema(
 
 
 class Service(Protocol):
-    """Anything that can answer planned requests."""
+    """Anything that can answer planned requests, about ``wave_size`` at a time, or all at once if that is None."""
+
+    wave_size: int | None
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Each request once, with ``response_id``, ``fetched_at``, ``status``, ``body`` and ``error`` added.
@@ -49,6 +51,7 @@ class RecordedService:
     """Answers each request with the latest response to it in a fetch log, to rerun a load without the network."""
 
     log: DataFrame
+    wave_size: int | None = None
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """See `Service.answer`. Picking and joining share one struct key, so bodies are shuffled only once."""
@@ -81,6 +84,7 @@ class HttpService:
     concurrency: int = 3
     pause: float = 1.0
     timeout: float = 30.0
+    wave_size: int | None = 3000
     transport: Callable[[str, float], tuple[int, str]] = http_get
 
     def __post_init__(self) -> None:

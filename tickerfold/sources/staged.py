@@ -67,10 +67,7 @@ def unreadable(parsed: DataFrame) -> DataFrame:
 
 
 def loose_rows(parsed: DataFrame) -> DataFrame:
-    """The rows of the readable files under their normalised header, with ``row_no`` counting from 1.
-
-    A file that is only a header gives one row with a null ``row_no``, since extracts still take its columns.
-    """
+    """The rows of the readable files under their normalised header, with ``row_no`` counting from 1."""
     return _explode_rows(normalize_header(parsed))
 
 
@@ -88,5 +85,6 @@ def _explode_rows(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where("problem IS NULL")
         .selectExpr("file_name", "extract_name", "header", "posexplode_outer(rows) AS (index, cells)")
+        .where("index IS NOT NULL")
         .selectExpr("file_name", "index + 1 AS row_no", "extract_name", "header", "cells")
     )

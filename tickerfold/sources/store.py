@@ -10,8 +10,9 @@ Nothing is ever deleted: `Store.superseded` lists what a retention rule may remo
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from tickerfold.sources.files import Folder, no_rows
 from tickerfold.tables import Table, arrival_order, ddl
 
 _MARKER = "_PUBLISHED"
-_VERSION = re.compile(rf"/snapshot=(\d+)/load=(\d+)(?:/{_MARKER})?$")
+_VERSION = re.compile(r"/snapshot=(\d+)/load=(\d+)(?:/_\w+)?$")
 
 Version = tuple[int, int]
 
@@ -40,21 +41,22 @@ class Store:
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it was never written."""
-        rows = self.read_if_written(table)
-        return no_rows(self.spark, table.columns) if rows is None else rows
-
-    def read_if_written(self, table: Table) -> DataFrame | None:
-        """The table's current rows, or None, which lets a first load skip all checks against stored keys."""
-        loads = self.current(table.name)
+    def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
+        """The table's current rows, or only those of some of its `current` loads. An absent table has none."""
+        loads = self.current(table.name) if loads is None else loads
         if not loads:
-            return None
-        rows = self._scan(table, loads)
+            return no_rows(self.spark, table.columns)
+        reader = self.spark.read.format(table.file_format).schema(ddl(table.columns | {"load": "int"}))
+        rows = reader.option("basePath", loads[0].rpartition("/")[0]).load(list(loads))
         if table.version and len(loads) > 1:
             rows = first_per_key(rows, table.key, [f"{table.version} DESC"])
         return rows.selectExpr(*table.columns)
 
+    def read_if_written(self, table: Table) -> DataFrame | None:
+        """The table's current rows, or None, which lets a first load skip all checks against stored keys."""
+        loads = self.current(table.name)
+        return self.read(table, loads) if loads else None
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``, creating the table if it is absent, and return them as written."""
         return self._write(table, rows, replace=False)
@@ -87,6 +89,18 @@ class Store:
         published = self._versions(name, f"/{_MARKER}")
         return [self._location(name, version) for version in published if version[0] == published[-1][0]]
 
+    @contextmanager
+    def consuming(self, names: Iterable[str], consumer: str) -> Iterator[dict[str, list[str]]]:
+        """Give each table's loads that ``consumer`` has not had yet, and mark them if the block ends without error."""
+        mark = f"_TAKEN_BY_{consumer}"
+        pending = {}
+        for name in names:
+            taken = {self._location(name, version) for version in self._versions(name, f"/{mark}")}
+            pending[name] = [folder for folder in self.current(name) if folder not in taken]
+        yield pending
+        for folder in chain.from_iterable(pending.values()):
+            self._folder.touch(f"{folder}/{mark}")
+
     def superseded(self, name: str) -> list[str]:
         """The folders of older snapshots and of abandoned writes, which no new reader will open."""
         newest = max((load for _, load in self._versions(name, f"/{_MARKER}")), default=0)
@@ -100,11 +114,7 @@ class Store:
             shaped = shaped.sortWithinPartitions(*table.partition_by, *table.sort_by)
         with self.publishing(table.name, replace) as folder:
             shaped.write.format(table.file_format).partitionBy(*table.partition_by).save(folder)
-        return self._scan(table, [folder]).drop("load")
-
-    def _scan(self, table: Table, loads: list[str]) -> DataFrame:
-        reader = self.spark.read.format(table.file_format).schema(ddl(table.columns | {"load": "int"}))
-        return reader.option("basePath", loads[0].rpartition("/")[0]).load(loads)
+        return self.read(table, [folder])
 
     def _versions(self, name: str, suffix: str = "") -> list[Version]:
         found = map(_VERSION.search, self._folder.glob(f"{name}/snapshot=*/load=*{suffix}"))
