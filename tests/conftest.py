@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import awkward
-from tests.support.frames import LIKE_A_CLUSTER, settings
-from tickerfold.session import build_session
+from tests.support.frames import LIKE_A_CLUSTER
+from tickerfold.session import build_session, settings
 from tickerfold.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support.compare")

@@ -1,9 +1,7 @@
-"""Building small DataFrames and changing session settings for a while."""
+"""Building small DataFrames and reading them back."""
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,18 +14,6 @@ LIKE_A_CLUSTER = {
 }
 
 
-@contextmanager
-def settings(spark, changed):
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def frame(spark, schema, *rows):
     """A DataFrame from tuples, or from dicts in which absent columns are null."""
     struct = StructType.fromDDL(schema)

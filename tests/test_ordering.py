@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support.frames import LIKE_A_CLUSTER, frame, settings, tuples
+from tests.support.frames import LIKE_A_CLUSTER, frame, tuples
 from tickerfold.operators.ordering import OrderedGroups, middle, with_position, with_rank_counts
+from tickerfold.session import settings
 
 _CHANCE = random.Random(2)
 ROWS = [

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support.frames import LIKE_A_CLUSTER, settings
+from tests.support.frames import LIKE_A_CLUSTER
 from tickerfold.operators.keys import aggregate, match
 from tickerfold.queries import analysts, loading, peers, valuation
+from tickerfold.session import settings
 
 
 def physical_plan(rows):
