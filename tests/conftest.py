@@ -18,8 +18,8 @@ pytest.register_assert_rewrite("tests.support.compare")
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,awkward",
-        help="landing folders to run the queries on: folders in TEST_DATA_DIR, or the generated 'awkward' and 'empty'",
+        default="sf0.01,awkward1",
+        help="landing folders to run the queries on: in TEST_DATA_DIR, or the generated 'awkward<seed>' and 'empty'",
     )
 
 
@@ -51,17 +51,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def landing_folder(tables, tmp_path_factory):
-    if tables not in ("awkward", "empty"):
+    if not tables.startswith(("awkward", "empty")):
         return str(Path(os.environ["TEST_DATA_DIR"]) / tables)
     folder = tmp_path_factory.mktemp(tables)
-    awkward.write_tables(folder, awkward.make_tables() if tables == "awkward" else {})
+    awkward.write_tables(folder, {} if tables == "empty" else awkward.make_tables(int(tables.removeprefix("awkward"))))
     return str(folder)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def data_dir(spark, tables, landing_folder):
     """Each landing folder in turn. The awkward one is run with the plans that large data gets."""
-    with settings(spark, LIKE_A_CLUSTER if tables == "awkward" else {}):
+    with settings(spark, LIKE_A_CLUSTER if tables.startswith("awkward") else {}):
         yield landing_folder
 
 

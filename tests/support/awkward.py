@@ -61,7 +61,7 @@ def as_arrow(name, rows):
     return pa.Table.from_pylist(rows, pa.schema({column: _ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()}))
 
 
-def make_tables(seed=1):
+def make_tables(seed):
     maker = _Maker(seed)
     sizes = {dataset.table_name: 450 for dataset in NUMERIC_DATASETS} | {"company_texts": 300, "price_targets": 1200}
     tables = {name: maker.landed(name, size) for name, size in sizes.items()}

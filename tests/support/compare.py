@@ -24,14 +24,19 @@ def database(data_dir):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """``actual`` is a DataFrame and ``expected`` a list of dicts. Only floats may differ, within ``tolerance``."""
-    names = actual.columns
+    assert_same_table(actual.toArrow(), expected, tolerance)
+
+
+def assert_same_table(actual, expected, tolerance=1e-9):
+    """The same for an Arrow table."""
+    names = actual.column_names
     assert not expected or sorted(expected[0]) == sorted(names)
-    exact_first = sorted(names, key=lambda name: dict(actual.dtypes)[name] == "double")
+    exact_first = sorted(names, key=lambda name: actual[name].type == "double")
 
     def ordered(rows):
         return sorted(rows, key=lambda row: [_sort_key(row[name]) for name in exact_first])
 
-    found, wanted = ordered(actual.toArrow().to_pylist()), ordered(expected)
+    found, wanted = ordered(actual.to_pylist()), ordered(expected)
     for left, right in zip(found, wanted):
         different = [name for name in names if not _same(left[name], right[name], tolerance)]
         assert not different, f"{different} differ:\n{left}\n{right}"

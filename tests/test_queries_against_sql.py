@@ -1,20 +1,36 @@
 """Every query that SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support.compare import assert_same_rows, database
+from tests.support.compare import assert_same_table, database
 from tickerfold.queries.directory import QUERIES
 from tickerfold.queries.sql import equivalent_sql, has_sql
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started a few at a time: on small tables one alone leaves most cores idle."""
+
+    def run(name):
+        rows = QUERIES[name](spark, data_dir)
+        return rows.dtypes, rows.toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    actual = QUERIES[name](spark, data_dir)
+def test_query_equals_its_sql(results, data_dir, name):
+    dtypes, actual = results[name].result()
     connection = database(data_dir)
     expected = connection.sql(equivalent_sql(name))
 
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(actual, expected.to_arrow_table().to_pylist())
+    assert dtypes == list(zip(expected.columns, types))
+    assert_same_table(actual, expected.to_arrow_table().to_pylist())

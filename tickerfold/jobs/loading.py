@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from tickerfold.datasets import CASH_FLOW_MODELS, DATASETS, ENTERPRISE_VALUES, N
 from tickerfold.operators.keys import aggregate, union_all
 from tickerfold.plans import facts, history
 from tickerfold.plans.valuation import Valuations
-from tickerfold.session import concurrently
+from tickerfold.session import checkpoint, concurrently
 from tickerfold.sources.files import literal_rows
 from tickerfold.sources.store import Store
 from tickerfold.tables import FINANCIAL_METRICS, TEXT_METRICS, Table, columns
@@ -31,15 +32,26 @@ LOAD_AUDIT = Table(
 FOLD_REPORTS = Table("fold_reports", columns(string="metric_type", bigint="n_offered n_appended n_skipped"))
 
 
-def quarantine(store: Store, table: Table, rows: DataFrame) -> None:
-    """Set the rows without a symbol aside, each once."""
-    store.append_new(table.quarantine, rows.where("symbol IS NULL"))
+class Load(NamedTuple):
+    """The rows that a load appended, as written, and how many it rejected."""
 
+    inserted: DataFrame
+    n_rejected: int
 
-def load_rows(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Append the rows whose key the table lacks, quarantine those without a symbol, and return the appended ones."""
+
+def quarantine(store: Store, table: Table, rows: DataFrame) -> int:
+    """Set the rows without a symbol aside, each once, and return how many there are."""
+    rejected = checkpoint(rows.where("symbol IS NULL"))
+    n_rejected = rejected.count()
+    if n_rejected:
+        store.append_new(table.quarantine, rejected)
+    return n_rejected
+
+
+def load_rows(store: Store, table: Table, rows: DataFrame) -> Load:
+    """Append the rows whose key the table lacks, creating it if absent, and quarantine those without a symbol."""
     accept = partial(store.append_new, table, rows.where("symbol IS NOT NULL"))
-    return concurrently(store.spark, [accept, partial(quarantine, store, table, rows)])[0]
+    return Load(*concurrently(store.spark, [accept, partial(quarantine, store, table, rows)]))
 
 
 def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame:
@@ -49,12 +61,11 @@ def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame
     """
 
     def load(table: Table, rows: DataFrame) -> Sequence[str | int]:
-        (n_input, n_accepted), inserted = concurrently(
-            store.spark, [rows.selectExpr("count(*)", "count(symbol)").first, partial(load_rows, store, table, rows)]
-        )
+        n_input = rows.count()
+        inserted, n_rejected = load_rows(store, table, rows)
         n_rows = store.read(table).count()
         n_inserted = inserted.count() if len(store.current(table.name)) > 1 else n_rows
-        return table.name, n_input, n_input - n_accepted, n_accepted - n_inserted, n_inserted, n_rows
+        return table.name, n_input, n_rejected, n_input - n_rejected - n_inserted, n_inserted, n_rows
 
     counts = concurrently(store.spark, (partial(load, dataset.table, rows) for dataset, rows in offered.items()))
     return store.append(LOAD_REPORTS, literal_rows(store.spark, LOAD_REPORTS.columns, counts))

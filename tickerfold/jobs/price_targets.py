@@ -35,7 +35,7 @@ def append_targets(store: Store, responses: DataFrame) -> DataFrame:
 
     def load() -> DataFrame:
         fetched = materialize(price_targets.fetched_targets(responses))
-        inserted = load_rows(store, PRICE_TARGETS.table, fetched)
+        inserted = load_rows(store, PRICE_TARGETS.table, fetched).inserted
         tally = union_all([fetched.selectExpr("symbol", "false AS new"), inserted.selectExpr("symbol", "true AS new")])
         report = aggregate(
             tally.where("symbol IS NOT NULL"),

@@ -111,7 +111,7 @@ def second_neighbours(edges: DataFrame, limit: int, hub_degree: int = 200) -> Da
     ordinary nodes are listed one by one, at most ``hub_degree`` per edge. Paths through hubs, which have more
     edges than that, are counted without being listed. The result is exact for any ``hub_degree``.
     """
-    edges = edges.where("src <> dst")
+    edges = materialize(edges.where("src <> dst"))
     out_degrees = aggregate(edges, ["src"], "count(*) AS degree")
     hubs = out_degrees.where(f"degree > {hub_degree}").selectExpr("src AS dst")
     onward = edges.selectExpr("src AS dst", "dst AS candidate")

@@ -59,18 +59,21 @@ def match(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "le
     return rows.join(keyed, F.expr(same_key), how).drop(*aliases)
 
 
-def new_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in ``batch`` that is not stored yet. Only the keys of ``stored`` are read.
+def narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare ``stored`` for a join with ``batch``: it keeps at least the rows whose key is in the batch.
 
-    An anti join would shuffle all keys of a large table for the sake of a small batch. So a batch is counted first,
-    and if it is small its keys are broadcast to pick the few stored ones that matter during the scan.
+    A join would shuffle all of a large table for the sake of a small batch. So the batch is counted first, and if it
+    is small, its keys are broadcast to pick the few stored rows that matter during the scan.
     """
-    firsts = first_per_key(batch, keys, order)
-    if stored is None:
-        return firsts
     if _planned_bytes(stored) > LARGE_TABLE_BYTES and batch.count() <= SMALL_BATCH_ROWS:
-        stored = match(stored, F.broadcast(batch), keys, "left_semi")
-    return match(firsts, stored, keys, "left_anti")
+        return match(stored, F.broadcast(batch), keys, "left_semi")
+    return stored
+
+
+def new_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key in ``batch`` that is not stored yet. Only the keys of ``stored`` are read."""
+    firsts = first_per_key(batch, keys, order)
+    return firsts if stored is None else match(firsts, narrow(stored, batch, keys), keys, "left_anti")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

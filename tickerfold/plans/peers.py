@@ -25,6 +25,12 @@ def comparison(edges: DataFrame, ratios: DataFrame, income: DataFrame) -> DataFr
     return match(listed, figures.withColumnRenamed("symbol", "peer_symbol"), ["peer_symbol"], "inner")
 
 
+def without_ratios(edges: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The listed peers that `comparison` has to leave out, with the number of companies that miss each."""
+    listed = aggregate(edges, ["peer_symbol"], "count(DISTINCT symbol) AS n_subjects")
+    return listed.join(ratios.selectExpr("symbol AS peer_symbol").distinct(), "peer_symbol", "left_anti")
+
+
 def benchmark(edges: DataFrame, ratios: DataFrame) -> DataFrame:
     """Each company's latest margins, with the range and median of its peers' and its rank among them."""
     latest = history.latest(ratios.where("date IS NOT NULL"))

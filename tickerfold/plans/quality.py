@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tickerfold.functions.numbers import disagree
 from tickerfold.functions.periods import IS_QUARTER
-from tickerfold.operators.keys import aggregate, union_all, window
+from tickerfold.operators.keys import aggregate, match, union_all, window
 from tickerfold.plans import history
 from tickerfold.plans.history import REPORT_KEY
 
@@ -112,3 +112,16 @@ def outliers(rows: DataFrame, metrics: Sequence[str], threshold: int = 10, min_h
         .where(f"n_values >= {min_history} AND mad > 0 AND abs(value - median) > {threshold} * mad")
         .drop("n_values")
     )
+
+
+def ticker_variants(by_table: Mapping[str, DataFrame]) -> DataFrame:
+    """The tickers that are probably misspelt: per table, each one that is not trimmed and in upper case.
+
+    The loader compares tickers exactly, so such rows form a company of their own. ``n_standard_rows`` tells how many
+    rows the same table has under the ``standard`` spelling.
+    """
+    tickers = history.stacked(by_table, "table_name", "symbol")
+    counts = aggregate(tickers, ["table_name", "symbol"], "count(*) AS n_rows")
+    variants = counts.selectExpr("*", "upper(trim(symbol)) AS standard").where("symbol <> standard")
+    standard = counts.selectExpr("table_name", "symbol AS standard", "n_rows AS n_standard_rows")
+    return match(variants, standard, ["table_name", "standard"]).fillna(0)

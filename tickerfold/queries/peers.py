@@ -27,6 +27,12 @@ def peer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.peer_comparison(peer_metrics(spark, data_dir))
 
 
+def unloaded_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed peers that have no ratios yet and so drop out of the comparison: what to fetch next."""
+    landing = Landing(spark, data_dir)
+    return peers.without_ratios(landing.peers(), landing.rows(RATIOS))
+
+
 def peer_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's stored peers in order, with the day each was last updated."""
     return reports.peer_listing(Landing(spark, data_dir).peers())

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerfold.datasets import BALANCE, CASH_FLOW, ENTERPRISE_VALUES, ESTIMATES, INCOME, RATIOS, STATEMENTS
+from tickerfold.datasets import (
+    BALANCE,
+    CASH_FLOW,
+    ENTERPRISE_VALUES,
+    ESTIMATES,
+    INCOME,
+    NUMERIC_DATASETS,
+    RATIOS,
+    STATEMENTS,
+)
 from tickerfold.jobs.loading import LOAD_AUDIT
 from tickerfold.plans import audit, quality
 from tickerfold.sources.landing import Landing
@@ -57,3 +66,8 @@ def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly figures far outside a company's own history, such as wrong units or stray zeros."""
     income = Landing(spark, data_dir).rows(INCOME)
     return quality.outliers(income, ["revenue", "operatingexpenses", "weightedaverageshsout"])
+
+
+def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers that landed padded or in lower case, and so split a company's history in two."""
+    return quality.ticker_variants(Landing(spark, data_dir).by_table(*NUMERIC_DATASETS))

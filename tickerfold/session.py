@@ -31,9 +31,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works on any session of the caller's."""
-    builder = SparkSession.builder.appName("tickerfold").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("tickerfold").config(map={**SETTINGS, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from tickerfold.sources.landing import RESPONSE_COLUMNS, clean, landed_columns
 from tickerfold.sources.store import Store
 from tickerfold.tables import ddl
 
+# A stream copies the session's settings as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
+
 
 def landing_stream(spark: SparkSession, folder: str, dataset: Dataset, **options: str) -> DataFrame:
     """The cleaned rows of the Parquet files that land in ``folder``. ``options`` go to Spark's file source."""
@@ -52,7 +56,7 @@ class StreamJob:
         writer = writer.option("checkpointLocation", f"{self.store.root}/streams/{self.name}")
         spark = self.rows.sparkSession
         state = {"spark.sql.shuffle.partitions": str(self.state_partitions or task_count(spark))}
-        with settings(spark, state if self.output_mode == "update" else {}):
+        with _STARTING, settings(spark, state if self.output_mode == "update" else {}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

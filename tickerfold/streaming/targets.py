@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tickerfold.datasets import PRICE_TARGETS
-from tickerfold.operators.keys import match, union_all
+from tickerfold.operators.keys import match, narrow, union_all
 from tickerfold.plans.price_targets import DAY, WEEK, weekly_sentiment
 from tickerfold.session import concurrently
 from tickerfold.sources.store import Store
@@ -52,8 +52,9 @@ def sentiment(store: Store, targets: DataFrame) -> StreamJob:
     def update(batch: DataFrame) -> None:
         store.append_new(_SENTIMENT_TARGETS, batch)
         touched = batch.selectExpr("symbol", f"{WEEK} AS week_start").distinct()
-        seen = store.read(_SENTIMENT_TARGETS).selectExpr("*", f"{WEEK} AS week_start")
-        store.append(WEEKLY_SENTIMENT, weekly_sentiment(match(seen, touched, WEEKLY_SENTIMENT.key, "left_semi")))
+        week = WEEKLY_SENTIMENT.key
+        seen = narrow(store.read(_SENTIMENT_TARGETS).selectExpr("*", f"{WEEK} AS week_start"), touched, week)
+        store.append(WEEKLY_SENTIMENT, weekly_sentiment(match(seen, touched, week, "left_semi")))
 
     return StreamJob(store, WEEKLY_SENTIMENT.name, _dated(targets), update)
 
@@ -77,7 +78,7 @@ def news_matches(store: Store, news: DataFrame, targets: DataFrame, max_lag_days
         day = ["symbol", "day"]
         touched = following_days(new_days).select(*day).union(new_targets.selectExpr("symbol", DAY)).distinct()
         open_days = following_days(store.read(_NEWS_DAYS)).join(touched, day, "left_semi")
-        seen = store.read(_MATCH_TARGETS).selectExpr("*", f"{DAY} AS day")
+        seen = narrow(store.read(_MATCH_TARGETS).selectExpr("*", f"{DAY} AS day"), touched, day)
         store.append_new(NEWS_MATCHES, match(seen, open_days, day, "inner"))
 
     releases = news.selectExpr("ingest_seq", "symbol", "coalesce(publisheddate, date) AS news_date").dropna()
