@@ -189,7 +189,9 @@ def test_a_shared_peer_is_fetched_once_and_its_staged_files_load(store, service)
     runs.run(store, service, RunOptions("A,B", peers_with_data=True))
     assert store.read(FETCH_LOG).where("symbol = 'D'").count() == 8
 
+    runs.run(store, service, RunOptions("CLEARED", peers_with_data=True))
     runs.run(store, None, RunOptions(staged_only=True, datasets=FEW_DATASETS))
+    assert tuples(store.read(RATIOS.table), "response_id", "position") == [(8, 0)]
     compared = Reader(store).peer_metrics()
     assert tuples(compared, "symbol", "peer_symbol", "grossprofitmargin", "revenue") == [
         ("A", "D", 0.35, 1.5e9),

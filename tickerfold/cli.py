@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--limit", type=int, default=DEFAULT_COUNT, help="default tickers to take when none are given")
     for mode, meaning in _MODES.items():
         run.add_argument(f"--{mode.replace('_', '-')}", action="store_true", help=meaning)
-    run.add_argument("--staged-folder", help="CSV files for --staged-only; by default those last staged")
+    run.add_argument("--staged-folder", help="CSV files for --staged-only; by default the store's own")
     run.add_argument("--service-url", help=f"address of the data service, whose key is in {API_KEY_VARIABLE}")
     run.add_argument("--replay", metavar="LANDING", help="answer requests from this folder's fetch log instead")
     run.add_argument("--concurrency", type=int, default=HttpService.concurrency, help="requests in flight")

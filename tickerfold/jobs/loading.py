@@ -98,7 +98,7 @@ def report_fold(store: Store, by_type: Mapping[str, DataFrame], appended: DataFr
 def fold_tables(store: Store, run_date: date, datasets: Sequence[Dataset] = DATASETS) -> None:
     """Fold the store's typed tables into both fact tables. Absent tables add nothing.
 
-    Only the loads that have not been folded yet are read, so a daily run costs what its new rows cost.
+    Only the loads that have not been folded yet are taken, so a daily run does not go over its history again.
     """
     declared = {dataset.table_name: dataset.table for dataset in (*DATASETS, *datasets)}
 

@@ -26,8 +26,8 @@ from tickerfold.tables import STOCK_PEERS
 class RunOptions:
     """What a run does. If several modes are set, price targets go before peers, and peers before staged files.
 
-    ``replace_peers`` replaces whole peer lists instead of merging them. ``staged_folder`` defaults to what the last
-    run staged. ``resume`` skips the requests that the store's fetch log already answers.
+    ``replace_peers`` replaces whole peer lists instead of merging them. ``staged_folder`` defaults to the store's own
+    staged files. ``resume`` skips the requests that the store's fetch log already answers.
     """
 
     symbols: Symbols = None
@@ -61,7 +61,8 @@ def run(store: Store, service: Service | None, options: RunOptions) -> DataFrame
             peers.stage_peer_statements(store, service, responses)
         return report
     if options.staged_only:
-        files = staged.read_folder(store.spark, options.staged_folder or _last_staged(store))
+        folder = options.staged_folder
+        files = staged.read_folder(store.spark, folder) if folder else staging.staged_files(store)
         return load_files(store, files, options.run_date, options.datasets)
     return load_responses(store, ask(requests.full_run(options.years)), options.run_date, options.datasets)
 
@@ -97,7 +98,7 @@ def load_files(store: Store, files: DataFrame, run_date: date, datasets: Sequenc
         extracts = staging.Extracts.of_files(store, parsed)
         concurrently(store.spark, [extracts.write_master, extracts.write_preview])
 
-    load = partial(_load_and_fold, store, staged.loose_rows(parsed), run_date, datasets)
+    load = partial(_load_and_fold, store, staging.rows_to_load(parsed), run_date, datasets)
     return concurrently(store.spark, [load, export])[0]
 
 
@@ -117,10 +118,3 @@ def _load_and_fold(store: Store, rows: DataFrame, run_date: date, datasets: Sequ
     report = loading.load_tables(store, offered)
     loading.fold_tables(store, run_date, datasets)
     return report
-
-
-def _last_staged(store: Store) -> str:
-    folders = store.current(staging.STAGED)
-    if not folders:
-        raise FileNotFoundError(f"Nothing has been staged in {store.root}; name a folder of CSV files.")
-    return folders[-1]

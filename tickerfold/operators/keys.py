@@ -49,8 +49,8 @@ def match(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "le
     """Join ``other`` to ``rows`` on null-safe keys, keeping the key columns of ``rows``.
 
     This is also the join to use where one key may hold much of ``rows``. Adaptive execution splits a hot key only
-    if both sides come straight from a shuffle. After a plain equi-join with an aggregate on the same keys they do
-    not; with null-safe keys they always do.
+    if both sides come straight from a shuffle. A plain equi-join reuses the partitioning of an aggregate or a window
+    on the same keys, and so cannot be split; a join on null-safe keys does not reuse it.
     """
     aliases = [f"_key{i}" for i in range(len(keys))]
     payload = [name for name in other.columns if name not in keys and how not in ("left_anti", "left_semi")]

@@ -49,6 +49,8 @@ def fold_financial(
 
     def fold(group: Mapping[str, DataFrame], lookup: Valuations | None) -> DataFrame:
         rows = _unpacked_facts(group)
+        if lookup and stored is not None:
+            lookup = lookup.near(rows)
         return _pack_facts(new_rows(rows, stored, FACT_KEY, arrival_order(rows.columns)), group, lookup)
 
     return union_all(fold(group, lookup) for group, lookup in ((enriched, valuations), (plain, None)) if group)

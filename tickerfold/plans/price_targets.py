@@ -33,7 +33,9 @@ _TARGET_RANGE = (
 
 def unique_targets(log: DataFrame) -> DataFrame:
     """Each target once, as it first arrived. The firm, the publisher and the link do not tell targets apart."""
-    return history.first_arrivals(log, PRICE_TARGETS.key)
+    # Sorts compare the first column fastest, and far fewer rows share an instant than share a company.
+    symbol, published, *rest = PRICE_TARGETS.key
+    return history.first_arrivals(log, [published, symbol, *rest])
 
 
 def repair(log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tickerfold.datasets import CASH_FLOW_MODELS, ENTERPRISE_VALUES
 from tickerfold.functions import ratios
 from tickerfold.functions.periods import IS_QUARTER
-from tickerfold.operators.keys import aggregate, top_per_key, union_all
+from tickerfold.operators.keys import aggregate, narrow, top_per_key, union_all
 from tickerfold.operators.lookup import nearest_in_year, tier
 from tickerfold.plans import history
 from tickerfold.tables import FACT_KEY, ORIGIN
@@ -35,6 +35,11 @@ class Valuations:
         """The valuations among datasets given by metric type."""
         return cls(by_type[ENTERPRISE_VALUES.metric_type], by_type[CASH_FLOW_MODELS.metric_type])
 
+    def near(self, batch: DataFrame) -> Valuations:
+        """The same valuations for the companies in ``batch``, without the cost of all others if the batch is small."""
+        tables = (self.enterprise_values, self.cash_flow_models)
+        return Valuations(*(narrow(table, batch, ["symbol"]) for table in tables))
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the structs ``ev`` and ``dcf``, each picked on its own: same day, else same month, else same year."""
         return nearest_in_year(

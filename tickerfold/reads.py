@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerfold.datasets import DATASETS, ESTIMATES, INCOME, MARGINS, PRICE_TARGETS, RATIOS
 from tickerfold.functions.literals import literal
-from tickerfold.operators.keys import union_all
+from tickerfold.operators.keys import narrow, union_all
 from tickerfold.plans import catalog, estimates, facts, peers, reports
 from tickerfold.plans.symbols import Symbols, restrict
 from tickerfold.sources.store import Store
@@ -48,10 +48,11 @@ class Reader:
 
     def peer_metrics(self) -> DataFrame:
         """Each peer's latest margins and revenue. They come from the facts, so corrections show."""
-        all_facts = self.store.read(FINANCIAL_METRICS)
+        edges = self._read(STOCK_PEERS)
+        all_facts = narrow(self.store.read(FINANCIAL_METRICS), edges.selectExpr("peer_symbol AS symbol"), ["symbol"])
         ratios = facts.unpack(_of_type(all_facts, RATIOS.metric_type), MARGINS)
         income = facts.unpack(_of_type(all_facts, INCOME.metric_type), ["revenue"])
-        return peers.comparison(self._read(STOCK_PEERS), ratios, income).orderBy(*STOCK_PEERS.key)
+        return peers.comparison(edges, ratios, income).orderBy(*STOCK_PEERS.key)
 
     def price_targets(self) -> DataFrame:
         """Price targets, undated ones first and then the newest."""
