@@ -61,7 +61,11 @@ def landing_folder(tables, tmp_path_factory):
 @pytest.fixture(scope="module")
 def data_dir(spark, tables, landing_folder):
     """Each landing folder in turn. The awkward one is run with the plans that large data gets."""
-    with settings(spark, LIKE_A_CLUSTER if tables.startswith("awkward") else {}):
+    if not tables.startswith("awkward"):
+        yield landing_folder
+        return
+    with settings(spark, LIKE_A_CLUSTER), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tickerfold.operators.keys.LARGE_TABLE_BYTES", 0)
         yield landing_folder
 
 

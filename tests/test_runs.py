@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
+from tests.support import awkward
 from tests.support.frames import frame, tuples
 from tickerfold import cli
 from tickerfold.datasets import INCOME, NEWS, PRICE_TARGETS, RATIOS
@@ -12,7 +13,7 @@ from tickerfold.jobs import exporting, fetching, loading, price_targets, runs, s
 from tickerfold.jobs.runs import RunOptions
 from tickerfold.reads import Reader
 from tickerfold.sources.database import Database
-from tickerfold.sources.landing import RESPONSE_COLUMNS
+from tickerfold.sources.landing import RESPONSE_COLUMNS, Landing
 from tickerfold.sources.service import RecordedService
 from tickerfold.sources.store import Store
 from tickerfold.tables import FETCH_LOG, FINANCIAL_METRICS, STOCK_PEERS, TEXT_METRICS, ddl
@@ -204,3 +205,21 @@ def test_a_run_says_what_it_lacks(store):
         runs.run(store, None, RunOptions())
     with pytest.raises(FileNotFoundError, match="Nothing has been staged"):
         runs.run(store, None, RunOptions(staged_only=True))
+
+
+def test_the_command_line_loads_a_landing_folder_and_queries_it(spark, store, tmp_path):
+    report = {"ingest_seq": 1, "symbol": "B", "date": RUN_DATE, "netprofitmargin": 0.25}
+    edge = {"id": 1, "symbol": "A", "peer_symbol": "B"}
+    awkward.write_tables(tmp_path, {"financial_ratios": [report], "stock_peers": [edge]})
+    cli.main(["load", "--store", store.root, "--landing", str(tmp_path)])
+    cli.main(["query", "peer_metrics", "--landing", str(tmp_path), "--output", str(tmp_path / "result")])
+
+    written = spark.read.parquet(str(tmp_path / "result"))
+    assert tuples(written) == tuples(Reader(store).peer_metrics())
+    assert tuples(written, "netprofitmargin") == [(0.25,)]
+
+
+def test_a_missing_landed_table_is_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
+    assert Landing(spark, str(tmp_path)).rows(INCOME).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        Landing(spark, str(tmp_path / "misspelt"))
