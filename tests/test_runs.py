@@ -165,10 +165,15 @@ def test_price_targets_go_before_the_other_modes_and_are_added_once(store, servi
     assert tuples(runs.run(store, service, options)) == [("A", 4, 3, 1)]
     assert tuples(runs.run(store, service, options)) == [("A", 4, 0, 4)]
     assert store.read(PRICE_TARGETS.table.quarantine).count() == 1
-    assert tuples(price_targets.repair_targets(store), "n_removed") == [(0,)] * 3
     assert not store.current(STOCK_PEERS.name)
 
 
+def test_a_repair_removes_the_copies_that_another_writer_left(spark, store, service):
+    store.append(PRICE_TARGETS.table, frame(spark, "ingest_seq bigint, symbol string", (2, "B"), (1, "B"), (1, "B")))
+    runs.run(store, service, RunOptions("FAILED", price_targets_only=True, repair_targets=True))
+    assert tuples(price_targets.repair_targets(store), "ingest_seq", "n_removed") == [(1, 0)]
+
+
 def test_merging_peer_lists_keeps_unmentioned_edges(with_peers, service):
     options = RunOptions("A,CLEARED,FAILED", peers_only=True, staged_only=True)
     expected = [("A", "B", "Old"), ("A", "C", "Renamed"), ("A", "D", None)]

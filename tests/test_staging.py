@@ -9,7 +9,7 @@ import pytest
 from tests.support.frames import frame, tuples
 from tickerfold.jobs import staging
 from tickerfold.sources import csv_export, staged
-from tickerfold.sources.landing import RESPONSE_COLUMNS
+from tickerfold.sources.landing import RESPONSE_COLUMNS, Landing
 from tickerfold.tables import ddl
 
 
@@ -37,13 +37,13 @@ def stage(spark, store, source, *records):
 
 
 def test_a_folder_is_read_file_by_file_and_its_unreadable_files_are_listed(spark, store, tmp_path):
-    folder = tmp_path / "staged files"
+    folder = tmp_path / "with a space" / "staged_files"
     (folder / "ratios").mkdir(parents=True)
     contents = {"a+b c.csv": "x,y\n1,2\n", "ratios/part.csv": "y,x\r\n3,4\r\n", "open.csv": 'x\n"1', "empty.csv": ""}
     for name, content in (contents | {"left.csv.tmp": "x\n5\n", "upper.CSV": "x\n6\n"}).items():
         (folder / name).write_text(content, newline="")
 
-    parsed = staging.read_files(store, staged.read_folder(spark, str(folder)))
+    parsed = staging.read_files(store, Landing(spark, str(folder.parent)).staged_files())
     assert set(tuples(staged.cells(parsed), "file_name", "column_name", "value")) == {
         ("a+b c.csv", "x", "1"),
         ("a+b c.csv", "y", "2"),

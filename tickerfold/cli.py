@@ -27,6 +27,7 @@ DATABASE_VARIABLES = {"user": "TICKERFOLD_DB_USER", "password": "TICKERFOLD_DB_P
 
 _MODES = {
     "price_targets_only": "fetch and append price targets only",
+    "repair_targets": "first remove copies from the stored price targets",
     "peers_only": "fetch peer lists and merge them into the stored ones",
     "peers_with_data": "fetch peer lists, and stage each peer's statements and ratios",
     "replace_peers": "fetch peer lists and replace the stored ones",

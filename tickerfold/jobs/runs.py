@@ -26,12 +26,14 @@ from tickerfold.tables import STOCK_PEERS
 class RunOptions:
     """What a run does. If several modes are set, price targets go before peers, and peers before staged files.
 
+    ``repair_targets`` first removes copies from the stored price targets, which only another writer can have left.
     ``replace_peers`` replaces whole peer lists instead of merging them. ``staged_folder`` defaults to the store's own
     staged files. ``resume`` skips the requests that the store's fetch log already answers.
     """
 
     symbols: Symbols = None
     price_targets_only: bool = False
+    repair_targets: bool = False
     peers_only: bool = False
     peers_with_data: bool = False
     replace_peers: bool = False
@@ -52,6 +54,8 @@ def run(store: Store, service: Service | None, options: RunOptions) -> DataFrame
         planned = requests.plan(universe(store.spark, options.symbols), wanted)
         return (fetching.resume if options.resume else fetching.fetch)(store, service, planned)
 
+    if options.repair_targets:
+        price_targets.repair_targets(store)
     if options.price_targets_only:
         return price_targets.append_targets(store, ask(requests.PRICE_TARGET_RUN))
     if options.peers_only or options.peers_with_data or options.replace_peers:

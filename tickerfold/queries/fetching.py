@@ -10,7 +10,7 @@ from tickerfold.operators import records
 from tickerfold.plans import requests, responses
 from tickerfold.plans.symbols import universe
 from tickerfold.sources.landing import Landing
-from tickerfold.sources.service import RecordedService
+from tickerfold.sources.service import RecordedService, Service
 from tickerfold.sources.store import Store
 
 _REQUEST = ("symbol", "request_seq", "data_source", "year", "quarter", "period")
@@ -22,10 +22,10 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.selectExpr(*_REQUEST, f"{bags.as_text('params', '&')} AS params")
 
 
-def rest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+def rest_fetch(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
     """Make every planned request once, recording failures as rows, and return the stored answers."""
     log = Landing(spark, data_dir).responses()
-    answers = fetching.fetch(Store.scratch(spark), RecordedService(log), _full_plan(log))
+    answers = fetching.fetch(Store.scratch(spark), service or RecordedService(log), _full_plan(log))
     usable_body = "IF(outcome = 'ok', body, NULL) AS body"
     return answers.selectExpr("symbol", "request_seq", "data_source", "response_id", "status", "outcome", usable_body)
 

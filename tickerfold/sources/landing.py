@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerfold.datasets import TEXT_DATASETS, Dataset
 from tickerfold.operators.conform import conform
+from tickerfold.sources import staged
 from tickerfold.sources.files import Folder, no_rows
 from tickerfold.tables import Columns, columns, ddl
 
@@ -62,7 +63,9 @@ class Landing:
         return self._read("api_responses", RESPONSE_COLUMNS)
 
     def staged_files(self) -> DataFrame:
-        """Staged CSV files that were packed into a table, one row per file."""
+        """The staged CSV files, one row each: from a ``staged_files`` folder, or as packed into a table."""
+        if self._folder.exists("staged_files"):
+            return staged.read_folder(self.spark, f"{self._folder.uri}/staged_files")
         return self._read("staged_files", columns(string="file_name content"))
 
     def peers(self) -> DataFrame:

@@ -54,11 +54,14 @@ class RecordedService:
     wave_size: int | None = None
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """See `Service.answer`. Picking and joining share one struct key, so bodies are shuffled only once."""
+        """See `Service.answer`. Picking and joining share one struct key, so bodies are shuffled only once.
+
+        They are never broadcast: bodies compress so well that the size of the log says little about theirs.
+        """
         request = f"struct({', '.join(REQUEST_KEY)}) AS request"
         logged = self.log.selectExpr(request, "response_id", "fetched_at", "status", "body", "string(NULL) AS error")
         latest = first_per_key(logged, ["request"], ["response_id DESC"])
-        return requests.selectExpr("*", request).join(latest, "request", "left").drop("request")
+        return requests.selectExpr("*", request).join(latest.hint("merge"), "request", "left").drop("request")
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
