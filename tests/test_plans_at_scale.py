@@ -7,7 +7,7 @@ import pytest
 from tests.support.frames import LIKE_A_CLUSTER
 from tickerfold.operators.keys import aggregate, match
 from tickerfold.queries import analysts, loading, peers, valuation
-from tickerfold.session import settings
+from tickerfold.session import settings, spread_text
 
 
 def physical_plan(rows):
@@ -49,3 +49,10 @@ def test_a_hot_key_is_split_when_matched_with_an_aggregate(spark, how):
         joined = match(rows, aggregate(rows, ["k"], "count(*) AS n"), ["k"], how)
         assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize(("size", "shuffled"), [(100_000, False), (3_000_000, True), (10**14, False)])
+def test_text_is_spread_only_when_its_scan_would_leave_cores_idle(spark, monkeypatch, size, shuffled):
+    monkeypatch.setattr("tickerfold.session.planned_bytes", lambda _: size)
+    monkeypatch.setattr("tickerfold.session.task_count", lambda _: 8)
+    assert ("Exchange" in physical_plan(spread_text(spark.range(9)))) == shuffled

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerfold.session import planned_bytes
+
 LARGE_TABLE_BYTES = 1 << 30
 SMALL_BATCH_ROWS = 1_000_000
 
@@ -65,7 +67,7 @@ def narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     A join would shuffle all of a large table for the sake of a small batch. So the batch is counted first, and if it
     is small, its keys are broadcast to pick the few stored rows that matter during the scan.
     """
-    if _planned_bytes(stored) > LARGE_TABLE_BYTES and batch.count() <= SMALL_BATCH_ROWS:
+    if planned_bytes(stored) > LARGE_TABLE_BYTES and batch.count() <= SMALL_BATCH_ROWS:
         return match(stored, F.broadcast(batch), keys, "left_semi")
     return stored
 
@@ -95,7 +97,3 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 def replace_groups(stored: DataFrame, groups: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with every row of the listed ``groups`` swapped for ``members``. A group may end up empty."""
     return match(stored, groups, keys, "left_anti").unionByName(members, allowMissingColumns=True)
-
-
-def _planned_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

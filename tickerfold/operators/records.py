@@ -9,6 +9,7 @@ from tickerfold.functions import json_text
 from tickerfold.functions.numbers import bullish, finite
 from tickerfold.functions.parsing import parse_number
 from tickerfold.operators.conform import cast_columns
+from tickerfold.session import spread_text
 
 # What a request can tell about its records.
 REQUEST_FIELDS = {"symbol": "string", "year": "int", "quarter": "int", "period": "string"}
@@ -46,7 +47,7 @@ def records(responses: DataFrame) -> DataFrame:
     carried = [name for name in _RESPONSE_COLUMNS if name in responses.columns]
     request = ", ".join(f"'{name}', CAST({name} AS string)" for name in REQUEST_FIELDS)
     both_prices = " AND ".join(_occurs(name) for name in ("'priceTarget'", "'priceWhenPosted'"))
-    per_response = successes(responses).selectExpr(
+    per_response = successes(spread_text(responses)).selectExpr(
         *carried,
         "symbol AS requested_symbol",
         f"{request_name('')} AS request_name",

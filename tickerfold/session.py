@@ -17,6 +17,10 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 12
 
+# The least that Spark gives a scan task by default, and how much compressed text is worth a task of its own.
+_SCAN_BYTES_PER_TASK = 4 << 20
+_TEXT_BYTES_PER_TASK = 256 << 10
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -58,6 +62,22 @@ def task_count(spark: SparkSession) -> int:
     return min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``rows``, which for files goes by their compressed size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_text(rows: DataFrame) -> DataFrame:
+    """Spread rows of text that is about to be parsed over the cores, unless their scan already does.
+
+    Spark sizes a scan's tasks by compressed bytes, and delivered text compresses about tenfold. A day's input would
+    be parsed by a few tasks while the other cores wait. Large input is left as it is and not shuffled.
+    """
+    size, n_cores = planned_bytes(rows), task_count(rows.sparkSession)
+    wanted = min(n_cores, size // _TEXT_BYTES_PER_TASK)
+    return rows.repartition(wanted) if wanted >= 2 * max(1, size // _SCAN_BYTES_PER_TASK) else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -8,6 +8,7 @@ from tickerfold.datasets import DATASETS
 from tickerfold.functions import csv_text
 from tickerfold.functions.literals import text_map
 from tickerfold.operators.conform import normalize_header
+from tickerfold.session import spread_text
 from tickerfold.sources.files import Folder, listed_files
 
 FILE_PREFIX = "substring_index(file_name, '_', 1)"
@@ -42,7 +43,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     # Generators keep Spark from copying these costly expressions into later filters.
     split = (
-        files.where("endswith(file_name, '.csv')")
+        spread_text(files.where("endswith(file_name, '.csv')"))
         .selectExpr("file_name", f"explode(array({csv_text.lines('content')})) AS lines")
         .selectExpr(
             "file_name",
