@@ -18,7 +18,7 @@ def line_table(docs: DataFrame, fold: Callable[[Column], Column] = lambda line:
     Lines end at line feeds. The 128-bit hash is taken after trimming, single-spacing and ``fold``.
     """
     keyed = docs.select(row_key("source").alias("row_key"), "source", F.split(whole_text(), "\n").alias("lines"))
-    lines = keyed.selectExpr("row_key", "source", "posexplode(lines) AS (line_no, line)")
+    lines = keyed.selectExpr("row_key", "source", "posexplode_outer(lines) AS (line_no, line)")
     line = F.col("line")
     worded = lines.where(line.rlike(r"\S")).withColumn("line", F.trim(single_spaced(line)))
     n_words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1

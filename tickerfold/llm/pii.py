@@ -44,7 +44,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, rules: B
     """
     texts = docs.select(row_key().alias("row_key"), "text")
     listed = with_text_columns(texts, lambda part: [list(map(mentions, part.to_pylist()))], f"mentions {_MENTIONS}")
-    found = materialize(listed.selectExpr("row_key", "inline(mentions)"))
+    # For a plain inline, Spark would add a filter on the array and so search every text twice.
+    found = materialize(listed.selectExpr("row_key", "inline_outer(mentions)").where("value IS NOT NULL"))
 
     matched = found.where("kind IS NOT NULL")
     sure = matched.select("value", "kind")
