@@ -41,13 +41,14 @@ def test_runs_are_merged_in_order_and_in_logarithmically_many_exchanges(spark):
     assert tuples(merged, "least.doc_id", "n_rows") == [(24, 27)]
 
 
-@pytest.mark.parametrize(("n_blind_attempts", "compare_texts"), [(0, False), (1, True)])
-def test_colliding_digests_do_not_merge_texts(spark, monkeypatch, n_blind_attempts, compare_texts):
+@pytest.mark.parametrize(("n_blind_tries", "compare_texts", "n_broadcast"), [(0, False, 9), (1, True, 9), (1, True, 0)])
+def test_colliding_digests_do_not_merge_texts(spark, monkeypatch, n_blind_tries, compare_texts, n_broadcast):
     def colliding(text, seed, sound=exact_dedup._fingerprint):
-        blind = {"witness": F.lit(0)} if seed < n_blind_attempts else {}
+        blind = {"witness": F.lit(0)} if seed < n_blind_tries else {}
         return sound(text, seed) | {"digest": F.lit(b"same")} | blind
 
     monkeypatch.setattr(exact_dedup, "_fingerprint", colliding)
+    monkeypatch.setattr("tickerfold.llm.documents.BROADCAST_ROWS", n_broadcast)
     found = exact_duplicates(documents(spark, "ab", "cd", "ab", "cd", "ef"), compare_texts=compare_texts)
     assert by_id(found, "keep_id") == {0: 0, 1: 1, 2: 0, 3: 1, 4: 4}
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerfold.operators.keys import top_per_key
+from tickerfold.session import materialize
 
-# Words are what lies between runs of these characters.
-WHITESPACE = r"[\x20\x09-\x0D]+"
+BROADCAST_ROWS = 500_000
 
 Derive = Callable[[Column], Mapping[str, Column]]
 
@@ -46,6 +46,16 @@ def with_findings(docs: DataFrame, key: Column, findings: DataFrame, derive: Der
     return joined.withColumns(dict(derive(F.col(name)))).drop(name)
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``wanted``, narrow rows of fixed width, with the ``text`` of each row of ``docs`` that has their ``row_key``.
+
+    They are counted first. Up to `BROADCAST_ROWS` go to the texts; for more, the texts are shuffled once.
+    """
+    wanted = materialize(wanted)
+    texts = docs.select(row_key().alias("row_key"), "text")
+    return texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "row_key")
+
+
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a deduplication has ``kept``. Of rows with equal id and text, one stays."""
     name = _unused_name(docs)

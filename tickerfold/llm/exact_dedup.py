@@ -20,7 +20,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerfold.llm.documents import row_key, single_spaced, whole_text
+from tickerfold.llm.documents import row_key, single_spaced, whole_text, with_texts
 from tickerfold.operators.keys import aggregate
 from tickerfold.session import materialize
 
@@ -84,7 +84,6 @@ def _fingerprint(text: Column, seed: int) -> dict[str, Column]:
 
 def _have_one_text_each(members: DataFrame, docs: DataFrame) -> bool:
     """Whether no fingerprint of ``members`` stands for two texts. Equal texts collapse before they are grouped."""
-    wanted = materialize(members.select("row_key", *_FINGERPRINT).distinct())
-    texts = docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
+    texts = with_texts(members.select("row_key", *_FINGERPRINT).distinct(), docs)
     variants = texts.select(*_FINGERPRINT, single_spaced(whole_text()).alias("text")).distinct()
     return aggregate(variants, _FINGERPRINT, "count(*) AS n_texts").where("n_texts > 1").isEmpty()
