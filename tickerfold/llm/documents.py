@@ -39,11 +39,13 @@ def with_derived(docs: DataFrame, value: Column, derive: Derive) -> DataFrame:
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, derive: Derive) -> DataFrame:
     """``docs`` with the columns that ``derive`` makes of the row of ``findings`` whose ``row_key`` equals ``key``.
 
-    ``findings`` has a row per key at most. ``derive`` gets it as a struct, which is null where there is none.
+    ``findings`` has a row per key at most. ``derive`` gets it as a struct, which is null where there is none. The key
+    is computed before the join, so texts are shuffled only if the caller goes on to use them.
     """
     name = _unused_name(docs)
-    joined = docs.join(findings.select(F.struct("*").alias(name)), key == F.col(name)["row_key"], "left")
-    return joined.withColumns(dict(derive(F.col(name)))).drop(name)
+    keyed, found = docs.withColumn(f"{name}key", key), findings.select(F.struct("*").alias(name))
+    joined = keyed.join(found, F.col(f"{name}key") == F.col(name)["row_key"], "left")
+    return joined.withColumns(dict(derive(F.col(name)))).drop(name, f"{name}key")
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
