@@ -10,12 +10,13 @@ one document. A value exactly at a limit passes. Null and empty texts have count
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerfold.llm.documents import single_spaced, whole_text, with_derived
+from tickerfold.llm.documents import whole_text, with_derived
 from tickerfold.llm.lines import let, line_table, without_lines
 from tickerfold.operators.keys import aggregate, match
 from tickerfold.session import materialize
@@ -96,32 +97,51 @@ def with_base_counts(docs: DataFrame) -> DataFrame:
             F.length(F.concat_ws("", words)),
             F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{SYMBOLS}+", "")),
             let(worded_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            F.when(F.size(words) > WINDOW_WORDS, let(_windows(words), _n_covered_by_repeats)).otherwise(0),
+            F.when(F.size(words) > WINDOW_WORDS, _n_repeat_words(words)).otherwise(0),
         )
         return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(_COUNTS, values, strict=True)))
 
-    counted = let(F.array_remove(F.split(single_spaced(text), " "), ""), counts)
+    counted = let(F.array_remove(F.split(text, r"\s+"), ""), counts)
     return with_derived(docs, counted, lambda found: {name: found[name] for name in _COUNTS})
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
+def _n_repeat_words(words: Column) -> Column:
+    """The words that repeated windows cover. Only windows whose hash repeats are spelt out and compared."""
 
+    def n_covered(starts: Column) -> Column:
+        gains = F.transform(starts, lambda start, place: F.least(F.lit(WINDOW_WORDS), start - F.get(starts, place - 1)))
+        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-def _n_covered_by_repeats(windows: Column) -> Column:
-    """The words that repeated windows cover. Only a text that has any is sorted, which brings equal ones together."""
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(F.sequence(F.lit(0), F.size(hashes) - 1), lambda start: hashes[start])
+        repeated = _with_twins(suspects, lambda start: F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated), n_covered))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    return let(_window_hashes(words, WINDOW_WORDS), count)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def n_covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(F.lit(WINDOW_WORDS), start - F.get(starts, place - 1)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+def _window_hashes(words: Column, size: int) -> Column:
+    """A hash of each window of ``size`` words, a power of two, made from the hashes of its halves."""
+    if size == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = size // 2
+
+    def doubled(halves: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(halves) - half - 1)
+        return F.transform(starts, lambda start: F.shiftleft(halves[start], half).bitwiseXOR(halves[start + half]))
+
+    return let(_window_hashes(words, half), doubled)
+
+
+def _with_twins(starts: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``starts`` that have the same ``key`` as another. Sorting makes those neighbours."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return entry["key"].isin(F.get(ordered, place - 1)["key"], F.get(ordered, place + 1)["key"])
+
+        return F.filter(ordered, has_twin)["start"]
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    covered = let(let(F.sort_array(placed), repeated_starts), n_covered)
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
+    keyed = F.transform(starts, lambda start: F.struct(key(start).alias("key"), start.alias("start")))
+    return let(F.sort_array(keyed), twins)
