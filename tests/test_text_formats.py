@@ -6,12 +6,17 @@ import random
 from tests.support import brute_force
 from tests.support.frames import evaluate, frame, tuples
 from tickerfold.functions import json_text
+from tickerfold.operators import records
+from tickerfold.plans import peer_lists
 from tickerfold.sources import staged
+from tickerfold.sources.landing import RESPONSE_COLUMNS
+from tickerfold.tables import ddl
 
 SOUND_BODIES = [
     '[{"a": "x", "b": 12}, {"a": null}]',
     '{"a": "say \\"hi\\" \\u00e9", "b": true}',
     '[1, {"a": "y"}, "{\\"a\\": 1}", null, [{"a": 2}], {}]',
+    '[1,{"symbol":"X","a":1,"a":2},{"symbol":"Y"}]',
     "[]",
     "null",
     '"text"',
@@ -54,6 +59,14 @@ def test_a_repeated_field_keeps_its_last_value(spark):
     assert evaluate(spark, record, "string", ['{"a": 1, "b": 2, "a": 3}']) == [[("b", "2"), ("a", "3")]]
 
 
+def test_a_peer_list_with_a_stray_element_and_repeated_fields_is_kept(spark):
+    body = '[1,{"symbol":"W","symbol":"X","a":1,"a":2},"{}",{"symbol":"Y"}]'
+    response = {"data_source": "stock_peers", "symbol": "A", "response_id": 1, "status": 200, "body": body}
+    responses = frame(spark, ddl(RESPONSE_COLUMNS), response)
+    assert tuples(records.identify(records.records(responses)), "position", "symbol") == [(1, "X"), (3, "Y")]
+    assert sorted(tuples(peer_lists.edges(peer_lists.fetched_lists(responses)), "peer_symbol")) == [("X",), ("Y",)]
+
+
 def parsed_files(spark, contents):
     files = frame(spark, "file_name string, content string", *((f"{n}.csv", text) for n, text in enumerate(contents)))
     found = tuples(staged.parse_files(files), "int(replace(file_name, '.csv'))", "problem", "header", "rows")

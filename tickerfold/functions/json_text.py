@@ -7,6 +7,7 @@ body's own hash, which the body cannot contain by accident.
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _OBJECTS = "array<map<string,string>>"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _BLANK = r'^\s*+(?:null|false|""|\[\s*+\]|\{\s*+\}|-?0(?:\.0++)?(?:[eE][+-]?\d++)?)\s*+\z'
 
 
@@ -33,14 +34,24 @@ def objects(body: str) -> str:
     """
     frame = f"""concat('[', {body}, ',[{{"end":', {_marker(body)}, '}}]]')"""
     lone_object = f"from_json(concat('[', {body}, ']'), '{_OBJECTS}', {_STRICT})"
-    mixed_array = f"try_variant_get(try_parse_json({body}), '$', '{_OBJECTS}')"
     return f"""transform(array(from_json({frame}, 'array<{_OBJECTS}>', {_STRICT})), framed -> CASE
         WHEN array_size(framed) = 2 AND get(get(framed, 1), 0)['end'] = {_marker(body)}
             THEN coalesce(framed[0], array())
-        WHEN {is_json(body)} THEN coalesce({lone_object}, {mixed_array}, array())
+        WHEN NOT {is_json(body)} THEN NULL
+        WHEN {body} RLIKE r'^\\s*+\\[' THEN {_elements_one_by_one(body)}
+        WHEN {body} RLIKE r'^\\s*+\\{{' THEN {lone_object}
+        ELSE array()
     END)[0]"""
 
 
+def _elements_one_by_one(array: str) -> str:
+    """Parsed as text, an object looks like a string that spells it. A copy with strings emptied tells them apart."""
+    emptied = f"""regexp_replace({array}, r'{_STRING}', '""')"""
+    elements, outlines = (f"from_json({text}, 'array<string>', {_STRICT})" for text in (array, emptied))
+    parsed = f"from_json(element, 'map<string,string>', {_STRICT})"
+    return f"zip_with({elements}, {outlines}, (element, outline) -> IF(startswith(outline, '{{'), {parsed}, NULL))"
+
+
 def distinct_fields(record: str) -> str:
     """A parsed object in which a repeated field name keeps only its last value."""
     names = f"map_keys({record})"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickerfold.datasets import PEERS_SOURCE
+from tickerfold.functions.json_text import distinct_fields
 from tickerfold.operators.keys import aggregate, first_per_key, match, replace_groups, union_all
 from tickerfold.operators.ordering import OrderedGroups
 from tickerfold.operators.records import successes
@@ -19,7 +20,8 @@ _USABLE = "peer_symbol <> symbol"
 
 def fetched_lists(responses: DataFrame) -> DataFrame:
     """One row per successful peer response, with its records in the array ``listings``. Batch or stream."""
-    listings = """transform(filter(objects, object -> size(object) > 0),
+    listings = f"""transform(
+        transform(filter(objects, object -> size(object) > 0), object -> {distinct_fields("object")}),
         object -> struct(object['symbol'] AS peer_symbol, object['companyName'] AS company_name))"""
     return successes(responses.where(f"data_source = '{PEERS_SOURCE}'")).selectExpr(
         "symbol", "response_id", "fetched_at", f"{listings} AS listings"

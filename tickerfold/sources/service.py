@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 import urllib.error
 import urllib.parse
@@ -79,7 +80,8 @@ class HttpService:
     """The live service. Each request is one GET from an executor, without retries or further pages.
 
     At most ``concurrency`` requests are in flight, and each is followed by ``pause`` seconds. The key is added only
-    as a request leaves, and is masked in whatever comes back, so it never appears in a row or a query plan.
+    as a request leaves, and is masked in whatever comes back, so it never appears in a row or a query plan. Words of
+    a successful answer that merely contain it are left alone.
     """
 
     base_url: str
@@ -118,9 +120,10 @@ class HttpService:
             status, body = self.transport(f"{self.base_url.rstrip('/')}{path}?{query}", self.timeout)
         except Exception as failure:
             return {"error": self._mask(f"{type(failure).__name__}: {failure}")}
-        return {"status": status, "body": self._mask(body)}
+        return {"status": status, "body": self._mask(body, inside_words=status != 200)}
 
-    def _mask(self, text: str) -> str:
+    def _mask(self, text: str, inside_words: bool = True) -> str:
         if not self.api_key:
             return text
-        return text.replace(self.api_key, "***").replace(urllib.parse.quote_plus(self.api_key), "***")
+        key = f"(?:{re.escape(self.api_key)}|{re.escape(urllib.parse.quote_plus(self.api_key))})"
+        return re.sub(key if inside_words else rf"(?:(?<!\w)|(?<=%3D)){key}(?!\w)", "***", text)
