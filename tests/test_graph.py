@@ -9,6 +9,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame, tuples
 from tickerfold.operators import graph
+from tickerfold.session import materialize
 
 
 def as_frame(spark, edges):
@@ -51,3 +52,16 @@ def test_second_neighbours_are_exact_whatever_counts_as_a_hub(spark, hub_degree)
     edges = with_hubs(hub_degree)
     found = graph.second_neighbours(as_frame(spark, edges), 5, hub_degree)
     assert_same_rows(found, list(brute_force.second_neighbours(edges, 5)))
+
+
+def test_tables_of_hub_paths_grow_with_the_nodes_and_not_their_square(spark, monkeypatch):
+    def rows_written(n_nodes):
+        chance, tables = random.Random(0), []
+        edges = [(node, hub) for node in range(30, n_nodes) for hub in chance.sample(range(30), 6)]
+        edges += [(node % 30, node) for node in range(30, n_nodes)]
+        monkeypatch.setattr(graph, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+        found = graph.second_neighbours(as_frame(spark, edges), 5, hub_degree=10)
+        assert_same_rows(found, list(brute_force.second_neighbours(edges, 5)))
+        return sum(table.count() for table in tables)
+
+    assert rows_written(1230) < 2.2 * rows_written(630)

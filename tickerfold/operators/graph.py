@@ -120,36 +120,51 @@ def second_neighbours(edges: DataFrame, limit: int, hub_degree: int = 200) -> Da
     ordinary = materialize(match(onward, hubs, ["dst"], "left_anti")) if has_hubs else onward
     counts = aggregate(match(edges, ordinary, ["dst"], "inner"), ["src", "candidate"], "count(*) AS n_paths")
     if has_hubs:
-        counts = _add_hub_paths(counts, match(edges, hubs, ["dst"], "left_semi"), onward, out_degrees, limit)
+        to_hubs, from_hubs = (materialize(match(part, hubs, ["dst"], "left_semi")) for part in (edges, onward))
+        needs = out_degrees.selectExpr("src", f"degree + 1 + {limit} AS n_places")
+        counts = _add_hub_paths(counts, to_hubs, from_hubs, needs)
     listed = edges.selectExpr("src", "dst AS candidate")
     missing = counts.where("candidate <> src").join(listed, ["src", "candidate"], "left_anti")
     return top_per_key(missing, ["src"], ["n_paths DESC", "candidate"], limit, "position")
 
 
-def _add_hub_paths(
-    counts: DataFrame, to_hubs: DataFrame, onward: DataFrame, out_degrees: DataFrame, limit: int
-) -> DataFrame:
-    """Complete ``counts`` with the paths through hubs, for every candidate that can reach the top ``limit``.
+def _add_hub_paths(counts: DataFrame, to_hubs: DataFrame, from_hubs: DataFrame, needs: DataFrame) -> DataFrame:
+    """Complete ``counts`` with the paths through hubs, for every candidate that can reach a node's top places.
 
-    Nodes that list the same hubs share one ranking of what those hubs lead to. A node rules out only itself and its
-    own neighbours, so a candidate reached by hubs alone must stand in the first ``degree + 1 + limit`` places.
+    Nodes that list the same hubs make a ``hub_set``, and candidates that the same hubs list make a ``crowd``. Paths
+    are counted between those, not between their members. A node rules out only itself and its own neighbours, so a
+    candidate reached by hubs alone must stand in its first ``n_places``, and only those are ever listed.
     """
-    to_hubs = materialize(to_hubs)
+    hub_sets, set_hubs = _alike_in_hubs(to_hubs, "src", "hub_set")
+    crowds, crowd_hubs = _alike_in_hubs(from_hubs, "candidate", "crowd")
+    paths = match(set_hubs, crowd_hubs, ["dst"], "inner")
+    shared = aggregate(paths, ["hub_set", "crowd"], "count(*) AS via_hubs", "min(candidate) AS least")
+    ranking = materialize(with_position(shared, ["hub_set"], [F.desc("via_hubs"), "least"]).drop("group_size"))
+
+    best_crowds = _first_places(hub_sets.join(needs, "src"), ranking, "hub_set")
+    # Each earlier crowd has a member that beats all members of this one.
+    places_left = best_crowds.selectExpr("src", "crowd", "via_hubs", "n_places + 1 - position AS n_places")
+    leaders = _first_places(places_left, with_position(crowds, ["crowd"], ["candidate"]), "crowd")
+    completed = match(match(match(counts, hub_sets, ["src"]), crowds, ["candidate"]), ranking, ["hub_set", "crowd"])
+    both = [
+        leaders.selectExpr("src", "candidate", "via_hubs AS n_paths"),
+        completed.selectExpr("src", "candidate", "n_paths + coalesce(via_hubs, 0) AS n_paths"),
+    ]
+    return aggregate(union_all(both), ["src", "candidate"], "max(n_paths) AS n_paths")
+
+
+def _alike_in_hubs(links: DataFrame, node: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with a ``label`` for its set of hubs (``dst``), and the links of each label's least node."""
     fingerprint = ", ".join(f"sum(CAST(xxhash64({seed}, dst) AS decimal(20, 0)))" for seed in range(2))
-    hub_sets = materialize(aggregate(to_hubs, ["src"], f"concat_ws(':', {fingerprint}) AS hub_set"))
-    members = match(to_hubs, aggregate(hub_sets, ["hub_set"], "min(src) AS src"), ["src"], "inner")
-    shared = aggregate(match(onward, members, ["dst"], "inner"), ["hub_set", "candidate"], "count(*) AS via_hubs")
-    ranking = materialize(with_position(shared, ["hub_set"], [F.desc("via_hubs"), "candidate"]))
+    labelled = materialize(aggregate(links, [node], f"concat_ws(':', {fingerprint}) AS {label}"))
+    return labelled, match(links, aggregate(labelled, [label], f"min({node}) AS {node}"), [node], "inner")
 
-    # Places are joined by the length of their binary number, so a node meets at most twice the places it needs.
-    needs = hub_sets.join(out_degrees, "src").selectExpr("src", "hub_set", f"degree + 1 + {limit} AS n_places")
+
+def _first_places(needs: DataFrame, ranking: DataFrame, key: str) -> DataFrame:
+    """Each row of ``needs`` with the first ``n_places`` rows of its ``key`` in ``ranking``.
+
+    Places are joined by the length of their binary number, so a row meets at most twice the places it needs.
+    """
     bands = needs.selectExpr("*", "explode(sequence(1, length(bin(n_places)))) AS band")
-    leaders = (
-        match(bands, ranking.selectExpr("*", "length(bin(position)) AS band"), ["hub_set", "band"], "inner")
-        .where("position <= n_places")
-        .selectExpr("src", "candidate", "via_hubs AS n_paths")
-    )
-    completed = match(match(counts, hub_sets, ["src"]), ranking, ["hub_set", "candidate"]).selectExpr(
-        "src", "candidate", "n_paths + coalesce(via_hubs, 0) AS n_paths"
-    )
-    return aggregate(union_all([leaders, completed]), ["src", "candidate"], "max(n_paths) AS n_paths")
+    places = ranking.selectExpr("*", "length(bin(position)) AS band")
+    return match(bands, places, [key, "band"], "inner").where("position <= n_places")
