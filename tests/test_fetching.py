@@ -4,6 +4,7 @@ import json
 import pickle
 import time
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -133,3 +134,32 @@ def test_the_archive_keeps_the_latest_body_with_content(spark, store):
     assert archive((1, "[1]"), (5, body), (6, "[]"), (7, "[")) == [(name, body)]
     assert archive((5, body)) == archive((2, "[2]")) == [(name, body)]
     assert archive((9, "[9]")) == [(name, "[9]")]
+
+
+def test_the_archive_files_hold_each_entry_once(spark, store):
+    def archive(*responses):
+        names = ("response_id", "data_source", "symbol")
+        rows = (dict(zip(names, response), status=200, body="[1]") for response in responses)
+        fetching.archive(store, frame(spark, ddl(RESPONSE_COLUMNS), *rows))
+        folders = (Path(folder.removeprefix("file:")) for folder in store.current(fetching.RAW_ARCHIVE.name))
+        lines = (line for folder in folders for file in folder.rglob("*.json") for line in file.open())
+        return sorted(json.loads(line)["response_id"] for line in lines)
+
+    first = [(1, "ratios", "A"), (2, "ratios", "B"), (3, "dcf", "A")]
+    assert archive(*first) == archive(*first) == [1, 2, 3]
+    assert archive((4, "ratios", "A")) == [2, 3, 4]
+    assert any(path.endswith("load=1/data_source=ratios") for path in store.superseded(fetching.RAW_ARCHIVE.name))
+
+
+def test_a_fetch_of_many_waves_returns_its_own_answers_from_few_loads(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerfold.sources.store.LOADS_PER_MERGE", 2)
+    service = HttpService(ADDRESS, KEY, concurrency=1, pause=0, wave_size=2, transport=FakeTransport(tmp_path))
+    for symbol in "AB":
+        answers = fetching.fetch(store, service, requests.plan(universe(spark, symbol), requests.PEER_DATA_RUN))
+    assert tuples(answers, "symbol") == [("B",)] * 8
+    assert store.read(FETCH_LOG).count() == 16 and len(store.current(FETCH_LOG.name)) <= 4
+
+
+def test_words_that_contain_the_key_stay_in_a_good_answer():
+    service = HttpService(ADDRESS, "demo", transport=lambda url, _: (200, f'["demonstrate a modemo", "{url}"]'))
+    assert service._call("/x", {})["body"] == f'["demonstrate a modemo", "{ADDRESS}x?apikey=***"]'

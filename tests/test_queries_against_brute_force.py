@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter, defaultdict
-from datetime import timezone
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -22,6 +22,14 @@ def sql_rows(data_dir, statement, source_table=""):
     return connection.sql(equivalent_sql(statement).replace("source_table", source_table)).to_arrow_table().to_pylist()
 
 
+def record_texts(response):
+    """The fields of each record of a response as text, with what its request supplies."""
+    body = brute_force.parse_json(response["body"]) if response["status"] == 200 else None
+    records = [item for item in (body if isinstance(body, list) else [body]) if isinstance(item, dict) and item]
+    supplied = {name: response[name] for name in IDENTIFIERS[1:5] if not any(name in record for record in records)}
+    return [{name: None if v is None else str(v) for name, v in (record | supplied).items()} for record in records]
+
+
 @pytest.fixture
 def files(data_dir):
     return list(brute_force.readable_files(read_table(data_dir, "staged_files")))
@@ -114,6 +122,28 @@ def test_master_preview(spark, data_dir, files, master_rows):
     assert_same_rows(staging.master_preview(spark, data_dir), expected)
 
 
+def test_accumulate_staged_runs(spark, data_dir, master_rows):
+    by_name = defaultdict(list)
+    for name, _, cells in master_rows:
+        by_name[name].append((None, cells))
+    log, second_run = read_table(data_dir, "api_responses"), datetime(2025, 6, 16, tzinfo=timezone.utc)
+    for request in sorted(log, key=lambda row: (row["fetched_at"] >= second_run, row["response_id"])):
+        if request["data_source"] != "stock_peers" and (records := record_texts(request)):
+            header = list(dict.fromkeys(name for fields in records for name in fields))
+            rows = [brute_force.filled_cells(header, map(fields.get, header)) for fields in records]
+            year, quarter = (request[name] and f"{name[0].upper()}{request[name]}" for name in ("year", "quarter"))
+            parts = [request["data_source"], request["symbol"], *filter(None, [year, quarter, request["period"]])]
+            lineage = {"data_source": request["data_source"]}
+            by_name["_".join(parts) + ".csv"] = [(request["response_id"], cells | lineage) for cells in rows]
+    expected = [
+        {"file_name": name, "row_no": row_no, "response_id": response_id, "n_other": len(cells.keys() - IDENTIFIERS)}
+        | {column: cells.get(column) for column in ("data_source", "symbol", "period", "date")}
+        for name, rows in by_name.items()
+        for row_no, (response_id, cells) in enumerate(rows, 1)
+    ]
+    assert_same_rows(staging.accumulate_staged_runs(spark, data_dir), expected)
+
+
 def test_load_staged(spark, data_dir, staged_rows):
     arrivals = [
         (brute_force.extract_name(name), cells, {"file_name": name, "row_no": row_no})
@@ -127,12 +157,8 @@ def test_full_refresh(spark, data_dir):
     answers = [answer for answer in sql_rows(data_dir, "rest_fetch") if answer["outcome"] == "ok"]
     arrivals = []
     for answer in sorted(answers, key=lambda answer: (answer["symbol"], answer["request_seq"])):
-        body, request = json.loads(answer["body"]), log[answer["response_id"]]
-        records = [item for item in (body if isinstance(body, list) else [body]) if isinstance(item, dict) and item]
-        lacking = [name for name in IDENTIFIERS[1:5] if not any(name in record for record in records)]
-        for record in records:
-            fields = record | {name: request[name] for name in lacking}
-            cells = brute_force.filled_cells(fields, [None if v is None else str(v) for v in fields.values()])
+        for fields in record_texts(log[answer["response_id"]]):
+            cells = brute_force.filled_cells(fields, fields.values())
             origin = {"response_id": answer["response_id"]}
             arrivals.append((brute_force.extract_name(answer["data_source"]), cells, origin))
     assert_same_rows(loading.full_refresh(spark, data_dir), brute_force.folded_facts(arrivals))

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import awkward
 from tests.support.frames import frame, tuples
+from tests.test_staging import written_rows
 from tickerfold import cli
 from tickerfold.datasets import INCOME, NEWS, PRICE_TARGETS, RATIOS
 from tickerfold.jobs import exporting, fetching, loading, price_targets, runs, staging
@@ -96,7 +97,9 @@ def test_a_full_run_writes_every_output(loaded):
     assert len(report) == 10 and ("income_statements", 4, 1, 1, 2, 2) in report
     assert dict(tuples(loaded.read(FETCH_LOG).groupBy("outcome").count())) == {"ok": 5, "missing": 28}
     assert loaded.read(fetching.RAW_ARCHIVE).count() == 5
-    assert all(loaded.current(name) for name in (staging.STAGED, staging.EXTRACTS, staging.MASTER, staging.PREVIEW))
+    assert staging.staged_files(loaded).count() == 5
+    assert tuples(loaded.read(PRICE_TARGETS.table), "analyst_name") == [("",)] * 3
+    assert all(loaded.current(name) for name in (staging.EXTRACTS, staging.MASTER, staging.PREVIEW))
 
 
 def test_answers_come_in_their_order(loaded):
@@ -153,6 +156,37 @@ def test_a_restart_after_a_stop_neither_loses_nor_repeats_rows(store, service, m
     assert [store.read(table).count() for table in tables] == [1, 2, 1, 5]
 
 
+def test_staged_files_and_extracts_add_up_across_runs(spark, store):
+    def run(symbol, response_id, status, roe):
+        request = {"symbol": symbol, "data_source": "ratios", "period": "annual", "response_id": response_id}
+        log = frame(spark, ddl(RESPONSE_COLUMNS), request | {"status": status, "body": json.dumps({"roe": roe})})
+        runs.run(store, RecordedService(log), RunOptions(symbol, datasets=[RATIOS]))
+        master, extracts = (written_rows(*store.current(name)) for name in (staging.MASTER, staging.EXTRACTS))
+        assert len(extracts) == len(master) == staging.staged_files(store).count()
+        return {row["symbol"]: row["roe"] for row in master}
+
+    assert run("A", 1, 200, 0.1) == {"A": "0.1"}
+    assert run("B", 2, 200, 0.2) == run("A", 3, 500, 0.3) == {"A": "0.1", "B": "0.2"}
+    assert run("A", 4, 200, 0.4) == {"A": "0.4", "B": "0.2"}
+    folders = store.current(staging.STAGED_FILES.name)
+    assert run("A", 4, 200, 0.4) == {"A": "0.4", "B": "0.2"} and store.current(staging.STAGED_FILES.name) == folders
+
+
+def test_the_first_file_wins_whatever_response_it_came_from(spark, store):
+    content = "source-response,source-position,symbol,date,revenue\n{},0,A,2024-03-31,{}\n".format
+    files = [("income_statement_A.csv", content(9, 100)), ("income_statement_B.csv", content(3, 200))]
+    files.append(("квартальный отчет по всем компаниям.csv", content(1, 300)))
+    runs.load_files(store, frame(spark, "file_name string, content string", *files), RUN_DATE, [INCOME])
+    assert tuples(store.read(INCOME.table), "revenue", "response_id") == [(100, 9)]
+
+
+def test_compacting_from_the_command_line_keeps_all_rows(spark, store):
+    for number, symbol in enumerate("AB"):
+        store.append(INCOME.table, frame(spark, "ingest_seq bigint, symbol string", (number, symbol)))
+    cli.main(["compact", "--store", store.root])
+    assert len(store.current(INCOME.table_name)) == 1 and store.read(INCOME.table).count() == 2
+
+
 def test_an_undated_release_is_not_folded_again_on_a_later_day(spark, store):
     files = frame(spark, "file_name string, content string", ("news_A.csv", "symbol,title\nA,Results\n"))
     runs.load_files(store, files, RUN_DATE, [NEWS])

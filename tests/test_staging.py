@@ -4,7 +4,7 @@ import csv
 import json
 from pathlib import Path
 
-import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.frames import frame, tuples
 from tickerfold.jobs import staging
@@ -25,7 +25,7 @@ def written_rows(folder):
 def extracts(spark, store, **contents):
     named = [(f"{name}.csv", text) for name, text in contents.items()]
     files = frame(spark, "file_name string, content string", *named)
-    return staging.Extracts.of_files(store, staging.read_files(store, files))
+    return staging.Extracts(store, staging.read_files(store, files))
 
 
 def stage(spark, store, source, *records):
@@ -70,10 +70,10 @@ def test_the_request_supplies_a_field_only_if_no_record_has_it(spark, store):
 def test_extracts_align_columns_by_name_and_replace_earlier_ones(spark, store):
     extracts(spark, store, dcf_A="x\n0\n").write_datasets()
     files = {"ratios_A": "x,y\n1,2\n", "ratios_B": "Y,x\n3,4\n", "ratios_C": "x,z\n5,6\n"}
-    written = extracts(spark, store, **files).write_datasets()
+    extracts(spark, store, **files).write_datasets()
 
     (folder,) = store.current(staging.EXTRACTS)
-    assert written["financial_ratios"].folder == f"{folder}/financial_ratios"
+    assert written_rows(f"{folder}/financial_ratios") == written_rows(folder)
     assert sorted(tuple(row.items()) for row in written_rows(folder)) == [
         (("x", "1"), ("y", "2"), ("z", "")),
         (("x", "4"), ("y", "3"), ("z", "")),
@@ -92,7 +92,41 @@ def test_the_master_extract_and_its_preview_lead_with_the_identifiers(spark, sto
     assert [(row["data_source"], row["net_income"]) for row in preview] == [("ratios", str(n)) for n in range(100)]
 
 
-def test_rows_too_wide_for_csv_are_refused_not_cut(spark, store, monkeypatch):
-    monkeypatch.setattr(csv_export, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="too wide"):
-        extracts(spark, store, ratios_A="x,y,z\n1,2,3\n")
+def test_hundreds_of_stray_files_make_a_narrow_master_and_share_one_write(spark, store, monkeypatch):
+    header = ",".join(f"c{number}" for number in range(30))
+    strays = extracts(spark, store, **{f"stray{n}_A": f"{header},own{n % 9}\n{n}\n" for n in range(700)})
+    assert len(written_rows(strays.write_master().folder)) == 700
+
+    folders = []
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, path: folders.append(path) or self.save(path, "csv"))
+    few = extracts(spark, store, **{f"stray{n}_A": f"{header},own{n}\n{n}\n" for n in range(40)})
+    profile = tuples(staging.profile_extracts(few.write_datasets()), "extract_name", "column_name", "n_rows")
+    assert sorted(profile) == sorted((f"stray{n}", "c0", 1) for n in range(40))
+    assert len(folders) == 1
+
+
+def test_long_names_in_any_script_keep_their_own_extracts(spark, store):
+    names = ["квартальный отчет по всем компаниям " * 9 + ending for ending in "аб"]
+    both = extracts(spark, store, **{name: f'x,y\n"{n}\r",\n' for n, name in enumerate(names)})
+    assert sorted(tuples(both.write_datasets())) == [
+        (f"{name}.csv", ["x", "y"], [f"{n}\r", None]) for n, name in enumerate(names)
+    ]
+    assert sorted(row["x"] for row in written_rows(store.current(staging.EXTRACTS)[0])) == ["0\r", "1\r"]
+    assert len(written_rows(both.write_master().folder)) == len(written_rows(both.write_preview().folder)) == 2
+    assert [row["data_source"] for row in stage(spark, store, names[0], {"x": 1})] == [names[0]]
+
+
+def test_a_large_stray_extract_has_the_header_in_each_of_its_files(spark, store, monkeypatch):
+    monkeypatch.setattr(csv_export, "_BYTES_PER_FILE", 100)
+    extracts(spark, store, stray="x\n" + "\n".join(map(str, range(80)))).write_datasets()
+    (folder,) = store.current(staging.EXTRACTS)
+    assert sorted(int(row["x"]) for row in written_rows(folder)) == list(range(80))
+    assert len(list(Path(folder.removeprefix("file:")).rglob("*.csv"))) == 4
+
+
+def test_a_byte_order_mark_is_no_part_of_the_first_name(spark, tmp_path):
+    (tmp_path / "income_A.csv").write_text('"symbol",date\nA,2024-01-01\n', encoding="utf-8-sig")
+    (tmp_path / "income_B.csv").write_text("", encoding="utf-8-sig")
+    parsed = staged.parse_files(staged.read_folder(spark, str(tmp_path)))
+    assert sorted(tuples(parsed, "problem", "header"), key=str) == [("empty", None), (None, ["symbol", "date"])]
+    assert "LocalRelation" not in parsed._jdf.queryExecution().analyzed().toString()

@@ -21,6 +21,7 @@ from tickerfold.sources.database import Database
 from tickerfold.sources.landing import Landing
 from tickerfold.sources.service import HttpService, RecordedService, Service
 from tickerfold.sources.store import Store
+from tickerfold.tables import FETCH_LOG, FINANCIAL_METRICS, TEXT_METRICS
 
 API_KEY_VARIABLE = "TICKERFOLD_API_KEY"
 DATABASE_VARIABLES = {"user": "TICKERFOLD_DB_USER", "password": "TICKERFOLD_DB_PASSWORD"}
@@ -95,6 +96,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return exporting.export_store(Store(spark, args.store), database, WIDE_DATASETS)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    store = Store(spark, args.store)
+    for table in (*(dataset.table for dataset in WIDE_DATASETS), FINANCIAL_METRICS, TEXT_METRICS, FETCH_LOG):
+        store.compact(table)
+    return Reader(store).row_counts()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.landing)
 
@@ -138,12 +146,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--jdbc-url", required=True, help=f"address of the database, whose login is in {login}")
     export.add_argument("--connections", type=int, default=Database.connections, help="use 1 for SQLite")
 
+    compact = add("compact", _compact, "Rewrite each typed table, fact table and the fetch log as one load.")
+
     listing = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
     layout = {"epilog": listing, "formatter_class": argparse.RawDescriptionHelpFormatter}
     query = add("query", _query, "Run a ready-made query on a landing folder.", **layout)
     query.add_argument("name", choices=QUERIES, metavar="name")
 
-    for command in (run, load, show, export):
+    for command in (run, load, show, export, compact):
         command.add_argument("--store", required=True, help="root folder of the store")
     for command in (load, query):
         command.add_argument("--landing", required=True, help="folder of landed Parquet tables")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 from tickerfold.functions.numbers import bullish
-from tickerfold.functions.periods import year_end
+from tickerfold.functions.periods import utc_day, year_end
 from tickerfold.tables import LINEAGE, Columns, Table, columns
 
 
@@ -18,7 +18,7 @@ class Dataset:
 
     ``fields`` are delivered as a rule, ``rare_fields`` only by some service plans. ``spellings`` gives the
     delivered name of a column where it differs from the stored one. ``computed`` holds SQL expressions that
-    replace or add columns once a row is typed.
+    replace or add columns once a row is typed. ``day`` is the date of a row's key.
     """
 
     source: str
@@ -30,11 +30,12 @@ class Dataset:
     key: tuple[str, ...] = ("symbol", "date")
     spellings: dict[str, str] = field(default_factory=dict)
     computed: dict[str, str] = field(default_factory=dict)
+    day: str = "date"
 
     @property
     def table(self) -> Table:
-        """The typed table: the dataset's fields, then the lineage of each row."""
-        return Table(self.table_name, self.fields | LINEAGE, self.key)
+        """The typed table: the dataset's fields, then the lineage of each row. It is kept by year and company."""
+        return Table(self.table_name, self.fields | LINEAGE, self.key, sort_by=("symbol",), day=self.day)
 
     @property
     def file_prefix(self) -> str:
@@ -208,6 +209,7 @@ NEWS = Dataset(
     _TEXT,
     columns(string="image"),
     key=("symbol", "date", "publisheddate", "url"),
+    day="coalesce(publisheddate, date)",
 )
 
 PRICE_TARGETS = Dataset(
@@ -235,6 +237,7 @@ PRICE_TARGETS = Dataset(
         "price_when_posted": "priceWhenPosted",
     },
     computed={"bullish": bullish("price_target", "price_when_posted"), "data_source": "'price_target_news'"},
+    day=utc_day("published_date"),
 )
 
 # Peer lists are edges between companies, so they have an endpoint but no typed table of this kind.

@@ -1,4 +1,4 @@
-"""Splitting the text of one CSV file.
+"""Splitting and joining the text of one CSV file.
 
 Spark's CSV reader binds all files of a scan to one header, by position, and cannot set a damaged file aside as a
 whole. Staged files need both, so they are read as text and split by these expressions. All quantifiers are
@@ -30,3 +30,10 @@ def cells(line: str) -> str:
         regexp_extract_all(concat({line}, ','), r'{_CELL}', 1),
         cell -> IF(startswith(cell, '"'), {unquoted}, cell))"""
     return f"""IF(contains({line}, '"'), {quoted_row}, split({line}, ',', -1))"""
+
+
+def joined(all_cells: str) -> str:
+    """The row that `cells` splits into these cells, with its line break. Null cells are empty."""
+    quoted = """concat('"', replace(cell, '"', '""'), '"')"""
+    written = rf"""transform({all_cells}, cell -> IF(cell RLIKE r'[",\r\n]', {quoted}, cell))"""
+    return rf"concat(array_join({written}, ',', ''), '\n')"

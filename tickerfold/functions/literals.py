@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 # The dollar sign is escaped because Spark substitutes ${...} anywhere in SQL text.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -20,6 +20,13 @@ def literals(values: Iterable[str | int | None]) -> str:
     return ", ".join(map(literal, values))
 
 
+def is_among(column: str, values: Collection[str | int | None]) -> str:
+    """The condition that ``column`` is one of ``values``, of which null may be one."""
+    known = sorted(value for value in values if value is not None)
+    listed = f"{column} IN ({literals(known)})" if known else "false"
+    return f"({listed} OR {column} IS NULL)" if None in values else listed
+
+
 def text_map(entries: Mapping[str, object]) -> str:
     """A literal ``map<string,string>``."""
     pairs = literals(part for name, value in entries.items() for part in (name, str(value)))

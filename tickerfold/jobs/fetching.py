@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from tickerfold.operators.keys import match
 from tickerfold.plans import requests
 from tickerfold.plans.responses import archive_entries
 from tickerfold.session import materialize
@@ -19,7 +21,6 @@ RAW_ARCHIVE = Table(
     columns(string="archive_name symbol body data_source", bigint="response_id"),
     key=("archive_name",),
     partition_by=("data_source",),
-    version="response_id",
     file_format="json",
 )
 
@@ -31,10 +32,12 @@ def fetch(store: Store, service: Service, planned: DataFrame) -> DataFrame:
     log, so nothing they do, and no executor they lose, calls the service again. A long plan is fetched in waves
     that are each logged as they end: a stop or a lost executor costs part of one wave, and `resume` goes on from it.
     """
-    n_earlier_loads = len(store.current(FETCH_LOG.name))
+    log, run_id = FETCH_LOG.with_columns(run_id="string"), f"'{uuid.uuid4()}'"
+    earlier = set(store.current(log.name))
     for wave in _waves(planned, service.wave_size):
-        store.append(FETCH_LOG, service.answer(wave).selectExpr("*", f"{requests.OUTCOME} AS outcome"))
-    return store.read(FETCH_LOG, store.current(FETCH_LOG.name)[n_earlier_loads:])
+        store.append(log, service.answer(wave).selectExpr("*", f"{requests.OUTCOME} AS outcome", f"{run_id} AS run_id"))
+    since = [folder for folder in store.current(log.name) if folder not in earlier]
+    return store.read(log, since).where(f"run_id = {run_id}").drop("run_id")
 
 
 def resume(store: Store, service: Service, planned: DataFrame) -> DataFrame:
@@ -45,7 +48,11 @@ def resume(store: Store, service: Service, planned: DataFrame) -> DataFrame:
 
 def archive(store: Store, responses: DataFrame) -> None:
     """Keep each request's latest non-empty body as JSON, in a folder per dataset. A newer body replaces the entry."""
-    store.append(RAW_ARCHIVE, archive_entries(responses))
+    entries = archive_entries(responses)
+    if (stored := store.read_near(RAW_ARCHIVE, responses)) is not None:
+        versions = stored.selectExpr(*RAW_ARCHIVE.key, "response_id AS stored_id")
+        entries = match(entries, versions, RAW_ARCHIVE.key).where("stored_id IS NULL OR response_id > stored_id")
+    store.upsert(RAW_ARCHIVE, entries)
 
 
 def _waves(planned: DataFrame, size: int | None) -> Iterable[DataFrame]:

@@ -9,14 +9,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tickerfold.datasets import CASH_FLOW_MODELS, DATASETS, ENTERPRISE_VALUES, NUMERIC_DATASETS, TEXT_DATASETS, Dataset
-from tickerfold.operators.keys import aggregate, union_all
+from tickerfold.datasets import (
+    CASH_FLOW_MODELS,
+    DATASETS,
+    ENTERPRISE_VALUES,
+    NUMERIC_DATASETS,
+    PRICE_TARGETS,
+    TEXT_DATASETS,
+    Dataset,
+)
+from tickerfold.functions.literals import literal
+from tickerfold.operators.keys import aggregate, match, union_all
 from tickerfold.plans import facts, history
+from tickerfold.plans.price_targets import fill_blanks
 from tickerfold.plans.valuation import Valuations
-from tickerfold.session import checkpoint, concurrently
+from tickerfold.session import concurrently, materialize
 from tickerfold.sources.files import literal_rows
 from tickerfold.sources.store import Store
-from tickerfold.tables import FINANCIAL_METRICS, TEXT_METRICS, Table, columns
+from tickerfold.tables import FACT_KEY, FINANCIAL_METRICS, KEY_YEAR, TEXT_METRICS, Table, columns
 
 LOAD_REPORTS = Table(
     "load_reports", columns(string="table_name", bigint="n_input n_rejected n_skipped n_inserted n_rows")
@@ -32,26 +42,46 @@ LOAD_AUDIT = Table(
 FOLD_REPORTS = Table("fold_reports", columns(string="metric_type", bigint="n_offered n_appended n_skipped"))
 
 
-class Load(NamedTuple):
-    """The rows that a load appended, as written, and how many it rejected."""
+class Tally(NamedTuple):
+    """How many rows a batch has, how many of them lack a symbol, and the years of their keys."""
 
-    inserted: DataFrame
+    n_input: int
     n_rejected: int
+    years: set[int | None]
+
+
+def tally(batches: Mapping[Table, DataFrame]) -> dict[Table, Tally]:
+    """Count the batches of all tables in one query, which reads only their symbols and dates.
+
+    Counters on the write itself would not do: they count a task twice if it has to be repeated.
+    """
+    keys = union_all(
+        rows.selectExpr(f"{number} AS batch", f"{table.partitions[KEY_YEAR]} AS year", "symbol IS NULL AS rejected")
+        for number, (table, rows) in enumerate(batches.items())
+    )
+    tallies = [Tally(0, 0, set())] * len(batches)
+    counts = aggregate(keys, ["batch", "year"], "count(*)", "count_if(rejected)")
+    for number, year, n_rows, n_rejected in counts.collect():
+        so_far = tallies[number]
+        tallies[number] = Tally(so_far.n_input + n_rows, so_far.n_rejected + n_rejected, so_far.years | {year})
+    return dict(zip(batches, tallies))
+
 
+def quarantine(store: Store, table: Table, rows: DataFrame) -> None:
+    """Set the rows without a symbol aside, each once."""
+    store.append_new(table.quarantine, rows.where("symbol IS NULL"))
 
-def quarantine(store: Store, table: Table, rows: DataFrame) -> int:
-    """Set the rows without a symbol aside, each once, and return how many there are."""
-    rejected = checkpoint(rows.where("symbol IS NULL"))
-    n_rejected = rejected.count()
-    if n_rejected:
-        store.append_new(table.quarantine, rejected)
-    return n_rejected
 
+def load_rows(store: Store, table: Table, rows: DataFrame, counted: Tally | None = None) -> DataFrame:
+    """Append and return the rows whose key the table lacks, creating it if absent. Quarantine those without a symbol.
 
-def load_rows(store: Store, table: Table, rows: DataFrame) -> Load:
-    """Append the rows whose key the table lacks, creating it if absent, and quarantine those without a symbol."""
-    accept = partial(store.append_new, table, rows.where("symbol IS NOT NULL"))
-    return Load(*concurrently(store.spark, [accept, partial(quarantine, store, table, rows)]))
+    Stored keys are read only for the years that the rows touch.
+    """
+    counted = counted or tally({table: rows})[table]
+    steps = [partial(store.append_new, table, rows.where("symbol IS NOT NULL"), {KEY_YEAR: counted.years})]
+    if counted.n_rejected:
+        steps.append(partial(quarantine, store, table, rows))
+    return concurrently(store.spark, steps)[0]
 
 
 def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame:
@@ -59,27 +89,44 @@ def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame
 
     The report has one row per table, even an empty one. Its counts come from reading the tables back.
     """
-
-    def load(table: Table, rows: DataFrame) -> Sequence[str | int]:
-        n_input = rows.count()
-        inserted, n_rejected = load_rows(store, table, rows)
-        n_rows = store.read(table).count()
-        n_inserted = inserted.count() if len(store.current(table.name)) > 1 else n_rows
-        return table.name, n_input, n_rejected, n_input - n_rejected - n_inserted, n_inserted, n_rows
-
-    counts = concurrently(store.spark, (partial(load, dataset.table, rows) for dataset, rows in offered.items()))
-    return store.append(LOAD_REPORTS, literal_rows(store.spark, LOAD_REPORTS.columns, counts))
+    batches = {
+        dataset.table: fill_blanks(rows) if dataset.source == PRICE_TARGETS.source else rows
+        for dataset, rows in offered.items()
+    }
+
+    def load(table: Table, counted: Tally) -> DataFrame:
+        is_new = not store.current(table.name)
+        inserted = load_rows(store, table, batches[table], counted)
+        parts = [(inserted, 1, 1)] if is_new else [(inserted, 1, 0), (store.read(table), 0, 1)]
+        name = f"{literal(table.name)} AS table_name"
+        return union_all(rows.selectExpr(name, f"{new} AS inserted", f"{held} AS stored") for rows, new, held in parts)
+
+    tallies = tally(batches)
+    written = concurrently(store.spark, (partial(load, *each) for each in tallies.items()))
+    counts = [(table.name, counted.n_input, counted.n_rejected, 0, 0) for table, counted in tallies.items()]
+    totals = literal_rows(store.spark, columns(string="table_name", bigint="input rejected inserted stored"), counts)
+    report = aggregate(
+        union_all([totals, union_all(written)]),
+        ["table_name"],
+        "sum(input) AS n_input",
+        "sum(rejected) AS n_rejected",
+        "sum(input) - sum(rejected) - sum(inserted) AS n_skipped",
+        "sum(inserted) AS n_inserted",
+        "sum(stored) AS n_rows",
+    )
+    return store.append(LOAD_REPORTS, report)
 
 
 def append_financial_facts(store: Store, by_type: Mapping[str, DataFrame], valuations: Valuations | None) -> DataFrame:
     """Enrich and append the facts that are not stored yet, and return them. Stored facts keep their bags."""
-    stored = store.read_if_written(FINANCIAL_METRICS)
+    stored = store.read_near(FINANCIAL_METRICS, history.stacked(by_type, "metric_type", "date"))
     return store.append(FINANCIAL_METRICS, facts.fold_financial(by_type, valuations, stored))
 
 
 def append_text_facts(store: Store, by_type: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     """Append the documents that are not stored yet, and return them."""
-    return store.append(TEXT_METRICS, facts.fold_text(by_type, run_date, store.read_if_written(TEXT_METRICS)))
+    stored = store.read_near(TEXT_METRICS, history.stacked(by_type, "metric_type"))
+    return store.append(TEXT_METRICS, facts.fold_text(by_type, run_date, stored))
 
 
 def report_fold(store: Store, by_type: Mapping[str, DataFrame], appended: DataFrame) -> DataFrame:
@@ -118,6 +165,12 @@ def fold_tables(store: Store, run_date: date, datasets: Sequence[Dataset] = DATA
 
 
 def apply_corrections(store: Store, by_type: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace stored facts by the latest correction of their key. Returns the table with each fact's ``action``."""
-    corrected = facts.correct(store.read(FINANCIAL_METRICS), by_type)
-    return store.replace(FINANCIAL_METRICS.with_columns(action="string"), corrected)
+    """Replace stored facts by the latest correction of their key, rewriting only the partitions that have one.
+
+    Returns the whole table with each fact's ``action``: kept, inserted or replaced.
+    """
+    corrections = materialize(facts.corrections(by_type))
+    earlier = store.read(FINANCIAL_METRICS).selectExpr(*FACT_KEY, "'replaced' AS action")
+    store.upsert(FINANCIAL_METRICS, corrections)
+    actions = match(corrections.select(*FACT_KEY), earlier, FACT_KEY).fillna({"action": "inserted"})
+    return match(store.read(FINANCIAL_METRICS), actions, FACT_KEY).fillna({"action": "kept"})

@@ -58,7 +58,7 @@ def stage_peer_statements(store: Store, service: Service, responses: DataFrame)
     peers = checkpoint(peer_lists.listed_peers(peer_lists.fetched_lists(responses)))
     answers = fetch(store, service, requests.plan(peers.select("symbol"), requests.PEER_DATA_RUN))
     fetched = staging.fetched_rows(answers)
-    concurrently(store.spark, [partial(archive, store, answers), partial(staging.stage_peers, store, fetched)])
+    concurrently(store.spark, [partial(archive, store, answers), partial(staging.stage_requests, store, fetched)])
 
     staged = aggregate(fetched, ["requested_symbol AS symbol", "request_seq"], "count(*) AS n_staged")
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tickerfold.datasets import DATASETS, Dataset
 from tickerfold.jobs import fetching, loading, peers, price_targets, staging
-from tickerfold.operators.conform import conform_loose
+from tickerfold.operators.conform import conform_loose, normalize_header
 from tickerfold.plans import requests
 from tickerfold.plans.symbols import Symbols, universe
 from tickerfold.session import concurrently
@@ -77,19 +77,13 @@ def load_responses(
     """Archive, stage, export, load and fold fetched responses. Returns the load report, a row per typed table.
 
     Bodies are parsed once. The CSV files and the typed tables are both written from the parsed records, side by side.
+    The extracts also cover the files of earlier runs.
     """
     fetched = staging.fetched_rows(responses)
-    rows = staging.normalized_rows(fetched)
-
-    def export() -> None:
-        extracts = staging.Extracts.of_records(store, rows)
-        concurrently(store.spark, [extracts.write_master, extracts.write_preview, extracts.write_datasets])
-
     steps = [
-        partial(_load_and_fold, store, rows, run_date, datasets),
+        partial(_load_and_fold, store, normalize_header(fetched), run_date, datasets),
         partial(fetching.archive, store, responses),
-        partial(staging.stage, store, fetched),
-        export,
+        partial(staging.accumulate, store, fetched),
     ]
     return concurrently(store.spark, steps)[0]
 
@@ -99,7 +93,7 @@ def load_files(store: Store, files: DataFrame, run_date: date, datasets: Sequenc
     parsed = staging.read_files(store, files)
 
     def export() -> None:
-        extracts = staging.Extracts.of_files(store, parsed)
+        extracts = staging.Extracts(store, parsed)
         concurrently(store.spark, [extracts.write_master, extracts.write_preview])
 
     load = partial(_load_and_fold, store, staging.rows_to_load(parsed), run_date, datasets)
@@ -117,7 +111,7 @@ def load_landing(store: Store, landing: Landing, run_date: date, datasets: Seque
 
 def _load_and_fold(store: Store, rows: DataFrame, run_date: date, datasets: Sequence[Dataset]) -> DataFrame:
     offered = {
-        dataset: conform_loose(rows.where(f"extract_name = '{dataset.table_name}'"), dataset) for dataset in datasets
+        dataset: conform_loose(rows.where(f"table_name = '{dataset.table_name}'"), dataset) for dataset in datasets
     }
     report = loading.load_tables(store, offered)
     loading.fold_tables(store, run_date, datasets)

@@ -12,7 +12,7 @@ from tickerfold.functions import bags, ratios
 from tickerfold.functions.literals import literal, literals
 from tickerfold.functions.periods import fiscal_quarter
 from tickerfold.operators.conform import cast_columns, cell, in_declared_types
-from tickerfold.operators.keys import first_per_key, match, new_rows, union_all, upsert
+from tickerfold.operators.keys import first_per_key, match, new_rows, union_all
 from tickerfold.plans.valuation import Valuations
 from tickerfold.tables import FACT_KEY, LINEAGE, arrival_order, columns
 
@@ -56,11 +56,11 @@ def fold_financial(
     return union_all(fold(group, lookup) for group, lookup in ((enriched, valuations), (plain, None)) if group)
 
 
-def correct(stored: DataFrame, by_type: Mapping[str, DataFrame]) -> DataFrame:
-    """``stored`` with each fact replaced whole by the latest correction of its key. Bags are not merged."""
+def corrections(by_type: Mapping[str, DataFrame]) -> DataFrame:
+    """The latest row of each key as a whole fact, to replace the stored one. Nothing is derived."""
     rows = _unpacked_facts(by_type)
     newest = first_per_key(rows, FACT_KEY, [f"{name} DESC" for name in arrival_order(rows.columns)])
-    return upsert(stored, _pack_facts(newest, by_type, None), FACT_KEY)
+    return _pack_facts(newest, by_type, None)
 
 
 def fold_text(by_type: Mapping[str, DataFrame], run_date: date, stored: DataFrame | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ from datetime import date
 RUN_DATE = date(2025, 6, 30)
 # Incremental jobs take the rows fetched before this day as their first load, and the rest as the second.
 SECOND_LOAD = date(2024, 1, 1)
+# Staging takes the responses fetched before this day as its first run, and the rest as the second.
+SECOND_RUN = date(2025, 6, 16)
 # Models learn from what was published before this day and predict the rest.
 TRAINING_END = date(2024, 7, 1)
 

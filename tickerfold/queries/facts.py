@@ -76,9 +76,8 @@ def upsert_metrics(spark: SparkSession, data_dir: str, second_load: date = SECON
     early = history.fetched_before(second_load)
     loading.append_financial_facts(store, {kind: rows.where(early) for kind, rows in by_type.items()}, None)
     corrected = loading.apply_corrections(store, {kind: rows.where(f"NOT {early}") for kind, rows in by_type.items()})
-    return facts.entries(corrected, *FACT_KEY, "period", "ingest_seq", "action").selectExpr(
-        *FACT_KEY, "metric", "value", "period", "ingest_seq", "IF(action = 'updated', 'replaced', action) AS action"
-    )
+    winner = ("period", "ingest_seq", "action")
+    return facts.entries(corrected, *FACT_KEY, *winner).select(*FACT_KEY, "metric", "value", *winner)
 
 
 def metric_bag_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,8 +109,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that readers prune columns and the planner knows the size.
 
-    A later filter on the text column ``split_by`` reads only the matching files. Its values may come from
-    delivered data, so they are encoded before they become folder names.
+    A later filter on the text column ``split_by`` reads only the matching files. Its values are encoded
+    into folder names, so they may hold any character but must be few and short.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerfold.functions.literals import literals
 from tickerfold.tables import Columns
 
+_URIS_PER_TASK = 5000
+
 
 class Folder:
     """A folder on the session's file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -24,9 +27,12 @@ class Folder:
         return self._file_system.exists(self._path_class(self.uri, name))
 
     def glob(self, pattern: str) -> list[str]:
-        """The full paths that match ``pattern``."""
+        """The full paths that match ``pattern``. They cross from the JVM in one piece, not in a call each."""
         found = self._file_system.globStatus(self._path_class(self.uri, pattern))
-        return [status.getPath().toString() for status in found or []]
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def touch(self, name: str) -> None:
         """Create an empty file, and the folders above it."""
@@ -34,11 +40,13 @@ class Folder:
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark has already listed for a scan. The list never leaves the JVM."""
+    """The ``uri`` of every file that Spark has already listed for a scan. Tasks get a slice each, the plan none."""
     spark = scan.sparkSession
-    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    uris = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(listed)
+    sliced = spark._jsc.parallelize(uris, uris.size() // _URIS_PER_TASK + 1).rdd()
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text), spark).toDF("uri")
+    return DataFrame(spark._jsparkSession.createDataset(sliced, as_text), spark).toDF("uri")
 
 
 def literal_rows(spark: SparkSession, declared: Columns, rows: Iterable[Sequence[str | int]]) -> DataFrame:

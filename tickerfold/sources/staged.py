@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerfold.datasets import DATASETS
 from tickerfold.functions import csv_text
 from tickerfold.functions.literals import text_map
-from tickerfold.operators.conform import normalize_header
+from tickerfold.operators.conform import normalize_header, with_missing
 from tickerfold.session import spread_text
 from tickerfold.sources.files import Folder, listed_files
 
@@ -16,6 +16,14 @@ FILE_PREFIX = "substring_index(file_name, '_', 1)"
 _TABLE_BY_PREFIX = text_map({dataset.file_prefix: dataset.table_name for dataset in DATASETS})
 EXTRACT_NAME = f"coalesce({_TABLE_BY_PREFIX}[{FILE_PREFIX}], {FILE_PREFIX})"
 
+# Unlike extract names, which come from the files, table names are few and safe to partition by.
+NO_TABLE = "other"
+TABLE_NAME = f"coalesce({_TABLE_BY_PREFIX}[{FILE_PREFIX}], '{NO_TABLE}')"
+
+# A file that was staged from a response knows which.
+_ORIGIN = ("file_name", "response_id")
+_WITHOUT_BYTE_ORDER_MARK = r"IF(startswith(content, '\uFEFF'), substr(content, 2), content)"
+
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``file_name`` and ``content`` per CSV file under ``path``.
@@ -39,23 +47,25 @@ def parse_files(files: DataFrame) -> DataFrame:
     """Split each ``.csv`` file into its ``header`` and data ``rows``, and name the extract it belongs to.
 
     An unreadable file has a ``problem`` instead: it is ``empty``, leaves an ``open_quote``, or has an
-    ``overlong_row`` with more cells than its header. A shorter row merely lacks its last cells.
+    ``overlong_row`` with more cells than its header. A shorter row merely lacks its last cells. A leading
+    byte-order mark is ignored.
     """
     # Generators keep Spark from copying these costly expressions into later filters.
     split = (
-        spread_text(files.where("endswith(file_name, '.csv')"))
-        .selectExpr("file_name", f"explode(array({csv_text.lines('content')})) AS lines")
+        spread_text(with_missing(files, {"response_id": "bigint"}).where("endswith(file_name, '.csv')"))
+        .selectExpr(*_ORIGIN, f"explode(array({csv_text.lines(_WITHOUT_BYTE_ORDER_MARK)})) AS lines")
         .selectExpr(
-            "file_name",
+            *_ORIGIN,
             f"{csv_text.leaves_quote_open('lines')} AS open_quote",
             f"explode(array(transform(lines, line -> {csv_text.cells('line')}))) AS grid",
         )
     )
     problem = """CASE WHEN size(grid) = 0 THEN 'empty' WHEN open_quote THEN 'open_quote'
         WHEN exists(grid, cells -> size(cells) > size(grid[0])) THEN 'overlong_row' END"""
-    return split.selectExpr("file_name", "grid", f"{problem} AS problem").selectExpr(
-        "file_name",
+    return split.selectExpr(*_ORIGIN, "grid", f"{problem} AS problem").selectExpr(
+        *_ORIGIN,
         f"{EXTRACT_NAME} AS extract_name",
+        f"{TABLE_NAME} AS table_name",
         "problem",
         "IF(problem IS NULL, grid[0], NULL) AS header",
         "IF(problem IS NULL, slice(grid, 2, size(grid)), NULL) AS rows",
@@ -85,7 +95,7 @@ def cells(parsed: DataFrame) -> DataFrame:
 def _explode_rows(parsed: DataFrame) -> DataFrame:
     return (
         parsed.where("problem IS NULL")
-        .selectExpr("file_name", "extract_name", "header", "posexplode_outer(rows) AS (index, cells)")
+        .selectExpr(*_ORIGIN, "extract_name", "table_name", "header", "posexplode_outer(rows) AS (index, cells)")
         .where("index IS NOT NULL")
-        .selectExpr("file_name", "index + 1 AS row_no", "extract_name", "header", "cells")
+        .selectExpr(*_ORIGIN, "index + 1 AS row_no", "extract_name", "table_name", "header", "cells")
     )

@@ -4,28 +4,61 @@ Every write goes to a new folder, ``<name>/snapshot=<n>/load=<m>``, and counts o
 Appending adds a load to the current snapshot; replacing opens the next snapshot. Readers take the marked loads of
 the newest snapshot, so they never see half a write, and a table can be rebuilt from its own current content.
 
+Two kinds of load stand in for earlier folders of their snapshot, and say so in the name of their marker: a merge for
+the loads from some number on, and a patch for the partitions that it holds.
+
 Nothing is ever deleted: `Store.superseded` lists what a retention rule may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from tickerfold.functions.literals import is_among
 from tickerfold.operators.conform import in_declared_types, with_missing
-from tickerfold.operators.keys import first_per_key, new_rows
-from tickerfold.session import scratch_folder
+from tickerfold.operators.keys import first_per_key, match, new_rows, replace_groups
+from tickerfold.session import materialize, scratch_folder
 from tickerfold.sources.files import Folder, no_rows
-from tickerfold.tables import Table, arrival_order, ddl
+from tickerfold.tables import KEY_YEAR, Table, arrival_order, ddl
+
+LOADS_PER_MERGE = 8
+
+_MARKER, _MERGE_MARKER, _PATCH_MARKER, _TAKEN = "_PUBLISHED", "_PUBLISHED_FROM_", "_PUBLISHED_PATCH", "_TAKEN_BY_"
+_VERSION = re.compile(r"/snapshot=(\d+)/load=(\d+)$")
+
+# Some values of each of a table's partition columns.
+Partitions = Mapping[str, Collection[str | int | None]]
+
+
+class _Load(NamedTuple):
+    snapshot: int
+    number: int
+    folder: str
+    marks: frozenset[str] = frozenset()
+
+    @property
+    def first(self) -> int:
+        """The number of the earliest load that this one stands for."""
+        merged = (mark.removeprefix(_MERGE_MARKER) for mark in self.marks if mark.startswith(_MERGE_MARKER))
+        return int(next(merged, self.number))
+
 
-_MARKER = "_PUBLISHED"
-_VERSION = re.compile(r"/snapshot=(\d+)/load=(\d+)(?:/_\w+)?$")
+class _Listing(NamedTuple):
+    """All loads under one name, and those that count, oldest first."""
 
-Version = tuple[int, int]
+    root: str
+    everything: list[_Load]
+    live: list[_Load]
+
+    def new_folder(self, replace: bool) -> str:
+        snapshot = self.live[-1].snapshot + replace if self.live else 1
+        return f"{self.root}/snapshot={snapshot}/load={1 + max((load.number for load in self.everything), default=0)}"
 
 
 class Store:
@@ -41,84 +74,170 @@ class Store:
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
-        """The table's current rows, or only those of some of its `current` loads. An absent table has none."""
+    def read(self, table: Table, loads: Sequence[str] | None = None, within: Partitions | None = None) -> DataFrame:
+        """The table's current rows, or only those of some `current` folders or partitions. An absent table has none."""
         loads = self.current(table.name) if loads is None else loads
         if not loads:
             return no_rows(self.spark, table.columns)
-        reader = self.spark.read.format(table.file_format).schema(ddl(table.columns | {"load": "int"}))
-        rows = reader.option("basePath", loads[0].rpartition("/")[0]).load(list(loads))
+        in_paths = dict.fromkeys(["load", KEY_YEAR] if table.day else ["load"], "int")
+        rows = self._reader(table, loads).schema(ddl(table.columns | in_paths)).load(list(loads))
+        for name, values in (within or {}).items():
+            rows = rows.where(is_among(name, values))
         if table.version and len(loads) > 1:
             rows = first_per_key(rows, table.key, [f"{table.version} DESC"])
         return rows.selectExpr(*table.columns)
 
-    def read_if_written(self, table: Table) -> DataFrame | None:
-        """The table's current rows, or None, which lets a first load skip all checks against stored keys."""
+    def read_near(self, table: Table, batch: DataFrame, within: Partitions | None = None) -> DataFrame | None:
+        """The rows of the partitions that the keys of ``batch`` fall ``within``, which are looked up if not given.
+
+        An absent table gives None, which lets a first load skip all checks against stored keys.
+        """
         loads = self.current(table.name)
-        return self.read(table, loads) if loads else None
+        if not loads:
+            return None
+        if within is None and table.partitions:
+            touched = batch.selectExpr(*table.partitions.values()).distinct().collect()
+            within = {name: {row[place] for row in touched} for place, name in enumerate(table.partitions)}
+        return self.read(table, loads, within)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, creating the table if it is absent, and return them as written."""
-        return self._write(table, rows, replace=False)
-
-    def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the earliest arrival of each key that the table lacks, and return the added rows."""
+        """Add ``rows``, creating the table if it is absent, and return them as written. No rows add no load.
+
+        Whenever the last `LOADS_PER_MERGE` loads stand for similarly many appends, they are first merged into one. So
+        both the number of loads and how often a row is rewritten grow with the logarithm of the number of appends.
+        """
+        listing = self._list(table.name)
+        if _is_time_to_merge(recent := listing.live[-LOADS_PER_MERGE:]):
+            merged = [load.folder for load in recent]
+            self._rewrite(table, merged, listing.new_folder(False), recent, f"{_MERGE_MARKER}{recent[0].first}")
+            listing = self._list(table.name)
+        written = self._write(table, rows, folder := listing.new_folder(False))
+        if not listing.live or (self._partitions(folder) if table.partitions else not written.isEmpty()):
+            self._mark(folder, _MARKER)
+        return written
+
+    def append_new(self, table: Table, rows: DataFrame, within: Partitions | None = None) -> DataFrame:
+        """Add the earliest arrival of each key that the table lacks, and return the added rows. See `read_near`."""
         keyed = with_missing(rows, table.columns)
-        return self.append(table, new_rows(keyed, self.read_if_written(table), table.key, arrival_order(rows.columns)))
+        stored = self.read_near(table, keyed, within)
+        return self.append(table, new_rows(keyed, stored, table.key, arrival_order(rows.columns)))
+
+    def upsert(self, table: Table, changes: DataFrame) -> None:
+        """Add ``changes``, which are unique by key, to a partitioned table, in place of the stored rows of their keys.
+
+        Only the partitions that they fall in are read, and those are rewritten only if a stored row has to go.
+        """
+        if not table.partitions:
+            raise ValueError(f"{table.name} has no partitions to rewrite; replace it instead.")
+        if self.current(table.name):
+            changes = materialize(changes)
+            stored = self.read_near(table, changes)
+            if not match(stored, changes, table.key, "left_semi").isEmpty():
+                folder = self._list(table.name).new_folder(False)
+                self._write(table, replace_groups(stored, changes, changes, table.key), folder)
+                self._mark(folder, _PATCH_MARKER)
+                return
+        self.append(table, changes)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as written."""
-        return self._write(table, rows, replace=True)
+        with self.publishing(table.name, replace=True) as folder:
+            return self._write(table, rows, folder)
 
     def compact(self, table: Table) -> DataFrame:
-        """Rewrite the table's many loads as one."""
-        return self.replace(table, self.read(table))
+        """Rewrite all loads of the table as one, and return it."""
+        listing = self._list(table.name)
+        if listing.live:
+            self._rewrite(table, self.current(table.name), listing.new_folder(True), listing.live, _MARKER)
+        return self.read(table)
 
     @contextmanager
     def publishing(self, name: str, replace: bool) -> Iterator[str]:
         """Give a new folder to write to, and publish it if the block ends without error."""
-        published = self._versions(name, f"/{_MARKER}")
-        snapshot = max(published, default=(0, 0))[0] + (replace or not published)
-        load = 1 + max((number for _, number in self._versions(name)), default=0)
-        folder = self._location(name, (snapshot, load))
+        folder = self._list(name).new_folder(replace)
         yield folder
-        self._folder.touch(f"{folder}/{_MARKER}")
+        self._mark(folder, _MARKER)
 
     def current(self, name: str) -> list[str]:
-        """The folders that make up a table or an export now, oldest first."""
-        published = self._versions(name, f"/{_MARKER}")
-        return [self._location(name, version) for version in published if version[0] == published[-1][0]]
+        """The folders that make up a table or an export now, oldest first: loads, or partitions once it is patched."""
+        live = self._list(name).live
+        if not any(_PATCH_MARKER in load.marks for load in live):
+            return [load.folder for load in live]
+        folders, patched = [], set()
+        for load in reversed(live):
+            partitions = self._partitions(load.folder)
+            folders += [f"{load.folder}/{partition}" for partition in partitions if partition not in patched]
+            patched.update(partitions if _PATCH_MARKER in load.marks else ())
+        return folders[::-1]
 
     @contextmanager
     def consuming(self, names: Iterable[str], consumer: str) -> Iterator[dict[str, list[str]]]:
-        """Give each table's loads that ``consumer`` has not had yet, and mark them if the block ends without error."""
-        mark = f"_TAKEN_BY_{consumer}"
-        pending = {}
-        for name in names:
-            taken = {self._location(name, version) for version in self._versions(name, f"/{mark}")}
-            pending[name] = [folder for folder in self.current(name) if folder not in taken]
+        """Give each table's loads that ``consumer`` has not had yet, and mark them if the block ends without error.
+
+        A merge comes again unless the consumer has had all its parts, so a consumer must tolerate repeats.
+        """
+        mark = _TAKEN + consumer
+        pending = {name: [load.folder for load in self._list(name).live if mark not in load.marks] for name in names}
         yield pending
-        for folder in chain.from_iterable(pending.values()):
-            self._folder.touch(f"{folder}/{mark}")
+        for folders in pending.values():
+            for folder in folders:
+                self._mark(folder, mark)
 
     def superseded(self, name: str) -> list[str]:
-        """The folders of older snapshots and of abandoned writes, which no new reader will open."""
-        newest = max((load for _, load in self._versions(name, f"/{_MARKER}")), default=0)
-        older = [self._location(name, version) for version in self._versions(name) if version[1] < newest]
-        in_use = set(self.current(name))
-        return [folder for folder in older if folder not in in_use]
-
-    def _write(self, table: Table, rows: DataFrame, replace: bool) -> DataFrame:
+        """The folders that were replaced, merged, patched or abandoned, and that no new reader will open."""
+        listing, in_use = self._list(name), set(self.current(name))
+        live = {load.folder for load in listing.live}
+        newest = max((load.number for load in listing.live), default=0)
+        loads = [load.folder for load in listing.everything if load.number < newest and load.folder not in live]
+        parts = [f"{folder}/{partition}" for folder in sorted(live - in_use) for partition in self._partitions(folder)]
+        return loads + [folder for folder in parts if folder not in in_use]
+
+    def _reader(self, table: Table, folders: Sequence[str]) -> DataFrameReader:
+        return self.spark.read.format(table.file_format).option("basePath", folders[0].rpartition("/load=")[0])
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> DataFrame:
         shaped = rows.selectExpr(*in_declared_types(rows, table.columns))
+        if table.day:
+            shaped = shaped.withColumn(KEY_YEAR, F.expr(table.partitions[KEY_YEAR]))
         if table.sort_by:
-            shaped = shaped.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        with self.publishing(table.name, replace) as folder:
-            shaped.write.format(table.file_format).partitionBy(*table.partition_by).save(folder)
+            shaped = shaped.sortWithinPartitions(*table.partitions, *table.sort_by)
+        shaped.write.format(table.file_format).partitionBy(*table.partitions).save(folder)
         return self.read(table, [folder])
 
-    def _versions(self, name: str, suffix: str = "") -> list[Version]:
-        found = map(_VERSION.search, self._folder.glob(f"{name}/snapshot=*/load=*{suffix}"))
-        return sorted((int(version[1]), int(version[2])) for version in found if version)
+    def _rewrite(self, table: Table, sources: Sequence[str], folder: str, loads: Sequence[_Load], marker: str) -> None:
+        """Copy ``sources`` to ``folder``, along with any columns that other writers of the table have added."""
+        if table.file_format == "parquet" and (not table.partitions or not self.read(table, sources).isEmpty()):
+            found = self._reader(table, sources).option("mergeSchema", True).load(list(sources)).drop("load", KEY_YEAR)
+            table = table.with_columns(**{name: kind for name, kind in found.dtypes if name not in table.columns})
+        self._write(table, self.read(table, sources), folder)
+        common = frozenset.intersection(*(load.marks for load in loads))
+        self._mark(folder, *(mark for mark in common if mark.startswith(_TAKEN)), marker)
+
+    def _mark(self, folder: str, *marks: str) -> None:
+        for mark in marks:
+            self._folder.touch(f"{folder}/{mark}")
 
-    def _location(self, name: str, version: Version) -> str:
-        return f"{self.root}/{name}/snapshot={version[0]}/load={version[1]}"
+    def _list(self, name: str) -> _Listing:
+        """List the loads once, and look for markers only in those that may still count."""
+        found = filter(None, map(_VERSION.search, self._folder.glob(f"{name}/snapshot=*/load=*")))
+        everything = sorted(_Load(int(path[1]), int(path[2]), f"{self.root}/{name}{path[0]}") for path in found)
+        live: list[_Load] = []
+        for load in reversed(everything):
+            if not live or (load.snapshot == live[-1].snapshot and load.number < live[-1].first):
+                marks = frozenset(path.rpartition("/")[2] for path in self._folder.glob(f"{load.folder}/_*"))
+                if any(mark.startswith(_MARKER) for mark in marks):
+                    live.append(load._replace(marks=marks))
+        return _Listing(f"{self.root}/{name}", everything, live[::-1])
+
+    def _partitions(self, folder: str) -> list[str]:
+        """The innermost partition folders of a load, relative to it."""
+        found, depth = [], 1
+        while deeper := self._folder.glob(folder + "/*=*" * depth):
+            found, depth = ["/".join(path.split("/")[-depth:]) for path in deeper], depth + 1
+        return found
+
+
+def _is_time_to_merge(recent: Sequence[_Load]) -> bool:
+    """Whether there are enough loads, none a patch, and the oldest stands for no more appends than the others."""
+    spans = [load.number - load.first + 1 for load in recent if _PATCH_MARKER not in load.marks]
+    return len(spans) == LOADS_PER_MERGE and 2 * spans[0] <= sum(spans)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,14 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerfold.datasets import Dataset
-from tickerfold.session import settings, task_count
 from tickerfold.sources.landing import RESPONSE_COLUMNS, clean, landed_columns
 from tickerfold.sources.store import Store
 from tickerfold.tables import ddl
 
-# A stream copies the session's settings as it starts, so starts must not overlap.
-_STARTING = threading.Lock()
-
 
 def landing_stream(spark: SparkSession, folder: str, dataset: Dataset, **options: str) -> DataFrame:
     """The cleaned rows of the Parquet files that land in ``folder``. ``options`` go to Spark's file source."""
@@ -36,7 +31,8 @@ class StreamJob:
     Progress is kept in the store under ``name``, so a new start resumes where the last one stopped. After a stop
     Spark may hand over the last batch once more, so ``apply`` must change nothing when it is repeated.
 
-    The first start of an aggregating stream fixes its ``state_partitions`` for good; by default, one per core.
+    An aggregating stream keeps the ``spark.sql.shuffle.partitions`` of its first start for good. To give it a number
+    of its own, build ``rows`` on a ``spark.newSession()`` that has it.
     """
 
     store: Store
@@ -44,7 +40,6 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[DataFrame], object]
     output_mode: str = "append"
-    state_partitions: int | None = None
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start in the background with one of Spark's triggers, such as ``processingTime="5 minutes"``."""
@@ -54,10 +49,7 @@ class StreamJob:
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(apply_batch)
         writer = writer.option("checkpointLocation", f"{self.store.root}/streams/{self.name}")
-        spark = self.rows.sparkSession
-        state = {"spark.sql.shuffle.partitions": str(self.state_partitions or task_count(spark))}
-        with _STARTING, settings(spark, state if self.output_mode == "update" else {}):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed so far, then stop."""

@@ -56,9 +56,11 @@ def current_margins(store: Store, ratios: DataFrame) -> StreamJob:
 def current_peer_lists(store: Store, responses: DataFrame) -> StreamJob:
     """Keep the edge table current: a company's list is that of its highest ``response_id`` so far."""
 
-    def replace_lists(newest: DataFrame) -> None:
-        # The batch is used twice, and evaluating it twice would also update the stream's state twice.
-        store.replace(STOCK_PEERS, peer_lists.replace_lists(store.read(STOCK_PEERS), checkpoint(newest)))
+    def replace_lists(batch: DataFrame) -> None:
+        # The batch is used more than once, and each evaluation would also update the stream's state.
+        newest = checkpoint(batch)
+        if not newest.isEmpty():
+            store.replace(STOCK_PEERS, peer_lists.replace_lists(store.read(STOCK_PEERS), newest))
 
     lists = peer_lists.newest_lists(peer_lists.fetched_lists(responses))
     return StreamJob(store, STOCK_PEERS.name, lists, replace_lists, "update")

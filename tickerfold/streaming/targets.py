@@ -15,16 +15,22 @@ from tickerfold.datasets import PRICE_TARGETS
 from tickerfold.operators.keys import match, narrow, union_all
 from tickerfold.plans.price_targets import DAY, WEEK, weekly_sentiment
 from tickerfold.session import concurrently
-from tickerfold.sources.store import Store
+from tickerfold.sources.store import Partitions, Store
 from tickerfold.streaming.job import StreamJob
-from tickerfold.tables import Table, columns
+from tickerfold.tables import KEY_YEAR, Table, columns
 
 _TARGET = columns(
     bigint="ingest_seq", string="symbol analyst_name", timestamp="published_date", double="price_target", int="bullish"
 )
-_SENTIMENT_TARGETS = Table("seen/sentiment_targets", _TARGET, PRICE_TARGETS.key)
-_MATCH_TARGETS = Table("seen/match_targets", _TARGET, PRICE_TARGETS.key)
-_NEWS_DAYS = Table("seen/news_days", columns(string="symbol", date="news_date"), ("symbol", "news_date"))
+_SENTIMENT_TARGETS = Table("seen/sentiment_targets", _TARGET, PRICE_TARGETS.key, sort_by=("symbol",), day=DAY)
+_MATCH_TARGETS = Table("seen/match_targets", _TARGET, PRICE_TARGETS.key, sort_by=("symbol",), day=DAY)
+_NEWS_DAYS = Table(
+    "seen/news_days",
+    columns(string="symbol", date="news_date"),
+    key=("symbol", "news_date"),
+    sort_by=("symbol",),
+    day="news_date",
+)
 
 WEEKLY_SENTIMENT = Table(
     "weekly_sentiment",
@@ -43,6 +49,7 @@ NEWS_MATCHES = Table(
         int="lag_days",
     ),
     key=("ingest_seq", "news_date"),
+    day="news_date",
 )
 
 
@@ -50,10 +57,12 @@ def sentiment(store: Store, targets: DataFrame) -> StreamJob:
     """Keep `WEEKLY_SENTIMENT` current. A late target updates the week in which it was published."""
 
     def update(batch: DataFrame) -> None:
-        store.append_new(_SENTIMENT_TARGETS, batch)
+        years = _years_around(batch, DAY, 6)
+        store.append_new(_SENTIMENT_TARGETS, batch, years)
         touched = batch.selectExpr("symbol", f"{WEEK} AS week_start").distinct()
         week = WEEKLY_SENTIMENT.key
-        seen = narrow(store.read(_SENTIMENT_TARGETS).selectExpr("*", f"{WEEK} AS week_start"), touched, week)
+        seen = store.read(_SENTIMENT_TARGETS, within=years).selectExpr("*", f"{WEEK} AS week_start")
+        seen = narrow(seen, touched, week)
         store.append(WEEKLY_SENTIMENT, weekly_sentiment(match(seen, touched, week, "left_semi")))
 
     return StreamJob(store, WEEKLY_SENTIMENT.name, _dated(targets), update)
@@ -71,19 +80,24 @@ def news_matches(store: Store, news: DataFrame, targets: DataFrame, max_lag_days
 
     def update(batch: DataFrame) -> None:
         new_days, new_targets = batch.where("news_date IS NOT NULL"), batch.where("news_date IS NULL")
-        concurrently(
-            store.spark,
-            [partial(store.append_new, _NEWS_DAYS, new_days), partial(store.append_new, _MATCH_TARGETS, new_targets)],
-        )
+        years = _years_around(batch, f"coalesce(news_date, {DAY})", max_lag_days)
+        record = partial(store.append_new, within=years)
+        concurrently(store.spark, [partial(record, _NEWS_DAYS, new_days), partial(record, _MATCH_TARGETS, new_targets)])
         day = ["symbol", "day"]
         touched = following_days(new_days).select(*day).union(new_targets.selectExpr("symbol", DAY)).distinct()
-        open_days = following_days(store.read(_NEWS_DAYS)).join(touched, day, "left_semi")
-        seen = narrow(store.read(_MATCH_TARGETS).selectExpr("*", f"{DAY} AS day"), touched, day)
-        store.append_new(NEWS_MATCHES, match(seen, open_days, day, "inner"))
+        open_days = following_days(store.read(_NEWS_DAYS, within=years)).join(touched, day, "left_semi")
+        seen = narrow(store.read(_MATCH_TARGETS, within=years).selectExpr("*", f"{DAY} AS day"), touched, day)
+        record(NEWS_MATCHES, match(seen, open_days, day, "inner"))
 
     releases = news.selectExpr("ingest_seq", "symbol", "coalesce(publisheddate, date) AS news_date").dropna()
     return StreamJob(store, NEWS_MATCHES.name, union_all([releases, _dated(targets)]), update)
 
 
+def _years_around(batch: DataFrame, day: str, n_days: int) -> Partitions:
+    """The yearly partitions that hold any day within ``n_days`` of one in the batch."""
+    years = batch.selectExpr(f"explode(sequence(year(date_sub({day}, {n_days})), year(date_add({day}, {n_days}))))")
+    return {KEY_YEAR: {year for (year,) in years.distinct().collect()}}
+
+
 def _dated(targets: DataFrame) -> DataFrame:
     return targets.where("symbol IS NOT NULL AND published_date IS NOT NULL").select(*_TARGET)

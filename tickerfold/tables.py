@@ -19,18 +19,21 @@ def ddl(declared: Columns) -> str:
 
 
 # Where a row came from, most significant first. A fetched row has a request and a position in its response, a
-# staged row a file and a row number, a landed row an ingest_seq. The columns of the other origins stay null.
+# staged row a file and a row number, a landed row an ingest_seq. The columns of the other origins stay null, except
+# that a staged row may also know its response.
 ORIGIN: Columns = {
     "requested_symbol": "string",
     "request_seq": "int",
-    "response_id": "bigint",
-    "position": "int",
     "file_name": "string",
     "row_no": "int",
+    "response_id": "bigint",
+    "position": "int",
     "ingest_seq": "bigint",
 }
 LINEAGE: Columns = ORIGIN | {"fetched_at": "timestamp"}
 
+KEY_YEAR = "key_year"
+
 
 def arrival_order(available: Iterable[str]) -> list[str]:
     """The origin columns among the ``available`` ones. Sorting by them puts the earliest arrival first."""
@@ -48,6 +51,9 @@ class Table:
     ``key`` holds SQL expressions over the columns; null parts of a key match each other. A table with a
     ``version`` column is updated by appending: of the rows of one key, readers see that of the highest version.
     ``load``, the number that the store gives each write, can serve as the version.
+
+    Partitions must follow from the key. Besides ``partition_by``, a table with a ``day``, an expression for the date
+    of its key, has a folder per year, which is no column to its readers.
     """
 
     name: str
@@ -57,6 +63,12 @@ class Table:
     sort_by: tuple[str, ...] = ()
     version: str | None = None
     file_format: str = "parquet"
+    day: str | None = None
+
+    @property
+    def partitions(self) -> dict[str, str]:
+        """The expression for each level of partition folders."""
+        return {name: name for name in self.partition_by} | ({KEY_YEAR: f"year({self.day})"} if self.day else {})
 
     def with_columns(self, **extra: str) -> Table:
         """The same table with further columns, which readers of the plain table simply do not see."""
