@@ -122,6 +122,7 @@ def ticker_variants(by_table: Mapping[str, DataFrame]) -> DataFrame:
     """
     tickers = history.stacked(by_table, "table_name", "symbol")
     counts = aggregate(tickers, ["table_name", "symbol"], "count(*) AS n_rows")
-    variants = counts.selectExpr("*", "upper(trim(symbol)) AS standard").where("symbol <> standard")
+    trimmed = r"regexp_replace(symbol, r'^[\s\p{Z}]+|[\s\p{Z}]+$', '')"
+    variants = counts.selectExpr("*", f"upper({trimmed}) AS standard").where("symbol <> standard")
     standard = counts.selectExpr("table_name", "symbol AS standard", "n_rows AS n_standard_rows")
     return match(variants, standard, ["table_name", "standard"]).fillna(0)

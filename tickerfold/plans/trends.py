@@ -16,13 +16,25 @@ from tickerfold.operators.ordering import with_rank_counts
 from tickerfold.plans import history
 
 # Least and greatest days between period ends. The slack covers fiscal calendars of 52 and 53 weeks.
-_ONE_QUARTER = (75, 105)
-_THREE_QUARTERS = (255, 295)
-_ONE_YEAR = (350, 380)
+ONE_QUARTER = (75, 105)
+THREE_QUARTERS = (255, 295)
+ONE_YEAR = (350, 380)
+
+DAY_NUMBER = "unix_date(date) AS day_no"
+
+
+def earlier(names: Sequence[str], days: tuple[int, int]) -> str:
+    """The named columns of the company's latest row that lies so many ``days`` back. Rows need their `DAY_NUMBER`."""
+    frame = f"RANGE BETWEEN {days[1]} PRECEDING AND {days[0]} PRECEDING"
+    return f"last(struct({', '.join(names)})) {window(['symbol'], ['day_no'], frame)}"
 
 
 def trailing_year(income: DataFrame) -> DataFrame:
-    """Revenue, EBITDA and net income summed over four quarters, at each date where the four follow without a gap."""
+    """Revenue, EBITDA and net income summed over four quarters, at each date where the four follow without a gap.
+
+    ``all_filed`` is the day by which all four had been filed, null if one has no filing date.
+    """
+    span = window(["symbol"], ["date"], "ROWS 3 PRECEDING")
     over = window(["symbol"], ["date"])
 
     def four_quarters(name: str) -> str:
@@ -33,23 +45,20 @@ def trailing_year(income: DataFrame) -> DataFrame:
         "date",
         f"datediff(date, lag(date, 3) {over}) AS span_days",
         *(f"{four_quarters(name)} AS ttm_{name}" for name in ("revenue", "ebitda", "netincome")),
+        f"IF(count(fillingdate) {span} = 4, max(fillingdate) {span}, NULL) AS all_filed",
     )
-    return spans.where("span_days BETWEEN {} AND {}".format(*_THREE_QUARTERS)).selectExpr(
+    return spans.where("span_days BETWEEN {} AND {}".format(*THREE_QUARTERS)).selectExpr(
         "* EXCEPT (span_days)", "try_divide(ttm_netincome, ttm_revenue) AS ttm_net_margin"
     )
 
 
 def growth(income: DataFrame) -> DataFrame:
     """Growth on the quarter and on the year. Prior periods are found by date, so a gap gives null."""
-
-    def prior(nearest: int, furthest: int) -> str:
-        frame = f"RANGE BETWEEN {furthest} PRECEDING AND {nearest} PRECEDING"
-        return f"last(struct(revenue, netincome)) {window(['symbol'], ['day_no'], frame)}"
-
+    figures = ("revenue", "netincome")
     return (
         history.quarterly(income)
-        .selectExpr("*", "unix_date(date) AS day_no")
-        .selectExpr("*", f"{prior(*_ONE_QUARTER)} AS quarter_ago", f"{prior(*_ONE_YEAR)} AS year_ago")
+        .selectExpr("*", DAY_NUMBER)
+        .selectExpr("*", f"{earlier(figures, ONE_QUARTER)} AS quarter_ago", f"{earlier(figures, ONE_YEAR)} AS year_ago")
         .selectExpr(
             "symbol",
             "date",

@@ -4,19 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerfold.datasets import (
-    BALANCE,
-    CASH_FLOW,
-    ENTERPRISE_VALUES,
-    ESTIMATES,
-    INCOME,
-    NUMERIC_DATASETS,
-    RATIOS,
-    STATEMENTS,
-)
+from tickerfold.datasets import BALANCE, CASH_FLOW, DATASETS, ENTERPRISE_VALUES, ESTIMATES, INCOME, RATIOS, STATEMENTS
 from tickerfold.jobs.loading import LOAD_AUDIT
 from tickerfold.plans import audit, quality
-from tickerfold.sources.landing import Landing
+from tickerfold.sources.landing import Landing, landed_name
 from tickerfold.sources.store import Store
 
 
@@ -70,4 +61,5 @@ def metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers that landed padded or in lower case, and so split a company's history in two."""
-    return quality.ticker_variants(Landing(spark, data_dir).by_table(*NUMERIC_DATASETS))
+    landing = Landing(spark, data_dir)
+    return quality.ticker_variants({landed_name(dataset): landing.raw(dataset) for dataset in DATASETS})

@@ -15,7 +15,7 @@ from tickerfold.datasets import (
     RATIOS,
     STATEMENTS,
 )
-from tickerfold.plans import price_targets, sketches, snapshot, trends, valuation
+from tickerfold.plans import price_targets, screens, sketches, snapshot, trends, valuation
 from tickerfold.queries.defaults import RUN_DATE
 from tickerfold.sources.landing import Landing
 
@@ -58,7 +58,7 @@ def company_snapshot(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
 
 def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's last four quarters added up, at every reporting date."""
-    return trends.trailing_year(Landing(spark, data_dir).rows(INCOME))
+    return trends.trailing_year(Landing(spark, data_dir).rows(INCOME)).drop("all_filed")
 
 
 def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,17 @@ def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.growth(Landing(spark, data_dir).rows(INCOME))
 
 
+def financial_strength_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine pass-or-fail tests of each company's profitability, funding and efficiency, quarter by quarter."""
+    return screens.financial_strength(*map(Landing(spark, data_dir).rows, STATEMENTS))
+
+
+def earnings_yield_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How five portfolios, formed each quarter by the yield of earnings already filed, did in the next quarter."""
+    landing = Landing(spark, data_dir)
+    return screens.earnings_yield_backtest(landing.rows(INCOME), landing.rows(ENTERPRISE_VALUES))
+
+
 def market_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's rank in the whole market on profitability and liquidity, quarter by quarter."""
     return trends.market_ranks(Landing(spark, data_dir).rows(RATIOS))

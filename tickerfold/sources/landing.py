@@ -19,6 +19,11 @@ _TEXT_SOURCES = {dataset.source for dataset in TEXT_DATASETS}
 _DATES_LANDED_AS_TEXT = ("fillingdate", "accepteddate", "estimatedate")
 
 
+def landed_name(dataset: Dataset) -> str:
+    """The table in which a dataset lands. Transcripts and press releases share one."""
+    return _SHARED_TEXT_TABLE if dataset.source in _TEXT_SOURCES else dataset.table_name
+
+
 def landed_columns(dataset: Dataset) -> Columns:
     """The schema in which a dataset lands."""
     as_text = {name: "string" for name in _DATES_LANDED_AS_TEXT if name in dataset.fields}
@@ -42,9 +47,8 @@ class Landing:
             raise FileNotFoundError(f"There is no landing folder at {path}")
 
     def raw(self, dataset: Dataset) -> DataFrame:
-        """The table that a dataset landed in, untouched. Transcripts and press releases share one."""
-        name = _SHARED_TEXT_TABLE if dataset.source in _TEXT_SOURCES else dataset.table_name
-        return self._read(name, landed_columns(dataset))
+        """The table that a dataset landed in, untouched."""
+        return self._read(landed_name(dataset), landed_columns(dataset))
 
     def rows(self, dataset: Dataset) -> DataFrame:
         """All of a dataset's rows, cleaned."""
