@@ -4,12 +4,14 @@ import math
 import random
 from collections import defaultdict
 from datetime import date, datetime, timezone
+from itertools import product
 
 import pytest
 
 from tests.support.awkward import QUARTER_ENDS
-from tests.support.frames import frame, tuples
+from tests.support.frames import evaluate, frame, tuples
 from tickerfold.datasets import CASH_FLOW_MODELS, ENTERPRISE_VALUES, INCOME, NEWS, PRICE_TARGETS, RATIOS, TRANSCRIPTS
+from tickerfold.functions.text import without_speakers
 from tickerfold.models import bullishness, call_themes, discount_rate, margin_clusters, news_categories, sales_multiple
 from tickerfold.models.revenue_forecast import backtest
 from tickerfold.operators.conform import conform
@@ -110,6 +112,29 @@ def test_categories_come_only_from_earlier_releases(spark):
     assert predictions(*later) == [None, None]
 
 
+def test_any_number_of_categories_is_learned(spark):
+    names = ["".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    earlier = date(2024, 1, 1)
+    rows = [{"publisheddate": earlier, "title": f"New {name}", "category": name, "url": name} for name in names]
+    rows += [{"title": f"New {name}", "url": name} for name in names[::100]]
+    found = news_categories.predict(landed(spark, NEWS, rows), CUTOFF)
+    assert [category for _, category in sorted(tuples(found, "ingest_seq", "predicted_category"))] == names[::100]
+
+
+def test_every_call_has_themes_however_rare_or_common_its_words(spark):
+    # The calls are made up.
+    talks = ["dividend buyback thanks", "sensor launch thanks"] * 500 + ["volcano ash thanks"] * 9 + ["thanks", "42"]
+    calls = [{"symbol": f"S{number}", "date": CUTOFF, "content": talk} for number, talk in enumerate(talks)]
+    found = call_themes.emphasis(landed(spark, TRANSCRIPTS, calls), n_themes=3, iterations=3)
+    assert [total for _, total in tuples(found.groupBy("symbol").sum("share"))] == pytest.approx([1] * len(talks))
+
+
+def test_only_names_and_roles_count_as_speakers(spark):
+    prose = "Our three priorities for dividend and buyback are: growth\nOutlook: stable"
+    turns = [prose, "Operator: Welcome.\nAnn van der Example: Thanks.\nJ. O'Example: Yes: no."]
+    assert evaluate(spark, without_speakers("x"), "string", turns) == [prose, "Welcome.\nThanks.\nYes: no."]
+
+
 def test_themes_follow_a_company_that_changes_its_subject(spark):
     # The calls are made up: each keeps to one of three vocabularies.
     subjects = ["dividend buyback payout yield", "lawsuit patent ruling appeal", "sensor firmware battery launch"]

@@ -17,16 +17,14 @@ from tickerfold.tables import arrival_order
 _PARTIES = ("analyst_name", "analyst_company", "symbol")
 # The inverse variance of the prior on each weight. Larger values trust a short record less.
 _PRIOR_PRECISION = 2.0
-# Spare weights keep parties from sharing one. The upper bound keeps the model within 32 MB.
-_WEIGHTS_PER_PARTY = 8
-_MAX_WEIGHTS = 2**22
 
 
-def predict(targets: DataFrame, cutoff: date, iterations: int = 20) -> DataFrame:
+def predict(targets: DataFrame, cutoff: date, iterations: int = 20, n_weights: int = 2**18) -> DataFrame:
     """Learn from the targets published before ``cutoff``, and give each later one a ``probability``.
 
     The model is a logistic regression with a weight per analyst, firm and company. Weights are found by hashing, which
-    bounds the model's size and needs no join, so a hot company costs nothing extra.
+    bounds the model's size and needs no join, so a hot company costs nothing extra. Parties that hash alike share one
+    of the ``n_weights``, of eight bytes each, so choose several times as many as there are parties.
     """
     arrival = arrival_order(targets.columns)
     priced = checkpoint(
@@ -35,12 +33,10 @@ def predict(targets: DataFrame, cutoff: date, iterations: int = 20) -> DataFrame
         .fillna("", list(_PARTIES))
     )
     past, later = priced.where("past"), priced.where("NOT past")
-    distinct = " + ".join(f"approx_count_distinct({name})" for name in _PARTIES)
-    n_past, n_parties = past.selectExpr("count(*)", distinct).first()
+    n_past = past.count()
     if not n_past:
         return later.selectExpr(*arrival, "symbol", "bullish", "0.5D AS probability")
 
-    n_weights = min(_MAX_WEIGHTS, 2 ** (_WEIGHTS_PER_PARTY * n_parties).bit_length())
     hasher = FeatureHasher(inputCols=list(_PARTIES), outputCol="features", numFeatures=n_weights)
     regression = LogisticRegression(
         labelCol="bullish",

@@ -4,47 +4,48 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerfold.datasets import NEWS
-from tickerfold.functions.literals import literals
+from tickerfold.functions.literals import literal
 from tickerfold.functions.text import words
+from tickerfold.operators.keys import aggregate, first_per_key
 from tickerfold.plans import history
-from tickerfold.session import checkpoint
+from tickerfold.session import materialize
 from tickerfold.tables import arrival_order
 
-# The model holds one weight per category and hashed word, so both are bounded.
-MAX_CATEGORIES = 1000
-_WORD_BUCKETS = 2**15
 
-
-def predict(news: DataFrame, cutoff: date) -> DataFrame:
+def predict(news: DataFrame, cutoff: date, smoothing: float = 0.01) -> DataFrame:
     """Learn from the categorised releases published before ``cutoff``, and predict a category for all others.
 
-    The model is multinomial naive Bayes over all words of title and summary.
+    The model is multinomial naive Bayes over all words of title and summary. It is kept in tables, so there may be any
+    number of words and categories. A release gets the likeliest of the categories that it shares a word with, and the
+    most frequent one if there is none.
     """
     shown = (*arrival_order(news.columns), "symbol", "category")
-    releases = checkpoint(
+    releases = materialize(
         history.first_arrivals(news, NEWS.key).selectExpr(
             *shown,
-            "concat_ws(' ', title, summary) AS text",
+            "monotonically_increasing_id() AS release",
+            f"""{words("concat_ws(' ', title, summary)")} AS words""",
             f"(category IS NOT NULL AND publisheddate < DATE '{cutoff}') IS TRUE AS example",
         )
     )
-    found = releases.where("example").select("category").distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Releases have more than {MAX_CATEGORIES} categories, so these cannot be labels.")
-    if not found:
-        return releases.selectExpr(*shown, "string(NULL) AS predicted_category")
-
-    categories = f"array({literals(sorted(row.category for row in found))})"
-    counted = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS).transform(
-        releases.selectExpr("*", f"{words('text')} AS words")
-    )
-    examples = counted.where("example").selectExpr("features", f"array_position({categories}, category) - 1 AS label")
-    model = NaiveBayes(smoothing=0.01).fit(examples)
-    return model.transform(counted.where("NOT example")).selectExpr(
-        *shown, f"{categories}[int(prediction)] AS predicted_category"
+    examples, others = releases.where("example"), releases.where("NOT example")
+    categories = materialize(aggregate(examples, ["category"], "count(*) AS n_releases", "sum(size(words)) AS n_words"))
+    most_frequent = categories.orderBy(F.desc("n_releases"), "category").first()
+    if most_frequent is None:
+        return others.selectExpr(*shown, "string(NULL) AS predicted_category")
+
+    uses = aggregate(examples.selectExpr("category", "explode(words) AS word"), ["word", "category"], "count(*) AS n")
+    weights = materialize(uses.selectExpr("word", "category", f"log1p(n / {smoothing!r}D) AS weight"))
+    vocabulary_size = weights.select("word").distinct().count()
+
+    said = others.selectExpr("release", "size(words) AS length", "explode(words) AS word")
+    evidence = aggregate(said.join(weights, "word"), ["release", "length", "category"], "sum(weight) AS weight")
+    score = f"ln(n_releases) + weight - length * ln(n_words + {smoothing * vocabulary_size!r}D)"
+    best = first_per_key(evidence.join(categories, "category"), ["release"], [f"{score} DESC", "category"])
+    return others.join(best.selectExpr("release", "category AS best"), "release", "left").selectExpr(
+        *shown, f"coalesce(best, {literal(most_frequent.category)}) AS predicted_category"
     )
