@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 from tests.llm.support import ODD_TEXTS, WORD, by_id, documents, physical_plan, prose
-from tests.support.frames import tuples
+from tests.support.frames import LIKE_A_CLUSTER, tuples
+from tickerfold.llm import queries
 from tickerfold.llm.quality_rules import Limits, apply_rules, with_base_counts
+from tickerfold.session import settings
 
 
 def brute_force(text):
@@ -37,6 +39,12 @@ def test_base_rules_at_their_limits(spark):
     assert not any(node in physical_plan(judged) for node in ("Python", "Arrow", "Pandas"))
 
 
+def test_texts_are_not_shuffled_when_only_verdicts_are_wanted(spark, corpus_dir):
+    with settings(spark, LIKE_A_CLUSTER):
+        plan = physical_plan(queries.rule_verdicts(spark, corpus_dir))
+    assert "text#" not in plan[: plan.index("\n", plan.index("Exchange hashpartitioning"))]
+
+
 def test_lines_are_counted_per_host_and_document(spark):
     def pages(source, line, n_with, n_without):
         texts = [f"{line.format(n)}\n{prose(f'{source}{n}', 25)}" for n in range(n_with)]
