@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, physical_plan
-from tests.support.frames import frame, tuples
+from tests.support.frames import LIKE_A_CLUSTER, frame, tuples
 from tickerfold.llm import exact_dedup
 from tickerfold.llm.documents import survivors
 from tickerfold.llm.exact_dedup import exact_duplicates, merge_runs
+from tickerfold.session import materialize, settings
 
 
 @pytest.mark.parametrize(("n_runs", "fan_in"), [(1, 8), (11, 2), (20, 3)])
@@ -60,3 +61,5 @@ def test_null_and_repeated_ids(spark):
     expected = [(None, 4, 3, False), *[(4, 4, 3, True)] * 2, (None, None, 1, True), (4, 2, 2, False), (2, 2, 2, True)]
     assert sorted(tuples(found, "doc_id", "keep_id", "group_size", "kept"), key=str) == sorted(expected, key=str)
     assert sorted(tuples(survivors(docs, found), "text", "doc_id")) == [("a", 4), ("b", None), ("c", 2)]
+    with settings(spark, LIKE_A_CLUSTER):
+        assert physical_plan(survivors(docs, materialize(found))).count("Exchange") == 2

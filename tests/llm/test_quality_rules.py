@@ -39,7 +39,8 @@ def test_base_rules_at_their_limits(spark):
     assert not any(node in physical_plan(judged) for node in ("Python", "Arrow", "Pandas"))
 
 
-def test_texts_are_not_shuffled_when_only_verdicts_are_wanted(spark, corpus_dir):
+def test_texts_are_not_shuffled_when_only_verdicts_are_wanted(spark, corpus_dir, monkeypatch):
+    monkeypatch.setattr("tickerfold.llm.documents.BROADCAST_ROWS", 0)
     with settings(spark, LIKE_A_CLUSTER):
         plan = physical_plan(queries.rule_verdicts(spark, corpus_dir))
     assert "text#" not in plan[: plan.index("\n", plan.index("Exchange hashpartitioning"))]

@@ -1,12 +1,17 @@
-"""Queries equal their SQL."""
+"""Queries equal their SQL, whether their findings are broadcast or shuffled."""
 
 import pytest
 
 from tests.support.compare import assert_same_rows, database
+from tests.support.frames import LIKE_A_CLUSTER
 from tickerfold.llm import queries, query_sql
+from tickerfold.session import settings
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
 @pytest.mark.parametrize("name", ["texts_without_boilerplate", "rule_verdicts", "exact_duplicate_groups"])
-def test_query_equals_its_sql(spark, corpus_dir, name):
+def test_query_equals_its_sql(spark, corpus_dir, monkeypatch, name, broadcast_rows):
+    monkeypatch.setattr("tickerfold.llm.documents.BROADCAST_ROWS", broadcast_rows)
     expected = database(corpus_dir).sql(getattr(query_sql, name.upper())).to_arrow_table().to_pylist()
-    assert_same_rows(getattr(queries, name)(spark, corpus_dir), expected)
+    with settings(spark, LIKE_A_CLUSTER):
+        assert_same_rows(getattr(queries, name)(spark, corpus_dir), expected)

@@ -43,28 +43,33 @@ def with_findings(docs: DataFrame, key: Column, findings: DataFrame, derive: Der
     is computed before the join, so texts are shuffled only if the caller goes on to use them.
     """
     name = _unused_name(docs)
-    keyed, found = docs.withColumn(f"{name}key", key), findings.select(F.struct("*").alias(name))
+    keyed, found = docs.withColumn(f"{name}key", key), _ready_to_join(findings).select(F.struct("*").alias(name))
     joined = keyed.join(found, F.col(f"{name}key") == F.col(name)["row_key"], "left")
     return joined.withColumns(dict(derive(F.col(name)))).drop(name, f"{name}key")
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """``wanted``, narrow rows of fixed width, with the ``text`` of each row of ``docs`` that has their ``row_key``.
-
-    They are counted first. Up to `BROADCAST_ROWS` go to the texts; for more, the texts are shuffled once.
-    """
-    wanted = materialize(wanted)
-    texts = docs.select(row_key().alias("row_key"), "text")
-    return texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "row_key")
+    """The narrow rows of ``wanted`` with the ``text`` of each row of ``docs`` that has their ``row_key``."""
+    return docs.select(row_key().alias("row_key"), "text").join(_ready_to_join(wanted), "row_key")
 
 
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a deduplication has ``kept``. Of rows with equal id and text, one stays."""
     name = _unused_name(docs)
-    once = top_per_key(docs.withColumn(name, row_key()), [name], ["doc_id"], 1, f"{name}rank").drop(f"{name}rank")
+    # With the very same type on both sides, picking and joining share one shuffle of the texts.
+    keyed = docs.withColumn(name, row_key().cast(verdicts.schema["row_key"].dataType))
+    once = top_per_key(keyed, [name], ["doc_id"], 1, f"{name}rank").drop(f"{name}rank")
     dropped = verdicts.where("NOT kept").select("row_key")
     return once.join(dropped, once[name] == dropped["row_key"], "left_anti").drop(name)
 
 
+def _ready_to_join(narrow: DataFrame) -> DataFrame:
+    """Store and count ``narrow``, each array element as a row. Within `BROADCAST_ROWS`, it goes to the documents."""
+    narrow = materialize(narrow)
+    sizes = ["1", *(f"size({name})" for name, kind in narrow.dtypes if kind.startswith("array"))]
+    (n_rows,) = narrow.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()
+    return F.broadcast(narrow) if n_rows <= BROADCAST_ROWS else narrow
+
+
 def _unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns)))

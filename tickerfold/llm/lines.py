@@ -42,7 +42,7 @@ def without_lines(docs: DataFrame, unwanted: DataFrame, derive: Derive) -> DataF
         rest = let(F.split(whole_text(), "\n"), lambda lines: _others(lines, lost["numbers"]))
         return {"text": F.when(lost.isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")), **derive(counts)}
 
-    return with_findings(docs, row_key("source"), materialize(per_text), columns)
+    return with_findings(docs, row_key("source"), per_text, columns)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -57,7 +57,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, rules: B
     )
     order = f"start, array_position(array({literals(KINDS)}), kind)"
     in_order = f"sort_array(collect_set(struct({order}, struct(kind, start, end, is_base, confidence) AS span))).span"
-    per_text = materialize(aggregate(spans, ["row_key"], f"{in_order} AS spans"))
+    per_text = aggregate(spans, ["row_key"], f"{in_order} AS spans")
     return with_findings(docs, row_key(), per_text, lambda text: {"spans": F.coalesce(text["spans"], F.array())})
 
 
