@@ -15,6 +15,12 @@ from tickerfold.sources.store import Store
 pytest.register_assert_rewrite("tests.support.compare")
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -52,7 +58,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def landing_folder(tables, tmp_path_factory):
     if not tables.startswith(("awkward", "empty")):
-        return str(Path(os.environ["TEST_DATA_DIR"]) / tables)
+        return given_tables(tables)
     folder = tmp_path_factory.mktemp(tables)
     awkward.write_tables(folder, {} if tables == "empty" else awkward.make_tables(int(tables.removeprefix("awkward"))))
     return str(folder)
@@ -72,7 +78,7 @@ def data_dir(spark, tables, landing_folder):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A landing folder large enough to measure a model's accuracy on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture
