@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -103,7 +104,9 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = context._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark, 'code')}/{_ARCHIVE}")
+    # A local session keeps it among its own files, where clearing the shared folder between jobs does not reach it.
+    folder = f"file:{SparkFiles.getRootDirectory()}/own" if context._jsc.isLocal() else scratch_folder(spark, "code")
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/{_ARCHIVE}")
     stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
     try:
         stream.write(content.getvalue())
