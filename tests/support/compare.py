@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from datetime import datetime
 from pathlib import Path
@@ -14,6 +15,15 @@ def read_table(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def written_rows(folder):
+    """The rows of an export as Python's own CSV reader sees them."""
+    rows = []
+    for path in sorted(Path(folder.removeprefix("file:")).rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def database(data_dir):
     """A DuckDB connection with a view per table of the landing folder."""
     connection = duckdb.connect()

@@ -5,8 +5,7 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from tests.support.frames import frame, tuples
-from tests.test_plans_at_scale import physical_plan
+from tests.support.frames import frame, physical_plan, tuples
 from tickerfold.datasets import INCOME, NEWS, PRICE_TARGETS, RATIOS
 from tickerfold.jobs import loading
 from tickerfold.queries.loading import load_typed_tables

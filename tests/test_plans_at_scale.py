@@ -4,17 +4,12 @@ import re
 
 import pytest
 
-from tests.support.frames import LIKE_A_CLUSTER
+from tests.support.frames import LIKE_A_CLUSTER, physical_plan
 from tickerfold.operators.keys import aggregate, match
 from tickerfold.queries import analysts, loading, peers, valuation
 from tickerfold.session import settings, spread_text
 
 
-def physical_plan(rows):
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_ticker_list_and_the_needed_columns_reach_the_scan(spark, sample_dir):
     plan = physical_plan(loading.select_symbols(spark, sample_dir, "A,B"))
     assert "In(symbol, [A,B])" in plan

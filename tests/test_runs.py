@@ -6,8 +6,8 @@ from datetime import date, datetime, timezone
 import pytest
 
 from tests.support import awkward
+from tests.support.compare import written_rows
 from tests.support.frames import frame, tuples
-from tests.test_staging import written_rows
 from tickerfold import cli
 from tickerfold.datasets import INCOME, NEWS, PRICE_TARGETS, RATIOS
 from tickerfold.jobs import exporting, fetching, loading, price_targets, runs, staging

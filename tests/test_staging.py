@@ -1,11 +1,11 @@
 """Staged files on disk, and the CSV that is written for others to read."""
 
-import csv
 import json
 from pathlib import Path
 
 from pyspark.sql import DataFrameWriter
 
+from tests.support.compare import written_rows
 from tests.support.frames import frame, tuples
 from tickerfold.jobs import staging
 from tickerfold.sources import csv_export, staged
@@ -13,15 +13,6 @@ from tickerfold.sources.landing import RESPONSE_COLUMNS, Landing
 from tickerfold.tables import ddl
 
 
-def written_rows(folder):
-    """The rows of an export as Python's own CSV reader sees them."""
-    rows = []
-    for path in sorted(Path(folder.removeprefix("file:")).rglob("*.csv")):
-        with path.open(newline="", encoding="utf-8") as file:
-            rows += csv.DictReader(file)
-    return rows
-
-
 def extracts(spark, store, **contents):
     named = [(f"{name}.csv", text) for name, text in contents.items()]
     files = frame(spark, "file_name string, content string", *named)
