@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerfold.llm.components import merged_roots, with_root
-from tickerfold.llm.documents import row_key
+from tickerfold.llm.documents import row_key, with_texts
 from tickerfold.llm.shingles import shingle_hashes, shingle_set, word_hashes, words_of
 from tickerfold.llm.tasks import valid_text, with_text_columns
 from tickerfold.operators.keys import aggregate, first_per_key, match, top_per_key
@@ -108,10 +108,9 @@ def near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     stars = materialize(bucket_stars(nodes))
-    candidates = nodes.join(stars.selectExpr("explode(array(src, dst)) AS node").distinct(), "node", "left_semi")
-    candidates = texts.join(materialize(candidates.select("row_key", "node", "n_shingles")), "row_key")
-    candidates = candidates.select("node", "n_shingles", valid_text().alias("text"))
-    candidates = materialize(first_per_key(candidates, ["node"], ["n_shingles"]))
+    paired = nodes.join(stars.selectExpr("explode(array(src, dst)) AS node").distinct(), "node", "left_semi")
+    candidates = with_texts(paired.select("row_key", "node", "n_shingles"), docs).withColumn("text", valid_text())
+    candidates = materialize(first_per_key(candidates.drop("row_key"), ["node"], ["n_shingles"]))
 
     roots = merged_roots(_confirmed(stars, candidates, banding))
     roots = _settle(_contested(stars, roots), candidates, roots, banding)
@@ -130,22 +129,22 @@ def near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
 
 
 def bucket_stars(nodes: DataFrame) -> DataFrame:
-    """The distinct pairs of a bucket's least node, ``dst``, and each of its other members, ``src``."""
+    """The distinct pairs of a bucket's least node, ``dst``, and each of its other members, ``src``.
+
+    A half stands for the set of nodes that have it. So the many keys that two near copies share collapse into one.
+    """
     halves = nodes.selectExpr("node", "explode(halves) AS half")
-    common = aggregate(halves, ["half"], "count(*) AS n_nodes").where("n_nodes > 1")
-    shared = aggregate(match(halves, common, ["half"], "left_semi"), ["node"], "sort_array(collect_list(half)) halves")
-    keys = (
-        shared.selectExpr("node", "halves", "posexplode(halves) AS (n_lesser, first)")
-        .selectExpr("node", "first", "explode(slice(halves, 1, n_lesser)) AS second")
-        .selectExpr("node AS src", "xxhash64(first, second) AS key")
-    )
-    buckets = aggregate(keys, ["key"], "min(src) AS dst", "count(*) AS n_nodes").where("n_nodes > 1")
+    common = aggregate(halves, ["half"], "count(*) AS n", "bit_xor(xxhash64(node)) AS holders").where("n > 1")
+    shared = aggregate(match(halves, common, ["half"], "inner"), ["node"], "sort_array(collect_list(holders)) AS sets")
+    paired = "transform(sets, (one, n_lesser) -> transform(slice(sets, 1, n_lesser), other -> xxhash64(one, other)))"
+    keys = shared.selectExpr("node AS src", f"explode(array_distinct(flatten({paired}))) AS key")
+    buckets = aggregate(keys, ["key"], "min(src) AS dst", "count(*) AS n").where("n > 1")
     return match(keys, buckets, ["key"], "inner").where("src <> dst").select("src", "dst").distinct()
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, banding: Banding) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
     for end in ("src", "dst"):
-        pairs = pairs.join(candidates.toDF(end, f"{end}_size", f"{end}_text"), end)
+        pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"n_shingles AS {end}_size", f"text AS {end}_text"), end)
     alike_in_size = f"100 * least(src_size, dst_size) >= {banding.percent} * greatest(src_size, dst_size)"
     return pairs.where(alike_in_size).mapInArrow(banding.confirm, "src bigint, dst bigint")
 
@@ -164,7 +163,9 @@ def _settle(contested: DataFrame, candidates: DataFrame, roots: DataFrame, bandi
     Each pass takes a few of those outsiders as pivots, the most promising first, compares them with the members that
     could match, and retires them. A group is finished as soon as it has no outsider left.
     """
-    groups, n_pivots = _rare_shingles(candidates.join(contested, "node"), banding), _FIRST_PIVOTS
+    texts = candidates.join(materialize(contested), "node")
+    texts = materialize(with_text_columns(texts, banding.hash_shingles, "shingles array<bigint>"))
+    groups, n_pivots = _rare_shingles(texts, banding.percent), _FIRST_PIVOTS
     while True:
         members = materialize(_still_open(with_root(groups, roots)))
         if members.isEmpty():
@@ -175,28 +176,26 @@ def _settle(contested: DataFrame, candidates: DataFrame, roots: DataFrame, bandi
             "root <> other.root AND size <= other.room AND other.size <= room"
         )
         pairs = materialize(pairs.selectExpr("greatest(node, pivot) AS src", "least(node, pivot) AS dst").distinct())
-        roots = merged_roots(_confirmed(pairs, candidates, banding), roots)
+        roots = merged_roots(_confirmed(pairs, texts, banding), roots)
         retired = pivots.selectExpr("shingle", "pivot AS node")
         groups = members.join(retired, ["shingle", "node"], "left_anti").drop("root", "is_outsider")
         n_pivots = min(n_pivots * n_pivots, _MOST_PIVOTS)
 
 
-def _rare_shingles(texts: DataFrame, banding: Banding) -> DataFrame:
+def _rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
     """Groups by ``shingle`` such that any two linked texts of different components meet in one (a prefix filter).
 
     Only shingles that occur in several components can be common to such texts. With those ordered rarest first, the
     first common one leaves at most the rest to be common too. That bounds the size of a partner: the member's ``room``.
     Texts that merely share a passage have too few such shingles, and so are in no group.
     """
-    hashed = materialize(with_text_columns(texts, banding.hash_shingles, "shingles array<bigint>").drop("text"))
-    shingles = hashed.selectExpr("node", "root", "n_shingles AS size", "explode(shingles) AS shingle")
+    shingles = texts.selectExpr("node", "root", "n_shingles AS size", "explode(shingles) AS shingle")
     crossing = aggregate(shingles, ["shingle"], "count(*) AS frequency", "min(root) <> max(root) AS crosses")
     ordered = aggregate(
         match(shingles, crossing.where("crosses"), ["shingle"], "inner"),
         ["node", "size"],
         "sort_array(collect_list(struct(frequency, shingle))).shingle AS shingles",
     )
-    percent = banding.percent
     n_early = f"int(greatest(0, size(shingles) + 1 - ({percent} * size + 99) div 100))"
     early = ordered.selectExpr(
         "node", "size", "size(shingles) AS n_crossing", f"posexplode(slice(shingles, 1, {n_early})) AS (place, shingle)"
