@@ -5,7 +5,9 @@ encoder takes it if it is compatible with the token before, else tries shorter o
 Only the true encoding of a prefix has compatible neighbours throughout, so no position is reached twice: the time is
 linear in the text, and the ids are those that merging by rank gives.
 
-A null or empty text has no ids. Strings of special tokens are ordinary text.
+A null or empty text has no ids. Strings of special tokens are ordinary text. Of two merges of one rank the left comes
+first, and repeated rows are each encoded. Long texts are read whole, an empty table gives an empty result, and a column
+named like an output is replaced.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ forward and backward sweeps expect in them.
 
 Texts are lower-cased, and split into words at ASCII characters other than letters. A text without a letter, null and
 empty ones included, is ``und`` with score 0; so is every text if nothing was learned. Rows with a null ``lang`` teach
-nothing, and repeated rows count each time. A tie goes to the language that sorts first.
+nothing, and repeated rows count each time. A tie goes to the language that sorts first. Long texts are read whole, an
+empty table gives an empty result, and a column named like an output is replaced.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ an exact count of their sites.
 
 The site is the ``source``; all null sources are one site. Lines compare with their whitespace trimmed and
 single-spaced, and lines without a word always stay. Repeats within a text, a site or among rows add nothing to a
-spread. A line on exactly ``min_sites`` sites goes. A null text stays null.
+spread. A line on exactly ``min_sites`` sites goes. A null text stays null. Long texts are read whole, an empty table
+gives an empty result, and a column named like an output is replaced.
 """
 
 from __future__ import annotations

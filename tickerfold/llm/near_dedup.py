@@ -11,7 +11,8 @@ No bucket is capped, and none is expanded into all its pairs:
 3. Members that still lie in different components are settled exactly, by `_settle`.
 
 A text without words has no shingles and is linked with nothing. A similarity exactly at the threshold links. Repeated
-rows get the same verdict. A row without an id stays only if no row of its component has one.
+rows get the same verdict. A row without an id stays only if no row of its component has one. Long texts are read whole,
+an empty table gives an empty result, and other columns are ignored.
 """
 
 from __future__ import annotations

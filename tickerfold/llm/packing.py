@@ -6,7 +6,8 @@ bucket is then dealt, in a pseudo-random order, into batches that fill the token
 
 A document with no tokens, or a null or negative count, gets one row of length 0 that is in no bucket or batch. Repeated
 rows each get slots of their own. Of equally good boundaries, the lower ones are taken. The plan does not depend on how
-the input is partitioned.
+the input is partitioned. Rows without an id are packed like any others, an empty table gives an empty plan, and other
+columns are ignored.
 """
 
 from __future__ import annotations

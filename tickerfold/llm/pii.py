@@ -7,6 +7,7 @@ discover is known in the next turn, and is reported wherever it occurs.
 
 Patterns count distinct identifiers, so copies of a text and repeated rows add no confidence. A seed keeps its kind, and
 between equally confident kinds the one that sorts last wins. Null and empty texts have no spans and stay as they are.
+Long texts are read whole, an empty table gives an empty result, and a column named like an output is replaced.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ its Cholesky factor. The score is the posterior of label 1, from the difference
 
 Null and empty texts are scored like very short ones. Labels other than 0 and 1, and those without a document, are
 ignored; repeated rows count each time. Unless both labels occur, every text gets the smoothed share of label 1, which
-is 0.5 without any labels. A score of exactly 0.5 predicts 1.
+is 0.5 without any labels. A score of exactly 0.5 predicts 1. Long texts are read whole, an empty table gives an empty
+result, and a column named like an output is replaced.
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ too many of its documents share. A document that this leaves depleted is rejecte
 
 The host is the ``source``; all null sources are one host. Lines compare lower-cased and single-spaced, with every
 number as 0, so that dates and counters do not hide a template. Rows that share a ``doc_id``, null included, count as
-one document. A value exactly at a limit passes. Null and empty texts have counts of zero and fail the base rules.
+one document. A value exactly at a limit passes. Null and empty texts have counts of zero and fail the base rules. Long
+texts are read whole, an empty table gives an empty result, and a column named like an output is replaced.
 """
 
 from __future__ import annotations

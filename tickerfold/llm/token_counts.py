@@ -7,7 +7,9 @@ compiled when a text first takes them, since a corpus uses few of the possible o
 Texts are cut into chunks of equal length, which run through the transducer side by side. That gives each chunk a map
 from the states it may be entered in to its exit state and count. A parallel prefix scan composes the maps of a text.
 
-A null or empty text has no tokens. No begin or end token is added, and strings of special tokens are ordinary text.
+A null or empty text has no tokens. No begin or end token is added, and strings of special tokens are ordinary text. Of
+two merges of one rank the left comes first, and repeated rows are each counted. Long texts are read whole, an empty
+table gives an empty result, and a column named like an output is replaced.
 """
 
 from __future__ import annotations
