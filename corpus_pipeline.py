@@ -1,8 +1,11 @@
 """From raw documents to training batches, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``documents.parquet`` and ``labels.parquet``. All but
-the last return the columns that they were given, and keep ``n_chars`` true where they change a text. Odd input is
-treated as the operators of `tickerfold.llm` describe; an empty table passes through every stage.
+the last return the columns that they were given, whatever their names, and keep ``n_chars`` true unless it is null.
+
+Long texts are read whole, and an empty table passes through every stage. Null and empty texts are scored like very
+short ones, stay as they are in the next three stages, and end as a row without a batch. Repeated rows stay until the
+near dedup keeps one. Ties and nulls in other columns are settled as each operator of `tickerfold.llm` states.
 """
 
 from __future__ import annotations
