@@ -19,6 +19,7 @@ from tickerfold.datasets import (
     Dataset,
 )
 from tickerfold.functions.literals import literal
+from tickerfold.operators.conform import with_missing
 from tickerfold.operators.keys import aggregate, match, union_all
 from tickerfold.plans import facts, history
 from tickerfold.plans.price_targets import fill_blanks
@@ -56,11 +57,11 @@ def tally(batches: Mapping[Table, DataFrame]) -> dict[Table, Tally]:
     Counters on the write itself would not do: they count a task twice if it has to be repeated.
     """
     keys = union_all(
-        rows.selectExpr(f"{number} AS batch", f"{table.partitions[KEY_YEAR]} AS year", "symbol IS NULL AS rejected")
+        with_missing(rows, table.columns).selectExpr(f"{number} AS batch", f"year({table.day}) AS year", "symbol")
         for number, (table, rows) in enumerate(batches.items())
     )
     tallies = [Tally(0, 0, set())] * len(batches)
-    counts = aggregate(keys, ["batch", "year"], "count(*)", "count_if(rejected)")
+    counts = aggregate(keys, ["batch", "year"], "count(*)", "count_if(symbol IS NULL)")
     for number, year, n_rows, n_rejected in counts.collect():
         so_far = tallies[number]
         tallies[number] = Tally(so_far.n_input + n_rows, so_far.n_rejected + n_rejected, so_far.years | {year})

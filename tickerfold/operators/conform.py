@@ -52,8 +52,9 @@ def in_declared_types(rows: DataFrame, declared: Columns) -> list[str]:
 
 def with_missing(rows: DataFrame, declared: Columns) -> DataFrame:
     """Add the ``declared`` columns that the rows lack, as nulls."""
-    missing = {name: kind for name, kind in declared.items() if name not in rows.columns}
-    return rows.selectExpr("*", *in_declared_types(rows, missing))
+    present = set(rows.columns)
+    missing = {name: kind for name, kind in declared.items() if name not in present}
+    return rows.selectExpr("*", *in_declared_types(rows, missing)) if missing else rows
 
 
 def cast_columns(rows: DataFrame, declared: Columns, *keep: str) -> DataFrame:
