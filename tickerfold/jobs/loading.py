@@ -120,7 +120,7 @@ def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame
 
 def append_financial_facts(store: Store, by_type: Mapping[str, DataFrame], valuations: Valuations | None) -> DataFrame:
     """Enrich and append the facts that are not stored yet, and return them. Stored facts keep their bags."""
-    stored = store.read_near(FINANCIAL_METRICS, history.stacked(by_type, "metric_type", "date"))
+    stored = store.read_near(FINANCIAL_METRICS, history.stacked(by_type, "metric_type"))
     return store.append(FINANCIAL_METRICS, facts.fold_financial(by_type, valuations, stored))
 
 
