@@ -86,6 +86,16 @@ def test_a_table_key_needs_two_equal_halves(spark):
     assert sorted(stars) == [(0, 1), (0, 4), (2, 3)]
 
 
+def test_stars_equal_those_of_all_tables_spelt_out(spark):
+    chance, buckets = random.Random(0), {}
+    rows = [(node, [10 * place + chance.randrange(5) for place in range(6)]) for node in range(150)]
+    for node, halves in rows:
+        for key in combinations(halves, 2):
+            buckets.setdefault(key, []).append(node)
+    stars = tuples(near_dedup.bucket_stars(frame(spark, "node bigint, halves array<bigint>", *rows)), "dst", "src")
+    assert sorted(stars) == sorted({(first, other) for first, *others in buckets.values() for other in others})
+
+
 def test_links_that_span_many_tasks_are_merged(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 10)
     links = [*((n, n + 1) for n in random.Random(0).sample(range(60), 60)), *combinations(range(100, 105), 2)]

@@ -31,7 +31,7 @@ from tickerfold.llm.components import merged_roots, with_root
 from tickerfold.llm.documents import row_key, with_texts
 from tickerfold.llm.shingles import shingle_hashes, shingle_set, word_hashes, words_of
 from tickerfold.llm.tasks import valid_text, with_text_columns
-from tickerfold.operators.keys import aggregate, first_per_key, match, top_per_key
+from tickerfold.operators.keys import aggregate, first_per_key, match, top_per_key, union_all
 from tickerfold.session import materialize
 
 _SHINGLES_PER_BLOCK = 2048
@@ -132,15 +132,29 @@ def near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
 def bucket_stars(nodes: DataFrame) -> DataFrame:
     """The distinct pairs of a bucket's least node, ``dst``, and each of its other members, ``src``.
 
-    A half stands for the set of nodes that have it. So the many keys that two near copies share collapse into one.
+    A half stands for the set of its holders. If the least holder of one half of a key has the other half too, it is the
+    least node of that bucket. Among near copies that settles nearly all keys, and only the rest are shuffled.
     """
     halves = nodes.selectExpr("node", "explode(halves) AS half")
-    common = aggregate(halves, ["half"], "count(*) AS n", "bit_xor(xxhash64(node)) AS holders").where("n > 1")
-    shared = aggregate(match(halves, common, ["half"], "inner"), ["node"], "sort_array(collect_list(holders)) AS sets")
-    paired = "transform(sets, (one, n_lesser) -> transform(slice(sets, 1, n_lesser), other -> xxhash64(one, other)))"
-    keys = shared.selectExpr("node AS src", f"explode(array_distinct(flatten({paired}))) AS key")
+    holders = "struct(min(node) AS least, bit_xor(xxhash64(node)) AS hash) AS holders"
+    common = aggregate(halves, ["half"], "count(*) AS n", holders).where("n > 1")
+    shared = aggregate(match(halves, common, ["half"], "inner"), ["node"], "collect_list(holders) AS own")
+
+    leaders = shared.selectExpr("node AS src", "own", "explode(array_distinct(own.least)) AS dst")
+    led = "array_distinct(filter(own, holders -> holders.least = dst).hash)"
+    lacked = "array_except(filter(own, holders -> holders.least < dst).hash, theirs)"
+    compared = materialize(
+        match(leaders, shared.selectExpr("node AS dst", "own.hash AS theirs"), ["dst"], "inner").selectExpr(
+            "src",
+            "dst",
+            "size(filter(own, holders -> array_contains(theirs, holders.hash))) > 1 AS shares_a_key",
+            f"flatten(transform({led}, one -> transform({lacked}, other -> xxhash64(one, other)))) AS open_keys",
+        )
+    )
+    keys = compared.selectExpr("src", "explode(open_keys) AS key")
     buckets = aggregate(keys, ["key"], "min(src) AS dst", "count(*) AS n").where("n > 1")
-    return match(keys, buckets, ["key"], "inner").where("src <> dst").select("src", "dst").distinct()
+    stars = union_all([compared.where("shares_a_key"), match(keys, buckets, ["key"], "inner")])
+    return stars.where("src <> dst").select("src", "dst").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
