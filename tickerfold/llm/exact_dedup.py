@@ -8,9 +8,10 @@ any number of copies reaches a merge ``fan_in`` times at most.
 At every level, entries merge only if their length and an independent hash verify the digest. The texts of the final
 groups are then compared in full.
 
-Texts are equal if they are identical once each run of whitespace is one space; nothing is trimmed. Null equals empty.
-A repeated row counts towards its group each time, and all its repeats get the same verdict. A row without an id stays
-only if no row of its group has one.
+Texts are equal if they are identical once each run of whitespace is one space; nothing is trimmed. Null equals empty. A
+repeated row counts towards its group each time, and all its repeats get the same verdict. A row without an id stays
+only if no row of its group has one. Long texts are read whole, an empty table gives an empty result, and other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -84,6 +85,6 @@ def _fingerprint(text: Column, seed: int) -> dict[str, Column]:
 
 def _have_one_text_each(members: DataFrame, docs: DataFrame) -> bool:
     """Whether no fingerprint of ``members`` stands for two texts. Equal texts collapse before they are grouped."""
-    texts = with_texts(members.select("row_key", *_FINGERPRINT).distinct(), docs)
+    texts = with_texts(members.select("row_key", *_FINGERPRINT).dropDuplicates(["row_key"]), docs)
     variants = texts.select(*_FINGERPRINT, single_spaced(whole_text()).alias("text")).distinct()
     return aggregate(variants, _FINGERPRINT, "count(*) AS n_texts").where("n_texts > 1").isEmpty()
