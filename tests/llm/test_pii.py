@@ -88,6 +88,24 @@ def test_doubtful_patterns_discover_nothing(spark):
     assert discoveries(spark, texts) == [("ann[at]mail[dot]example", "email")]
 
 
+def cards(valid):
+    return [number for n in range(100) if passes_luhn(number := f"40000000000000{n:02}") == valid]
+
+
+def test_a_number_beside_a_base_match_is_a_mention_of_its_own():
+    found = [(mention.kind, mention.value) for mention in mentions("+1 (202) 555-0199 10.20.30.40 123456")]
+    assert found == [(None, "+1 (202) 555-0199"), ("ip", "10.20.30.40"), (None, "123456")]
+
+
+def test_learned_forms_find_numbers_that_run_into_each_other(spark):
+    phones, valid, decoy = [f"+1 (202) 555-01{n:02}" for n in range(10)], cards(True), cards(False)[0]
+    crowded = [f"{phones[0]} {valid[0]}", f"{phones[1]} 10.20.30.40", f"{decoy} {valid[1]}"]
+    assert [kind for text in crowded for kind, _, _ in plain_spans(text)] == ["ip"]
+    assert discoveries(spark, embedded(*crowded)) == []
+    found = discoveries(spark, embedded(*crowded, *phones[2:], *valid[2:]))
+    assert found == [(phones[0], "phone"), (phones[1], "phone"), (valid[0], "card"), (valid[1], "card")]
+
+
 def test_seeds_may_be_of_any_kind(spark):
     seeds = frame(spark, "value string, kind string", *((f"PT-100{n}", "patient") for n in range(4)), (None, None))
     found = discoveries(spark, embedded(*(f"patient: PT-100{n}" for n in range(5)), "model PT-9999"), seeds=seeds)

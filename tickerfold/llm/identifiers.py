@@ -1,4 +1,4 @@
-"""What one text offers to the search for personal data: sure matches, other identifiers, and the words around both."""
+"""What one text offers to the search for personal data: sure matches, other identifiers, and the patterns of both."""
 
 from __future__ import annotations
 
@@ -23,6 +23,8 @@ _NUMBER = r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){5,18}(?![\w@])"
 _NAME = r"\w+(?:(?:[.%+@-]|[\[(](?:at|dot)[\])])\w+)*"
 _IDENTIFIER = re.compile(f"{_NUMBER}|{_NAME}")
 _LEAST_IDENTIFIER_CHARS = 6
+_UNCOVERED = re.compile(rb"\0+")
+_MASK_DIGITS = str.maketrans("012345678", "9" * 9)
 _TOKEN = re.compile(r"\w+|[^\w\s]")
 # Stands in the sequence of tokens for a mention and for the ends of the text.
 _GAP = ""
@@ -32,6 +34,7 @@ class Mention(NamedTuple):
     """An identifier in a text, by code points. ``kind`` is set if a base rule matched it.
 
     ``patterns`` maps each context, such as ``call me _``, to the share of its uses in this text that go with a mention.
+    A number also has its own form as a pattern, such as ``+9 (999) 999-9999``, with a share of 1.
     """
 
     start: int
@@ -43,16 +46,17 @@ class Mention(NamedTuple):
 
 
 def mentions(text: str) -> list[Mention]:
-    """All base matches of ``text``, and the other identifiers that overlap none of them, in order."""
+    """All base matches of ``text``, and the other identifiers between them, in order."""
     spans, offset = [], 0
     for line in text.split("\n"):
         if _SIGN.search(line):
             spans += [(offset + start, offset + end, kind) for start, end, kind in _spans(line)]
         offset += len(line) + 1
     patterns = _patterns(text, spans) if spans else []
+    values = [text[start:end] for start, end, _ in spans]
     return [
-        Mention(start, end, kind, text[start:end], _shape(text[start:end]), around)
-        for (start, end, kind), around in zip(spans, patterns)
+        Mention(*span, value, _shape(value), around | _form(value))
+        for span, value, around in zip(spans, values, patterns)
     ]
 
 
@@ -64,9 +68,10 @@ def _spans(line: str) -> list[tuple[int, int, str | None]]:
             if found[1] and _is_valid(kind, found[1]):
                 spans.append((*found.span(), kind))
                 covered[found.start() : found.end()] = b"\1" * len(found[1])
-    for found in _IDENTIFIER.finditer(line):
-        if len(found[0]) >= _LEAST_IDENTIFIER_CHARS and _SIGN.search(found[0]) and covered.find(1, *found.span()) < 0:
-            spans.append((*found.span(), None))
+    for gap in _UNCOVERED.finditer(covered):
+        for found in _IDENTIFIER.finditer(line, *gap.span()):
+            if len(found[0]) >= _LEAST_IDENTIFIER_CHARS and _SIGN.search(found[0]):
+                spans.append((*found.span(), None))
     return sorted(spans, key=lambda span: span[0])
 
 
@@ -84,6 +89,19 @@ def _shape(value: str) -> str:
     return "code" if value.isupper() else "name" if any(map(str.isalpha, value)) else "number"
 
 
+def _form(value: str) -> dict[str, float]:
+    """The layout of a number's digits, and the rules it passes on its own. Those tell a card from an order number."""
+    if _shape(value) != "number":
+        return {}
+    passed = [kind for kind, pattern in _BASE.items() if _is_whole_match(pattern, value) and _is_valid(kind, value)]
+    return {f"<{'|'.join([value.translate(_MASK_DIGITS), *passed])}>": 1.0}
+
+
+def _is_whole_match(pattern: re.Pattern[str], value: str) -> bool:
+    found = pattern.match(value)
+    return found is not None and found[1] == value
+
+
 def _patterns(text: str, spans: list[tuple[int, int, str | None]]) -> list[dict[str, float]]:
     """The one and two tokens before and after each span. A word as common as "the" gets a share close to zero."""
     tokens, places, done = [_GAP, _GAP], [], 0

@@ -1,9 +1,10 @@
 """Personal data, found by fixed rules and then by bootstrapping from them (after Pantel and Pennacchiotti, 2006).
 
-Valid e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words around identifiers are
-patterns, and patterns and identifiers form a graph over the whole corpus. Spark scores it in turns: a pattern by how
-reliably it goes with known identifiers of one kind, an unknown identifier by its best pattern. What confident patterns
-discover is known in the next turn, and is reported wherever it occurs.
+Valid e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words around identifiers and the
+forms of numbers are patterns, and patterns and identifiers form a graph over the whole corpus. Spark scores it in
+turns: a pattern by how reliably it goes with known identifiers of one kind, an unknown identifier by its best pattern.
+What confident patterns discover is known in the next turn, and is reported wherever it occurs. Contexts find
+identifiers of new forms. Forms find numbers that stand side by side, which the fixed rules read as one and reject.
 
 Patterns count distinct identifiers, so copies of a text and repeated rows add no confidence. A seed keeps its kind, and
 between equally confident kinds the one that sorts last wins. Null and empty texts have no spans and stay as they are.
