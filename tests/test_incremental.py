@@ -64,6 +64,7 @@ def test_correcting_a_ratio_leaves_the_income_files_alone(spark, store):
     for _ in range(2):
         corrected = loading.apply_corrections(store, {"ratio": typed(spark, RATIOS, {"date": NEW, "roe": 3})})
         assert sorted(tuples(corrected, "metric_type", "symbol", "metric_values.roe", "action")) == sorted(expected)
+    assert re.search(r"PartitionFilters: \[[^]]*\(metric_type#\d+ = ratio\)", physical_plan(corrected))
     untouched = before & set(store.read(FINANCIAL_METRICS).inputFiles())
     assert untouched == {path for path in before if "metric_type=income" in path}
     assert sorted(tuples(store.compact(FINANCIAL_METRICS), "metric_values.roe"), key=str) == [(2,), (3,), (None,)]

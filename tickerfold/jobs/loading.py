@@ -20,7 +20,7 @@ from tickerfold.datasets import (
 )
 from tickerfold.functions.literals import literal
 from tickerfold.operators.conform import with_missing
-from tickerfold.operators.keys import aggregate, match, union_all
+from tickerfold.operators.keys import aggregate, match, narrow, union_all
 from tickerfold.plans import facts, history
 from tickerfold.plans.price_targets import fill_blanks
 from tickerfold.plans.valuation import Valuations
@@ -171,7 +171,8 @@ def apply_corrections(store: Store, by_type: Mapping[str, DataFrame]) -> DataFra
     Returns the whole table with each fact's ``action``: kept, inserted or replaced.
     """
     corrections = materialize(facts.corrections(by_type))
-    earlier = store.read(FINANCIAL_METRICS).selectExpr(*FACT_KEY, "'replaced' AS action")
+    stored = store.read(FINANCIAL_METRICS, within={"metric_type": by_type.keys()})
+    earlier = narrow(stored, corrections, FACT_KEY).selectExpr(*FACT_KEY, "'replaced' AS action")
     store.upsert(FINANCIAL_METRICS, corrections)
     actions = match(corrections.select(*FACT_KEY), earlier, FACT_KEY).fillna({"action": "inserted"})
     return match(store.read(FINANCIAL_METRICS), actions, FACT_KEY).fillna({"action": "kept"})
