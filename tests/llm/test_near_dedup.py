@@ -96,6 +96,21 @@ def test_stars_equal_those_of_all_tables_spelt_out(spark):
     assert sorted(stars) == sorted({(first, other) for first, *others in buckets.values() for other in others})
 
 
+def test_only_keys_that_two_leaders_lack_are_formed(spark, monkeypatch):
+    n_formed = []
+
+    def counting(rows, other, keys, how, match=near_dedup.match):
+        if keys == ["key"]:
+            n_formed.append(rows.count())
+        return match(rows, other, keys, how)
+
+    monkeypatch.setattr(near_dedup, "match", counting)
+    rows = list(enumerate([[0, 8], [1, 9], [2, 7], *[[0, 2]] * 300, [1, 2], [1, 2]]))
+    stars = tuples(near_dedup.bucket_stars(frame(spark, "node bigint, halves array<bigint>", *rows)), "dst", "src")
+    assert sorted(stars) == [*((3, node) for node in range(4, 303)), (303, 304)]
+    assert n_formed == [2]
+
+
 def test_links_that_span_many_tasks_are_merged(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 10)
     links = [*((n, n + 1) for n in random.Random(0).sample(range(60), 60)), *combinations(range(100, 105), 2)]

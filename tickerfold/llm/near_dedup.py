@@ -133,7 +133,7 @@ def bucket_stars(nodes: DataFrame) -> DataFrame:
     """The distinct pairs of a bucket's least node, ``dst``, and each of its other members, ``src``.
 
     A half stands for the set of its holders. If the least holder of one half of a key has the other half too, it is the
-    least node of that bucket. Among near copies that settles nearly all keys, and only the rest are shuffled.
+    least node of that bucket. Among near copies that settles nearly all keys, and the rest go to `_open_stars`.
     """
     halves = nodes.selectExpr("node", "explode(halves) AS half")
     holders = "struct(min(node) AS least, bit_xor(xxhash64(node)) AS hash) AS holders"
@@ -148,13 +148,28 @@ def bucket_stars(nodes: DataFrame) -> DataFrame:
             "src",
             "dst",
             "size(filter(own, holders -> array_contains(theirs, holders.hash))) > 1 AS shares_a_key",
-            f"flatten(transform({led}, one -> transform({lacked}, other -> xxhash64(one, other)))) AS open_keys",
+            f"{led} AS led",
+            f"{lacked} AS lacked",
         )
     )
+    stars = union_all([compared.where("shares_a_key"), _open_stars(compared.where("size(lacked) > 0"))])
+    return stars.where("src <> dst").select("src", "dst").distinct()
+
+
+def _open_stars(unsettled: DataFrame) -> DataFrame:
+    """Each ``src`` with the least node, ``dst``, of the buckets whose keys pair a ``led`` half with a ``lacked`` one.
+
+    The least of a half's unsettled holders leads all such buckets that it is in. Only the keys that it lacks as well
+    are formed and shuffled.
+    """
+    members = unsettled.selectExpr("src", "lacked", "explode(led) AS half")
+    seconds = aggregate(members, ["half"], "min(src) AS dst", "min_by(lacked, src) AS theirs", "count(*) AS n")
+    compared = match(members, seconds.where("n > 1"), ["half"], "inner")
+    still_open = "transform(array_except(lacked, theirs), other -> xxhash64(half, other)) AS open_keys"
+    compared = materialize(compared.selectExpr("src", "dst", "arrays_overlap(lacked, theirs) AS is_led", still_open))
     keys = compared.selectExpr("src", "explode(open_keys) AS key")
     buckets = aggregate(keys, ["key"], "min(src) AS dst", "count(*) AS n").where("n > 1")
-    stars = union_all([compared.where("shares_a_key"), match(keys, buckets, ["key"], "inner")])
-    return stars.where("src <> dst").select("src", "dst").distinct()
+    return union_all([compared.where("is_led"), match(keys, buckets, ["key"], "inner")]).select("src", "dst")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
