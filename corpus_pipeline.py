@@ -11,6 +11,7 @@ near dedup keeps one. Ties and nulls in other columns are settled as each operat
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tickerfold.llm.near_dedup import near_duplicates
 from tickerfold.llm.packing import plan_batches
 from tickerfold.llm.pii import find_personal_data, redact
 from tickerfold.llm.quality_classifier import QualityModel
-from tickerfold.llm.queries import CONTEXT_TOKENS, PIECE_MODEL, read_documents, training_labels
+from tickerfold.llm.queries import CONTEXT_TOKENS, PIECE_MODEL, SHORT_LINE_SITES, read_documents, training_labels
 from tickerfold.llm.token_counts import count_tokens
 from tickerfold.llm.vocabulary import vocabulary_file
 from tickerfold.session import materialize
@@ -34,9 +35,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sites share from all but the first document, and drop documents that lose every word."""
+    """Remove lines that several sites share from all but the first document, and drop those that lose every word."""
     has_something_left = (F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S")
-    return _revised(docs, lambda rows: remove_boilerplate(rows, keep_first=True).where(has_something_left))
+    clean = partial(remove_boilerplate, keep_first=True, short_line_sites=SHORT_LINE_SITES)
+    return _revised(docs, lambda rows: clean(rows).where(has_something_left))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

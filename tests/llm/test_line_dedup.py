@@ -1,7 +1,9 @@
 """Lines go once they are on enough distinct sites, however coarse the sketches."""
 
-from tests.llm.support import by_id, documents
+import corpus_pipeline
+from tests.llm.support import by_id, documents, prose
 from tests.support.frames import tuples
+from tickerfold.llm import queries
 from tickerfold.llm.line_dedup import remove_boilerplate, widespread_lines
 from tickerfold.llm.lines import line_table
 
@@ -30,6 +32,27 @@ def test_the_first_document_may_keep_its_lines(spark):
     assert by_id(remove_boilerplate(docs, 3, keep_first=True), "text") == {0: "wire story\na", 1: "b", 2: "c"}
 
 
+def test_a_passage_goes_although_one_site_holds_a_third_of_its_copies(spark, tmp_path):
+    passage, sites = prose("passage", 60), "a" * 7 + "bcdefgh" * 2
+    own = {n: prose(n, 30) for n in range(len(sites))}
+    docs = documents(spark, *({"source": site, "text": f"{own[n]}\n{passage}"} for n, site in enumerate(sites)))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(queries.texts_without_boilerplate(spark, str(tmp_path)), "text") == own
+    assert by_id(corpus_pipeline.drop_boilerplate(spark, docs, str(tmp_path)), "text") == own | {
+        0: f"{own[0]}\n{passage}"
+    }
+
+
+def test_only_lines_of_one_or_two_words_need_many_sites(spark, tmp_path):
+    spreads = {"one copied story": 3, "All rights reserved.": 4, "Thank you.": 9, "Share this": 10}
+    pages = ["\n".join(line for line, n_sites in spreads.items() if site < n_sites) for site in range(10)]
+    docs = documents(spark, *({"source": f"site{n}", "text": page} for n, page in enumerate(pages)))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept = "one copied story\nThank you."
+    assert by_id(queries.texts_without_boilerplate(spark, str(tmp_path)), "text")[1] == kept
+    assert by_id(corpus_pipeline.drop_boilerplate(spark, docs, str(tmp_path)), "text")[1] == kept
+
+
 def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
     rows = [("a", "ad\nx"), ("a", "ad\nx"), ("b", "y\nad")]
     docs = documents(spark, *({"doc_id": None, "source": site, "text": text} for site, text in rows))

@@ -50,7 +50,8 @@ def test_a_widespread_line_stays_in_one_document(results, texts):
 
     def stays(line, number):
         ids = holders[tuple(line.split())]
-        return not line.split() or number == min(ids) or len({sources[each] for each in ids}) < 10
+        needed = 10 if len(line.split()) <= 2 else 4
+        return not line.split() or number == min(ids) or len({sources[each] for each in ids}) < needed
 
     expected = {n: "\n".join(line for line in text.split("\n") if stays(line, n)) for n, text in before.items()}
     assert texts["line_dedup"] == {n: text for n, text in expected.items() if text.split()} != before

@@ -22,37 +22,49 @@ from tickerfold.session import materialize
 
 # How many standard errors an estimate must lie from the threshold to decide alone.
 _SURE_ERRORS = 6
+# Unrelated texts share lines of up to so many words by chance.
+_SHORT_LINE_WORDS = 2
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 10, keep_first: bool = False, sketch_bits: int = 12
+    docs: DataFrame,
+    min_sites: int = 4,
+    keep_first: bool = False,
+    sketch_bits: int = 12,
+    short_line_sites: int | None = None,
 ) -> DataFrame:
     """``docs`` without the lines found on ``min_sites`` or more, with ``n_lines_removed`` and ``n_words_removed``.
 
+    A line on two or three sites mostly belongs to a copied document, which is left to the deduplication of documents.
+    Lines of one or two words recur by chance, so ``short_line_sites`` may give them a threshold of their own.
+
     With ``keep_first`` a line stays in the document of least id that has it, so that a widely syndicated article
     survives once.
     """
     lines = line_table(docs)
-    found = lines.join(materialize(widespread_lines(lines, min_sites, sketch_bits)), "line_hash")
+    found = lines.join(materialize(widespread_lines(lines, min_sites, sketch_bits, short_line_sites)), "line_hash")
     unwanted = found.where("NOT row_key.doc_id <=> first_id") if keep_first else found
     return without_lines(
         docs, unwanted, lambda lost: {"n_lines_removed": lost["n_lines"], "n_words_removed": lost["n_words"]}
     )
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) -> DataFrame:
-    """Each ``line_hash`` of a `line_table` that is on ``min_sites`` or more.
+def widespread_lines(
+    lines: DataFrame, min_sites: int, sketch_bits: int = 12, short_line_sites: int | None = None
+) -> DataFrame:
+    """Each ``line_hash`` of a `line_table` that is on ``min_sites`` or more, or if short, on ``short_line_sites``.
 
     ``n_sites`` is an estimate unless ``is_exact``, and ``first_id`` is the least document with the line. A sketch has
     up to two to the power of ``sketch_bits`` registers.
     """
-    margin = math.ceil(_SURE_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
+    needed = f"if(min(n_words) <= {_SHORT_LINE_WORDS}, {short_line_sites or min_sites}, {min_sites}) AS needed"
+    margin = f"ceil({_SURE_ERRORS * 1.04 / math.sqrt(2**sketch_bits)}D * needed)"
     estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(source), {sketch_bits})) AS n_sites"
-    spread = aggregate(lines, ["line_hash"], estimate, "min(row_key.doc_id) AS first_id")
-    plausible = materialize(spread.where(f"n_sites >= {min_sites - margin}"))
+    spread = aggregate(lines, ["line_hash"], estimate, "min(row_key.doc_id) AS first_id", needed)
+    plausible = materialize(spread.where(f"n_sites >= needed - {margin}"))
 
-    near = plausible.where(f"n_sites <= {min_sites + margin}").drop("n_sites")
+    near = plausible.where(f"n_sites <= needed + {margin}").drop("n_sites")
     sightings = match(lines, near, ["line_hash"], "inner")
-    counted = aggregate(sightings, ["line_hash", "first_id"], "count(DISTINCT struct(source)) AS n_sites")
-    sure = plausible.where(f"n_sites > {min_sites + margin}").selectExpr("*", "false AS is_exact")
-    return sure.unionByName(counted.where(f"n_sites >= {min_sites}").selectExpr("*", "true AS is_exact"))
+    counted = aggregate(sightings, ["line_hash", "first_id", "needed"], "count(DISTINCT struct(source)) AS n_sites")
+    sure = plausible.where(f"n_sites > needed + {margin}").selectExpr("*", "false AS is_exact")
+    return sure.unionByName(counted.where("n_sites >= needed").selectExpr("*", "true AS is_exact")).drop("needed")

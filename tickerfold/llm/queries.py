@@ -27,6 +27,7 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+SHORT_LINE_SITES = 10
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines that many sites share, and how much it lost."""
-    cleaned = remove_boilerplate(read_documents(spark, data_dir))
+    """Each text without the lines that several sites share, and how much it lost."""
+    cleaned = remove_boilerplate(read_documents(spark, data_dir), short_line_sites=SHORT_LINE_SITES)
     return cleaned.select("doc_id", "text", "n_lines_removed", "n_words_removed")
 
 

@@ -7,7 +7,9 @@ WITH lines AS (
     FROM (SELECT *, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
           FROM (SELECT *, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents))
 ), judged AS (
-    SELECT *, len(words) > 0 AND count(DISTINCT [source]) OVER (PARTITION BY words) >= 10 AS goes FROM lines
+    SELECT *, len(words) > 0
+              AND count(DISTINCT [source]) OVER (PARTITION BY words) >= if(len(words) <= 2, 10, 4) AS goes
+    FROM lines
 )
 SELECT doc_id,
        CASE WHEN NOT has_no_text THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '') END
