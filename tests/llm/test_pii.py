@@ -76,6 +76,15 @@ def test_discoveries_teach_further_patterns(spark):
     assert discoveries(spark, texts) == [("020 7946 0000", "phone"), *first_turn]
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(spark):
+    # Made-up addresses. Each verb is trusted only once the address that it shares with the verb before is known.
+    seeds = [f"user{n}@mail.example" for n in range(4)]
+    verbs = ["write", "mail", "contact", "reach", "notify", "invite"]
+    chain = ["host@mail.example", *(f"guest{n}[at]mail[dot]example" for n in range(len(verbs)))]
+    texts = embedded(*(f"{verb} {address}" for n, verb in enumerate(verbs) for address in [*seeds, *chain[n : n + 2]]))
+    assert set(discoveries(spark, texts)) == {(address, "email") for address in chain[1:]}
+
+
 def test_doubtful_patterns_discover_nothing(spark):
     mail = [f"user{n}@mail.example" for n in range(8)]
     texts = [

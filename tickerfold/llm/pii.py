@@ -14,6 +14,7 @@ Long texts are read whole, an empty table gives an empty result, and a column na
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,11 +32,14 @@ _MENTIONS = "array<struct<start int, end int, kind string, value string, shape s
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern is trusted for a kind once it has ``min_support`` known identifiers and ``min_confidence``."""
+    """A pattern is trusted for a kind once it has ``min_support`` known identifiers and ``min_confidence``.
+
+    The search ends when a turn discovers nothing, as it must in a finite graph, or after ``max_turns`` if that is set.
+    """
 
     min_support: int = 3
     min_confidence: float = 0.6
-    max_turns: int = 4
+    max_turns: int | None = None
 
 
 def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, rules: Bootstrap = Bootstrap()) -> DataFrame:
@@ -68,7 +72,7 @@ def known_identifiers(found: DataFrame, seeds: DataFrame, rules: Bootstrap) -> D
     uses = found.selectExpr("value", "shape", "explode(patterns) AS (pattern, share)")
     graph = materialize(aggregate(uses, ["pattern", "value", "shape"], "max(share) AS share"))
     known = materialize(aggregate(seeds, ["value"], "max(kind) AS kind", "1D AS confidence"))
-    for _ in range(rules.max_turns):
+    for _ in count() if rules.max_turns is None else range(rules.max_turns):
         proposals = match(graph, trusted_patterns(graph, known, rules), ["pattern"], "inner")
         fitting = proposals.where("array_contains(shapes, shape)")
         best = aggregate(fitting, ["value"], "max(struct(confidence, kind)) AS best").select("value", "best.*")
