@@ -38,6 +38,12 @@ class Folder:
         """Create an empty file, and the folders above it."""
         self._file_system.create(self._path_class(self.uri, name), False).close()
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the part files that Spark has just written here another ending."""
+        for path in self.glob(f"part-*{old}"):
+            if not self._file_system.rename(self._path_class(path), self._path_class(path.removesuffix(old) + new)):
+                raise OSError(f"Could not rename {path}")
+
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that Spark has already listed for a scan. Tasks get a slice each, the plan none."""
