@@ -1,4 +1,4 @@
-"""The corpus operators with production settings, as ``query(spark, data_dir)`` over all of ``documents.parquet``.
+"""The corpus operators with production settings, as ``query(spark, data_dir)`` over whole tables.
 
 Vocabularies come from the folder that the variable TOKENIZER_DIR names. A third of the documents, chosen by id, is held
 out from all training, so that the models can be measured on the very run that made them.
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerfold.llm import byte_bpe
+from tickerfold.llm.clustering import cluster_vectors
 from tickerfold.llm.exact_dedup import exact_duplicates
 from tickerfold.llm.identifiers import KINDS
 from tickerfold.llm.language_id import LanguageModel
@@ -35,6 +36,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_text(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors: ``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``quality`` labels of the documents that are not held out."""
     return spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
@@ -122,3 +128,8 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among eight after ten rounds of k-means, with its distance and the clusters' inertia."""
+    return cluster_vectors(read_embeddings(spark, data_dir), n_clusters=8, seed=3)
