@@ -129,10 +129,12 @@ def test_every_call_has_themes_however_rare_or_common_its_words(spark):
     assert [total for _, total in tuples(found.groupBy("symbol").sum("share"))] == pytest.approx([1] * len(talks))
 
 
-def test_only_names_and_roles_count_as_speakers(spark):
-    prose = "Our three priorities for dividend and buyback are: growth\nOutlook: stable"
-    turns = [prose, "Operator: Welcome.\nAnn van der Example: Thanks.\nJ. O'Example: Yes: no."]
-    assert evaluate(spark, without_speakers("x"), "string", turns) == [prose, "Welcome.\nThanks.\nYes: no."]
+def test_only_roles_and_names_that_speak_again_count_as_speakers(spark):
+    prose = "Our three priorities for dividend and buyback are: growth\nOutlook: stable\nFree Cash Flow: up"
+    dialogue = "Ann van der Example: Thanks.\nJ. O'Example: Yes: no.\n"
+    turns = [prose, f"Operator: Welcome.\n{dialogue * 2}Share Buyback Program: paused", "", None]
+    spoken = "Welcome.\n" + "Thanks.\nYes: no.\n" * 2 + "Share Buyback Program: paused"
+    assert evaluate(spark, without_speakers("x"), "string", turns) == [prose, spoken, "", None]
 
 
 def test_themes_follow_a_company_that_changes_its_subject(spark):
