@@ -26,6 +26,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Opening a file costs more than a small partition's rows, so even small writes are shared among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Adaptive execution describes its plan again after every stage, for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     # Loading the ICU case tables takes seconds per JVM, and only column names are ever lower-cased.
     "spark.sql.icu.caseMappings.enabled": "false",
     # A full run compiles several hundred projections. These let stages, streams and tasks share the compiled code.
@@ -67,6 +71,12 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` are no more than one scan task reads and Spark would broadcast: worth no further stage."""
+    broadcast_bytes = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return planned_bytes(rows) <= min(_SCAN_BYTES_PER_TASK, broadcast_bytes)
+
+
 def spread_text(rows: DataFrame) -> DataFrame:
     """Spread rows of text that is about to be parsed over the cores, unless their scan already does.
 
@@ -106,19 +116,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None, **options: object) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that readers prune columns and the planner knows the size.
 
     A later filter on the text column ``split_by`` reads only the matching files. Its values are encoded
-    into folder names, so they may hold any character but must be few and short.
+    into folder names, so they may hold any character but must be few and short. ``options`` go to the writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     if split_by is None:
-        rows.write.parquet(folder)
+        rows.write.options(**options).parquet(folder)
         return spark.read.schema(rows.schema).parquet(folder)
     encoded = rows.withColumn(split_by, F.expr(f"concat('v', url_encode({split_by}))"))
-    encoded.write.parquet(folder, partitionBy=split_by)
+    encoded.write.options(**options).parquet(folder, partitionBy=split_by)
     written = spark.read.schema(rows.schema).parquet(folder)
     return written.withColumn(split_by, F.expr(f"url_decode(substr({split_by}, 2))"))
 

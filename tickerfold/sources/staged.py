@@ -8,8 +8,15 @@ from tickerfold.datasets import DATASETS
 from tickerfold.functions import csv_text
 from tickerfold.functions.literals import text_map
 from tickerfold.operators.conform import normalize_header, with_missing
-from tickerfold.session import spread_text
+from tickerfold.operators.keys import union_all
+from tickerfold.session import planned_bytes, spread_text
+from tickerfold.sources import large_csv
 from tickerfold.sources.files import Folder, listed_files
+from tickerfold.tables import columns
+
+# A larger file is read in pieces, each with the header, and these columns tell what a piece cannot know by itself.
+WHOLE_FILE_BYTES = 16 << 20
+PIECE = columns(int="rows_before", string="problem")
 
 FILE_PREFIX = "substring_index(file_name, '_', 1)"
 
@@ -26,7 +33,7 @@ _WITHOUT_BYTE_ORDER_MARK = r"IF(startswith(content, '\uFEFF'), substr(content, 2
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_name`` and ``content`` per CSV file under ``path``.
+    """One row of ``file_name`` and ``content`` per CSV file under ``path``, or several for a large one: see `PIECE`.
 
     Sub-folders become part of the name: ``ratios/part-0.csv`` is read as ``ratios_part-0.csv``, so a folder per
     dataset works just like a prefix per dataset.
@@ -36,11 +43,18 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     relative = f"regexp_replace(uri, '^(?:[^/]+/+){{{depth}}}', '')"
     name = f"replace(url_decode(replace({relative}, '+', '%2B')), '/', '_') AS file_name"
 
-    scan = spark.read.load(root, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    filled = scan.selectExpr("_metadata.file_path AS uri", "content").selectExpr(name, "string(content) AS content")
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    scan, uri = reader.load(root, "binaryFile"), "_metadata.file_path AS uri"
+    is_large = f"(_metadata.file_size > {WHOLE_FILE_BYTES})"
+    filled = scan.where(f"NOT {is_large}").selectExpr(uri, "content").selectExpr(name, "string(content) AS content")
+    if planned_bytes(scan) > WHOLE_FILE_BYTES and not scan.where(is_large).isEmpty():
+        placed = ("_metadata.file_block_start AS split", "monotonically_increasing_id() AS place", "value AS line")
+        text = reader.text(root, lineSep="\n").where(is_large)
+        lines = text.selectExpr(uri, "_metadata.file_size AS file_bytes", *placed)
+        filled = union_all([filled, large_csv.pieces(lines.selectExpr(name, "* EXCEPT (uri)"))])
     # A scan passes over files of zero bytes, but they too have to be reported.
     empty = listed_files(scan).selectExpr(name, "'' AS content").join(filled, "file_name", "left_anti")
-    return filled.unionByName(empty)
+    return union_all([filled, empty])
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -52,18 +66,20 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     # Generators keep Spark from copying these costly expressions into later filters.
     split = (
-        spread_text(with_missing(files, {"response_id": "bigint"}).where("endswith(file_name, '.csv')"))
-        .selectExpr(*_ORIGIN, f"explode(array({csv_text.lines(_WITHOUT_BYTE_ORDER_MARK)})) AS lines")
+        spread_text(with_missing(files, {"response_id": "bigint"} | PIECE).where("endswith(file_name, '.csv')"))
+        .selectExpr(*_ORIGIN, *PIECE, f"explode(array({csv_text.lines(_WITHOUT_BYTE_ORDER_MARK)})) AS lines")
         .selectExpr(
             *_ORIGIN,
+            *PIECE,
             f"{csv_text.leaves_quote_open('lines')} AS open_quote",
             f"explode(array(transform(lines, line -> {csv_text.cells('line')}))) AS grid",
         )
     )
-    problem = """CASE WHEN size(grid) = 0 THEN 'empty' WHEN open_quote THEN 'open_quote'
-        WHEN exists(grid, cells -> size(cells) > size(grid[0])) THEN 'overlong_row' END"""
-    return split.selectExpr(*_ORIGIN, "grid", f"{problem} AS problem").selectExpr(
+    problem = """coalesce(problem, CASE WHEN size(grid) = 0 THEN 'empty' WHEN open_quote THEN 'open_quote'
+        WHEN exists(grid, cells -> size(cells) > size(grid[0])) THEN 'overlong_row' END)"""
+    return split.selectExpr(*_ORIGIN, "rows_before", "grid", f"{problem} AS problem").selectExpr(
         *_ORIGIN,
+        "coalesce(rows_before, 0) AS rows_before",
         f"{EXTRACT_NAME} AS extract_name",
         f"{TABLE_NAME} AS table_name",
         "problem",
@@ -93,9 +109,10 @@ def cells(parsed: DataFrame) -> DataFrame:
 
 
 def _explode_rows(parsed: DataFrame) -> DataFrame:
+    named = ("extract_name", "table_name", "header")
     return (
         parsed.where("problem IS NULL")
-        .selectExpr(*_ORIGIN, "extract_name", "table_name", "header", "posexplode_outer(rows) AS (index, cells)")
+        .selectExpr(*_ORIGIN, *named, "rows_before", "posexplode_outer(rows) AS (index, cells)")
         .where("index IS NOT NULL")
-        .selectExpr(*_ORIGIN, "index + 1 AS row_no", "extract_name", "table_name", "header", "cells")
+        .selectExpr(*_ORIGIN, "rows_before + index + 1 AS row_no", *named, "cells")
     )
