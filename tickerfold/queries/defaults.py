@@ -13,3 +13,7 @@ TRAINING_END = date(2024, 7, 1)
 
 # A ticker list as someone might type it, with stray spaces, an empty entry and a repeat.
 WATCHLIST = "ZQVORA, ZQTANU ,zqmeld,,ZQVORA"
+# The companies that the daily run refreshes.
+DAILY_WATCHLIST = "ZQVORA,WDKFMR,MORAAY"
+# Subjects to look for in calls and press releases.
+SEARCHES = ("patent dispute", "Share Buyback", "freight costs", "treasurer")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerfold.datasets import CASH_FLOW, INCOME, NUMERIC_DATASETS, RATIOS, TEXT_DATASETS
 from tickerfold.functions import bags
 from tickerfold.jobs import exporting, loading
-from tickerfold.plans import catalog, facts, history
+from tickerfold.plans import catalog, facts, history, search
 from tickerfold.plans.valuation import Valuations
-from tickerfold.queries.defaults import RUN_DATE, SECOND_LOAD
+from tickerfold.queries.defaults import RUN_DATE, SEARCHES, SECOND_LOAD
 from tickerfold.queries.valuation import landed_valuations
 from tickerfold.sources.landing import Landing
 from tickerfold.sources.store import Store
@@ -134,3 +134,10 @@ def metric_time_series(
     """Quarterly or annual series of named income and cash-flow metrics, for all companies over a range of years."""
     folded = facts.fold_financial(Landing(spark, data_dir).by_metric_type(INCOME, CASH_FLOW))
     return catalog.time_series(folded, metrics, first_year, last_year, period)
+
+
+def text_search(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The calls and press releases that hold all words of each of several searches, scored by relevance."""
+    return search.matches(facts.fold_text(Landing(spark, data_dir).by_metric_type(*TEXT_DATASETS), run_date), searches)
