@@ -15,10 +15,19 @@ def read_table(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def local_path(uri):
+    return Path(uri.removeprefix("file:"))
+
+
+def stored_files(store, table):
+    """The data files that make up a table now."""
+    return {path for folder in store.current(table) for path in local_path(folder).glob("part-*")}
+
+
 def written_rows(folder):
     """The rows of an export as Python's own CSV reader sees them."""
     rows = []
-    for path in sorted(Path(folder.removeprefix("file:")).rglob("*.csv")):
+    for path in sorted(local_path(folder).rglob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows

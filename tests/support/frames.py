@@ -34,6 +34,19 @@ def physical_plan(rows):
         return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metrics(rows, name):
+    """Run the query, and return one of Spark's counters for each of its file scans."""
+
+    def leaves(plan):
+        found = plan.collectLeaves()
+        for leaf in map(found.apply, range(found.size())):
+            yield from leaves(leaf.plan()) if leaf.nodeName().endswith("QueryStage") else [leaf]
+
+    rows.collect()
+    final = leaves(rows._jdf.queryExecution().executedPlan().executedPlan())
+    return [leaf.metrics().apply(name).value() for leaf in final if leaf.nodeName().startswith("Scan parquet")]
+
+
 def evaluate(spark, expression, kind, values):
     """The value of a SQL expression over the column ``x`` for each of ``values``."""
     return [value for (value,) in tuples(frame(spark, f"x {kind}", *((value,) for value in values)), expression)]

@@ -3,14 +3,15 @@
 import json
 import pickle
 import time
+from datetime import date
 from itertools import pairwise
-from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
+from tests.support.compare import stored_files
 from tests.support.frames import frame, tuples
-from tickerfold.jobs import fetching
+from tickerfold.jobs import fetching, maintenance
 from tickerfold.plans import requests
 from tickerfold.plans.symbols import parse_symbols, restrict, universe
 from tickerfold.sources.landing import RESPONSE_COLUMNS
@@ -98,8 +99,8 @@ def test_a_fetch_that_stops_keeps_its_finished_waves(spark, store, tmp_path, mon
     planned = requests.plan(universe(spark, "A"), requests.full_run())
     append = store.append
 
-    def append_then_stop(table, rows):
-        append(table, rows)
+    def append_then_stop(*arguments):
+        append(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -141,23 +142,22 @@ def test_the_archive_files_hold_each_entry_once(spark, store):
         names = ("response_id", "data_source", "symbol")
         rows = (dict(zip(names, response), status=200, body="[1]") for response in responses)
         fetching.archive(store, frame(spark, ddl(RESPONSE_COLUMNS), *rows))
-        folders = (Path(folder.removeprefix("file:")) for folder in store.current(fetching.RAW_ARCHIVE.name))
-        lines = (line for folder in folders for file in folder.rglob("*.json") for line in file.open())
+        lines = (line for file in stored_files(store, fetching.RAW_ARCHIVE) for line in file.read_text().splitlines())
         return sorted(json.loads(line)["response_id"] for line in lines)
 
     first = [(1, "ratios", "A"), (2, "ratios", "B"), (3, "dcf", "A")]
     assert archive(*first) == archive(*first) == [1, 2, 3]
     assert archive((4, "ratios", "A")) == [2, 3, 4]
-    assert any(path.endswith("load=1/data_source=ratios") for path in store.superseded(fetching.RAW_ARCHIVE.name))
+    assert ["data_source=ratios" in path for path in store.superseded(fetching.RAW_ARCHIVE)] == [True]
 
 
-def test_a_fetch_of_many_waves_returns_its_own_answers_from_few_loads(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr("tickerfold.sources.store.LOADS_PER_MERGE", 2)
+def test_a_fetch_of_many_waves_returns_its_own_answers(spark, store, tmp_path):
     service = HttpService(ADDRESS, KEY, concurrency=1, pause=0, wave_size=2, transport=FakeTransport(tmp_path))
     for symbol in "AB":
         answers = fetching.fetch(store, service, requests.plan(universe(spark, symbol), requests.PEER_DATA_RUN))
     assert tuples(answers, "symbol") == [("B",)] * 8
-    assert store.read(FETCH_LOG).count() == 16 and len(store.current(FETCH_LOG.name)) <= 4
+    maintenance.compact_store(store, date(2025, 1, 1))
+    assert store.read(FETCH_LOG).count() == 16 and len(stored_files(store, FETCH_LOG)) == 1
 
 
 def test_words_that_contain_the_key_stay_in_a_good_answer():

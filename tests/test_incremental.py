@@ -1,17 +1,21 @@
-"""Incremental work reads and writes what its batch touches, and leaves few loads behind."""
+"""Incremental work reads and writes only what its batch touches."""
 
+import json
 import re
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support.frames import frame, physical_plan, tuples
-from tickerfold.datasets import INCOME, NEWS, PRICE_TARGETS, RATIOS
-from tickerfold.jobs import loading
+from tests.support.compare import stored_files
+from tests.support.frames import LIKE_A_CLUSTER, frame, physical_plan, scan_metrics, tuples
+from tickerfold.datasets import CASH_FLOW_MODELS, ENTERPRISE_VALUES, INCOME, NEWS, PRICE_TARGETS, RATIOS
+from tickerfold.jobs import fetching, loading, maintenance, peers, staging
 from tickerfold.queries.loading import load_typed_tables
+from tickerfold.session import settings
 from tickerfold.sources.landing import RESPONSE_COLUMNS
 from tickerfold.streaming import monitors, targets
-from tickerfold.tables import FINANCIAL_METRICS, STOCK_PEERS, ddl
+from tickerfold.tables import FINANCIAL_METRICS, STOCK_PEERS, TEXT_METRICS, ddl
 
 OLD, NEW = date(2019, 3, 31), date(2024, 3, 31)
 
@@ -25,58 +29,183 @@ def load(store, *days):
     return {day for (day,) in tuples(loading.load_rows(store, INCOME.table, rows), "date")}
 
 
-def test_stored_keys_are_probed_only_in_the_years_of_the_batch(store, monkeypatch):
-    load(store, OLD, NEW, None)
-    plans, append = [], store.append
-    monkeypatch.setattr(store, "append", lambda table, rows: plans.append(physical_plan(rows)) or append(table, rows))
-    assert load(store, NEW, date(2024, 6, 30), None) == {date(2024, 6, 30)}
-    assert re.search(r"PartitionFilters: \[\(\(key_year#\d+ = 2024\) OR isnull\(key_year#\d+\)\)\]", plans[0])
+def responses(spark, *rows):
+    return frame(spark, ddl(RESPONSE_COLUMNS), *({"status": 200} | row for row in rows))
+
+
+def fold(store, run_date=NEW):
+    """The symbols and dates of the facts that a fold adds."""
+    gained = loading.fold_tables(store, run_date).values()
+    return sorted((row for rows in gained for row in tuples(rows, "symbol", "date")), key=str)
+
+
+@pytest.fixture
+def written(store, monkeypatch):
+    """The rows that the store was last asked to write to each table."""
+    offered = {}
+
+    def watch(write):
+        return lambda table, rows, *rest: offered.update({table.name: rows}) or write(table, rows, *rest)
+
+    for name in ("append", "replace"):
+        monkeypatch.setattr(store, name, watch(getattr(store, name)))
+    return offered
+
+
+def test_stored_keys_are_probed_only_in_the_years_of_the_batch(spark, store, written):
+    load(store, OLD, date(2020, 1, 1), NEW, None)
+    with settings(spark, LIKE_A_CLUSTER):
+        assert load(store, NEW, date(2024, 6, 30), None) == {date(2024, 6, 30)}
+        probe = written[INCOME.table_name]
+        assert scan_metrics(probe, "numFiles") == [2]
+    assert "dynamicpruningexpression(key_year" in physical_plan(probe)
     assert load(store, OLD, date(1999, 1, 1)) == {date(1999, 1, 1)}
 
 
-def test_a_replay_and_an_empty_batch_add_no_load(spark, store):
-    rows = typed(spark, INCOME, {"date": NEW}, {"symbol": None})
+def test_a_few_symbols_reach_the_scan_of_a_large_table(store, written, monkeypatch):
+    monkeypatch.setattr("tickerfold.operators.keys.LARGE_TABLE_BYTES", 0)
+    load(store, OLD)
+    assert load(store, OLD, NEW) == {NEW}
+    assert "EqualTo(symbol,A)" in physical_plan(written[INCOME.table_name])
+
+
+def test_a_replay_and_an_empty_batch_add_no_file(spark, store):
+    rows = typed(spark, INCOME, {"date": NEW}, {"symbol": None}, {"symbol": None}, {"symbol": None, "ingest_seq": 2})
     for batch in (rows, rows, rows.limit(0)):
         loading.load_rows(store, INCOME.table, batch)
-    assert [len(store.current(table.name)) for table in (INCOME.table, INCOME.table.quarantine)] == [1, 1]
+    loading.quarantine(store, INCOME.table, rows)
+    tables = (INCOME.table, INCOME.table.quarantine)
+    assert [(len(stored_files(store, table)), store.read(table).count()) for table in tables] == [(1, 1), (1, 2)]
 
 
-def test_many_batches_leave_few_loads_and_lose_neither_columns_nor_progress(spark, store, monkeypatch):
-    monkeypatch.setattr("tickerfold.sources.store.LOADS_PER_MERGE", 3)
+def test_a_fold_reads_only_new_files_and_its_own_years_of_facts_and_valuations(spark, store, written):
+    values = ({"date": day, "numberofshares": day.year, "dilutedsharesoutstanding": 7} for day in (OLD, NEW))
+    for dataset, rows in dict.fromkeys((ENTERPRISE_VALUES, CASH_FLOW_MODELS), list(values)).items():
+        loading.load_rows(store, dataset.table, typed(spark, dataset, *rows))
+    load(store, OLD, NEW, None)
+    assert len(fold(store)) == 7 and fold(store) == []
+
+    seen, late = stored_files(store, INCOME.table), date(2019, 6, 30)
+    load(store, late)
+    assert fold(store) == [("A", late)]
+    appended = written[FINANCIAL_METRICS.name]
+    assert tuples(appended, "metric_values") == [([("numberofshares", 2019), ("dilutedsharesoutstanding", 7)],)]
+    scanned = {path.rpartition("/")[2] for path in appended.inputFiles() if INCOME.table_name in path}
+    assert scanned == {path.name for path in stored_files(store, INCOME.table) - seen}
+    assert all("key_year=2019" in path for path in appended.inputFiles())
+    for table in (FINANCIAL_METRICS, ENTERPRISE_VALUES.table, CASH_FLOW_MODELS.table):
+        assert re.search(rf"/{table.name}/.*PartitionFilters: \[.*key_year.*2019\)", physical_plan(appended))
+
+
+def test_late_and_undated_rows_still_meet_their_stored_facts(spark, store):
+    def append(run_date, *days):
+        income = typed(spark, INCOME, *({"date": day} for day in days))
+        news = typed(spark, NEWS, *({"publisheddate": day, "ingest_seq": day and day.year} for day in days))
+        financial = loading.append_financial_facts(store, {"income": income}, None)
+        text = loading.append_text_facts(store, {"news": news}, run_date)
+        return [{day for (day,) in tuples(rows, "date")} for rows in (financial, text)]
+
+    first_run, late = date(2025, 6, 30), date(2001, 1, 1)
+    assert append(first_run, OLD, NEW, None) == [{OLD, NEW, None}, {OLD, NEW, first_run}]
+    assert append(date(2027, 1, 1), OLD, None, late) == [{late}, {late}]
+    assert len(store.current(TEXT_METRICS)) == len(store.current(FINANCIAL_METRICS)) == 4
+
+
+@pytest.mark.parametrize("has_written", [False, True])
+def test_a_fold_that_stops_neither_loses_nor_repeats_facts(store, monkeypatch, has_written):
+    append = loading.append_valued_facts
+
+    def stop(*arguments):
+        if has_written:
+            append(*arguments)
+        raise InterruptedError
+
+    load(store, OLD)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(loading, "append_valued_facts", stop)
+        fold(store)
+    load(store, NEW)
+    assert fold(store) == [("A", OLD)] * (not has_written) + [("A", NEW)]
+    assert sorted(tuples(store.read(FINANCIAL_METRICS), "date")) == [(OLD,), (NEW,)]
+
+
+def test_compaction_merges_scattered_years_and_loses_neither_columns_nor_facts(spark, store):
     wide = INCOME.widened()
-    store.append(wide.table, typed(spark, wide, {"ebitdaratio": 0.5}))
-    n_consumed = []
-    for number in range(14):
-        with store.consuming([INCOME.table_name], "reader") as pending:
-            n_consumed.append(store.read(INCOME.table, pending[INCOME.table_name]).count())
+    store.append(wide.table, typed(spark, wide, {"date": OLD}, {"date": NEW, "ebitdaratio": 0.5}))
+    for number in range(2):
         store.append(INCOME.table, typed(spark, INCOME, {"symbol": str(number), "date": NEW}))
-        assert len(store.current(INCOME.table_name)) <= 5
-    assert n_consumed == [1] * 14
-    assert tuples(store.read(wide.table), "count(DISTINCT symbol)", "count(*)", "max(ebitdaratio)") == [(15, 15, 0.5)]
-    assert set(store.superseded(INCOME.table_name)).isdisjoint(store.current(INCOME.table_name))
+        store.append(NEWS.table, typed(spark, NEWS, {"url": str(number), "ingest_seq": number}))
+    before = stored_files(store, INCOME.table)
+    report = maintenance.compact_store(store, NEW).where("n_rewritten > 0")
+
+    assert sorted(tuples(report)) == [("company_news", 1), ("income_statements", 1)]
+    after = stored_files(store, INCOME.table)
+    assert (len(before), len(after), len(before & after)) == (4, 2, 1)
+    assert tuples(store.read(wide.table), "count(*)", "max(ebitdaratio)") == [(4, 0.5)]
+    assert store.read(FINANCIAL_METRICS).count() == 4
+    assert load(store, NEW, date(2024, 6, 30)) == {date(2024, 6, 30)}
+    assert fold(store, date(2025, 1, 1)) == [("A", date(2024, 6, 30))]
 
 
-def test_correcting_a_ratio_leaves_the_income_files_alone(spark, store):
-    ratios = typed(spark, RATIOS, {"date": NEW, "roe": 1}, {"symbol": "B", "date": NEW, "roe": 2})
+def test_a_correction_leaves_all_other_types_and_years_alone(spark, store, written):
+    ratios = typed(spark, RATIOS, {"date": NEW, "roe": 1}, {"symbol": "B", "date": NEW, "roe": 2}, {"date": OLD}, {})
     loading.append_financial_facts(store, {"income": typed(spark, INCOME, {"date": NEW}), "ratio": ratios}, None)
-    before = set(store.read(FINANCIAL_METRICS).inputFiles())
-    expected = {("income", "A", None, "kept"), ("ratio", "A", 3, "replaced"), ("ratio", "B", 2, "kept")}
+    before = stored_files(store, FINANCIAL_METRICS)
+    expected = [("income", "A", None, "kept"), ("ratio", "A", 3, "replaced"), ("ratio", "B", 2, "kept")]
     for _ in range(2):
         corrected = loading.apply_corrections(store, {"ratio": typed(spark, RATIOS, {"date": NEW, "roe": 3})})
-        assert sorted(tuples(corrected, "metric_type", "symbol", "metric_values.roe", "action")) == sorted(expected)
-    assert re.search(r"PartitionFilters: \[[^]]*\(metric_type#\d+ = ratio\)", physical_plan(corrected))
-    untouched = before & set(store.read(FINANCIAL_METRICS).inputFiles())
-    assert untouched == {path for path in before if "metric_type=income" in path}
-    assert sorted(tuples(store.compact(FINANCIAL_METRICS), "metric_values.roe"), key=str) == [(2,), (3,), (None,)]
+        shown = tuples(corrected.where("year(date) = 2024"), "metric_type", "symbol", "metric_values.roe", "action")
+        assert (sorted(shown), corrected.count()) == (expected, 5)
+    touched = "metric_type=ratio/key_year=2024"
+    assert [touched in path for path in written[FINANCIAL_METRICS.name].inputFiles() if "/store/" in path] == [True]
+    rewritten = before - stored_files(store, FINANCIAL_METRICS)
+    assert rewritten == {path for path in before if touched in str(path)} != before
+
+
+@pytest.mark.parametrize(
+    ("table", "keep"),
+    [
+        (fetching.RAW_ARCHIVE, fetching.archive),
+        (staging.STAGED_FILES, lambda store, log: staging.stage_requests(store, staging.fetched_rows(log))),
+    ],
+)
+def test_the_changed_requests_of_a_company_rewrite_one_bucket(spark, store, table, keep):
+    def log(response_id, n_companies):
+        answer = {"data_source": INCOME.source, "period": "quarter", "response_id": response_id, "body": '{"eps": 1}'}
+        asked = ({"symbol": f"S{n}", "year": year} for n in range(n_companies) for year in range(2020, 2026))
+        return responses(spark, *(answer | request for request in asked))
+
+    keep(store, log(1, 60))
+    before = stored_files(store, table)
+    keep(store, log(1, 60))
+    assert stored_files(store, table) == before and len(before) >= 4
+    keep(store, log(2, 1).union(log(1, 60)))
+    assert len(before - stored_files(store, table)) == len(store.superseded(table)) == 1
+    assert tuples(store.read(table), "count(*)", "count_if(response_id = 2)") == [(360, 6)]
+
+
+@pytest.mark.parametrize(("refresh", "n_edges"), [(peers.merge_lists, 61), (peers.replace_lists, 60)])
+def test_refreshing_a_company_neither_reads_nor_rewrites_other_buckets(spark, store, written, refresh, n_edges):
+    edges = frame(spark, "id bigint, symbol string, peer_symbol string", *((n, f"S{n}", "HUB") for n in range(60)))
+    peers.import_edges(store, edges)
+    before = stored_files(store, STOCK_PEERS)
+    answer = {"data_source": "stock_peers", "symbol": "S0", "response_id": 1, "body": json.dumps({"symbol": "NEW"})}
+    refresh(store, responses(spark, answer))
+
+    (rewritten,) = before - stored_files(store, STOCK_PEERS)
+    (scanned,) = (path for path in written[STOCK_PEERS.name].inputFiles() if "/stock_peers/" in path)
+    assert scanned.endswith(str(rewritten)) and len(before) >= 4
+    peers.import_edges(store, edges)
+    assert tuples(store.read(STOCK_PEERS), "count(*)", "count_if(peer_symbol = 'NEW')") == [(n_edges, 1)]
 
 
 def test_a_batch_without_peer_lists_writes_no_edges(spark, store):
     store.append(STOCK_PEERS, frame(spark, "symbol string, peer_symbol string", ("A", "B")))
-    before = store.current(STOCK_PEERS.name)
+    before = store.current(STOCK_PEERS)
     response = {"data_source": "ratios", "symbol": "A", "status": 200, "body": "[]"}
     job = monitors.current_peer_lists(store, frame(spark, ddl(RESPONSE_COLUMNS), response))
     job.apply(job.rows)
-    assert store.current(STOCK_PEERS.name) == before
+    assert store.current(STOCK_PEERS) == before
 
 
 @pytest.mark.parametrize("order", [1, -1])

@@ -4,9 +4,10 @@ import json
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import awkward
-from tests.support.compare import written_rows
+from tests.support.compare import stored_files, written_rows
 from tests.support.frames import frame, tuples
 from tickerfold import cli
 from tickerfold.datasets import INCOME, NEWS, PRICE_TARGETS, RATIOS
@@ -99,7 +100,7 @@ def test_a_full_run_writes_every_output(loaded):
     assert loaded.read(fetching.RAW_ARCHIVE).count() == 5
     assert staging.staged_files(loaded).count() == 5
     assert tuples(loaded.read(PRICE_TARGETS.table), "analyst_name") == [("",)] * 3
-    assert all(loaded.current(name) for name in (staging.EXTRACTS, staging.MASTER, staging.PREVIEW))
+    assert all(loaded.published(name) for name in (staging.EXTRACTS, staging.MASTER, staging.PREVIEW))
 
 
 def test_answers_come_in_their_order(loaded):
@@ -123,6 +124,8 @@ def test_answers_come_in_their_order(loaded):
         (["peers"], "updated_text"),
         (["peer-metrics"], "revenue_text"),
         (["counts"], "text_metrics"),
+        (["holdings", "--symbols", "A"], "raw_archive"),
+        (["search", "--search", "results again"], "news"),
     ],
 )
 def test_the_command_line_shows_each_view(loaded, capsys, arguments, shown):
@@ -146,8 +149,8 @@ def test_a_restart_after_a_stop_neither_loses_nor_repeats_rows(store, service, m
     def stop(*_, **__):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loading, "append_financial_facts", stop)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(loading, "append_valued_facts", stop)
         runs.run(store, service, options)
     report = runs.run(store, service, options)
 
@@ -161,15 +164,15 @@ def test_staged_files_and_extracts_add_up_across_runs(spark, store):
         request = {"symbol": symbol, "data_source": "ratios", "period": "annual", "response_id": response_id}
         log = frame(spark, ddl(RESPONSE_COLUMNS), request | {"status": status, "body": json.dumps({"roe": roe})})
         runs.run(store, RecordedService(log), RunOptions(symbol, datasets=[RATIOS]))
-        master, extracts = (written_rows(*store.current(name)) for name in (staging.MASTER, staging.EXTRACTS))
+        master, extracts = (written_rows(store.published(name)) for name in (staging.MASTER, staging.EXTRACTS))
         assert len(extracts) == len(master) == staging.staged_files(store).count()
         return {row["symbol"]: row["roe"] for row in master}
 
     assert run("A", 1, 200, 0.1) == {"A": "0.1"}
     assert run("B", 2, 200, 0.2) == run("A", 3, 500, 0.3) == {"A": "0.1", "B": "0.2"}
     assert run("A", 4, 200, 0.4) == {"A": "0.4", "B": "0.2"}
-    folders = store.current(staging.STAGED_FILES.name)
-    assert run("A", 4, 200, 0.4) == {"A": "0.4", "B": "0.2"} and store.current(staging.STAGED_FILES.name) == folders
+    folders = store.current(staging.STAGED_FILES)
+    assert run("A", 4, 200, 0.4) == {"A": "0.4", "B": "0.2"} and store.current(staging.STAGED_FILES) == folders
 
 
 def test_the_first_file_wins_whatever_response_it_came_from(spark, store):
@@ -184,7 +187,7 @@ def test_compacting_from_the_command_line_keeps_all_rows(spark, store):
     for number, symbol in enumerate("AB"):
         store.append(INCOME.table, frame(spark, "ingest_seq bigint, symbol string", (number, symbol)))
     cli.main(["compact", "--store", store.root])
-    assert len(store.current(INCOME.table_name)) == 1 and store.read(INCOME.table).count() == 2
+    assert len(stored_files(store, INCOME.table)) == 1 and store.read(INCOME.table).count() == 2
 
 
 def test_an_undated_release_is_not_folded_again_on_a_later_day(spark, store):
@@ -199,7 +202,7 @@ def test_price_targets_go_before_the_other_modes_and_are_added_once(store, servi
     assert tuples(runs.run(store, service, options)) == [("A", 4, 3, 1)]
     assert tuples(runs.run(store, service, options)) == [("A", 4, 0, 4)]
     assert store.read(PRICE_TARGETS.table.quarantine).count() == 1
-    assert not store.current(STOCK_PEERS.name)
+    assert not store.current(STOCK_PEERS)
 
 
 def test_a_repair_removes_the_copies_that_another_writer_left(spark, store, service):
@@ -248,14 +251,14 @@ def test_a_run_says_what_it_lacks(store):
 
 def test_the_command_line_loads_a_landing_folder_and_queries_it(spark, store, tmp_path):
     report = {"ingest_seq": 1, "symbol": "B", "date": RUN_DATE, "netprofitmargin": 0.25}
-    edge = {"id": 1, "symbol": "A", "peer_symbol": "B"}
-    awkward.write_tables(tmp_path, {"financial_ratios": [report], "stock_peers": [edge]})
+    edges = [{"id": number, "symbol": "A", "peer_symbol": "B", "company_name": str(number)} for number in (1, 3, 2)]
+    awkward.write_tables(tmp_path, {"financial_ratios": [report], "stock_peers": edges})
     cli.main(["load", "--store", store.root, "--landing", str(tmp_path)])
     cli.main(["query", "peer_metrics", "--landing", str(tmp_path), "--output", str(tmp_path / "result")])
 
     written = spark.read.parquet(str(tmp_path / "result"))
     assert tuples(written) == tuples(Reader(store).peer_metrics())
-    assert tuples(written, "netprofitmargin") == [(0.25,)]
+    assert tuples(written, "company_name", "netprofitmargin") == [("3", 0.25)]
 
 
 def test_a_missing_landed_table_is_empty_but_a_missing_folder_is_an_error(spark, tmp_path):

@@ -23,8 +23,7 @@ def stage(spark, store, source, *records):
     response = {"response_id": 1, "data_source": source, "symbol": "A", "period": "quarter", "status": 200}
     responses = frame(spark, ddl(RESPONSE_COLUMNS), response | {"body": json.dumps(records)})
     staging.stage(store, staging.fetched_rows(responses))
-    (folder,) = store.current(staging.STAGED)
-    return written_rows(folder)
+    return written_rows(store.published(staging.STAGED))
 
 
 def test_a_folder_is_read_file_by_file_and_its_unreadable_files_are_listed(spark, store, tmp_path):
@@ -63,7 +62,7 @@ def test_extracts_align_columns_by_name_and_replace_earlier_ones(spark, store):
     files = {"ratios_A": "x,y\n1,2\n", "ratios_B": "Y,x\n3,4\n", "ratios_C": "x,z\n5,6\n"}
     extracts(spark, store, **files).write_datasets()
 
-    (folder,) = store.current(staging.EXTRACTS)
+    folder = store.published(staging.EXTRACTS)
     assert written_rows(f"{folder}/financial_ratios") == written_rows(folder)
     assert sorted(tuple(row.items()) for row in written_rows(folder)) == [
         (("x", "1"), ("y", "2"), ("z", "")),
@@ -102,7 +101,7 @@ def test_long_names_in_any_script_keep_their_own_extracts(spark, store):
     assert sorted(tuples(both.write_datasets())) == [
         (f"{name}.csv", ["x", "y"], [f"{n}\r", None]) for n, name in enumerate(names)
     ]
-    assert sorted(row["x"] for row in written_rows(store.current(staging.EXTRACTS)[0])) == ["0\r", "1\r"]
+    assert sorted(row["x"] for row in written_rows(store.published(staging.EXTRACTS))) == ["0\r", "1\r"]
     assert len(written_rows(both.write_master().folder)) == len(written_rows(both.write_preview().folder)) == 2
     assert [row["data_source"] for row in stage(spark, store, names[0], {"x": 1})] == [names[0]]
 
@@ -110,7 +109,7 @@ def test_long_names_in_any_script_keep_their_own_extracts(spark, store):
 def test_a_large_stray_extract_has_the_header_in_each_of_its_files(spark, store, monkeypatch):
     monkeypatch.setattr(csv_export, "_BYTES_PER_FILE", 100)
     extracts(spark, store, stray="x\n" + "\n".join(map(str, range(80)))).write_datasets()
-    (folder,) = store.current(staging.EXTRACTS)
+    folder = store.published(staging.EXTRACTS)
     assert sorted(int(row["x"]) for row in written_rows(folder)) == list(range(80))
     assert len(list(Path(folder.removeprefix("file:")).rglob("*.csv"))) == 4
 

@@ -1,17 +1,23 @@
-"""The store shows only finished writes, and never deletes."""
+"""The store replaces only what changes, survives a stop at any point, and never deletes."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.frames import frame, tuples
-from tickerfold.session import materialize, shared_folder
+from tests.support.compare import local_path, stored_files
+from tests.support.frames import LIKE_A_CLUSTER, frame, tuples
+from tickerfold.operators.keys import with_actions
+from tickerfold.session import materialize, settings, shared_folder
 from tickerfold.sources.store import Store
 from tickerfold.tables import Table, columns, ddl
 
 TABLE = Table("things", columns(string="k", bigint="ingest_seq"), key=("k",))
+BY_KEY = replace(TABLE, partition_by=("k",))
+DATED = Table("dated", columns(string="k", date="day", bigint="ingest_seq"), ("k", "day"), sort_by=("k",), day="day")
 
 
 def things(spark, *rows):
@@ -19,7 +25,14 @@ def things(spark, *rows):
 
 
 def content(store, table=TABLE):
-    return sorted(tuples(store.read(table)))
+    return sorted(tuples(store.read(table)), key=str)
+
+
+def dated_rows(spark, n_rows, n_tasks):
+    """Rows of three years, of which the last has nearly all."""
+    year = "IF(id % 500 < 2, 2020 + id % 2, 2022)"
+    rows = spark.range(0, n_rows, numPartitions=n_tasks)
+    return rows.selectExpr("md5(string(id)) AS k", f"make_date({year}, 1, 1) AS day", "id AS ingest_seq")
 
 
 def test_an_absent_table_is_empty_and_has_its_schema(store):
@@ -36,48 +49,122 @@ def test_appending_new_keys_twice_adds_them_once(spark, store):
 
 def test_a_table_can_be_replaced_from_itself_and_keeps_its_old_files(spark, store):
     store.append(TABLE, things(spark, ("a", 1), ("b", 2)))
-    (first,) = store.current(TABLE.name)
+    (first,) = store.current(TABLE)
     store.replace(TABLE, store.read(TABLE).where("k = 'b'"))
     store.append(TABLE, things(spark, ("c", 3)))
 
     assert content(Store(spark, store.root)) == [("b", 2), ("c", 3)]
-    assert store.superseded(TABLE.name) == [first]
+    assert store.superseded(TABLE) == [first]
     assert spark.read.parquet(first).count() == 2
 
 
-@pytest.mark.parametrize("replacing", [False, True])
-def test_a_write_that_stops_before_publishing_never_shows(spark, store, replacing):
+def test_a_replaced_partition_may_become_empty_and_fill_again(spark, store):
+    store.append(BY_KEY, things(spark, ("a", 1), ("b", 2), ("c", 3)))
+    store.replace(BY_KEY, things(spark, ("a", 4)), within={"a", "b"})
+    assert content(store, BY_KEY) == [("a", 4), ("c", 3)]
+    store.fill(BY_KEY, things(spark, ("b", 5), ("c", 5), ("d", 5)))
+    assert content(store, BY_KEY) == [("a", 4), ("c", 3), ("d", 5)]
+    store.append(BY_KEY, things(spark, *((k, 6) for k in "abcde")))
+    assert len(content(store, BY_KEY)) == 8
+    assert tuples(store.replace(BY_KEY, things(spark))) == content(store, BY_KEY) == []
+
+
+def test_an_upsert_replaces_whole_rows_under_any_partition_value(spark, store):
+    odd = "é/%2F *{x}='$"
+    store.upsert(BY_KEY, things(spark, ("left", 1), (None, 1), (odd, 1)))
+    left = store.current(BY_KEY, {"left"})
+    upserted = store.upsert(BY_KEY, things(spark, (None, None), (odd, 2), ("new", 2)))
+    assert set(tuples(with_actions(store.read(BY_KEY), upserted, ["k"], "updated"))) == {
+        ("left", 1, "kept"),
+        (None, None, "updated"),
+        (odd, 2, "updated"),
+        ("new", 2, "inserted"),
+    }
+    assert store.current(BY_KEY, {"left"}) == left and len(store.superseded(BY_KEY)) == 2
+
+
+@pytest.mark.parametrize("write", [Store.append, Store.replace])
+def test_a_write_whose_last_task_fails_never_shows(spark, store, write):
     store.append(TABLE, things(spark, ("a", 1)))
-    with pytest.raises(InterruptedError), store.publishing(TABLE.name, replacing) as abandoned:
-        things(spark, ("half", 2)).write.parquet(abandoned)
-        raise InterruptedError
+    doomed = "IF(id = 19, raise_error('stopped'), id) AS ingest_seq"
+    with pytest.raises(Exception, match="stopped"):
+        write(store, TABLE, spark.range(0, 20, numPartitions=20).selectExpr("'half' AS k", doomed))
     assert content(store) == [("a", 1)]
 
-    store.compact(TABLE)
+
+def test_an_upsert_that_is_killed_between_two_partitions_loses_nothing(spark, store, tmp_path):
+    changes = things(spark, ("a", 2), ("b", 2))
+    store.upsert(BY_KEY, things(spark, ("a", 1), ("b", 1)))
+    store.upsert(BY_KEY, changes)
+    # The same store as it was just before the second partition was moved in.
+    shutil.copytree(local_path(store.root), tmp_path / "killed", ignore=lambda at, _: ["generation=1"] * ("k=b" in at))
+    killed = Store(spark, str(tmp_path / "killed"))
+    assert content(killed, BY_KEY) == [("a", 2), ("b", 1)]
+    killed.upsert(BY_KEY, changes)
+    assert content(killed, BY_KEY) == [("a", 2), ("b", 2)]
+
+
+def test_an_append_does_not_commit_the_tasks_of_a_killed_one(spark, store):
+    things(spark, ("a", 1)).write.parquet(f"{store.root}/things/_temporary/0/task_2024_0001_m_000000/generation=0")
+    store.append_new(TABLE, things(spark, ("a", 1)))
     assert content(store) == [("a", 1)]
-    assert abandoned in store.superseded(TABLE.name)
 
 
-@pytest.mark.parametrize(("version", "winner"), [("load", 1), ("ingest_seq", 5)])
-def test_the_highest_version_of_a_key_shows_before_and_after_compaction(spark, store, version, winner):
-    table = replace(TABLE, version=version)
-    store.append(table, things(spark, ("a", 5), ("b", 5)))
-    store.append(table, things(spark, ("a", 1)))
-    assert content(store, table) == sorted(tuples(store.compact(table))) == [("a", winner), ("b", 5)]
-    assert len(store.current(table.name)) == 1
+def test_an_export_shows_only_once_it_is_finished(spark, store):
+    def export(k, stop=False):
+        with store.publishing("export") as folder:
+            things(spark, (k, 1)).write.parquet(folder)
+            if stop:
+                raise InterruptedError
 
+    assert store.published("export") is None
+    export("first")
+    with pytest.raises(InterruptedError):
+        export("half", stop=True)
+    assert tuples(spark.read.parquet(store.published("export")), "k") == [("first",)]
+    export("second")
+    assert tuples(spark.read.parquet(store.published("export")), "k") == [("second",)]
 
-def test_a_consumer_gets_each_load_until_it_has_finished_with_it(spark, store):
-    def consume(name):
-        with store.consuming([TABLE.name], name) as pending:
-            return sorted(tuples(store.read(TABLE, pending[TABLE.name]), "k"))
 
-    store.append(TABLE, things(spark, ("a", 1)))
-    with pytest.raises(InterruptedError), store.consuming([TABLE.name], "first"):
-        raise InterruptedError
-    assert consume("first") == [("a",)]
-    store.append(TABLE, things(spark, ("b", 2)))
-    assert [consume("first"), consume("first"), consume("second")] == [[("b",)], [], [("a",), ("b",)]]
+@pytest.mark.parametrize("n_tasks", [2, 23])
+def test_a_small_load_makes_one_sorted_file_per_year_however_many_tasks_it_has(spark, store, n_tasks):
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.shuffle.partitions": str(n_tasks)}):
+        store.append_new(DATED, dated_rows(spark, 20_000, n_tasks))
+    keys = [pq.ParquetFile(path).read()["k"].to_pylist() for path in stored_files(store, DATED)]
+    assert len(keys) == 3 and keys == list(map(sorted, keys))
+
+
+def test_a_large_year_is_split_into_files_by_its_size(spark, store):
+    def files_per_year(n_rows):
+        store.replace(DATED, dated_rows(spark, n_rows, 24))
+        return [len(list(local_path(folder).glob("*.parquet"))) for folder in store.current(DATED)]
+
+    small_files = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "600k", "spark.sql.shuffle.partitions": "64"}
+    with settings(spark, LIKE_A_CLUSTER | small_files):
+        (*small, fewer), (*still_small, more) = files_per_year(50_000), files_per_year(150_000)
+    assert small == still_small == [1, 1] and 2 <= fewer and 2 * fewer <= more < 24
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, tmp_path):
+    table, rows = replace(TABLE, bucket_by="k"), [(str(n), n) for n in range(40)]
+    Store(spark, str(tmp_path), n_buckets=3).upsert(table, things(spark, *rows))
+    reopened = Store(spark, str(tmp_path), n_buckets=7)
+    reopened.upsert(table, things(spark, ("0", 99)))
+    assert content(reopened, table) == sorted([("0", 99), *rows[1:]], key=str)
+    assert (len(reopened.current(table)), len(reopened.superseded(table))) == (3, 1)
+
+
+def test_the_highest_version_of_a_key_shows(spark, store):
+    table = replace(TABLE, version="ingest_seq")
+    store.append(table, things(spark, ("a", 5), ("b", 5)))
+    store.append(table, things(spark, ("a", 1), ("b", 6), ("b", 6)))
+    assert content(store, table) == sorted(tuples(store.replace(table, store.read(table)))) == [("a", 5), ("b", 6)]
+
+
+def test_a_store_of_snapshot_folders_is_not_taken_for_empty(spark, tmp_path):
+    (tmp_path / "things" / "snapshot=1").mkdir(parents=True)
+    with pytest.raises(ValueError, match="snapshot folders"):
+        Store(spark, str(tmp_path))
 
 
 def test_any_value_can_split_a_materialized_table(spark):

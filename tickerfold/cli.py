@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerfold.datasets import WIDE_DATASETS
-from tickerfold.jobs import exporting, runs
+from tickerfold.jobs import exporting, maintenance, runs
 from tickerfold.plans import catalog, reports, requests
 from tickerfold.plans.symbols import DEFAULT_COUNT, parse_symbols
 from tickerfold.queries.directory import QUERIES
@@ -21,7 +21,6 @@ from tickerfold.sources.database import Database
 from tickerfold.sources.landing import Landing
 from tickerfold.sources.service import HttpService, RecordedService, Service
 from tickerfold.sources.store import Store
-from tickerfold.tables import FETCH_LOG, FINANCIAL_METRICS, TEXT_METRICS
 
 API_KEY_VARIABLE = "TICKERFOLD_API_KEY"
 DATABASE_VARIABLES = {"user": "TICKERFOLD_DB_USER", "password": "TICKERFOLD_DB_PASSWORD"}
@@ -33,6 +32,7 @@ _MODES = {
     "peers_with_data": "fetch peer lists, and stage each peer's statements and ratios",
     "replace_peers": "fetch peer lists and replace the stored ones",
     "staged_only": "load staged CSV files without fetching",
+    "watchlist": "the daily run: also merge the peer lists, and leave the extracts as they are",
     "resume": "skip the requests that the store's fetch log already answers",
 }
 
@@ -41,11 +41,13 @@ _VIEWS: dict[str, Callable[[Reader, argparse.Namespace], DataFrame]] = {
     "metrics": lambda reader, args: reader.metrics(args.metric_type),
     "financials": lambda reader, args: reader.financials(args.metric_type, args.last_year, args.quarter),
     "time-series": lambda reader, args: reader.time_series(args.metrics, args.first_year, args.last_year, args.period),
+    "search": lambda reader, args: reader.search(args.search),
     "peers": lambda reader, args: reader.peers(),
     "peer-metrics": lambda reader, args: reports.peer_comparison(reader.peer_metrics()),
     "price-targets": lambda reader, args: reports.price_targets(reader.price_targets(), "symbol"),
     "estimates": lambda reader, args: reader.estimates(),
     "counts": lambda reader, args: reader.row_counts(),
+    "holdings": lambda reader, args: reader.holdings().orderBy("symbol", "table_name"),
 }
 
 
@@ -69,7 +71,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         datasets=WIDE_DATASETS,
         **{mode: getattr(args, mode) for mode in _MODES},
     )
-    return runs.run(Store(spark, args.store), _service(spark, args), options)
+    return runs.run(Store(spark, args.store, args.buckets), _service(spark, args), options)
 
 
 def _service(spark: SparkSession, args: argparse.Namespace) -> Service | None:
@@ -83,7 +85,8 @@ def _service(spark: SparkSession, args: argparse.Namespace) -> Service | None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return runs.load_landing(Store(spark, args.store), Landing(spark, args.landing), args.run_date, WIDE_DATASETS)
+    store = Store(spark, args.store, args.buckets)
+    return runs.load_landing(store, Landing(spark, args.landing), args.run_date, WIDE_DATASETS)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,10 +100,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    store = Store(spark, args.store)
-    for table in (*(dataset.table for dataset in WIDE_DATASETS), FINANCIAL_METRICS, TEXT_METRICS, FETCH_LOG):
-        store.compact(table)
-    return Reader(store).row_counts()
+    return maintenance.compact_store(Store(spark, args.store), args.run_date, WIDE_DATASETS)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -138,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--symbols", help="comma-separated tickers; by default all companies")
     show.add_argument("--metric-type", default="income")
     show.add_argument("--metrics", type=lambda text: text.split(","), default="revenue,netincome,ebitda")
+    show.add_argument("--search", action="append", default=[], help="words that a text must hold; may be repeated")
     show.add_argument("--quarter", help="such as Q2")
     show.add_argument("--period", choices=catalog.PERIOD_FILTERS, default="quarter")
 
@@ -146,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--jdbc-url", required=True, help=f"address of the database, whose login is in {login}")
     export.add_argument("--connections", type=int, default=Database.connections, help="use 1 for SQLite")
 
-    compact = add("compact", _compact, "Rewrite each typed table, fact table and the fetch log as one load.")
+    compact = add("compact", _compact, "Merge the small files that appends have left in a store.")
 
     listing = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
     layout = {"epilog": listing, "formatter_class": argparse.RawDescriptionHelpFormatter}
@@ -158,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (load, query):
         command.add_argument("--landing", required=True, help="folder of landed Parquet tables")
     for command in (run, load):
+        command.add_argument("--buckets", type=int, help="buckets of new tables; by default one per core")
+    for command in (run, load, compact):
         command.add_argument("--run-date", type=date.fromisoformat, default=today, help="date of undated documents")
     for command in (run, show):
         command.add_argument("--first-year", type=int, default=requests.YEARS[0])

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field, replace
 
 from tickerfold.functions.numbers import bullish
 from tickerfold.functions.periods import utc_day, year_end
-from tickerfold.tables import LINEAGE, Columns, Table, columns
+from tickerfold.tables import ACCEPTED, LINEAGE, Columns, Table, columns
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,7 +35,8 @@ class Dataset:
     @property
     def table(self) -> Table:
         """The typed table: the dataset's fields, then the lineage of each row. It is kept by year and company."""
-        return Table(self.table_name, self.fields | LINEAGE, self.key, sort_by=("symbol",), day=self.day)
+        declared = self.fields | LINEAGE
+        return Table(self.table_name, declared, self.key, sort_by=("symbol",), day=self.day, state=ACCEPTED)
 
     @property
     def file_prefix(self) -> str:

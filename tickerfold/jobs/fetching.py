@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from tickerfold.operators.keys import match
+from tickerfold.operators.records import request_subject
 from tickerfold.plans import requests
 from tickerfold.plans.responses import archive_entries
 from tickerfold.session import materialize
@@ -21,6 +21,7 @@ RAW_ARCHIVE = Table(
     columns(string="archive_name symbol body data_source", bigint="response_id"),
     key=("archive_name",),
     partition_by=("data_source",),
+    bucket_by=request_subject("archive_name"),
     file_format="json",
 )
 
@@ -32,12 +33,10 @@ def fetch(store: Store, service: Service, planned: DataFrame) -> DataFrame:
     log, so nothing they do, and no executor they lose, calls the service again. A long plan is fetched in waves
     that are each logged as they end: a stop or a lost executor costs part of one wave, and `resume` goes on from it.
     """
-    log, run_id = FETCH_LOG.with_columns(run_id="string"), f"'{uuid.uuid4()}'"
-    earlier = set(store.current(log.name))
+    load_id = uuid.uuid4().hex
     for wave in _waves(planned, service.wave_size):
-        store.append(log, service.answer(wave).selectExpr("*", f"{requests.OUTCOME} AS outcome", f"{run_id} AS run_id"))
-    since = [folder for folder in store.current(log.name) if folder not in earlier]
-    return store.read(log, since).where(f"run_id = {run_id}").drop("run_id")
+        logged = store.append(FETCH_LOG, service.answer(wave).selectExpr("*", f"{requests.OUTCOME} outcome"), load_id)
+    return logged
 
 
 def resume(store: Store, service: Service, planned: DataFrame) -> DataFrame:
@@ -46,13 +45,12 @@ def resume(store: Store, service: Service, planned: DataFrame) -> DataFrame:
     return RecordedService(store.read(FETCH_LOG).where("outcome = 'ok'")).answer(planned)
 
 
-def archive(store: Store, responses: DataFrame) -> None:
-    """Keep each request's latest non-empty body as JSON, in a folder per dataset. A newer body replaces the entry."""
-    entries = archive_entries(responses)
-    if (stored := store.read_near(RAW_ARCHIVE, responses)) is not None:
-        versions = stored.selectExpr(*RAW_ARCHIVE.key, "response_id AS stored_id")
-        entries = match(entries, versions, RAW_ARCHIVE.key).where("stored_id IS NULL OR response_id > stored_id")
-    store.upsert(RAW_ARCHIVE, entries)
+def archive(store: Store, responses: DataFrame) -> DataFrame:
+    """Keep each request's latest non-empty body as JSON, by dataset. Returns the entries as `Store.upsert` does.
+
+    A newer body replaces the entry, which rewrites the bucket of its company. Any other changes no file.
+    """
+    return store.upsert(RAW_ARCHIVE, archive_entries(responses), unless="response_id <= stored.response_id")
 
 
 def _waves(planned: DataFrame, size: int | None) -> Iterable[DataFrame]:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +19,25 @@ from tickerfold.datasets import (
 )
 from tickerfold.functions.literals import literal
 from tickerfold.operators.conform import with_missing
-from tickerfold.operators.keys import aggregate, match, narrow, union_all
+from tickerfold.operators.keys import aggregate, union_all, with_actions
 from tickerfold.plans import facts, history
 from tickerfold.plans.price_targets import fill_blanks
 from tickerfold.plans.valuation import Valuations
-from tickerfold.session import concurrently, materialize
-from tickerfold.sources.files import literal_rows
-from tickerfold.sources.store import Store
-from tickerfold.tables import FACT_KEY, FINANCIAL_METRICS, KEY_YEAR, TEXT_METRICS, Table, columns
+from tickerfold.session import concurrently
+from tickerfold.sources.files import literal_rows, no_rows
+from tickerfold.sources.store import Partitions, Store
+from tickerfold.streaming.job import StreamJob
+from tickerfold.tables import (
+    ACCEPTED,
+    ADMISSION,
+    FACT_KEY,
+    FINANCIAL_METRICS,
+    LINEAGE,
+    STATE,
+    TEXT_METRICS,
+    Table,
+    columns,
+)
 
 LOAD_REPORTS = Table(
     "load_reports", columns(string="table_name", bigint="n_input n_rejected n_skipped n_inserted n_rows")
@@ -43,71 +53,43 @@ LOAD_AUDIT = Table(
 FOLD_REPORTS = Table("fold_reports", columns(string="metric_type", bigint="n_offered n_appended n_skipped"))
 
 
-class Tally(NamedTuple):
-    """How many rows a batch has, how many of them lack a symbol, and the years of their keys."""
-
-    n_input: int
-    n_rejected: int
-    years: set[int | None]
-
+def load_rows(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Append and return the rows whose key a typed table lacks, creating it if absent.
 
-def tally(batches: Mapping[Table, DataFrame]) -> dict[Table, Tally]:
-    """Count the batches of all tables in one query, which reads only their symbols and dates.
-
-    Counters on the write itself would not do: they count a task twice if it has to be repeated.
+    The same write quarantines the rows without a symbol. Stored keys are read only for the years that the rows touch.
     """
-    keys = union_all(
-        with_missing(rows, table.columns).selectExpr(f"{number} AS batch", f"year({table.day}) AS year", "symbol")
-        for number, (table, rows) in enumerate(batches.items())
-    )
-    tallies = [Tally(0, 0, set())] * len(batches)
-    counts = aggregate(keys, ["batch", "year"], "count(*)", "count_if(symbol IS NULL)")
-    for number, year, n_rows, n_rejected in counts.collect():
-        so_far = tallies[number]
-        tallies[number] = Tally(so_far.n_input + n_rows, so_far.n_rejected + n_rejected, so_far.years | {year})
-    return dict(zip(batches, tallies))
+    written = store.append_new(table.intake, _admitted(rows))
+    return written.where(f"{STATE} = '{ACCEPTED}'").drop(STATE, "reject_id")
 
 
 def quarantine(store: Store, table: Table, rows: DataFrame) -> None:
-    """Set the rows without a symbol aside, each once."""
-    store.append_new(table.quarantine, rows.where("symbol IS NULL"))
-
-
-def load_rows(store: Store, table: Table, rows: DataFrame, counted: Tally | None = None) -> DataFrame:
-    """Append and return the rows whose key the table lacks, creating it if absent. Quarantine those without a symbol.
-
-    Stored keys are read only for the years that the rows touch.
-    """
-    counted = counted or tally({table: rows})[table]
-    steps = [partial(store.append_new, table, rows.where("symbol IS NOT NULL"), {KEY_YEAR: counted.years})]
-    if counted.n_rejected:
-        steps.append(partial(quarantine, store, table, rows))
-    return concurrently(store.spark, steps)[0]
+    """Set the rows without a symbol aside, each once, and load no others."""
+    store.append_new(table.quarantine, _admitted(rows.where("symbol IS NULL")))
 
 
 def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame:
     """Load each dataset's rows into its typed table, and report what became of them.
 
-    The report has one row per table, even an empty one. Its counts come from reading the tables back.
+    The report has one row per table, even an empty one. Its counts come from reading the tables back; counters on the
+    writes would count a task twice if it has to be repeated.
     """
-    batches = {
-        dataset.table: fill_blanks(rows) if dataset.source == PRICE_TARGETS.source else rows
-        for dataset, rows in offered.items()
-    }
 
-    def load(table: Table, counted: Tally) -> DataFrame:
-        is_new = not store.current(table.name)
-        inserted = load_rows(store, table, batches[table], counted)
+    def load(dataset: Dataset, rows: DataFrame) -> DataFrame:
+        is_new = not store.exists(table := dataset.table)
+        inserted = load_rows(store, table, fill_blanks(rows) if dataset.source == PRICE_TARGETS.source else rows)
         parts = [(inserted, 1, 1)] if is_new else [(inserted, 1, 0), (store.read(table), 0, 1)]
         name = f"{literal(table.name)} AS table_name"
-        return union_all(rows.selectExpr(name, f"{new} AS inserted", f"{held} AS stored") for rows, new, held in parts)
+        return union_all(part.selectExpr(name, f"{new} AS inserted", f"{held} AS stored") for part, new, held in parts)
+
+    def count_input() -> DataFrame:
+        by_name = {dataset.table_name: rows for dataset, rows in offered.items()}
+        symbols = history.stacked(by_name, "table_name", "symbol")
+        found = aggregate(symbols, ["table_name"], "count(*)", "count_if(symbol IS NULL)").collect()
+        counts = [(*row, 0, 0) for row in found] + [(name, 0, 0, 0, 0) for name in by_name]
+        return literal_rows(store.spark, columns(string="table_name", bigint="input rejected inserted stored"), counts)
 
-    tallies = tally(batches)
-    written = concurrently(store.spark, (partial(load, *each) for each in tallies.items()))
-    counts = [(table.name, counted.n_input, counted.n_rejected, 0, 0) for table, counted in tallies.items()]
-    totals = literal_rows(store.spark, columns(string="table_name", bigint="input rejected inserted stored"), counts)
     report = aggregate(
-        union_all([totals, union_all(written)]),
+        union_all(concurrently(store.spark, [count_input, *(partial(load, *each) for each in offered.items())])),
         ["table_name"],
         "sum(input) AS n_input",
         "sum(rejected) AS n_rejected",
@@ -119,15 +101,34 @@ def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame
 
 
 def append_financial_facts(store: Store, by_type: Mapping[str, DataFrame], valuations: Valuations | None) -> DataFrame:
-    """Enrich and append the facts that are not stored yet, and return them. Stored facts keep their bags."""
-    stored = store.read_near(FINANCIAL_METRICS, history.stacked(by_type, "metric_type"))
+    """Enrich and append the facts that are not stored yet, and return them. Stored facts keep their bags.
+
+    Stored keys are read only for the metric types and years that the rows touch.
+    """
+    stored = store.read(FINANCIAL_METRICS, _touched(store, by_type)) if store.exists(FINANCIAL_METRICS) else None
+    return store.append(FINANCIAL_METRICS, facts.fold_financial(by_type, valuations, stored))
+
+
+def append_valued_facts(store: Store, by_type: Mapping[str, DataFrame]) -> DataFrame:
+    """`append_financial_facts` against the store's own valuations, of which only the rows' years are read."""
+    stored = years = None
+    if store.exists(FINANCIAL_METRICS):
+        touched = _touched(store, by_type)
+        stored, years = store.read(FINANCIAL_METRICS, touched), {label.rpartition("/")[2] for label in touched}
+    valuations = Valuations(store.read(ENTERPRISE_VALUES.table, years), store.read(CASH_FLOW_MODELS.table, years))
     return store.append(FINANCIAL_METRICS, facts.fold_financial(by_type, valuations, stored))
 
 
 def append_text_facts(store: Store, by_type: Mapping[str, DataFrame], run_date: date) -> DataFrame:
-    """Append the documents that are not stored yet, and return them."""
-    stored = store.read_near(TEXT_METRICS, history.stacked(by_type, "metric_type"))
-    return store.append(TEXT_METRICS, facts.fold_text(by_type, run_date, stored))
+    """Append the documents that are not stored yet, and return them.
+
+    Of other years than their own, only the documents that came without a date are read.
+    """
+    stored = undated = None
+    if store.exists(TEXT_METRICS):
+        stored = store.read(TEXT_METRICS, store.partitions_of(TEXT_METRICS, facts.documents(by_type, run_date)))
+        undated = store.read(TEXT_METRICS).where("is_undated")
+    return store.append(TEXT_METRICS, facts.fold_text(by_type, run_date, stored, undated))
 
 
 def report_fold(store: Store, by_type: Mapping[str, DataFrame], appended: DataFrame) -> DataFrame:
@@ -143,36 +144,45 @@ def report_fold(store: Store, by_type: Mapping[str, DataFrame], appended: DataFr
     return store.append(FOLD_REPORTS, report)
 
 
-def fold_tables(store: Store, run_date: date, datasets: Sequence[Dataset] = DATASETS) -> None:
-    """Fold the store's typed tables into both fact tables. Absent tables add nothing.
+def fold_tables(store: Store, run_date: date, datasets: Sequence[Dataset] = DATASETS) -> dict[Table, DataFrame]:
+    """Fold the store's typed tables into both fact tables, and return what each gained. Absent tables add nothing.
 
-    Only the loads that have not been folded yet are taken, so a daily run does not go over its history again.
+    A checkpointed file stream follows the typed tables, so a run reads only the files that no finished run has read.
+    The stream carries their names, and each fold scans them for just the columns that it needs.
     """
-    declared = {dataset.table_name: dataset.table for dataset in (*DATASETS, *datasets)}
+    typed = {dataset.metric_type: dataset.table for dataset in (*DATASETS, *datasets) if dataset.metric_type}
+    folds = {
+        FINANCIAL_METRICS: (NUMERIC_DATASETS, partial(append_valued_facts, store)),
+        TEXT_METRICS: (TEXT_DATASETS, partial(append_text_facts, store, run_date=run_date)),
+    }
+    gained: dict[Table, list[DataFrame]] = {table: [] for table in folds}
+
+    def fold(into: Table, paths: Sequence[str]) -> None:
+        group, append = folds[into]
+        fresh = {dataset.metric_type: store.read_appended(typed[dataset.metric_type], paths) for dataset in group}
+        if by_type := {kind: rows for kind, rows in fresh.items() if rows is not None}:
+            gained[into].append(append(by_type))
 
-    def fold(group: Sequence[Dataset], into: Table, append: Callable[[Mapping[str, DataFrame]], object]) -> None:
-        kinds = {dataset.table_name: dataset.metric_type for dataset in group}
-        with store.consuming(kinds, into.name) as pending:
-            fresh = {kinds[name]: store.read(declared[name], loads) for name, loads in pending.items() if loads}
-            if fresh:
-                append(fresh)
+    def fold_files(files: DataFrame) -> None:
+        paths = [path for (path,) in files.collect()]
+        concurrently(store.spark, (partial(fold, table, paths) for table in folds))
 
-    valuations = Valuations(store.read(ENTERPRISE_VALUES.table), store.read(CASH_FLOW_MODELS.table))
-    folds = [
-        (NUMERIC_DATASETS, FINANCIAL_METRICS, partial(append_financial_facts, store, valuations=valuations)),
-        (TEXT_DATASETS, TEXT_METRICS, partial(append_text_facts, store, run_date=run_date)),
-    ]
-    concurrently(store.spark, (partial(fold, *arguments) for arguments in folds))
+    StreamJob(store, "fold", store.file_stream(typed.values()), fold_files).catch_up()
+    return {table: union_all(parts or [no_rows(store.spark, table.columns)]) for table, parts in gained.items()}
 
 
 def apply_corrections(store: Store, by_type: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace stored facts by the latest correction of their key, rewriting only the partitions that have one.
+    """Replace stored facts by the latest correction of their key, rewriting only the types and years that have one.
 
     Returns the whole table with each fact's ``action``: kept, inserted or replaced.
     """
-    corrections = materialize(facts.corrections(by_type))
-    stored = store.read(FINANCIAL_METRICS, within={"metric_type": by_type.keys()})
-    earlier = narrow(stored, corrections, FACT_KEY).selectExpr(*FACT_KEY, "'replaced' AS action")
-    store.upsert(FINANCIAL_METRICS, corrections)
-    actions = match(corrections.select(*FACT_KEY), earlier, FACT_KEY).fillna({"action": "inserted"})
-    return match(store.read(FINANCIAL_METRICS), actions, FACT_KEY).fillna({"action": "kept"})
+    applied = store.upsert(FINANCIAL_METRICS, facts.corrections(by_type))
+    return with_actions(store.read(FINANCIAL_METRICS), applied, FACT_KEY, "replaced")
+
+
+def _admitted(rows: DataFrame) -> DataFrame:
+    return with_missing(rows, LINEAGE).selectExpr("*", *ADMISSION)
+
+
+def _touched(store: Store, by_type: Mapping[str, DataFrame]) -> Partitions:
+    return store.partitions_of(FINANCIAL_METRICS, history.stacked(by_type, "metric_type", "date"))

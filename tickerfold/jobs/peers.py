@@ -1,55 +1,74 @@
-"""Keeping the peer graph current."""
+"""Keeping the peer graph current. Edges are bucketed by company, and a run touches only its companies' buckets."""
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tickerfold.datasets import PEERS_SOURCE
 from tickerfold.jobs import staging
 from tickerfold.jobs.fetching import archive, fetch
-from tickerfold.operators.keys import aggregate, first_per_key, upsert
+from tickerfold.operators.keys import aggregate
 from tickerfold.plans import peer_lists, requests
 from tickerfold.session import checkpoint, concurrently
 from tickerfold.sources.service import Service
 from tickerfold.sources.store import Store
 from tickerfold.tables import STOCK_PEERS, Table, columns
 
-MERGED_PEERS = STOCK_PEERS.with_columns(action="string")
 MERGE_REPORTS = Table(
     "peer_merge_reports", columns(string="symbol", bigint="n_processed n_inserted n_updated n_skipped")
 )
 REPLACE_REPORTS = Table("peer_replace_reports", columns(string="symbol", bigint="n_written"))
 
 
-def import_edges(store: Store, edges: DataFrame) -> None:
-    """Start the edge table from lists kept elsewhere until now. Of a repeated pair the lowest ``id`` counts."""
-    store.replace(STOCK_PEERS, first_per_key(edges, STOCK_PEERS.key, ["id"]))
+class Merge(NamedTuple):
+    """The fetched ``edges`` as `Store.upsert` returns them, and the ``report`` with a row per company."""
+
+    edges: DataFrame
+    report: DataFrame
 
 
-def merge_lists(store: Store, responses: DataFrame) -> DataFrame:
-    """Upsert the fetched edges, keeping those no longer mentioned. Returns the report, a row per company.
+def import_edges(store: Store, edges: DataFrame) -> None:
+    """Start the edge table from lists kept elsewhere until now. Of a repeated pair the highest ``id`` counts.
 
-    Read as `MERGED_PEERS`, the table tells what this run did to each edge.
+    Buckets that exist are left as they are, so a stopped import can be repeated and a finished one undoes no refresh.
     """
+    store.fill(STOCK_PEERS, peer_lists.latest_edges(edges))
+
+
+def upsert_edges(store: Store, lists: DataFrame) -> DataFrame:
+    """Upsert the edges of fetched lists, and return them as `Store.upsert` does. A repeat changes no file."""
+    return store.upsert(STOCK_PEERS, peer_lists.edges(lists), unless="response_id = stored.response_id")
+
+
+def merge_lists(store: Store, responses: DataFrame) -> Merge:
+    """Archive the peer responses and upsert their edges, keeping those that are no longer mentioned."""
     responses = responses.where(f"data_source = '{PEERS_SOURCE}'")
 
-    def merge() -> DataFrame:
-        lists = checkpoint(peer_lists.fetched_lists(responses))
-        merged = store.replace(MERGED_PEERS, upsert(store.read(STOCK_PEERS), peer_lists.edges(lists), STOCK_PEERS.key))
-        return store.append(MERGE_REPORTS, peer_lists.refresh_report(lists, merged))
+    def merge() -> Merge:
+        lists = peer_lists.fetched_lists(responses)
+        upserted = upsert_edges(store, lists)
+        return Merge(upserted, store.append(MERGE_REPORTS, peer_lists.refresh_report(lists, upserted)))
 
     return concurrently(store.spark, [merge, partial(archive, store, responses)])[0]
 
 
 def replace_lists(store: Store, responses: DataFrame) -> DataFrame:
     """Replace each company's whole list by its latest good response. Returns the edges written per company."""
-    newest = checkpoint(peer_lists.newest_lists(peer_lists.fetched_lists(responses)))
-    store.replace(STOCK_PEERS, peer_lists.replace_lists(store.read(STOCK_PEERS), newest))
+    newest = put_lists(store, peer_lists.newest_lists(peer_lists.fetched_lists(responses)))
     return store.append(REPLACE_REPORTS, newest.selectExpr("symbol", f"size({peer_lists.PEER_SET}) AS n_written"))
 
 
+def put_lists(store: Store, newest: DataFrame) -> DataFrame:
+    """Make `peer_lists.newest_lists` the lists of their companies. They are evaluated once, and returned."""
+    newest = checkpoint(newest)
+    if within := store.partitions_of(STOCK_PEERS, newest):
+        store.replace(STOCK_PEERS, peer_lists.replace_lists(store.read(STOCK_PEERS, within), newest), within)
+    return newest
+
+
 def stage_peer_statements(store: Store, service: Service, responses: DataFrame) -> DataFrame:
     """Fetch, archive and stage the statements and ratios of every peer listed in ``responses``.
 

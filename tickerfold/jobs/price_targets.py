@@ -29,12 +29,16 @@ def repair_targets(store: Store, log: DataFrame | None = None) -> DataFrame:
     return concurrently(store.spark, [rewrite, partial(quarantine, store, table, log)])[0]
 
 
-def append_targets(store: Store, responses: DataFrame) -> DataFrame:
-    """Archive the price-target responses and append their new targets. Returns the report, a row per company."""
+def append_targets(store: Store, responses: DataFrame, log: DataFrame | None = None) -> DataFrame:
+    """Archive the price-target responses and append their new targets. Returns the report, a row per company.
+
+    With a ``log``, `repair_targets` first makes the table from it, while the responses are being parsed.
+    """
     responses = responses.where(f"data_source = '{PRICE_TARGETS.source}'")
 
     def load() -> DataFrame:
-        fetched = materialize(price_targets.fetched_targets(responses))
+        repair = [] if log is None else [partial(repair_targets, store, log)]
+        fetched = concurrently(store.spark, [lambda: materialize(price_targets.fetched_targets(responses)), *repair])[0]
         inserted = load_rows(store, PRICE_TARGETS.table, fetched)
         tally = union_all([fetched.selectExpr("symbol", "false AS new"), inserted.selectExpr("symbol", "true AS new")])
         report = aggregate(

@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tickerfold.datasets import DATASETS, Dataset
-from tickerfold.jobs import fetching, loading, peers, price_targets, staging
-from tickerfold.operators.conform import conform_loose, normalize_header
+from tickerfold.jobs import fetching, loading, peers, price_targets, staging, watchlist
+from tickerfold.operators.conform import normalize_header
 from tickerfold.plans import requests
 from tickerfold.plans.symbols import Symbols, universe
 from tickerfold.session import concurrently
@@ -19,7 +19,6 @@ from tickerfold.sources import staged
 from tickerfold.sources.landing import Landing
 from tickerfold.sources.service import Service
 from tickerfold.sources.store import Store
-from tickerfold.tables import STOCK_PEERS
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,8 @@ class RunOptions:
 
     ``repair_targets`` first removes copies from the stored price targets, which only another writer can have left.
     ``replace_peers`` replaces whole peer lists instead of merging them. ``staged_folder`` defaults to the store's own
-    staged files. ``resume`` skips the requests that the store's fetch log already answers.
+    staged files. ``resume`` skips the requests that the store's fetch log already answers. ``watchlist`` turns the
+    full run into the daily one, which also merges the peer lists and rebuilds no extracts.
     """
 
     symbols: Symbols = None
@@ -39,6 +39,7 @@ class RunOptions:
     replace_peers: bool = False
     staged_only: bool = False
     staged_folder: str | None = None
+    watchlist: bool = False
     resume: bool = False
     years: Sequence[int] = requests.YEARS
     run_date: date = field(default_factory=lambda: datetime.now(timezone.utc).date())
@@ -60,7 +61,10 @@ def run(store: Store, service: Service | None, options: RunOptions) -> DataFrame
         return price_targets.append_targets(store, ask(requests.PRICE_TARGET_RUN))
     if options.peers_only or options.peers_with_data or options.replace_peers:
         responses = ask(requests.PEER_LIST_RUN)
-        report = (peers.replace_lists if options.replace_peers else peers.merge_lists)(store, responses)
+        if options.replace_peers:
+            report = peers.replace_lists(store, responses)
+        else:
+            report = peers.merge_lists(store, responses).report
         if options.peers_with_data:
             peers.stage_peer_statements(store, service, responses)
         return report
@@ -68,6 +72,9 @@ def run(store: Store, service: Service | None, options: RunOptions) -> DataFrame
         folder = options.staged_folder
         files = staged.read_folder(store.spark, folder) if folder else staging.staged_files(store)
         return load_files(store, files, options.run_date, options.datasets)
+    if options.watchlist:
+        answers = ask([*requests.full_run(options.years), *requests.PEER_LIST_RUN])
+        return watchlist.apply_answers(store, answers, options.run_date, options.datasets)
     return load_responses(store, ask(requests.full_run(options.years)), options.run_date, options.datasets)
 
 
@@ -104,15 +111,11 @@ def load_landing(store: Store, landing: Landing, run_date: date, datasets: Seque
     """Load and fold a landing folder's tables. A store without peer lists takes those too. Returns the load report."""
     report = loading.load_tables(store, {dataset: landing.rows(dataset) for dataset in datasets})
     loading.fold_tables(store, run_date, datasets)
-    if not store.current(STOCK_PEERS.name):
-        peers.import_edges(store, landing.peers())
+    peers.import_edges(store, landing.peers())
     return report
 
 
 def _load_and_fold(store: Store, rows: DataFrame, run_date: date, datasets: Sequence[Dataset]) -> DataFrame:
-    offered = {
-        dataset: conform_loose(rows.where(f"table_name = '{dataset.table_name}'"), dataset) for dataset in datasets
-    }
-    report = loading.load_tables(store, offered)
+    report = loading.load_tables(store, staging.typed_rows(rows, datasets))
     loading.fold_tables(store, run_date, datasets)
     return report

@@ -11,10 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerfold.functions.literals import is_among
 from tickerfold.session import planned_bytes
 
 LARGE_TABLE_BYTES = 1 << 30
 SMALL_BATCH_ROWS = 1_000_000
+FEW_SYMBOLS = 1000
 
 
 def window(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
@@ -65,11 +67,16 @@ def narrow(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     """Prepare ``stored`` for a join with ``batch``: it keeps at least the rows whose key is in the batch.
 
     A join would shuffle all of a large table for the sake of a small batch. So the batch is counted first, and if it
-    is small, its keys are broadcast to pick the few stored rows that matter during the scan.
+    is small, its keys are broadcast to pick the few stored rows that matter during the scan. If it is also about few
+    companies, their symbols become a filter, by which Parquet skips the pages of all others.
     """
-    if planned_bytes(stored) > LARGE_TABLE_BYTES and batch.count() <= SMALL_BATCH_ROWS:
-        return match(stored, F.broadcast(batch), keys, "left_semi")
-    return stored
+    if planned_bytes(stored) <= LARGE_TABLE_BYTES or batch.count() > SMALL_BATCH_ROWS:
+        return stored
+    if "symbol" in keys:
+        symbols = [symbol for (symbol,) in batch.select("symbol").distinct().take(FEW_SYMBOLS + 1)]
+        if len(symbols) <= FEW_SYMBOLS:
+            stored = stored.where(is_among("symbol", symbols))
+    return match(stored, F.broadcast(batch), keys, "left_semi")
 
 
 def new_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -78,20 +85,13 @@ def new_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], or
     return firsts if stored is None else match(firsts, narrow(stored, batch, keys), keys, "left_anti")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` with whole rows replaced or added by ``changes``. Both must be unique by key.
+def with_actions(rows: DataFrame, upserted: DataFrame, keys: Sequence[str], overwritten: str) -> DataFrame:
+    """``rows`` with the ``action`` that an upsert took on each: kept, inserted, or the word ``overwritten``.
 
-    The column ``action`` tells whether a row was kept, inserted or updated.
+    ``upserted`` are its changes, whose column ``stored`` is null unless they met a row.
     """
-    both = stored.selectExpr("*", "false AS _changed").unionByName(
-        changes.selectExpr("*", "true AS _changed"), allowMissingColumns=True
-    )
-    return (
-        both.selectExpr("*", f"count(*) {window(keys)} AS _versions")
-        .where("_changed OR _versions = 1")
-        .selectExpr("*", "CASE WHEN _versions > 1 THEN 'updated' WHEN _changed THEN 'inserted' ELSE 'kept' END action")
-        .drop("_changed", "_versions")
-    )
+    actions = upserted.selectExpr(*keys, f"IF(stored IS NULL, 'inserted', '{overwritten}') AS action")
+    return match(rows, actions, keys).fillna({"action": "kept"})
 
 
 def replace_groups(stored: DataFrame, groups: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:

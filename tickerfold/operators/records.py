@@ -23,6 +23,11 @@ def request_name(extension: str) -> str:
     return f"concat(concat_ws('_', {parts}), '{extension}')"
 
 
+def request_subject(name: str) -> str:
+    """The expression for what all of one company's `request_name`s of a dataset share, such as ``ratios_ACME``."""
+    return rf"regexp_replace({name}, r'(_Y\d+)?(_Q\d)?(_annual|_quarter)?\.\w+$', '')"
+
+
 def successes(responses: DataFrame) -> DataFrame:
     """The responses with status 200 and a valid JSON body, which is replaced by its ``objects``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tickerfold.datasets import NEWS, RATIOS, STATEMENTS, TRANSCRIPTS
 from tickerfold.functions import bags, ratios
-from tickerfold.functions.literals import literal, literals
+from tickerfold.functions.literals import is_among, literal, literals
 from tickerfold.functions.periods import fiscal_quarter
 from tickerfold.operators.conform import cast_columns, cell, in_declared_types
 from tickerfold.operators.keys import first_per_key, match, new_rows, union_all
@@ -49,9 +49,10 @@ def fold_financial(
 
     def fold(group: Mapping[str, DataFrame], lookup: Valuations | None) -> DataFrame:
         rows = _unpacked_facts(group)
+        known = None if stored is None else stored.where(is_among("metric_type", group))
         if lookup and stored is not None:
             lookup = lookup.near(rows)
-        return _pack_facts(new_rows(rows, stored, FACT_KEY, arrival_order(rows.columns)), group, lookup)
+        return _pack_facts(new_rows(rows, known, FACT_KEY, arrival_order(rows.columns)), group, lookup)
 
     return union_all(fold(group, lookup) for group, lookup in ((enriched, valuations), (plain, None)) if group)
 
@@ -63,25 +64,33 @@ def corrections(by_type: Mapping[str, DataFrame]) -> DataFrame:
     return _pack_facts(newest, by_type, None)
 
 
-def fold_text(by_type: Mapping[str, DataFrame], run_date: date, stored: DataFrame | None = None) -> DataFrame:
+def fold_text(
+    by_type: Mapping[str, DataFrame], run_date: date, stored: DataFrame | None = None, undated: DataFrame | None = None
+) -> DataFrame:
     """One document per company, day and type, from its earliest row, leaving out the keys of ``stored``.
 
-    A document without a fiscal year takes that of its date. One without any date is dated ``run_date``; a later run
-    knows it by its origin, and does not store it again under its own date.
+    A document without a fiscal year takes that of its date. One without any date is known by its origin: if it is
+    among the stored facts that came ``undated``, a later run does not store it again under its own date.
     """
-    documents = union_all(_documents(kind, rows) for kind, rows in by_type.items())
-    origin = arrival_order(documents.columns)
-    if stored is not None:
-        unseen = match(documents.where("date IS NULL"), stored, ["symbol", "metric_type", *origin], "left_anti")
-        documents = documents.where("date IS NOT NULL").unionByName(unseen)
-    dated = documents.selectExpr("* EXCEPT (date)", f"coalesce(date, DATE '{run_date}') AS date")
-    return new_rows(dated, stored, FACT_KEY, origin).selectExpr(
+    offered = documents(by_type, run_date)
+    origin = arrival_order(offered.columns)
+    if undated is not None:
+        unseen = match(offered.where("is_undated"), undated, ["symbol", "metric_type", *origin], "left_anti")
+        offered = offered.where("NOT is_undated").unionByName(unseen)
+    return new_rows(offered, stored, FACT_KEY, origin).selectExpr(
         "* EXCEPT (fiscalyear)",
         "coalesce(fiscalyear, year(date)) AS fiscalyear",
         f"{fiscal_quarter('period')} AS fiscalquarter",
     )
 
 
+def documents(by_type: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+    """All texts in one shape, repeats included. One without any date ``is_undated``, and is dated ``run_date``."""
+    return union_all(_documents(kind, rows) for kind, rows in by_type.items()).selectExpr(
+        "* EXCEPT (date)", "date IS NULL AS is_undated", f"coalesce(date, DATE '{run_date}') AS date"
+    )
+
+
 def entries(facts: DataFrame, *keep: str) -> DataFrame:
     """One row of ``metric`` and ``value`` per bag entry. A fact with an empty bag still gives a row, of nulls."""
     return facts.selectExpr(*keep, "explode_outer(metric_values) AS (metric, value)")

@@ -40,6 +40,11 @@ def edges(lists: DataFrame) -> DataFrame:
     return first_per_key(usable, STOCK_PEERS.key, ["response_id DESC", "position DESC"]).select(*STOCK_PEERS.columns)
 
 
+def latest_edges(listed: DataFrame) -> DataFrame:
+    """One edge per pair of a table that may repeat pairs: that with the highest ``id``."""
+    return first_per_key(listed, STOCK_PEERS.key, ["id DESC"])
+
+
 def replace_lists(stored: DataFrame, newest: DataFrame) -> DataFrame:
     """The edges after each company in `newest_lists` has had its whole list replaced. An empty list clears it."""
     return replace_groups(stored, newest, edges(newest), ["symbol"])
@@ -51,17 +56,16 @@ def listed_peers(lists: DataFrame) -> DataFrame:
     return aggregate(usable, ["symbol"], "count(DISTINCT subject) AS n_subjects")
 
 
-def refresh_report(lists: DataFrame, merged: DataFrame) -> DataFrame:
+def refresh_report(lists: DataFrame, upserted: DataFrame) -> DataFrame:
     """Per company with a fetched list: its listings, and how many inserted an edge, updated one or were skipped."""
     offered = lists.selectExpr("symbol", "size(listings) AS n_listings")
-    applied = merged.where("action <> 'kept'").select("symbol", "action")
     return aggregate(
-        union_all([offered, applied]),
+        union_all([offered, upserted.selectExpr("symbol", "stored IS NULL AS is_new")]),
         ["symbol"],
         "sum(n_listings) AS n_processed",
-        "count_if(action = 'inserted') AS n_inserted",
-        "count_if(action = 'updated') AS n_updated",
-        "sum(n_listings) - count(action) AS n_skipped",
+        "count_if(is_new) AS n_inserted",
+        "count_if(NOT is_new) AS n_updated",
+        "sum(n_listings) - count(is_new) AS n_skipped",
     )
 
 

@@ -30,18 +30,19 @@ _TARGET_RANGE = (
     "max(adj_price_target) AS high_target",
 )
 
+# The key with the instant first. Sorts compare their first column fastest, and few rows share an instant.
+_KEY = tuple(sorted(PRICE_TARGETS.key, key=lambda part: part != "published_date"))
+
 
 def unique_targets(log: DataFrame) -> DataFrame:
     """Each target once, as it first arrived. The firm, the publisher and the link do not tell targets apart."""
-    # Sorts compare the first column fastest, and far fewer rows share an instant than share a company.
-    symbol, published, *rest = PRICE_TARGETS.key
-    return history.first_arrivals(log, [published, symbol, *rest])
+    return history.first_arrivals(log, _KEY)
 
 
 def repair(log: DataFrame) -> DataFrame:
     """`unique_targets`, with the number of copies dropped for each in ``n_removed``."""
     first = f"min_by(struct(*), struct({', '.join(arrival_order(log.columns))})) AS first"
-    copies = aggregate(log.where("symbol IS NOT NULL"), PRICE_TARGETS.key, first, "count(*) - 1 AS n_removed")
+    copies = aggregate(log.where("symbol IS NOT NULL"), _KEY, first, "count(*) - 1 AS n_removed")
     return copies.select("first.*", "n_removed")
 
 

@@ -117,5 +117,4 @@ def _targets(landing: Landing) -> DataFrame:
 
 
 def _refresh(store: Store, landing: Landing) -> DataFrame:
-    repair_targets(store, price_targets.fill_blanks(landing.rows(PRICE_TARGETS)))
-    return append_targets(store, landing.responses())
+    return append_targets(store, landing.responses(), price_targets.fill_blanks(landing.rows(PRICE_TARGETS)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerfold.datasets import ENTERPRISE_VALUES, INCOME, RATIOS, TEXT_DATASETS, TRANSCRIPTS
 from tickerfold.jobs import peers as jobs
+from tickerfold.operators.keys import with_actions
 from tickerfold.plans import facts, peer_graph, peer_lists, peers, reports, trends
 from tickerfold.queries.defaults import RUN_DATE
 from tickerfold.sources.landing import Landing
@@ -19,7 +20,7 @@ from tickerfold.tables import STOCK_PEERS
 def peer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's peers side by side, with their latest margins and revenue."""
     landing = Landing(spark, data_dir)
-    return peers.comparison(landing.peers(), landing.rows(RATIOS), landing.rows(INCOME))
+    return peers.comparison(peer_lists.latest_edges(landing.peers()), landing.rows(RATIOS), landing.rows(INCOME))
 
 
 def peer_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +61,13 @@ def peer_mentions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 def refresh_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the fetched peer lists into the stored edges, and return the table with what happened to each edge."""
     store, log = _store_and_log(spark, data_dir)
-    jobs.merge_lists(store, log)
-    return store.read(jobs.MERGED_PEERS).drop("response_id")
+    fetched = jobs.merge_lists(store, log).edges
+    return with_actions(store.read(STOCK_PEERS), fetched, STOCK_PEERS.key, "updated").drop("response_id")
 
 
 def peer_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the fetched peer lists, and return per company how many listings inserted, updated or were skipped."""
-    return jobs.merge_lists(*_store_and_log(spark, data_dir))
+    return jobs.merge_lists(*_store_and_log(spark, data_dir)).report
 
 
 def replace_peers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,4 +5,4 @@ WITH fetched AS (
 SELECT symbol, peer_symbol, if(response_id IS NULL, s.company_name, f.company_name) AS company_name,
     coalesce(f.updated_at, s.updated_at) AS updated_at,
     CASE WHEN id IS NULL THEN 'inserted' WHEN response_id IS NULL THEN 'kept' ELSE 'updated' END AS action
-FROM stock_peers s FULL JOIN fetched f USING (symbol, peer_symbol)
+FROM {{edges}} s FULL JOIN fetched f USING (symbol, peer_symbol)

@@ -3,7 +3,7 @@ WITH newest AS (
     WHERE data_source = 'stock_peers' AND usable GROUP BY ALL
 )
 SELECT symbol, peer_symbol, company_name, updated_at, false AS refreshed
-FROM stock_peers ANTI JOIN newest USING (symbol)
+FROM {{edges}} ANTI JOIN newest USING (symbol)
 UNION ALL
 SELECT symbol, peer_symbol, company_name, updated_at, true FROM {{listings}} SEMI JOIN newest USING (response_id)
 QUALIFY row_number() OVER (PARTITION BY symbol, peer_symbol ORDER BY position DESC) = 1

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tickerfold.datasets import DATASETS, ESTIMATES, INCOME, MARGINS, PRICE_TARGETS, RATIOS
 from tickerfold.functions.literals import literal
-from tickerfold.operators.keys import narrow, union_all
-from tickerfold.plans import catalog, estimates, facts, peers, reports
+from tickerfold.jobs.fetching import RAW_ARCHIVE
+from tickerfold.operators.keys import aggregate, narrow, union_all
+from tickerfold.plans import catalog, estimates, facts, peers, reports, search
 from tickerfold.plans.symbols import Symbols, restrict
 from tickerfold.sources.store import Store
 from tickerfold.tables import FINANCIAL_METRICS, ORIGIN, STOCK_PEERS, TEXT_METRICS, Table
 
+_TABLES = (*(dataset.table for dataset in DATASETS), FINANCIAL_METRICS, TEXT_METRICS, STOCK_PEERS)
+
 
 @dataclass(frozen=True)
 class Reader:
@@ -42,6 +45,12 @@ class Reader:
         series = catalog.time_series(self._read(FINANCIAL_METRICS), names, first_year, last_year, period)
         return series.orderBy("symbol", "position")
 
+    def search(self, searches: Sequence[str]) -> DataFrame:
+        """The calls and press releases that hold all words of each search, best first among those of all companies."""
+        found = search.matches(self.store.read(TEXT_METRICS), searches)
+        found = found if self.symbols is None else restrict(found, self.symbols)
+        return found.orderBy("search", F.desc("score"), *TEXT_METRICS.key)
+
     def peers(self) -> DataFrame:
         """The stored peer lists."""
         return reports.peer_listing(self._read(STOCK_PEERS)).orderBy("symbol", "position")
@@ -65,10 +74,19 @@ class Reader:
 
     def row_counts(self) -> DataFrame:
         """The number of rows in every typed table, both fact tables and the peer lists."""
-        tables = [*(dataset.table for dataset in DATASETS), FINANCIAL_METRICS, TEXT_METRICS, STOCK_PEERS]
-        counts = (self._read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) n_rows") for table in tables)
+        counts = (self._read(each).selectExpr(f"'{each.name}' AS table_name", "count(*) n_rows") for each in _TABLES)
         return union_all(counts).orderBy("table_name")
 
+    def holdings(self) -> DataFrame:
+        """How many rows each company has in those tables and the archive, and how many metrics in its facts."""
+
+        def listed(table: Table) -> DataFrame:
+            n_metrics = "size(metric_values)" if table is FINANCIAL_METRICS else "int(NULL)"
+            return self._read(table).selectExpr(f"'{table.name}' AS table_name", "symbol", f"{n_metrics} AS n")
+
+        rows = union_all(map(listed, (*_TABLES, RAW_ARCHIVE)))
+        return aggregate(rows, ["table_name", "symbol"], "count(*) AS n_rows", "sum(n) AS n_metrics")
+
     def _read(self, table: Table) -> DataFrame:
         rows = self.store.read(table)
         return rows if self.symbols is None else restrict(rows, self.symbols)

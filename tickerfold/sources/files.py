@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerfold.functions.literals import literals
 from tickerfold.tables import Columns
 
+# The schema of Spark's binaryFile source.
+FILE_COLUMNS: Columns = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 _URIS_PER_TASK = 5000
 
 

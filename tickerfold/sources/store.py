@@ -1,243 +1,244 @@
-"""The store: a folder of Parquet tables and file exports that a stopped run cannot damage.
+"""The store: a folder of partitioned tables and file exports that a stopped run cannot damage.
 
-Every write goes to a new folder, ``<name>/snapshot=<n>/load=<m>``, and counts once a marker file is placed in it.
-Appending adds a load to the current snapshot; replacing opens the next snapshot. Readers take the marked loads of
-the newest snapshot, so they never see half a write, and a table can be rebuilt from its own current content.
+Appending is Spark's append, and replacing is its dynamic partition overwrite. An overwrite in place would delete a
+partition before moving its successor in, and lose it to a stop between the two. So the innermost partition column is a
+``generation``: an overwrite goes to the next one, which appears whole or not at all, and readers take the highest.
 
-Two kinds of load stand in for earlier folders of their snapshot, and say so in the name of their marker: a merge for
-the loads from some number on, and a patch for the partitions that it holds.
-
-Nothing is ever deleted: `Store.superseded` lists what a retention rule may remove. A table has one writer at a time.
+Nothing is ever deleted: `Store.superseded` lists what a retention rule may remove. A table has one writer at a time,
+and its file system must rename folders atomically.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+import random
+import time
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tickerfold.functions.literals import is_among
+from tickerfold.functions.literals import is_among, literal
 from tickerfold.operators.conform import in_declared_types, with_missing
-from tickerfold.operators.keys import first_per_key, match, new_rows, replace_groups
-from tickerfold.session import materialize, scratch_folder
-from tickerfold.sources.files import Folder, no_rows
-from tickerfold.tables import KEY_YEAR, Table, arrival_order, ddl
-
-LOADS_PER_MERGE = 8
-
-_MARKER, _MERGE_MARKER, _PATCH_MARKER, _TAKEN = "_PUBLISHED", "_PUBLISHED_FROM_", "_PUBLISHED_PATCH", "_TAKEN_BY_"
-_VERSION = re.compile(r"/snapshot=(\d+)/load=(\d+)$")
-
-# Some values of each of a table's partition columns.
-Partitions = Mapping[str, Collection[str | int | None]]
-
-
-class _Load(NamedTuple):
-    snapshot: int
-    number: int
-    folder: str
-    marks: frozenset[str] = frozenset()
-
-    @property
-    def first(self) -> int:
-        """The number of the earliest load that this one stands for."""
-        merged = (mark.removeprefix(_MERGE_MARKER) for mark in self.marks if mark.startswith(_MERGE_MARKER))
-        return int(next(merged, self.number))
+from tickerfold.operators.keys import aggregate, first_per_key, match, new_rows, replace_groups
+from tickerfold.session import is_tiny, materialize, scratch_folder, task_count
+from tickerfold.sources.files import FILE_COLUMNS, Folder, no_rows
+from tickerfold.tables import BUCKET_OF, KEY_YEAR, Table, arrival_order, ddl
 
+_GENERATION = "/generation="
+_PUBLISHED = "_PUBLISHED"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_LEAST_BUCKETS = 4
+_CLOCK_TOLERANCE_SECONDS = 24 * 3600
 
-class _Listing(NamedTuple):
-    """All loads under one name, and those that count, oldest first."""
-
-    root: str
-    everything: list[_Load]
-    live: list[_Load]
-
-    def new_folder(self, replace: bool) -> str:
-        snapshot = self.live[-1].snapshot + replace if self.live else 1
-        return f"{self.root}/snapshot={snapshot}/load={1 + max((load.number for load in self.everything), default=0)}"
+# Partitions of a table, each by its `Table.label`.
+Partitions = Collection[str]
 
 
 class Store:
-    """The tables and exports under one root folder."""
+    """The tables and exports under one root folder.
+
+    A bucketed table keeps the ``n_buckets`` that it was created with, by default one per core of the cluster.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int | None = None) -> None:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
+        self._n_buckets = n_buckets or max(_LEAST_BUCKETS, task_count(spark))
+        if self._folder.glob("*/snapshot=*"):
+            raise ValueError(f"{root} is a store of snapshot folders, which are no longer read. Load a new store.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def read(self, table: Table, loads: Sequence[str] | None = None, within: Partitions | None = None) -> DataFrame:
-        """The table's current rows, or only those of some `current` folders or partitions. An absent table has none."""
-        loads = self.current(table.name) if loads is None else loads
-        if not loads:
-            return no_rows(self.spark, table.columns)
-        in_paths = dict.fromkeys(["load", KEY_YEAR] if table.day else ["load"], "int")
-        rows = self._reader(table, loads).schema(ddl(table.columns | in_paths)).load(list(loads))
-        for name, values in (within or {}).items():
-            rows = rows.where(is_among(name, values))
-        if table.version and len(loads) > 1:
-            rows = first_per_key(rows, table.key, [f"{table.version} DESC"])
-        return rows.selectExpr(*table.columns)
+    def exists(self, table: Table) -> bool:
+        """Whether the table has ever had a row."""
+        return bool(self._partition_folders(table))
+
+    def read(self, table: Table, within: Partitions | None = None) -> DataFrame:
+        """The table's rows as they are now, or only those ``within`` some partitions. An absent table has none."""
+        rows = _declared(table, self._scan(table, within))
+        return first_per_key(rows, table.key, [f"{table.version} DESC"]) if table.version else rows
 
-    def read_near(self, table: Table, batch: DataFrame, within: Partitions | None = None) -> DataFrame | None:
-        """The rows of the partitions that the keys of ``batch`` fall ``within``, which are looked up if not given.
+    def read_near(self, table: Table, batch: DataFrame) -> DataFrame | None:
+        """At least the rows of the years that the keys of ``batch`` fall in. Spark prunes the others as it runs.
 
         An absent table gives None, which lets a first load skip all checks against stored keys.
         """
-        loads = self.current(table.name)
-        if not loads:
+        if not self.exists(table):
             return None
-        if within is None and table.partitions:
-            touched = batch.selectExpr(*table.partitions.values()).distinct().collect()
-            within = {name: {row[place] for row in touched} for place, name in enumerate(table.partitions)}
-        return self.read(table, loads, within)
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, creating the table if it is absent, and return them as written. No rows add no load.
-
-        Whenever the last `LOADS_PER_MERGE` loads stand for similarly many appends, they are first merged into one. So
-        both the number of loads and how often a row is rewritten grow with the logarithm of the number of appends.
-        """
-        listing = self._list(table.name)
-        if _is_time_to_merge(recent := listing.live[-LOADS_PER_MERGE:]):
-            merged = [load.folder for load in recent]
-            self._rewrite(table, merged, listing.new_folder(False), recent, f"{_MERGE_MARKER}{recent[0].first}")
-            listing = self._list(table.name)
-        written = self._write(table, rows, folder := listing.new_folder(False))
-        if not listing.live or (self._partitions(folder) if table.partitions else not written.isEmpty()):
-            self._mark(folder, _MARKER)
-        return written
-
-    def append_new(self, table: Table, rows: DataFrame, within: Partitions | None = None) -> DataFrame:
-        """Add the earliest arrival of each key that the table lacks, and return the added rows. See `read_near`."""
-        keyed = with_missing(rows, table.columns)
-        stored = self.read_near(table, keyed, within)
-        return self.append(table, new_rows(keyed, stored, table.key, arrival_order(rows.columns)))
-
-    def upsert(self, table: Table, changes: DataFrame) -> None:
-        """Add ``changes``, which are unique by key, to a partitioned table, in place of the stored rows of their keys.
-
-        Only the partitions that they fall in are read, and those are rewritten only if a stored row has to go.
+        rows = self._scan(table)
+        if KEY_YEAR in rows.columns and not is_tiny(rows):
+            # The calendar bounds the broadcast. All years pass the filter, but Spark prunes only by a side with one.
+            years = aggregate(batch, [f"{table.year} AS {KEY_YEAR}"], "count(*) AS n_rows").where("n_rows > 0")
+            rows = rows.join(F.broadcast(years), KEY_YEAR, "left_semi")
+        return _declared(table, rows)
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        return {label for (label,) in self._placed(table, rows).selectExpr(table.label).distinct().collect()}
+
+    def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+        """Add ``rows``, creating the table if absent. Returns all rows written under ``load_id``, by default these."""
+        load_id, since = load_id or uuid.uuid4().hex, int(time.time()) - _CLOCK_TOLERANCE_SECONDS
+        labels = defaultdict(list)
+        for label, folder in _newest(table, self._folders(table)).items():
+            labels[_generation(folder)].append(label)
+        cases = [f"WHEN {is_among(table.label, labels[number])} THEN {number}" for number in labels if number]
+        writer = self._writer(table, rows, load_id, f"CASE {' '.join(cases)} ELSE 0 END" if cases else "0")
+        # Jobs with the same attempt number share a work folder, and would commit what a killed one has left in it.
+        writer.option("mapreduce.job.application.attempt.id", random.SystemRandom().getrandbits(31))
+        writer.mode("append").save(self._path(table))
+        is_new = f"load_id = {literal(load_id)} AND _metadata.file_modification_time > timestamp_seconds({since})"
+        return _declared(table, self._scan(table, condition=is_new))
+
+    def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the earliest arrival of each key that the table lacks, and return the added rows."""
+        keyed = with_missing(rows.coalesce(1) if is_tiny(rows) else rows, table.columns)
+        return self.append(table, new_rows(keyed, self.read_near(table, keyed), table.key, arrival_order(rows.columns)))
+
+    def replace(self, table: Table, rows: DataFrame, within: Partitions | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of the table, or their part ``within`` some partitions that of those."""
+        folders = self._folders(table, within)
+        generation = 1 + max(map(_generation, folders), default=-1)
+        writer = self._writer(table, rows, None, str(generation), within).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self._path(table))
+        for emptied in self.current(table, within) if folders else ():
+            if _generation(emptied) < generation:
+                self._folder.touch(f"{emptied.rpartition(_GENERATION)[0]}{_GENERATION}{generation}/_EMPTY")
+        return self.read(table, within)
+
+    def fill(self, table: Table, rows: DataFrame) -> None:
+        """Create the partitions of ``rows`` that the table has never had, and leave the others as they are."""
+        if not (present := _newest(table, self._folders(table))):
+            self.replace(table, rows)
+        elif absent := self.partitions_of(table, rows) - set(present):
+            self.replace(table, rows, absent)
+
+    def upsert(self, table: Table, changes: DataFrame, unless: str | None = None) -> DataFrame:
+        """Put ``changes`` in place of the stored rows of their keys, rewriting only the partitions that they change.
+
+        Returns them with ``stored``, a struct of the origin of the row that each one met, or null. A change is left
+        out where the condition ``unless`` holds of those columns.
         """
-        if not table.partitions:
-            raise ValueError(f"{table.name} has no partitions to rewrite; replace it instead.")
-        if self.current(table.name):
-            changes = materialize(changes)
-            stored = self.read_near(table, changes)
-            if not match(stored, changes, table.key, "left_semi").isEmpty():
-                folder = self._list(table.name).new_folder(False)
-                self._write(table, replace_groups(stored, changes, changes, table.key), folder)
-                self._mark(folder, _PATCH_MARKER)
-                return
-        self.append(table, changes)
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of the table, and return them as written."""
-        with self.publishing(table.name, replace=True) as folder:
-            return self._write(table, rows, folder)
-
-    def compact(self, table: Table) -> DataFrame:
-        """Rewrite all loads of the table as one, and return it."""
-        listing = self._list(table.name)
-        if listing.live:
-            self._rewrite(table, self.current(table.name), listing.new_folder(True), listing.live, _MARKER)
-        return self.read(table)
+        origin = f"struct({', '.join(arrival_order(table.columns))})"
+        if not self.exists(table):
+            return self.replace(table, changes).selectExpr("*", f"IF(false, {origin}, NULL) AS stored")
+        changes = materialize(changes.selectExpr(*in_declared_types(changes, table.columns)))
+        stored = self.read(table, within := self.partitions_of(table, changes))
+        compared = match(changes, stored.selectExpr(*table.key, f"{origin} AS stored"), table.key)
+        if unless:
+            changes = match(changes, compared.where(unless), table.key, "left_anti")
+            stored = self.read(table, within := self.partitions_of(table, changes))
+        if within:
+            self.replace(table, replace_groups(stored, changes, changes, table.key), within)
+        return compared
+
+    def file_stream(self, tables: Iterable[Table]) -> DataFrame:
+        """A stream with the ``path`` of every file that appears in the Parquet ``tables``. No file is opened."""
+        pattern = f"{self.root}/{{{','.join(table.folder for table in tables)}}}"
+        listing = self.spark.readStream.format("binaryFile").options(recursiveFileLookup=True)
+        return listing.schema(ddl(FILE_COLUMNS)).load(pattern).select("path")
+
+    def read_appended(self, table: Table, paths: Iterable[str]) -> DataFrame | None:
+        """The rows that appends, and not rewrites, put in the table's files among ``paths``. None without a file."""
+        own = [path for path in paths if f"/{table.folder}/" in path]
+        return _declared(table, self._load(table, own).where("load_id IS NOT NULL")) if own else None
+
+    def current(self, table: Table, within: Partitions | None = None) -> list[str]:
+        """The folders that make up the table now, or some of its partitions."""
+        return sorted(_newest(table, self._folders(table, within)).values())
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders that were replaced, and that no new reader will open."""
+        folders = self._folders(table)
+        return sorted(set(folders) - set(_newest(table, folders).values()))
 
     @contextmanager
-    def publishing(self, name: str, replace: bool) -> Iterator[str]:
-        """Give a new folder to write to, and publish it if the block ends without error."""
-        folder = self._list(name).new_folder(replace)
+    def publishing(self, export: str) -> Iterator[str]:
+        """Give a new folder for the files of an export. It replaces the earlier one if the block ends without error."""
+        taken = map(_generation, self._folder.glob(f"{export}{_GENERATION}*"))
+        folder = f"{self.root}/{export}{_GENERATION}{1 + max(taken, default=-1)}"
         yield folder
-        self._mark(folder, _MARKER)
-
-    def current(self, name: str) -> list[str]:
-        """The folders that make up a table or an export now, oldest first: loads, or partitions once it is patched."""
-        live = self._list(name).live
-        if not any(_PATCH_MARKER in load.marks for load in live):
-            return [load.folder for load in live]
-        folders, patched = [], set()
-        for load in reversed(live):
-            partitions = self._partitions(load.folder)
-            folders += [f"{load.folder}/{partition}" for partition in partitions if partition not in patched]
-            patched.update(partitions if _PATCH_MARKER in load.marks else ())
-        return folders[::-1]
+        self._folder.touch(f"{folder}/{_PUBLISHED}")
+
+    def published(self, export: str) -> str | None:
+        """The folder of the latest finished export of that name."""
+        markers = self._folder.glob(f"{export}{_GENERATION}*/{_PUBLISHED}")
+        return max((marker.rpartition("/")[0] for marker in markers), key=_generation, default=None)
+
+    def _path(self, table: Table) -> str:
+        return f"{self.root}/{table.folder}"
+
+    def _partition_folders(self, table: Table) -> list[str]:
+        return self._folder.glob("/".join([table.folder, *(f"{name}=*" for name in table.levels or ["generation"])]))
+
+    def _folders(self, table: Table, within: Partitions | None = None) -> list[str]:
+        """All generations of all or some partitions. Other years and buckets than the wanted ones are not listed."""
+        values = dict.fromkeys(table.levels, "*")
+        if within is not None and (table.day or table.bucket_by):
+            values[list(values)[-1]] = "{" + ",".join({label.rpartition("/")[2] for label in within}) + "}"
+        found = self._folder.glob("/".join([table.folder, *map("=".join, values.items())]) + f"{_GENERATION}*")
+        return [folder for folder in found if within is None or _label(table, folder) in within]
+
+    def _scan(self, table: Table, within: Partitions | None = None, condition: str | None = None) -> DataFrame:
+        folders = self._folders(table, within)
+        if not (wanted := list(_newest(table, folders).values())):
+            return no_rows(self.spark, table.columns)
+        if within is None:
+            rows = self._load(table, [self._path(table)] if len(wanted) == len(folders) else wanted)
+        else:
+            rows = self._load(table, wanted).where(is_among(table.label, within))
+        return rows.where(condition) if condition else rows
+
+    def _load(self, table: Table, paths: list[str]) -> DataFrame:
+        schema = ddl(table.columns | {"load_id": "string"} | table.levels | {"generation": "int"})
+        return self.spark.read.load(paths, table.file_format, schema, basePath=self._path(table))
+
+    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """``rows`` with their year or bucket."""
+        if not table.bucket_by:
+            return rows.selectExpr("*", f"{table.year} AS {KEY_YEAR}") if table.day else rows
+        counts = (int(folder.rpartition(BUCKET_OF)[2]) for folder in self._partition_folders(table))
+        return rows.selectExpr("*", table.bucket(next(counts, self._n_buckets)))
+
+    def _writer(
+        self, table: Table, rows: DataFrame, load_id: str | None, generation: str, within: Partitions | None = None
+    ) -> DataFrameWriter:
+        """Adaptive execution splits large partitions and joins small ones, so files follow the data, not the tasks."""
+        shaped = self._placed(table, rows.selectExpr(*in_declared_types(rows, table.columns)))
+        if within is not None:
+            shaped = shaped.where(is_among(table.label, within))
+        if table.levels:
+            shaped = shaped.hint("rebalance", *table.levels)
+        stamped = shaped.selectExpr("*", f"string({literal(load_id)}) AS load_id", f"{generation} AS generation")
+        if table.sort_by:
+            stamped = stamped.sortWithinPartitions(*table.levels, "generation", *table.sort_by)
+        return stamped.write.format(table.file_format).partitionBy(*table.levels, "generation")
 
-    @contextmanager
-    def consuming(self, names: Iterable[str], consumer: str) -> Iterator[dict[str, list[str]]]:
-        """Give each table's loads that ``consumer`` has not had yet, and mark them if the block ends without error.
 
-        A merge comes again unless the consumer has had all its parts, so a consumer must tolerate repeats.
-        """
-        mark = _TAKEN + consumer
-        pending = {name: [load.folder for load in self._list(name).live if mark not in load.marks] for name in names}
-        yield pending
-        for folders in pending.values():
-            for folder in folders:
-                self._mark(folder, mark)
-
-    def superseded(self, name: str) -> list[str]:
-        """The folders that were replaced, merged, patched or abandoned, and that no new reader will open."""
-        listing, in_use = self._list(name), set(self.current(name))
-        live = {load.folder for load in listing.live}
-        newest = max((load.number for load in listing.live), default=0)
-        loads = [load.folder for load in listing.everything if load.number < newest and load.folder not in live]
-        parts = [f"{folder}/{partition}" for folder in sorted(live - in_use) for partition in self._partitions(folder)]
-        return loads + [folder for folder in parts if folder not in in_use]
-
-    def _reader(self, table: Table, folders: Sequence[str]) -> DataFrameReader:
-        return self.spark.read.format(table.file_format).option("basePath", folders[0].rpartition("/load=")[0])
-
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> DataFrame:
-        shaped = rows.selectExpr(*in_declared_types(rows, table.columns))
-        if table.day:
-            shaped = shaped.withColumn(KEY_YEAR, F.expr(table.partitions[KEY_YEAR]))
-        if table.sort_by:
-            shaped = shaped.sortWithinPartitions(*table.partitions, *table.sort_by)
-        shaped.write.format(table.file_format).partitionBy(*table.partitions).save(folder)
-        return self.read(table, [folder])
-
-    def _rewrite(self, table: Table, sources: Sequence[str], folder: str, loads: Sequence[_Load], marker: str) -> None:
-        """Copy ``sources`` to ``folder``, along with any columns that other writers of the table have added."""
-        if table.file_format == "parquet" and (not table.partitions or not self.read(table, sources).isEmpty()):
-            found = self._reader(table, sources).option("mergeSchema", True).load(list(sources)).drop("load", KEY_YEAR)
-            table = table.with_columns(**{name: kind for name, kind in found.dtypes if name not in table.columns})
-        self._write(table, self.read(table, sources), folder)
-        common = frozenset.intersection(*(load.marks for load in loads))
-        self._mark(folder, *(mark for mark in common if mark.startswith(_TAKEN)), marker)
-
-    def _mark(self, folder: str, *marks: str) -> None:
-        for mark in marks:
-            self._folder.touch(f"{folder}/{mark}")
-
-    def _list(self, name: str) -> _Listing:
-        """List the loads once, and look for markers only in those that may still count."""
-        found = filter(None, map(_VERSION.search, self._folder.glob(f"{name}/snapshot=*/load=*")))
-        everything = sorted(_Load(int(path[1]), int(path[2]), f"{self.root}/{name}{path[0]}") for path in found)
-        live: list[_Load] = []
-        for load in reversed(everything):
-            if not live or (load.snapshot == live[-1].snapshot and load.number < live[-1].first):
-                marks = frozenset(path.rpartition("/")[2] for path in self._folder.glob(f"{load.folder}/_*"))
-                if any(mark.startswith(_MARKER) for mark in marks):
-                    live.append(load._replace(marks=marks))
-        return _Listing(f"{self.root}/{name}", everything, live[::-1])
-
-    def _partitions(self, folder: str) -> list[str]:
-        """The innermost partition folders of a load, relative to it."""
-        found, depth = [], 1
-        while deeper := self._folder.glob(folder + "/*=*" * depth):
-            found, depth = ["/".join(path.split("/")[-depth:]) for path in deeper], depth + 1
-        return found
-
-
-def _is_time_to_merge(recent: Sequence[_Load]) -> bool:
-    """Whether there are enough loads, none a patch, and the oldest stands for no more appends than the others."""
-    spans = [load.number - load.first + 1 for load in recent if _PATCH_MARKER not in load.marks]
-    return len(spans) == LOADS_PER_MERGE and 2 * spans[0] <= sum(spans)
+def _generation(folder: str) -> int:
+    return int(folder.rpartition(_GENERATION)[2])
+
+
+def _label(table: Table, folder: str) -> str:
+    levels = folder.split("/")[-1 - len(table.levels) : -1]
+    return "/".join(unquote(level.partition("=")[2]).removeprefix(_NO_VALUE) for level in levels)
+
+
+def _newest(table: Table, folders: Iterable[str]) -> dict[str, str]:
+    """The folder of the highest generation of each partition, by label."""
+    return {_label(table, folder): folder for folder in sorted(folders, key=_generation)}
+
+
+def _declared(table: Table, scanned: DataFrame) -> DataFrame:
+    """Just the table's columns, in their order. A scan has partition columns last, which is where most tables do."""
+    own = scanned.drop("load_id", "generation", *(name for name in table.levels if name not in table.columns))
+    is_in_order = tuple(table.columns)[len(table.columns) - len(table.partition_by) :] == table.partition_by
+    return own if is_in_order else own.selectExpr(*table.columns)

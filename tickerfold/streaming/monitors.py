@@ -1,7 +1,7 @@
 """Tables that always show the current state, whatever the order in which rows arrive.
 
 Each is a streaming aggregation in update mode. Its state is one entry per company or hour, and a batch passes on only
-the entries that it touched.
+the entries that it touched. Their counts only ever grow, and so serve as their versions.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tickerfold.jobs.peers import put_lists
 from tickerfold.operators.keys import aggregate
 from tickerfold.plans import peer_lists
 from tickerfold.plans.responses import hourly_health
-from tickerfold.session import checkpoint
 from tickerfold.sources.store import Store
 from tickerfold.streaming.job import StreamJob
 from tickerfold.tables import STOCK_PEERS, Table, columns
@@ -26,14 +26,14 @@ FETCH_HEALTH = Table(
         bigint="n_requests n_ok n_empty n_malformed n_rate_limited n_failed n_records",
     ),
     key=("data_source", "hour_start"),
-    version="load",
+    version="n_requests",
 )
 
 _LATEST_ROW = columns(
     date="date", string="period", bigint="ingest_seq", double="grossprofitmargin ebitdamargin netprofitmargin"
 )
 CURRENT_MARGINS = Table(
-    "current_margins", {"symbol": "string", **_LATEST_ROW, "n_seen": "bigint"}, key=("symbol",), version="load"
+    "current_margins", {"symbol": "string", **_LATEST_ROW, "n_seen": "bigint"}, key=("symbol",), version="n_seen"
 )
 
 
@@ -55,12 +55,5 @@ def current_margins(store: Store, ratios: DataFrame) -> StreamJob:
 
 def current_peer_lists(store: Store, responses: DataFrame) -> StreamJob:
     """Keep the edge table current: a company's list is that of its highest ``response_id`` so far."""
-
-    def replace_lists(batch: DataFrame) -> None:
-        # The batch is used more than once, and each evaluation would also update the stream's state.
-        newest = checkpoint(batch)
-        if not newest.isEmpty():
-            store.replace(STOCK_PEERS, peer_lists.replace_lists(store.read(STOCK_PEERS), newest))
-
     lists = peer_lists.newest_lists(peer_lists.fetched_lists(responses))
-    return StreamJob(store, STOCK_PEERS.name, lists, replace_lists, "update")
+    return StreamJob(store, STOCK_PEERS.name, lists, partial(put_lists, store), "update")

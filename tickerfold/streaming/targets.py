@@ -17,7 +17,7 @@ from tickerfold.plans.price_targets import DAY, WEEK, weekly_sentiment
 from tickerfold.session import concurrently
 from tickerfold.sources.store import Partitions, Store
 from tickerfold.streaming.job import StreamJob
-from tickerfold.tables import KEY_YEAR, Table, columns
+from tickerfold.tables import Table, columns
 
 _TARGET = columns(
     bigint="ingest_seq", string="symbol analyst_name", timestamp="published_date", double="price_target", int="bullish"
@@ -36,7 +36,7 @@ WEEKLY_SENTIMENT = Table(
     "weekly_sentiment",
     columns(string="symbol", date="week_start", bigint="n_targets n_bullish", double="low_target high_target"),
     key=("symbol", "week_start"),
-    version="load",
+    version="n_targets",
 )
 NEWS_MATCHES = Table(
     "news_target_matches",
@@ -51,6 +51,7 @@ NEWS_MATCHES = Table(
     key=("ingest_seq", "news_date"),
     day="news_date",
 )
+TABLES = (WEEKLY_SENTIMENT, NEWS_MATCHES, _SENTIMENT_TARGETS, _MATCH_TARGETS, _NEWS_DAYS)
 
 
 def sentiment(store: Store, targets: DataFrame) -> StreamJob:
@@ -58,7 +59,7 @@ def sentiment(store: Store, targets: DataFrame) -> StreamJob:
 
     def update(batch: DataFrame) -> None:
         years = _years_around(batch, DAY, 6)
-        store.append_new(_SENTIMENT_TARGETS, batch, years)
+        store.append_new(_SENTIMENT_TARGETS, batch)
         touched = batch.selectExpr("symbol", f"{WEEK} AS week_start").distinct()
         week = WEEKLY_SENTIMENT.key
         seen = store.read(_SENTIMENT_TARGETS, within=years).selectExpr("*", f"{WEEK} AS week_start")
@@ -81,7 +82,7 @@ def news_matches(store: Store, news: DataFrame, targets: DataFrame, max_lag_days
     def update(batch: DataFrame) -> None:
         new_days, new_targets = batch.where("news_date IS NOT NULL"), batch.where("news_date IS NULL")
         years = _years_around(batch, f"coalesce(news_date, {DAY})", max_lag_days)
-        record = partial(store.append_new, within=years)
+        record = store.append_new
         concurrently(store.spark, [partial(record, _NEWS_DAYS, new_days), partial(record, _MATCH_TARGETS, new_targets)])
         day = ["symbol", "day"]
         touched = following_days(new_days).select(*day).union(new_targets.selectExpr("symbol", DAY)).distinct()
@@ -96,7 +97,7 @@ def news_matches(store: Store, news: DataFrame, targets: DataFrame, max_lag_days
 def _years_around(batch: DataFrame, day: str, n_days: int) -> Partitions:
     """The yearly partitions that hold any day within ``n_days`` of one in the batch."""
     years = batch.selectExpr(f"explode(sequence(year(date_sub({day}, {n_days})), year(date_add({day}, {n_days}))))")
-    return {KEY_YEAR: {year for (year,) in years.distinct().collect()}}
+    return {str(max(year, 0)) for (year,) in years.distinct().collect()}
 
 
 def _dated(targets: DataFrame) -> DataFrame:

@@ -33,6 +33,14 @@ ORIGIN: Columns = {
 LINEAGE: Columns = ORIGIN | {"fetched_at": "timestamp"}
 
 KEY_YEAR = "key_year"
+BUCKET, BUCKET_OF = "bucket", "-of-"
+
+# A typed table and its quarantine are the two partitions of one folder. A rejected row is known by where it came from.
+STATE, ACCEPTED, QUARANTINED = "state", "accepted", "quarantined"
+ADMISSION = (
+    f"IF(symbol IS NULL, '{QUARANTINED}', '{ACCEPTED}') AS {STATE}",
+    f"IF(symbol IS NULL, to_json(struct({', '.join(LINEAGE)}), map('timeZone', 'UTC')), NULL) AS reject_id",
+)
 
 
 def arrival_order(available: Iterable[str]) -> list[str]:
@@ -50,10 +58,10 @@ class Table:
 
     ``key`` holds SQL expressions over the columns; null parts of a key match each other. A table with a
     ``version`` column is updated by appending: of the rows of one key, readers see that of the highest version.
-    ``load``, the number that the store gives each write, can serve as the version.
 
-    Partitions must follow from the key. Besides ``partition_by``, a table with a ``day``, an expression for the date
-    of its key, has a folder per year, which is no column to its readers.
+    Partitions must follow from the key. Below those of ``partition_by``, a table with a ``day``, an expression for the
+    date of its key, has one per year, and a table with ``bucket_by`` one per hash bucket of that expression. Neither
+    is a column to its readers.
     """
 
     name: str
@@ -64,11 +72,33 @@ class Table:
     version: str | None = None
     file_format: str = "parquet"
     day: str | None = None
+    bucket_by: str | None = None
+    state: str | None = None
+
+    @property
+    def folder(self) -> str:
+        """Where the table lies in a store."""
+        return f"{self.name}/{STATE}={self.state}" if self.state else self.name
+
+    @property
+    def levels(self) -> Columns:
+        """The columns that name the partition folders, outermost first."""
+        derived = {BUCKET: "string"} if self.bucket_by else {KEY_YEAR: "int"} if self.day else {}
+        return {name: self.columns[name] for name in self.partition_by} | derived
 
     @property
-    def partitions(self) -> dict[str, str]:
-        """The expression for each level of partition folders."""
-        return {name: name for name in self.partition_by} | ({KEY_YEAR: f"year({self.day})"} if self.day else {})
+    def label(self) -> str:
+        """The expression that names a partition by its `levels`, such as ``income/2024``."""
+        return f"array_join(array({', '.join(f'string({name})' for name in self.levels) or 'string(NULL)'}), '/', '')"
+
+    @property
+    def year(self) -> str:
+        """The expression for the year of a row's key, which is 0 if it has no date."""
+        return f"greatest(year({self.day}), 0)"
+
+    def bucket(self, n_buckets: int) -> str:
+        """The column for a row's bucket, such as ``3-of-8``. The count is part of it, so the folders tell it."""
+        return f"concat(pmod(xxhash64({self.bucket_by}), {n_buckets}), '{BUCKET_OF}{n_buckets}') AS {BUCKET}"
 
     def with_columns(self, **extra: str) -> Table:
         """The same table with further columns, which readers of the plain table simply do not see."""
@@ -76,8 +106,14 @@ class Table:
 
     @property
     def quarantine(self) -> Table:
-        """The table that holds this table's rejected rows, each once."""
-        return Table(f"quarantine/{self.name}", self.columns, key=(*LINEAGE, *self.key))
+        """The table that holds a typed table's rejected rows, each once. Rows need the columns of `ADMISSION`."""
+        marked, undated = self.with_columns(reject_id="string"), f"IF(symbol IS NULL, NULL, {self.day})"
+        return replace(marked, key=(*self.key, "reject_id"), day=undated, state=QUARANTINED)
+
+    @property
+    def intake(self) -> Table:
+        """A typed table and its `quarantine` as one table, so that a single write fills both."""
+        return replace(self.quarantine.with_columns(**{STATE: "string"}), partition_by=(STATE,), state=None)
 
 
 FACT_KEY = ("symbol", "date", "metric_type")
@@ -91,23 +127,26 @@ FINANCIAL_METRICS = Table(
     key=FACT_KEY,
     partition_by=("metric_type",),
     sort_by=("symbol", "date"),
+    day="date",
 )
 
 TEXT_METRICS = Table(
     "text_metrics",
     columns(string="symbol period title content", date="date", int="fiscalyear fiscalquarter")
-    | {"metadata": "map<string,string>"}
+    | {"metadata": "map<string,string>", "is_undated": "boolean"}
     | LINEAGE
     | {"metric_type": "string"},
     key=FACT_KEY,
     partition_by=("metric_type",),
     sort_by=("symbol", "date"),
+    day="date",
 )
 
 STOCK_PEERS = Table(
     "stock_peers",
     columns(string="symbol peer_symbol company_name", timestamp="updated_at", bigint="response_id"),
     key=("symbol", "peer_symbol"),
+    bucket_by="symbol",
 )
 
 REQUEST_KEY = ("symbol", "data_source", "year", "quarter", "period")
