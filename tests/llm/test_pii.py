@@ -4,17 +4,21 @@ All addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import random
 import re
+from collections import defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, prose
+from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
 from tickerfold.llm import queries
 from tickerfold.llm.identifiers import KINDS, mentions
-from tickerfold.llm.pii import Bootstrap, find_personal_data, redact
+from tickerfold.llm.pii import Bootstrap, find_personal_data, known_identifiers, redact
 
 
 def digits(value):
@@ -121,6 +125,44 @@ def test_seeds_may_be_of_any_kind(spark):
     assert found == [(f"PT-100{n}", "patient") for n in range(5)]
 
 
+def test_seeds_of_any_form_are_found_and_the_least_length_is_a_setting(spark):
+    seeds = frame(spark, "value string, kind string", *((f"PT-1{n}", "id") for n in range(4)), ("Åsa Exempel", "name"))
+    texts = embedded(*(f"patient: PT-1{n}" for n in range(5)), "XPT-10 PT-10x", "😀 (Åsa Exempel)", "Åsa Exempelson")
+    given = [*((f"PT-1{n}", "id") for n in range(4)), ("Åsa Exempel", "name")]
+    assert discoveries(spark, texts, seeds=seeds) == given
+    assert discoveries(spark, texts, seeds=seeds, rules=Bootstrap(least_chars=5)) == sorted([*given, ("PT-14", "id")])
+
+
+def plain_bootstrap(graph, known):
+    """``graph`` has each identifier's shape and its share per pattern, ``known`` its confidence and kind."""
+    while True:
+        offers = defaultdict(list)
+        for pattern, kind in product({pattern for _, uses in graph.values() for pattern in uses}, KINDS):
+            users = [value for value, (_, uses) in graph.items() if pattern in uses]
+            backers = [value for value in users if value in known and known[value][1] == kind]
+            confidence = sum(graph[value][1][pattern] * known[value][0] for value in backers) / (len(users) + 1)
+            for value in users if len(backers) >= 3 and confidence >= 0.41 else ():
+                if value not in known and graph[value][0] in {graph[backer][0] for backer in backers}:
+                    offers[value].append((confidence, kind))
+        if not offers:
+            return known
+        known = known | {value: max(options) for value, options in offers.items()}
+
+
+def test_the_scores_of_a_random_graph_equal_a_plain_iteration(spark):
+    chance, graph = random.Random(2), {}
+    for n in range(300):
+        uses = {f"p{n // 8 + chance.randrange(3)}": chance.uniform(0.8, 1) for _ in range(2)}
+        graph[f"v{n}"] = (chance.choice(["name"] * 9 + ["code"]), uses)
+    seeds = {f"v{n}": (1, KINDS[n // 75]) for n in range(300) if chance.random() < 0.5}
+    rows = ((value, *entry) for value, entry in graph.items())
+    found = frame(spark, "value string, shape string, patterns map<string,double>", *rows)
+    sure = frame(spark, "value string, kind string", *((value, kind) for value, (_, kind) in seeds.items()))
+    expected = [dict(zip(("confidence", "kind"), best), value=v) for v, best in plain_bootstrap(graph, seeds).items()]
+    assert len(seeds) < len(expected) < len(graph)
+    assert_same_rows(known_identifiers(found, sure, Bootstrap(min_confidence=0.41)), expected, tolerance=1e-6)
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     texts = ["😀 a@b.example, 10.0.0.1", "+4 2222 2222 2222 7 or 1.2.3.4@x.example", "version 1.2.3.400", "", None]
     redacted = by_id(redact(find_personal_data(documents(spark, *texts))), "text")

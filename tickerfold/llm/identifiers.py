@@ -8,7 +8,10 @@ from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import ahocorasick
+
 KINDS = ("email", "ip", "card", "phone")
+LEAST_CHARS = 6
 
 # Group 1 is the match. The alternative skips a run in which no match can start, which keeps the search linear.
 _BASE = {
@@ -22,7 +25,7 @@ _SIGN = re.compile(r"[0-9@_]|\[at\]|\(at\)")
 _NUMBER = r"[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){5,18}(?![\w@])"
 _NAME = r"\w+(?:(?:[.%+@-]|[\[(](?:at|dot)[\])])\w+)*"
 _IDENTIFIER = re.compile(f"{_NUMBER}|{_NAME}")
-_LEAST_IDENTIFIER_CHARS = 6
+_INSIDE_WORD = re.compile(r"(?<=\w)\w")
 _UNCOVERED = re.compile(rb"\0+")
 _MASK_DIGITS = str.maketrans("012345678", "9" * 9)
 _TOKEN = re.compile(r"\w+|[^\w\s]")
@@ -45,13 +48,25 @@ class Mention(NamedTuple):
     patterns: dict[str, float]
 
 
-def mentions(text: str) -> list[Mention]:
-    """All base matches of ``text``, and the other identifiers between them, in order."""
+def is_candidate(value: str, least_chars: int = LEAST_CHARS) -> bool:
+    """Whether a text that holds ``value`` mentions it unasked: a number, or a name with a digit, _ or some "at"."""
+    return len(value) >= least_chars and bool(_SIGN.search(value) and _IDENTIFIER.fullmatch(value))
+
+
+def mentions(text: str, least_chars: int = LEAST_CHARS, listed: ahocorasick.Automaton | None = None) -> list[Mention]:
+    """All base matches of ``text``, the candidates between them, and the ``listed`` values as whole words, in order.
+
+    ``listed`` maps each of its values to its length.
+    """
     spans, offset = [], 0
     for line in text.split("\n"):
         if _SIGN.search(line):
-            spans += [(offset + start, offset + end, kind) for start, end, kind in _spans(line)]
+            spans += [(offset + start, offset + end, kind) for start, end, kind in _spans(line, least_chars)]
         offset += len(line) + 1
+    if listed:
+        hits = {(last + 1 - length, last + 1) for last, length in listed.iter(text)} - {span[:2] for span in spans}
+        whole = [(*hit, None) for hit in sorted(hits) if not any(_INSIDE_WORD.match(text, edge) for edge in hit)]
+        spans = sorted(spans + whole, key=lambda span: span[0])
     patterns = _patterns(text, spans) if spans else []
     values = [text[start:end] for start, end, _ in spans]
     return [
@@ -60,7 +75,7 @@ def mentions(text: str) -> list[Mention]:
     ]
 
 
-def _spans(line: str) -> list[tuple[int, int, str | None]]:
+def _spans(line: str, least_chars: int) -> list[tuple[int, int, str | None]]:
     spans: list[tuple[int, int, str | None]] = []
     covered = bytearray(len(line))
     for kind, pattern in _BASE.items():
@@ -70,7 +85,7 @@ def _spans(line: str) -> list[tuple[int, int, str | None]]:
                 covered[found.start() : found.end()] = b"\1" * len(found[1])
     for gap in _UNCOVERED.finditer(covered):
         for found in _IDENTIFIER.finditer(line, *gap.span()):
-            if len(found[0]) >= _LEAST_IDENTIFIER_CHARS and _SIGN.search(found[0]):
+            if len(found[0]) >= least_chars and _SIGN.search(found[0]):
                 spans.append((*found.span(), None))
     return sorted(spans, key=lambda span: span[0])
 

@@ -16,17 +16,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerfold.functions.literals import literals
 from tickerfold.llm.documents import row_key, with_findings
-from tickerfold.llm.identifiers import KINDS, mentions
+from tickerfold.llm.identifiers import KINDS, LEAST_CHARS, is_candidate, mentions
 from tickerfold.llm.tasks import ship_library, valid_text, with_text_columns
+from tickerfold.llm.vocabulary import matcher
 from tickerfold.operators.keys import aggregate, match
 from tickerfold.session import materialize
 
+MOST_LISTED_CHARS = 2_000_000
+
 _MENTIONS = "array<struct<start int, end int, kind string, value string, shape string, patterns map<string, double>>>"
 
 
@@ -35,11 +39,13 @@ class Bootstrap:
     """A pattern is trusted for a kind once it has ``min_support`` known identifiers and ``min_confidence``.
 
     The search ends when a turn discovers nothing, as it must in a finite graph, or after ``max_turns`` if that is set.
+    It can discover what `identifiers.is_candidate` accepts, from ``least_chars`` on.
     """
 
     min_support: int = 3
     min_confidence: float = 0.6
     max_turns: int | None = None
+    least_chars: int = LEAST_CHARS
 
 
 def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, rules: Bootstrap = Bootstrap()) -> DataFrame:
@@ -47,9 +53,15 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, rules: B
 
     A span has ``kind``, ``start`` and ``end`` in code points, ``is_base`` if a fixed rule matched, and a
     ``confidence``. ``seeds`` may add known identifiers of any ``kind`` by their ``value``, such as customer numbers.
+    Seeds that are no candidates, such as short codes and names, are searched for literally by every task, so they may
+    have `MOST_LISTED_CHARS` in all; more is an error.
     """
-    texts = docs.select(row_key().alias("row_key"), "text")
-    listed = with_text_columns(texts, lambda part: [list(map(mentions, part.to_pylist()))], f"mentions {_MENTIONS}")
+    literal_seeds = None if seeds is None else _literal_seeds(seeds, rules.least_chars)
+
+    def search(part: pa.StringArray) -> list[list]:
+        return [[mentions(text, rules.least_chars, literal_seeds) for text in part.to_pylist()]]
+
+    listed = with_text_columns(docs.select(row_key().alias("row_key"), "text"), search, f"mentions {_MENTIONS}")
     # For a plain inline, Spark would add a filter on the array and so search every text twice.
     found = materialize(listed.selectExpr("row_key", "inline_outer(mentions)").where("value IS NOT NULL"))
 
@@ -115,6 +127,18 @@ def redact(found: DataFrame) -> DataFrame:
     return found.withColumn("text", F.coalesce(rewritten, "text"))
 
 
+def _literal_seeds(seeds: DataFrame, least_chars: int) -> ahocorasick.Automaton | None:
+    def test(part: pa.StringArray) -> list[list[bool]]:
+        return [[is_candidate(value, least_chars) for value in part.to_pylist()]]
+
+    values = seeds.where("value <> '' AND kind IS NOT NULL").selectExpr("value AS text").distinct()
+    others = materialize(with_text_columns(values, test, "is_candidate boolean").where("NOT is_candidate"))
+    if others.selectExpr(f"sum(length(text)) > {MOST_LISTED_CHARS}").first()[0]:
+        raise ValueError("Too many seeds would have to be searched for literally. Lower least_chars, or split them.")
+    listed = [(value, len(value)) for (value,) in others.select("text").collect()]
+    return matcher(listed) if listed else None
+
+
 def _redacted(text: str | None, spans: list[dict]) -> str | None:
     if text is None:
         return None
