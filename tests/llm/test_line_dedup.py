@@ -1,7 +1,8 @@
 """Lines go once they are on enough distinct sites, however coarse the sketches."""
 
 import corpus_pipeline
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import WORD, by_id, documents, prose
+from tests.support.compare import read_table
 from tests.support.frames import tuples
 from tickerfold.llm import queries
 from tickerfold.llm.line_dedup import remove_boilerplate, widespread_lines
@@ -46,9 +47,10 @@ def test_a_passage_goes_although_one_site_holds_a_third_of_its_copies(spark, tmp
 def test_only_lines_of_one_or_two_words_need_many_sites(spark, tmp_path):
     spreads = {"one copied story": 3, "All rights reserved.": 4, "Thank you.": 9, "Share this": 10}
     pages = ["\n".join(line for line, n_sites in spreads.items() if site < n_sites) for site in range(10)]
+    pages = [f"{prose(n, 30)}\n{page}" for n, page in enumerate(pages)]
     docs = documents(spark, *({"source": f"site{n}", "text": page} for n, page in enumerate(pages)))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    kept = "one copied story\nThank you."
+    kept = f"{prose(1, 30)}\none copied story\nThank you."
     assert by_id(queries.texts_without_boilerplate(spark, str(tmp_path)), "text")[1] == kept
     assert by_id(corpus_pipeline.drop_boilerplate(spark, docs, str(tmp_path)), "text")[1] == kept
 
@@ -66,3 +68,18 @@ def test_exact_counts_decide_where_sketches_cannot(spark):
     found = sorted(tuples(widespread_lines(lines, 300, sketch_bits=7), "n_sites", "is_exact"))
     assert found[:-1] == [(n, True) for n in range(300, 321)]
     assert not found[-1][1] and 2000 < found[-1][0] < 4000
+
+
+def test_the_corpus_against_plain_sets_of_sites(spark, corpus_dir):
+    rows, sites = read_table(corpus_dir, "documents"), {}
+    for row in rows:
+        for line in row["text"].split("\n"):
+            sites.setdefault(tuple(WORD.findall(line)), set()).add(row["source"])
+
+    def cleaned(text):
+        lines = [(line, tuple(WORD.findall(line))) for line in text.split("\n")]
+        lost = [words for _, words in lines if words and len(sites[words]) >= (4 if len(words) > 2 else 10)]
+        return "\n".join(line for line, words in lines if words not in lost), len(lost), sum(map(len, lost))
+
+    found = by_id(queries.texts_without_boilerplate(spark, corpus_dir), "text", "n_lines_removed", "n_words_removed")
+    assert found == {row["doc_id"]: cleaned(row["text"]) for row in rows}

@@ -1,10 +1,12 @@
 """Each stage acts on what the one before kept, and leaves clean documents alone."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import brute_force_components, by_id, documents, piece_tokenizer, prose
+from tests.llm.support import brute_force_components, by_id, documents, piece_tokenizer, prose, shingles
 from tests.llm.test_odd_tables import CLASHING, odd_documents
 from tests.llm.test_packing import assert_sound
 from tests.llm.test_pii import plain_spans
@@ -53,8 +55,24 @@ def test_a_widespread_line_stays_in_one_document(results, texts):
         needed = 10 if len(line.split()) <= 2 else 4
         return not line.split() or number == min(ids) or len({sources[each] for each in ids}) < needed
 
+    def is_leftover(number):
+        losses = Counter()
+        for line in before[number].split("\n"):
+            losses[min(holders[tuple(line.split())])] += 0 if stays(line, number) else len(line.split())
+        pair = [before[number], before[min(losses, key=lambda first: (-losses[first], first))]]
+        (own, theirs), lengths = (shingles(text, 5) for text in pair), [len(text.split()) for text in pair]
+        is_variant = 10 * len(own & theirs) >= 6 * len(own | theirs) and 10 * min(lengths) >= 6 * max(lengths)
+        return any(losses.values()) and (is_variant or len(expected[number].split()) < 20)
+
     expected = {n: "\n".join(line for line in text.split("\n") if stays(line, n)) for n, text in before.items()}
-    assert texts["line_dedup"] == {n: text for n, text in expected.items() if text.split()} != before
+    assert texts["line_dedup"] == {n: text for n, text in expected.items() if not is_leftover(n)} != before
+
+
+def test_no_near_copy_of_the_input_and_no_depleted_document_is_packed(texts):
+    before = texts["quality_classifier"]
+    groups = brute_force_components(before, 5)
+    assert len({groups[number] for number in texts["pii"]}) == len(texts["pii"]) < len(before)
+    assert all(text == before[number] or len(text.split()) >= 20 for number, text in texts["near_dedup"].items())
 
 
 def test_one_document_of_each_group_stays(texts):
