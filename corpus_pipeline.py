@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerfold.llm.documents import survivors
-from tickerfold.llm.line_dedup import remove_boilerplate
+from tickerfold.llm.leftovers import remove_boilerplate_and_leftovers
 from tickerfold.llm.near_dedup import near_duplicates
 from tickerfold.llm.packing import plan_batches
 from tickerfold.llm.pii import find_personal_data, redact
@@ -35,10 +35,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that several sites share from all but the first document, and drop those that lose every word."""
-    has_something_left = (F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S")
-    clean = partial(remove_boilerplate, keep_first=True, short_line_sites=SHORT_LINE_SITES)
-    return _revised(docs, lambda rows: clean(rows).where(has_something_left))
+    """Remove lines that several sites share from all but the first document, and drop what is left of copies."""
+    return _revised(docs, partial(remove_boilerplate_and_leftovers, short_line_sites=SHORT_LINE_SITES))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
