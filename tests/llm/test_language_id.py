@@ -1,6 +1,7 @@
 """The sweeps equal sums over all segmentations, and the model names the language of unseen documents."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -41,6 +42,25 @@ def test_a_likelihood_is_the_sum_over_all_segmentations(tiny):
     assert model.log_likelihoods([word.encode() for word in WORDS]) == pytest.approx(np.log(expected))
 
 
+@pytest.mark.parametrize("word_bytes", [100_000, 20])
+def test_memory_does_not_grow_with_bytes_times_languages(word_bytes):
+    chance, n_languages = np.random.default_rng(1), 300
+    weights = np.log(chance.dirichlet(np.ones(len(PIECES)), n_languages).T)
+    model = LanguageModel(PIECES, list(map(str, range(n_languages))), np.zeros(n_languages), weights)
+    words = ["".join(word) for word in chance.choice(["a", "b"], 100_000).reshape(-1, word_bytes)]
+    tracemalloc.start()
+    found = model.log_likelihoods([word.encode() for word in words])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000 * n_languages * 8 / 3
+
+    text, sums = f" {words[-1]}", [0.0]
+    for end in range(1, len(text) + 1):
+        paths = [sums[-len(piece)] + weights[n, 7] for n, piece in enumerate(PIECES) if text.endswith(piece, 0, end)]
+        sums.append(np.logaddexp.reduce(paths))
+    assert found[-1, 7] == pytest.approx(sums[-1], rel=1e-12)
+
+
 def test_expected_pieces_weigh_all_segmentations(spark, tiny):
     model, probabilities = tiny
     rows = [("xy"[n % 2], word.encode(), n + 1) for n, word in enumerate(WORDS)]

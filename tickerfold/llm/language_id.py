@@ -35,6 +35,8 @@ UNDETERMINED = "und"
 _SEPARATORS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 # Not a Latin-1 character, so no piece reaches across it.
 _WORD_END = "Ā"
+# Bytes of words, times languages, that are scored at once.
+_CELLS_PER_BLOCK = 1 << 22
 
 
 @dataclass
@@ -85,9 +87,11 @@ class LanguageModel:
 
     def log_likelihoods(self, words: Sequence[bytes]) -> np.ndarray:
         """A row per word with its log likelihood in each language. A word is read with a space before it."""
-        lattice = self._lattice(words)
-        forward = lattice.sweep(self.log_probabilities, lattice.pieces)
-        return forward[lattice.last_nodes]
+        n_cells = np.cumsum([len(word) + 2 for word in words], dtype=np.int64) * len(self.languages)
+        found = np.empty((len(words), len(self.languages)))
+        for start, stop in pairwise([*np.flatnonzero(np.diff(n_cells // _CELLS_PER_BLOCK, prepend=-1)), len(words)]):
+            found[start:stop] = self._lattice(words[start:stop]).totals(self.log_probabilities)
+        return found
 
     def _classify(self, texts: pa.StringArray) -> list[np.ndarray]:
         if not self.languages:
@@ -153,20 +157,35 @@ class _Lattice:
     ends: np.ndarray
     pieces: np.ndarray
 
-    def sweep(self, weights: np.ndarray, rows: np.ndarray, backward: bool = False) -> np.ndarray:
+    def totals(self, weights: np.ndarray) -> np.ndarray:
+        """The forward `sweep` at the end of each word, with a row of ``weights`` per piece.
+
+        No edge reaches back further than the longest piece, so a word of any length cycles through that many rows.
+        """
+        n_nodes, reach = self.last_nodes - self.first_nodes + 1, (self.ends - self.starts).max() + 1
+        n_rows = np.minimum(n_nodes, reach)
+        depths = np.arange(n_nodes.sum()) - np.repeat(self.first_nodes, n_nodes)
+        places = np.repeat(np.cumsum(n_rows) - n_rows, n_nodes) + depths % reach
+        return self.sweep(weights, self.pieces, places=places)[places[self.last_nodes]]
+
+    def sweep(
+        self, weights: np.ndarray, rows: np.ndarray, backward: bool = False, places: np.ndarray | None = None
+    ) -> np.ndarray:
         """For each node, the log of the summed weight of all paths to it from the start, or the end, of its word.
 
         Each edge takes its log weights from one of the ``rows`` of ``weights``. All words advance a byte at a time.
+        ``places`` may give each node another row of the result than its own.
         """
         sources, targets = (self.ends, self.starts) if backward else (self.starts, self.ends)
-        origins = self.last_nodes if backward else self.first_nodes
-        sums = np.zeros((self.last_nodes[-1] + 1, weights.shape[1]))
+        origins, n_nodes = self.last_nodes if backward else self.first_nodes, self.last_nodes[-1] + 1
+        places = np.arange(n_nodes) if places is None else places
+        sums = np.zeros((places.max() + 1, weights.shape[1]))
         depths = np.abs(targets - origins[self.words])
-        order = np.argsort(depths * len(sums) + targets, kind="stable")
-        sources, targets, rows = sources[order], targets[order], rows[order]
-        first_edges = np.append(np.flatnonzero(np.diff(targets, prepend=-1)), len(targets))
+        order = np.argsort(depths * n_nodes + targets, kind="stable")
+        first_edges = np.append(np.flatnonzero(np.diff(targets[order], prepend=-1)), len(targets))
         first_targets = np.flatnonzero(np.diff(depths[order[first_edges[:-1]]], prepend=-1, append=-1))
-        for low, high in pairwise(first_targets.tolist()):
+        sources, targets, rows = places[sources[order]], places[targets[order]], rows[order]
+        for low, high in pairwise(first_targets):
             firsts, edges = first_edges[low:high], slice(first_edges[low], first_edges[high])
             paths = sums[sources[edges]] + weights[rows[edges]]
             sums[targets[firsts]] = np.logaddexp.reduceat(paths, firsts - edges.start)
