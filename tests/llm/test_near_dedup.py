@@ -45,20 +45,27 @@ def test_a_crowd_around_the_threshold_is_settled_exactly(spark, monkeypatch):
     assert 20 < len(set(least.values())) < 230
 
 
-def test_hot_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
-    n_compared = []
+def count_pairs(monkeypatch, step):
+    """A list that gains the number of pairs each time that the function ``step`` is given some."""
+    sizes, original = [], getattr(near_dedup, step)
+    monkeypatch.setattr(near_dedup, step, lambda pairs, *rest: sizes.append(pairs.count()) or original(pairs, *rest))
+    return sizes
+
 
-    def counting(pairs, *others, confirmed=near_dedup._confirmed):
-        n_compared.append(pairs.count())
-        return confirmed(pairs, *others)
+def test_a_crowd_of_templated_pages_sends_few_texts_to_python(spark, monkeypatch):
+    n_hashed, n_sent = (count_pairs(monkeypatch, step) for step in ("_plausible", "_confirmed"))
+    assert_equals_brute_force(spark, [edited(prose(6, 100), seed, 4) for seed in range(600)], 4)
+    assert sum(n_hashed) > 10 * 600 and sum(n_sent[1:]) < 600
 
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+
+def test_hot_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
+    n_hashed, n_compared = (count_pairs(monkeypatch, step) for step in ("_plausible", "_confirmed"))
     passage = prose(4, 100)
     sharing = [f"{passage} {prose(seed, 40)}" for seed in range(1000, 2000)]
     near_copies = [f"{passage} {prose(seed, 3)}" for seed in range(2000, 3000)]
     found = by_id(near_duplicates(documents(spark, *sharing, *near_copies, *[prose(5, 50)] * 1000)), "component_id")
     assert found == {number: min(number, number // 1000 * 1000 or number) for number in range(3000)}
-    assert sum(n_compared) < 25 * 2000
+    assert sum(n_compared + n_hashed) < 25 * 2000
 
 
 def test_null_and_repeated_ids(spark):

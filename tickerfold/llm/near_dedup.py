@@ -35,6 +35,7 @@ from tickerfold.operators.keys import aggregate, first_per_key, match, top_per_k
 from tickerfold.session import materialize
 
 _SHINGLES_PER_BLOCK = 2048
+_PARITY_BITS = 1024
 # Spark limits groups before their shuffle only up to 1,000 rows.
 _FIRST_PIVOTS, _MOST_PIVOTS = 8, 1000
 
@@ -79,9 +80,11 @@ class Banding:
         return list(zip(*(signature(words_of(text)) for text in _utf8(texts))))
 
     def hash_shingles(self, texts: pa.StringArray) -> list[list[np.ndarray]]:
-        """The hashes of all shingles of each text."""
-        hashes = (word_hashes(words_of(text)) for text in _utf8(texts))
-        return [[shingle_hashes(words, self.shingle_words).view(np.int64) for words in hashes]]
+        """Of each text: the hashes of its shingles, and a bit per class of hashes that has an odd number of them."""
+        words = (word_hashes(words_of(text)) for text in _utf8(texts))
+        hashes = [shingle_hashes(own, self.shingle_words).view(np.int64) for own in words]
+        counts = (np.bincount((own >> 32) % _PARITY_BITS, minlength=_PARITY_BITS) for own in hashes)
+        return [hashes, [np.packbits(own & 1).view(np.int64) for own in counts]]
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``src`` and ``dst`` of the pairs whose texts are linked. Words are compared, not their hashes."""
@@ -172,9 +175,15 @@ def _open_stars(unsettled: DataFrame) -> DataFrame:
     return union_all([compared.where("is_led"), match(keys, buckets, ["key"], "inner")]).select("src", "dst")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
+def _with_ends(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
+    """``pairs`` with the size and the column ``name`` of both their texts."""
     for end in ("src", "dst"):
-        pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"n_shingles AS {end}_size", f"text AS {end}_text"), end)
+        pairs = pairs.join(texts.selectExpr(f"node {end}", f"n_shingles {end}_size", f"{name} {end}_{name}"), end)
+    return pairs
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
+    pairs = _with_ends(pairs, texts, "text")
     alike_in_size = f"100 * least(src_size, dst_size) >= {banding.percent} * greatest(src_size, dst_size)"
     return pairs.where(alike_in_size).mapInArrow(banding.confirm, "src bigint, dst bigint")
 
@@ -194,7 +203,7 @@ def _settle(contested: DataFrame, candidates: DataFrame, roots: DataFrame, bandi
     could match, and retires them. A group is finished as soon as it has no outsider left.
     """
     texts = candidates.join(materialize(contested), "node")
-    texts = materialize(with_text_columns(texts, banding.hash_shingles, "shingles array<bigint>"))
+    texts = materialize(with_text_columns(texts, banding.hash_shingles, "shingles array<bigint>, parity array<bigint>"))
     groups, n_pivots = _rare_shingles(texts, banding.percent), _FIRST_PIVOTS
     while True:
         members = materialize(_still_open(with_root(groups, roots)))
@@ -206,12 +215,26 @@ def _settle(contested: DataFrame, candidates: DataFrame, roots: DataFrame, bandi
             "root <> other.root AND size <= other.room AND other.size <= room"
         )
         pairs = materialize(pairs.selectExpr("greatest(node, pivot) AS src", "least(node, pivot) AS dst").distinct())
-        roots = merged_roots(_confirmed(pairs, texts, banding), roots)
+        roots = merged_roots(_confirmed(_plausible(pairs, texts, banding.percent), texts, banding), roots)
         retired = pivots.selectExpr("shingle", "pivot AS node")
         groups = members.join(retired, ["shingle", "node"], "left_anti").drop("root", "is_outsider")
         n_pivots = min(n_pivots * n_pivots, _MOST_PIVOTS)
 
 
+def _plausible(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that are linked as far as hashes tell, so that no others have their texts sent to Python.
+
+    Each bit in which two parities differ proves a shingle that only one text has. That rules most pairs out on narrow
+    rows, and the rest compare all their hashes.
+    """
+    n_bits = "aggregate(zip_with(src_parity, dst_parity, (a, b) -> bit_count(a ^ b)), 0, (total, n) -> total + n)"
+    n_unshared = "src_size + dst_size - 2 * size(array_intersect(src_shingles, dst_shingles))"
+    for name, n_differences in (("parity", n_bits), ("shingles", n_unshared)):
+        is_close = f"{100 + percent} * ({n_differences}) <= {100 - percent} * (src_size + dst_size)"
+        pairs = _with_ends(pairs, texts, name).where(is_close).select("src", "dst")
+    return pairs
+
+
 def _rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
     """Groups by ``shingle`` such that any two linked texts of different components meet in one (a prefix filter).
 
