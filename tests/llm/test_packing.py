@@ -4,21 +4,26 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import piece_tokenizer
+from tests.llm.support import ODD_TEXTS, byte_tokenizer, documents, prose
 from tests.support.frames import LIKE_A_CLUSTER, frame, tuples
 from tickerfold import session
 from tickerfold.llm import queries
+from tickerfold.llm.batches import pack_documents
 from tickerfold.llm.packing import best_boundaries, fill_batches, plan_batches
+from tickerfold.llm.vocabulary import vocabulary_file
+
+END = 50_256
 
 
 def assert_sound(plan, lengths, budget):
     """Every token has one place, and only the last batch of a bucket has free slots."""
     covered, batches = Counter(), defaultdict(list)
-    for row in sorted(plan.toArrow().to_pylist(), key=lambda row: row["token_start"]):
+    for row in sorted(plan, key=lambda row: row["token_start"]):
         assert row["token_start"] == covered[row["doc_id"]]
         covered[row["doc_id"]] += row["n_tokens"]
         if row["n_tokens"]:
@@ -33,6 +38,27 @@ def assert_sound(plan, lengths, budget):
         assert is_last or len(rows) == budget // width
 
 
+def unpacked(batches):
+    """A row per sequence, with its ``ids`` as the batch's matrix holds them before the padding."""
+    for batch in batches.toArrow().to_pylist():
+        matrix = np.frombuffer(batch["input_ids"], f"<u{batch['id_bytes']}").reshape(-1, batch["padded_length"])
+        listed = zip(*(batch[name] for name in ("doc_ids", "contents", "token_starts", "lengths")), matrix, strict=True)
+        for slot, (*origin, n_tokens, ids) in enumerate(listed):
+            assert (ids[n_tokens:] == END).all()
+            placed = {"slot": slot, "n_tokens": n_tokens, "ids": ids[:n_tokens].tolist()}
+            yield batch | dict(zip(("doc_id", "content", "token_start"), origin)) | placed
+
+
+def assert_holds_texts(batches, texts):
+    """The batches are sound, and their rows join up to the ids of each text."""
+    expected = {number: [*byte_tokenizer().encode_ordinary(text), END] for number, text in texts.items()}
+    rows, rebuilt = list(unpacked(batches)), defaultdict(list)
+    assert_sound(rows, {number: len(ids) for number, ids in expected.items()}, 65_536)
+    for row in sorted(rows, key=lambda row: row["token_start"]):
+        rebuilt[row["doc_id"]] += row["ids"]
+    assert rebuilt == expected
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 5))
 def test_boundaries_need_the_least_padding(histogram, n_buckets):
@@ -54,7 +80,7 @@ def test_a_hot_length_spreads_over_tasks_without_changing_the_plan(spark):
     lengths = dict(enumerate([0, 64, 65, 128, 5000] + [17] * 300 + [chance.randrange(200) for _ in range(300)]))
     docs = frame(spark, "doc_id bigint, n_tokens bigint", *lengths.items())
     plain = plan_batches(docs, 64, 4, 300)
-    assert_sound(plain, lengths, 300)
+    assert_sound(plain.toArrow().to_pylist(), lengths, 300)
     with session.settings(spark, LIKE_A_CLUSTER):
         assert sorted(tuples(plan_batches(docs.repartition(7), 64, 4, 300))) == sorted(tuples(plain))
 
@@ -78,7 +104,27 @@ def test_a_sequence_must_fit_the_budget(spark):
         plan_batches(frame(spark, "doc_id bigint, n_tokens bigint"), max_length=10, token_budget=9)
 
 
-def test_plan_of_the_corpus(spark, corpus_dir, corpus_texts):
-    plan = queries.batch_plan(spark, corpus_dir)
-    assert_sound(plan, {n: len(piece_tokenizer().encode(text)) for n, text in corpus_texts.items()}, 65_536)
-    assert tuples(plan, "sum(n_tokens) / sum(padded_length)")[0][0] > 0.9
+def test_odd_texts_and_null_or_repeated_ids_are_packed_whole_on_any_plan(spark, monkeypatch):
+    rows = [*enumerate(ODD_TEXTS), (None, prose(1, 90)), (None, prose(2, 9)), (4, prose(3, 500)), (4, prose(3, 500))]
+    docs = documents(spark, *({"doc_id": number, "text": text} for number, text in rows))
+    batches = pack_documents(docs, vocabulary_file(queries.BYTE_RANKS), 64, 4, 300)
+    encoded = [(number, [*byte_tokenizer().encode_ordinary(text or ""), END]) for number, text in rows]
+    expected = [(number, at, ids[at : at + 64]) for number, ids in encoded for at in range(0, len(ids), 64)]
+    found = list(unpacked(batches))
+    sequences = [(row["doc_id"], row["token_start"], row["ids"]) for row in found]
+    assert sorted(sequences, key=str) == sorted(expected, key=str)
+    assert len({(row["doc_id"], row["content"]) for row in found}) == len(rows) - 1
+
+    monkeypatch.setattr("tickerfold.llm.documents.BROADCAST_ROWS", 0)
+    with session.settings(spark, LIKE_A_CLUSTER):
+        again = pack_documents(docs.repartition(3), vocabulary_file(queries.BYTE_RANKS), 64, 4, 300)
+        assert sorted(tuples(again)) == sorted(tuples(batches))
+
+
+def test_batches_of_the_corpus(spark, corpus_dir, corpus_texts):
+    batches = pack_documents(queries.read_documents(spark, corpus_dir), vocabulary_file(queries.BYTE_RANKS))
+    assert_holds_texts(batches, corpus_texts)
+    listed = queries.training_batches(spark, corpus_dir)
+    assert dict(tuples(listed, "batch_id", "ids_sha256")) == dict(tuples(batches, "batch_id", "sha2(input_ids, 256)"))
+    filled = "sum(aggregate(lengths, 0, (total, n) -> total + n)) / sum(size(lengths) * padded_length)"
+    assert tuples(listed, filled)[0][0] > 0.9

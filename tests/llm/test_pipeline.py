@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import brute_force_components, by_id, documents, piece_tokenizer, prose, shingles
+from tests.llm.support import brute_force_components, by_id, documents, prose, shingles
 from tests.llm.test_odd_tables import CLASHING, odd_documents
-from tests.llm.test_packing import assert_sound
+from tests.llm.test_packing import assert_holds_texts
 from tests.llm.test_pii import plain_spans
 from tests.support.compare import read_table
 from tests.support.frames import frame, tuples
@@ -87,8 +87,7 @@ def test_personal_data_goes_and_nothing_else(texts):
 
 
 def test_the_cleaned_texts_are_packed(results, texts):
-    lengths = {number: len(piece_tokenizer().encode(text)) for number, text in texts["pii"].items()}
-    assert_sound(results["packing"], lengths, 65_536)
+    assert_holds_texts(results["packing"], texts["pii"])
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
@@ -97,7 +96,8 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, unlabelled_dir, n
     docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
     result = stage(spark, docs, unlabelled_dir)
     rows = result.toArrow().to_pylist()
-    assert {row["doc_id"] for row in rows} == {number for (number,) in tuples(docs, "doc_id")}
+    ids = {number for row in rows for number in (row["doc_ids"] if name == "packing" else [row["doc_id"]])}
+    assert ids == {number for (number,) in tuples(docs, "doc_id")}
     if name != "packing":
         assert result.dtypes == docs.dtypes
         assert {row[column] for row in rows for column in CLASHING} == {"mine"}

@@ -26,9 +26,14 @@ from tickerfold.session import materialize
 
 
 def plan_batches(
-    docs: DataFrame, max_length: int = 4096, n_buckets: int = 16, token_budget: int = 65_536, seed: int = 0
+    docs: DataFrame,
+    max_length: int = 4096,
+    n_buckets: int = 16,
+    token_budget: int = 65_536,
+    seed: int = 0,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """A row per sequence of ``docs``, which have ``doc_id`` and ``n_tokens``.
+    """A row per sequence of ``docs``, which have ``doc_id``, ``n_tokens`` and the ``carried`` columns.
 
     The sequence is the ``n_tokens`` of ``doc_id`` from ``token_start`` on. It is padded to the ``padded_length`` of its
     ``bucket`` and has a ``slot`` in ``batch_id``; all of these count from 0. A batch holds ``token_budget`` tokens at
@@ -36,10 +41,10 @@ def plan_batches(
     """
     if not (1 <= max_length <= token_budget and n_buckets >= 1):
         raise ValueError("There must be a bucket, and max_length must be from 1 to token_budget.")
-    lengths = materialize(docs.selectExpr("doc_id", "greatest(n_tokens, 0L) AS length"))
+    lengths = materialize(docs.selectExpr("doc_id", *carried, "greatest(n_tokens, 0L) AS length"))
     sequences = lengths.selectExpr(
         "*", f"explode(sequence(0L, greatest(length - 1, 0), {max_length}L)) AS token_start"
-    ).selectExpr("doc_id", "token_start", f"int(least(length - token_start, {max_length})) AS n_tokens")
+    ).selectExpr("doc_id", "token_start", f"int(least(length - token_start, {max_length})) AS n_tokens", *carried)
 
     histogram = dict(aggregate(sequences.where("n_tokens > 0"), ["n_tokens"], "count(*)").collect())
     boundaries = best_boundaries(histogram, n_buckets) or [max_length]

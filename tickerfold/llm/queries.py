@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerfold.llm import byte_bpe
+from tickerfold.llm.batches import pack_documents
 from tickerfold.llm.clustering import cluster_vectors
 from tickerfold.llm.exact_dedup import exact_duplicates
 from tickerfold.llm.identifiers import KINDS
 from tickerfold.llm.language_id import LanguageModel
 from tickerfold.llm.line_dedup import remove_boilerplate
 from tickerfold.llm.near_dedup import Banding, near_duplicates
-from tickerfold.llm.packing import plan_batches
 from tickerfold.llm.pii import find_personal_data
 from tickerfold.llm.quality_classifier import QualityModel
 from tickerfold.llm.quality_rules import apply_rules
@@ -72,9 +72,10 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length bucket, training batch and slot of every sequence of every document."""
-    return plan_batches(count_tokens(read_documents(spark, data_dir), vocabulary_file(PIECE_MODEL)), CONTEXT_TOKENS)
+def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training batches of all documents: what each holds, and the digest of its padded token ids."""
+    batches = pack_documents(read_documents(spark, data_dir), vocabulary_file(BYTE_RANKS), CONTEXT_TOKENS)
+    return batches.selectExpr("* EXCEPT (input_ids)", "sha2(input_ids, 256) AS ids_sha256")
 
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
