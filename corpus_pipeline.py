@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``documents.p
 the last return the columns that they were given, whatever their names, and keep ``n_chars`` true unless it is null.
 
 Long texts are read whole, and an empty table passes through every stage. Null and empty texts are scored like very
-short ones, stay as they are in the next three stages, and end as a row without a batch. Repeated rows stay until the
+short ones, stay as they are in the next three stages, and end as a lone closing token. Repeated rows stay until the
 near dedup keeps one. Ties and nulls in other columns are settled as each operator of `tickerfold.llm` states.
 """
 
@@ -16,14 +16,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerfold.llm.batches import pack_documents
 from tickerfold.llm.documents import survivors
 from tickerfold.llm.leftovers import remove_boilerplate_and_leftovers
 from tickerfold.llm.near_dedup import near_duplicates
-from tickerfold.llm.packing import plan_batches
 from tickerfold.llm.pii import find_personal_data, redact
 from tickerfold.llm.quality_classifier import QualityModel
-from tickerfold.llm.queries import CONTEXT_TOKENS, PIECE_MODEL, SHORT_LINE_SITES, read_documents, training_labels
-from tickerfold.llm.token_counts import count_tokens
+from tickerfold.llm.queries import BYTE_RANKS, CONTEXT_TOKENS, SHORT_LINE_SITES, read_documents, training_labels
 from tickerfold.llm.vocabulary import vocabulary_file
 from tickerfold.session import materialize
 
@@ -50,8 +49,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of every document its length bucket, training batch and slot."""
-    return plan_batches(count_tokens(docs, vocabulary_file(PIECE_MODEL)), CONTEXT_TOKENS)
+    """Encode every document, and fill training batches of like lengths with the padded token ids."""
+    return pack_documents(docs, vocabulary_file(BYTE_RANKS), CONTEXT_TOKENS)
 
 
 STAGES = [
