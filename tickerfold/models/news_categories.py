@@ -39,11 +39,15 @@ def predict(news: DataFrame, cutoff: date, smoothing: float = 0.01) -> DataFrame
         return others.selectExpr(*shown, "string(NULL) AS predicted_category")
 
     uses = aggregate(examples.selectExpr("category", "explode(words) AS word"), ["word", "category"], "count(*) AS n")
-    weights = materialize(uses.selectExpr("word", "category", f"log1p(n / {smoothing!r}D) AS weight"))
-    vocabulary_size = weights.select("word").distinct().count()
+    by_category = f"collect_list(struct(category, log1p(n / {smoothing!r}D) AS weight)) AS weights"
+    weights = materialize(aggregate(uses, ["word"], by_category))
+    vocabulary_size = weights.count()
 
     said = others.selectExpr("release", "size(words) AS length", "explode(words) AS word")
-    evidence = aggregate(said.join(weights, "word"), ["release", "length", "category"], "sum(weight) AS weight")
+    # One row per release and word is joined and shuffled. Its categories unfold only where they are added up.
+    weighed = aggregate(said, said.columns, "count(*) AS n").join(weights, "word").repartition("release")
+    unfolded = weighed.selectExpr("release", "length", "n", "inline(weights)")
+    evidence = aggregate(unfolded, ["release", "length", "category"], "sum(n * weight) AS weight")
     score = f"ln(n_releases) + weight - length * ln(n_words + {smoothing * vocabulary_size!r}D)"
     best = first_per_key(evidence.join(categories, "category"), ["release"], [f"{score} DESC", "category"])
     return others.join(best.selectExpr("release", "category AS best"), "release", "left").selectExpr(
