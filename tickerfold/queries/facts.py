@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerfold.datasets import CASH_FLOW, INCOME, NUMERIC_DATASETS, RATIOS, TEXT_DATASETS
+from tickerfold.datasets import CASH_FLOW, ENTERPRISE_VALUES, INCOME, NUMERIC_DATASETS, RATIOS, TEXT_DATASETS
 from tickerfold.functions import bags
 from tickerfold.jobs import exporting, loading
 from tickerfold.plans import catalog, facts, history, search
 from tickerfold.plans.valuation import Valuations
 from tickerfold.queries.defaults import RUN_DATE, SEARCHES, SECOND_LOAD
 from tickerfold.queries.valuation import landed_valuations
+from tickerfold.session import concurrently
 from tickerfold.sources.landing import Landing
 from tickerfold.sources.store import Store
-from tickerfold.tables import FACT_KEY
+from tickerfold.tables import FACT_KEY, FINANCIAL_METRICS
 
 # The margins as consumers of the exported bags spell them.
 _MARGIN_KEYS = (
@@ -70,6 +72,21 @@ def append_new_facts(spark: SparkSession, data_dir: str, second_load: date = SEC
     )
 
 
+def fold_new_loads(spark: SparkSession, data_dir: str, second_load: date = SECOND_LOAD) -> DataFrame:
+    """Load income statements and valuations twice, folding just the new files after each, and list each run's facts."""
+    landing, store = Landing(spark, data_dir), Store.scratch(spark)
+
+    def run(run_no: int, condition: str) -> DataFrame:
+        batches = {dataset.table: landing.rows(dataset).where(condition) for dataset in (INCOME, ENTERPRISE_VALUES)}
+        concurrently(spark, (partial(loading.load_rows, store, *batch) for batch in batches.items()))
+        found = (f"{bags.entry('metric_values', name)} AS {name}" for name in ("numberofshares", "totaldebt_ev_ratio"))
+        gained = loading.fold_tables(store, RUN_DATE)[FINANCIAL_METRICS]
+        return gained.selectExpr(*FACT_KEY, f"{run_no} AS run_no", "ingest_seq", *found)
+
+    early = history.fetched_before(second_load)
+    return run(1, early).unionByName(run(2, f"NOT {early}"))
+
+
 def upsert_metrics(spark: SparkSession, data_dir: str, second_load: date = SECOND_LOAD) -> DataFrame:
     """Store the early income and ratio facts, apply all later rows as corrections, and list the corrected bags."""
     by_type, store = Landing(spark, data_dir).by_metric_type(INCOME, RATIOS), Store.scratch(spark)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerfold.functions import bags
 from tickerfold.jobs import fetching
 from tickerfold.operators import records
 from tickerfold.plans import requests, responses
+from tickerfold.plans.history import fetched_before
 from tickerfold.plans.symbols import universe
+from tickerfold.queries.defaults import SECOND_RUN
 from tickerfold.sources.landing import Landing
 from tickerfold.sources.service import RecordedService, Service
 from tickerfold.sources.store import Store
@@ -45,6 +49,18 @@ def raw_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_changes(spark: SparkSession, data_dir: str, second_run: date = SECOND_RUN) -> DataFrame:
+    """Archive the fetch log in two runs, and list which entries the second inserted, replaced or kept."""
+    log, store = Landing(spark, data_dir).responses(), Store.scratch(spark)
+    first = fetching.archive(store, log.where(fetched_before(second_run)))
+    fetching.archive(store, log.where(f"NOT {fetched_before(second_run)}"))
+    earlier = first.selectExpr("archive_name", "response_id AS earlier_response_id")
+    action = """CASE WHEN earlier_response_id IS NULL THEN 'inserted'
+        WHEN earlier_response_id < response_id THEN 'replaced' ELSE 'kept' END AS action"""
+    entries = store.read(fetching.RAW_ARCHIVE).join(earlier, "archive_name", "left")
+    return entries.selectExpr("archive_name", "data_source", "symbol", "response_id", "earlier_response_id", action)
+
+
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the raw responses, identified from its request where the payload does not say."""
     return records.identify(records.records(Landing(spark, data_dir).responses()))

@@ -107,7 +107,7 @@ class Table:
     @property
     def quarantine(self) -> Table:
         """The table that holds a typed table's rejected rows, each once. Rows need the columns of `ADMISSION`."""
-        marked, undated = self.with_columns(reject_id="string"), f"IF(symbol IS NULL, NULL, {self.day})"
+        marked, undated = self.with_columns(reject_id="string"), f"IF(reject_id IS NULL, {self.day}, NULL)"
         return replace(marked, key=(*self.key, "reject_id"), day=undated, state=QUARANTINED)
 
     @property
