@@ -1,6 +1,7 @@
 """Boundaries are optimal, and batches hold every token exactly once within their budget."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, byte_tokenizer, documents, prose
-from tests.support.frames import LIKE_A_CLUSTER, frame, tuples
+from tests.support.frames import LIKE_A_CLUSTER, frame, physical_plan, tuples
 from tickerfold import session
 from tickerfold.llm import queries
 from tickerfold.llm.batches import pack_documents
@@ -105,6 +106,7 @@ def test_a_sequence_must_fit_the_budget(spark):
 
 
 def test_odd_texts_and_null_or_repeated_ids_are_packed_whole_on_any_plan(spark, monkeypatch):
+    monkeypatch.setattr("tickerfold.llm.batches.BATCHES_PER_CELL", 2)
     rows = [*enumerate(ODD_TEXTS), (None, prose(1, 90)), (None, prose(2, 9)), (4, prose(3, 500)), (4, prose(3, 500))]
     docs = documents(spark, *({"doc_id": number, "text": text} for number, text in rows))
     batches = pack_documents(docs, vocabulary_file(queries.BYTE_RANKS), 64, 4, 300)
@@ -114,11 +116,13 @@ def test_odd_texts_and_null_or_repeated_ids_are_packed_whole_on_any_plan(spark,
     sequences = [(row["doc_id"], row["token_start"], row["ids"]) for row in found]
     assert sorted(sequences, key=str) == sorted(expected, key=str)
     assert len({(row["doc_id"], row["content"]) for row in found}) == len(rows) - 1
+    each_alone = [row | {"doc_id": number, "token_start": 0} for number, row in enumerate(found)]
+    assert_sound(each_alone, {row["doc_id"]: row["n_tokens"] for row in each_alone}, 300)
 
-    monkeypatch.setattr("tickerfold.llm.documents.BROADCAST_ROWS", 0)
     with session.settings(spark, LIKE_A_CLUSTER):
         again = pack_documents(docs.repartition(3), vocabulary_file(queries.BYTE_RANKS), 64, 4, 300)
         assert sorted(tuples(again)) == sorted(tuples(batches))
+    assert all(re.search(r"ReusedExchange \[[^]]*ids#", physical_plan(each)) for each in (batches, again))
 
 
 def test_batches_of_the_corpus(spark, corpus_dir, corpus_texts):

@@ -1,7 +1,8 @@
 """From texts to the padded token ids of training batches, with one tokenizer for both their plan and their content.
 
-Texts are encoded once and stored as packed ids. `packing` plans from their lengths alone, and the ids then move to
-their batches, each of which is within the token budget however long a document is.
+Texts are encoded once and stored as packed ids, and `packing` picks the buckets from their lengths alone. Each bucket
+is hashed into cells of some dozen batches. Counting the cells tells where each begins, so the ids are shuffled once, to
+their cell, and numbered and put together there. Only the batches on the border of two cells move again.
 
 Every document ends in the first id that the vocabulary leaves free, which is also the padding. So a null or empty text
 is a sequence of that one token, and every row is packed, also if it repeats another or has no id. Long texts are cut
@@ -22,13 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerfold.llm.byte_bpe import SPLIT_PATTERN, Codec
-from tickerfold.llm.documents import with_findings
-from tickerfold.llm.packing import plan_batches
+from tickerfold.llm.packing import Buckets, cut_sequences
 from tickerfold.llm.tasks import cut_bytes, with_text_columns
 from tickerfold.llm.vocabulary import read_ranks
-from tickerfold.operators.keys import aggregate
+from tickerfold.operators.keys import aggregate, window
 from tickerfold.session import materialize
 
+BATCHES_PER_CELL = 64
+
 _SHORT_STRETCH_BYTES = 200
 
 
@@ -52,26 +54,18 @@ def pack_documents(
         closed = np.insert(ids.values.to_numpy().astype(f"<u{width}"), offsets[1:], end)
         return [cut_bytes(closed.view(np.uint8), width * (offsets + np.arange(len(offsets))))]
 
-    encoded = with_text_columns(docs.select("doc_id", "text"), encode, "ids binary").selectExpr(
-        "doc_id",
-        "ids",
-        f"length(ids) div {width} AS n_tokens",
-        "xxhash64(ids) AS content",
-        "monotonically_increasing_id() AS serial",
-    )
-    encoded = materialize(encoded, compression="zstd")
-    plan = plan_batches(encoded, max_length, n_buckets, token_budget, carried=("content", "serial"))
-    place = "struct(batch_id, bucket, padded_length, slot, token_start, n_tokens)"
-    places = aggregate(plan, ["serial AS row_key"], f"collect_list({place}) AS places")
-    placed = with_findings(encoded, F.col("serial"), places, lambda found: {"places": found["places"]})
-
-    own_ids = f"substr(ids, int(token_start) * {width} + 1, n_tokens * {width})"
-    padded = f"rpad({own_ids}, padded_length * {width}, X'{end.to_bytes(width, 'little').hex()}')"
+    encoded = with_text_columns(docs.select("doc_id", "text"), encode, "ids binary")
+    measured = encoded.selectExpr("doc_id", "ids", f"length(ids) div {width} AS length", "xxhash64(ids) AS content")
+    sequences = cut_sequences(materialize(measured, compression="zstd"), max_length)
+    buckets = Buckets.fit(sequences, max_length, n_buckets, token_budget)
+    own_ids = F.expr(f"substr(ids, int(token_start) * {width} + 1, n_tokens * {width})")
+    dealt = _dealt(buckets.assign(sequences.withColumn("ids", own_ids)), buckets)
+
+    padded = f"rpad(ids, padded_length * {width}, X'{end.to_bytes(width, 'little').hex()}')"
+    rows = f"sort_array(collect_list(struct(slot, doc_id, content, token_start, n_tokens, string({padded}) ids))) rows"
     batch = ["batch_id", "bucket", "padded_length"]
-    rows = placed.selectExpr("doc_id", "content", "ids", "inline_outer(places)").selectExpr(
-        *batch, f"struct(slot, doc_id, content, token_start, n_tokens, string({padded}) AS ids) AS row"
-    )
-    return aggregate(rows.repartition("batch_id"), batch, "sort_array(collect_list(row)) AS rows").selectExpr(
+    inner = aggregate(dealt.where("is_inner"), [*batch, "cell"], rows).drop("cell")
+    return inner.union(aggregate(dealt.where("NOT is_inner"), batch, rows)).selectExpr(
         *batch,
         "rows.doc_id AS doc_ids",
         "rows.content AS contents",
@@ -82,6 +76,18 @@ def pack_documents(
     )
 
 
+def _dealt(sequences: DataFrame, buckets: Buckets) -> DataFrame:
+    """``sequences`` by ``cell``, each with its batch and slot, and whether that batch ``is_inner`` to the cell."""
+    cell, draw = ["bucket", "cell"], "xxhash64(doc_id, content, token_start)"
+    placed = sequences.selectExpr("*", f"pmod({draw}, 1 + {buckets.n_batches} div {BATCHES_PER_CELL}) AS cell")
+    sizes = aggregate(placed, cell, "count(*) AS n_inside")
+    starts = materialize(sizes.selectExpr("*", f"sum(n_inside) {window(['bucket'], ['cell'])} - n_inside AS n_before"))
+    position = f"n_before + row_number() {window(cell, [draw, 'doc_id', 'content', 'token_start'])} AS position"
+    is_inner = f"position - slot > n_before AND position - slot + {buckets.slots} - 1 <= n_before + n_inside"
+    numbered = placed.join(starts, cell).selectExpr("*", position).selectExpr("*", *buckets.placement())
+    return numbered.selectExpr("*", f"{is_inner} AS is_inner")
+
+
 class _QuickCodec(Codec):
     """The same ids, with short stretches left to tiktoken. It is much faster on those, and quadratic on long ones."""
 

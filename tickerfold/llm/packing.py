@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,44 +26,72 @@ from tickerfold.operators.ordering import with_position
 from tickerfold.session import materialize
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Per bucket: the length that its sequences are padded to, the slots of its batches, and its first batch."""
+
+    boundaries: Sequence[int]
+    n_slots: Sequence[int]
+    first_batches: Sequence[int]
+
+    @classmethod
+    def fit(cls, sequences: DataFrame, max_length: int, n_buckets: int, token_budget: int) -> Buckets:
+        """The best buckets for `cut_sequences`. Only the histogram, of ``max_length`` rows, leaves the executors."""
+        if not (1 <= max_length <= token_budget and n_buckets >= 1):
+            raise ValueError("There must be a bucket, and max_length must be from 1 to token_budget.")
+        histogram = dict(aggregate(sequences.where("n_tokens > 0"), ["n_tokens"], "count(*)").collect())
+        boundaries = best_boundaries(histogram, n_buckets) or [max_length]
+        sizes = [0] * len(boundaries)
+        for length, n_sequences in histogram.items():
+            sizes[bisect_left(boundaries, length)] += n_sequences
+        n_slots = [token_budget // boundary for boundary in boundaries]
+        n_batches = (-(-size // slots) for size, slots in zip(sizes, n_slots))
+        return cls(boundaries, n_slots, list(accumulate(n_batches, initial=0)))
+
+    def assign(self, sequences: DataFrame) -> DataFrame:
+        """``sequences`` with their ``bucket``."""
+        n_exceeded = " + ".join(f"int(n_tokens > {boundary})" for boundary in self.boundaries)
+        return sequences.selectExpr("*", f"IF(n_tokens > 0, {n_exceeded}, NULL) AS bucket")
+
+    def placement(self) -> list[str]:
+        """The columns that follow from a sequence's ``position`` in its ``bucket``, which counts from 1."""
+        return [
+            f"int({_by_bucket(self.boundaries)}) AS padded_length",
+            f"{_by_bucket(self.first_batches)} + (position - 1) div {self.slots} AS batch_id",
+            f"int((position - 1) % {self.slots}) AS slot",
+        ]
+
+    @property
+    def slots(self) -> str:
+        """The expression for the number of slots in a batch of a row's ``bucket``."""
+        return _by_bucket(self.n_slots)
+
+    @property
+    def n_batches(self) -> str:
+        """The expression for the number of batches in a row's ``bucket``."""
+        return _by_bucket([after - first for first, after in pairwise(self.first_batches)])
+
+
 def plan_batches(
-    docs: DataFrame,
-    max_length: int = 4096,
-    n_buckets: int = 16,
-    token_budget: int = 65_536,
-    seed: int = 0,
-    carried: Sequence[str] = (),
+    docs: DataFrame, max_length: int = 4096, n_buckets: int = 16, token_budget: int = 65_536, seed: int = 0
 ) -> DataFrame:
-    """A row per sequence of ``docs``, which have ``doc_id``, ``n_tokens`` and the ``carried`` columns.
+    """A row per sequence of ``docs``, which have ``doc_id`` and ``n_tokens``.
 
     The sequence is the ``n_tokens`` of ``doc_id`` from ``token_start`` on. It is padded to the ``padded_length`` of its
     ``bucket`` and has a ``slot`` in ``batch_id``; all of these count from 0. A batch holds ``token_budget`` tokens at
-    most, padding included. Only the histogram, of ``max_length`` rows at most, leaves the executors.
+    most, padding included.
     """
-    if not (1 <= max_length <= token_budget and n_buckets >= 1):
-        raise ValueError("There must be a bucket, and max_length must be from 1 to token_budget.")
-    lengths = materialize(docs.selectExpr("doc_id", *carried, "greatest(n_tokens, 0L) AS length"))
-    sequences = lengths.selectExpr(
-        "*", f"explode(sequence(0L, greatest(length - 1, 0), {max_length}L)) AS token_start"
-    ).selectExpr("doc_id", "token_start", f"int(least(length - token_start, {max_length})) AS n_tokens", *carried)
-
-    histogram = dict(aggregate(sequences.where("n_tokens > 0"), ["n_tokens"], "count(*)").collect())
-    boundaries = best_boundaries(histogram, n_buckets) or [max_length]
-    bucket_sizes = [0] * len(boundaries)
-    for length, n_sequences in histogram.items():
-        bucket_sizes[bisect_left(boundaries, length)] += n_sequences
-    n_slots = [token_budget // boundary for boundary in boundaries]
-    first_batches = list(accumulate((-(-size // slots) for size, slots in zip(bucket_sizes, n_slots)), initial=0))
-
-    n_exceeded = " + ".join(f"int(n_tokens > {boundary})" for boundary in boundaries)
-    bucketed = sequences.selectExpr("*", f"IF(n_tokens > 0, {n_exceeded}, NULL) AS bucket")
+    sequences = cut_sequences(materialize(docs.selectExpr("doc_id", "greatest(n_tokens, 0L) AS length")), max_length)
+    buckets = Buckets.fit(sequences, max_length, n_buckets, token_budget)
     order = [F.xxhash64(F.lit(seed), "doc_id", "token_start"), *sequences.columns]
-    return with_position(bucketed, ["bucket"], order).selectExpr(
-        *bucketed.columns,
-        f"int({_by_bucket(boundaries)}) AS padded_length",
-        f"{_by_bucket(first_batches)} + (position - 1) div {_by_bucket(n_slots)} AS batch_id",
-        f"int((position - 1) % {_by_bucket(n_slots)}) AS slot",
-    )
+    dealt = with_position(buckets.assign(sequences), ["bucket"], order)
+    return dealt.selectExpr(*sequences.columns, "bucket", *buckets.placement())
+
+
+def cut_sequences(docs: DataFrame, max_length: int) -> DataFrame:
+    """Each row once per sequence that its ``length`` is cut into, with ``token_start`` and ``n_tokens`` instead."""
+    starts = docs.selectExpr("*", f"explode(sequence(0L, greatest(length - 1, 0), {max_length}L)) AS token_start")
+    return starts.selectExpr("* EXCEPT (length)", f"int(least(length - token_start, {max_length})) AS n_tokens")
 
 
 def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
