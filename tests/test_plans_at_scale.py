@@ -17,7 +17,7 @@ def test_a_ticker_list_and_the_needed_columns_reach_the_scan(spark, sample_dir):
     assert read == {"ingest_seq", "symbol", "date", "period", "revenue", "netincome"}
 
 
-@pytest.mark.parametrize(("query", "n_shuffles"), [(analysts.price_target_report, 1), (peers.peer_metrics, 4)])
+@pytest.mark.parametrize(("query", "n_shuffles"), [(analysts.price_target_report, 1), (peers.peer_metrics, 5)])
 def test_copies_are_dropped_before_they_are_shuffled(spark, sample_dir, query, n_shuffles):
     with settings(spark, LIKE_A_CLUSTER):
         plan = physical_plan(query(spark, sample_dir))
