@@ -132,7 +132,8 @@ def test_every_call_has_themes_however_rare_or_common_its_words(spark):
 def test_only_roles_and_names_that_speak_again_count_as_speakers(spark):
     prose = "Our three priorities for dividend and buyback are: growth\nOutlook: stable\nFree Cash Flow: up"
     dialogue = "Ann van der Example: Thanks.\nJ. O'Example: Yes: no.\n"
-    turns = [prose, f"Operator: Welcome.\n{dialogue * 2}Share Buyback Program: paused", "", None]
+    call = f"Operator: Welcome.\n{dialogue * 2}Share Buyback Program: paused"
+    turns = [prose, call, "Chief Financial Officer: ", None]
     spoken = "Welcome.\n" + "Thanks.\nYes: no.\n" * 2 + "Share Buyback Program: paused"
     assert evaluate(spark, without_speakers("x"), "string", turns) == [prose, spoken, "", None]
 
