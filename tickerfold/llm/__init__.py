@@ -1,7 +1,9 @@
 """Operators that turn a table of documents into training data for language models.
 
-A document table has an integer ``doc_id`` and a ``text``; some operators also read ``source`` or ``lang``. All
-operators follow the same rules for odd input, and each states what it adds to them:
+The operators on embeddings and web archives state their own input. For the others, a document table has an integer
+``doc_id`` and a ``text``, and some also read ``source`` or ``lang``.
+
+They follow the same rules for odd input, and each states what it adds to them:
 
 - Texts are read whole, whatever their length. A null text counts as empty.
 - Every input row gets a result, even if it repeats another or has no ``doc_id``. An empty table gives an empty result.
