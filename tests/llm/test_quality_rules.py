@@ -1,6 +1,7 @@
 """Base counts equal brute force, and template lines and depletion follow their limits to the unit."""
 
 import random
+import re
 from collections import Counter
 
 from tests.llm.support import ODD_TEXTS, WORD, by_id, documents, physical_plan, prose
@@ -71,3 +72,27 @@ def test_depletion_at_its_limits(spark):
     rows = ({"source": host, "text": f"{prose(host, shared)}\n{prose(own, own)}"} for host, shared, own in owns)
     found = by_id(apply_rules(documents(spark, *rows)), "depleted", "kept")
     assert found == {number: (gone, not gone) for number, gone in enumerate([True, False, True, False, True, False])}
+
+
+def test_verdicts_on_random_hosts_equal_plain_counting(spark):
+    def folded(line):
+        return tuple(WORD.findall(re.sub("[0-9]+", "0", line.lower())))
+
+    def page(n):
+        shared = [f"{prose(chance.randrange(12), 9)}  {n}" for _ in range(chance.randrange(7))]
+        return "\n".join([prose(f"own {n}", chance.randrange(40)), *map(chance.choice([str, str.upper]), shared)])
+
+    chance = random.Random(1)
+    pages = [(chance.choice(["large"] * 9 + [None] * 3 + [f"small{n // 60}"]), page(n)) for n in range(200)]
+    n_pages = Counter(host for host, _ in pages)
+    uses = Counter((host, line) for host, text in pages for line in set(map(folded, text.split("\n"))))
+    templates = {key for key, n in uses.items() if n > 10 or (n >= 3 and 2 * n > n_pages[key[0]])}
+    expected = {}
+    for number, (host, text) in enumerate(pages):
+        n_words, *_, n_repeated = brute_force(text)
+        n_lost = sum(len(line) for line in map(folded, text.split("\n")) if (host, line) in templates)
+        is_kept = n_words - n_lost >= 20 and 100 * n_repeated <= 30 * n_words and 100 * n_lost <= 70 * n_words
+        expected[number] = (n_lost, is_kept)
+    docs = documents(spark, *({"source": host, "text": text} for host, text in pages))
+    assert by_id(apply_rules(docs), "n_words_removed", "kept") == expected
+    assert len({(n_lost > 0, is_kept) for n_lost, is_kept in expected.values()}) == 4

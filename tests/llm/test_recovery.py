@@ -4,15 +4,18 @@ import pytest
 
 from tests.llm.support import documents, prose
 from tests.llm.test_odd_tables import OPERATORS
-from tests.support.frames import LIKE_A_CLUSTER, tuples
+from tests.support.compare import assert_same_table
+from tests.support.frames import LIKE_A_CLUSTER
 from tests.test_lost_executors import losing_the_executor
 from tickerfold.session import settings
 
 
-@pytest.mark.parametrize("name", ["near_dedup", "exact_dedup", "line_dedup", "packing"])
+@pytest.mark.parametrize("name", sorted(OPERATORS.keys() - {"byte_bpe", "token_counts"}))
 def test_results_survive(spark, name):
-    rows = ({"source": str(n % 7), "text": f"{prose(n % 40, 60)}\n{prose(n % 90, 3)}"} for n in range(500))
+    # The addresses are made up.
+    texts = (f"{prose(n % 40, 60)} user{n % 40}@mail.example\n{prose(n % 90, 3)}" for n in range(500))
+    rows = ({"source": str(n % 7), "lang": str(n % 2), "text": text} for n, text in enumerate(texts))
     docs = documents(spark, *rows).repartition(5)
     with settings(spark, LIKE_A_CLUSTER), losing_the_executor(spark):
-        disturbed = sorted(tuples(OPERATORS[name](docs)))
-    assert disturbed == sorted(tuples(OPERATORS[name](docs)))
+        disturbed = OPERATORS[name](docs).toArrow()
+    assert_same_table(disturbed, OPERATORS[name](docs).toArrow().to_pylist(), tolerance=1e-6)
