@@ -21,6 +21,9 @@ MAX_CONCURRENT_JOBS = 12
 _SCAN_BYTES_PER_TASK = 4 << 20
 _TEXT_BYTES_PER_TASK = 256 << 10
 
+# Options for writing rows that hold whole files. Readers take thousands of rows at once, but only from one row group.
+LONG_ROWS = {"parquet.block.size": 2 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 16}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

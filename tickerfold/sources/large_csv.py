@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame
 
 from tickerfold.functions import csv_text
 from tickerfold.operators.keys import aggregate, match, union_all, window
-from tickerfold.session import materialize
+from tickerfold.session import LONG_ROWS, materialize
 
-PIECE_BYTES = 256 << 10
+PIECE_BYTES = 64 << 10
 
-# Readers take thousands of rows at a time, but never more than a row group.
-_ROW_GROUP = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 _BYTE_ORDER_MARK_BYTES = 3
 
 
@@ -27,10 +25,10 @@ def pieces(lines: DataFrame) -> DataFrame:
     ``lines`` have ``file_name``, ``file_bytes``, the ``split`` that they were read in, their ``place`` in it, and the
     ``line`` without its line feed. An unreadable file is one row with its ``problem``, and a blank one gives none.
     """
-    chunks = materialize(_chunks(lines), **_ROW_GROUP)
+    chunks = materialize(_chunks(lines), **LONG_ROWS)
     states = materialize(_states(chunks))
     # An open quote makes the rest of its file one row, so such files go before any rows are put together.
-    runs = materialize(_runs(chunks.join(states.where("NOT is_left_open"), ["file_name", "chunk"])), **_ROW_GROUP)
+    runs = materialize(_runs(chunks.join(states.where("NOT is_left_open"), ["file_name", "chunk"])), **LONG_ROWS)
 
     shapes = aggregate(runs, ["file_name"], "max(header) AS header", "max(n_cells) AS n_cells")
     shapes = shapes.selectExpr("file_name", "header", f"n_cells > size({csv_text.cells('header')}) AS is_overlong")

@@ -220,7 +220,8 @@ class Store:
         stamped = shaped.selectExpr("*", f"string({literal(load_id)}) AS load_id", f"{generation} AS generation")
         if table.sort_by:
             stamped = stamped.sortWithinPartitions(*table.levels, "generation", *table.sort_by)
-        return stamped.write.format(table.file_format).partitionBy(*table.levels, "generation")
+        writer = stamped.write.format(table.file_format).options(**table.write_options)
+        return writer.partitionBy(*table.levels, "generation")
 
 
 def _generation(folder: str) -> int:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 Columns = dict[str, str]
 
@@ -74,6 +74,7 @@ class Table:
     day: str | None = None
     bucket_by: str | None = None
     state: str | None = None
+    write_options: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def folder(self) -> str:
