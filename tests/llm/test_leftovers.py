@@ -1,14 +1,18 @@
 """Copies go whole instead of being stripped to their differences, and pages that only share a passage stay."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.support import by_id, documents, prose
 from tests.support.frames import LIKE_A_CLUSTER, tuples
+from tickerfold.llm import leftovers
 from tickerfold.llm.leftovers import remove_boilerplate_and_leftovers
 from tickerfold.session import settings
 
 ARTICLE = [prose(f"paragraph {n}", 30) for n in range(10)]
+SIXTEEN_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def on_own_sites(spark, *texts):
@@ -37,3 +41,20 @@ def test_only_variants_and_depleted_documents_go(spark, monkeypatch, broadcast_r
         cleaned = tuples(remove_boilerplate_and_leftovers(docs.union(docs)), "doc_id", "text", "n_lines_removed")
     expected = [(0, edited(0), 0), (6, own[6], 4), (7, own[7], 4), (9, "short", 0), (10, "", 0), (11, None, 0)]
     assert sorted(cleaned, key=str) == sorted(expected * 2, key=str)
+
+
+def test_the_copies_of_one_article_are_compared_in_many_tasks(spark, monkeypatch):
+    per_task, with_both_texts = Counter(), leftovers._with_both_texts
+
+    def counted(docs, suspects):
+        pairs = with_both_texts(docs, suspects)
+        per_task.update(task for (task,) in pairs.selectExpr("spark_partition_id()").collect())
+        return pairs
+
+    monkeypatch.setattr(leftovers, "_with_both_texts", counted)
+    monkeypatch.setattr(leftovers, "SUSPECTS_PER_PART", 10)
+    docs = on_own_sites(spark, *(edited(n % len(ARTICLE)) for n in range(201)))
+    with settings(spark, {**LIKE_A_CLUSTER, **SIXTEEN_TASKS}):
+        assert by_id(remove_boilerplate_and_leftovers(docs), "text") == {0: edited(0)}
+    assert per_task.total() == 200
+    assert max(per_task.values()) < 200 / 3

@@ -3,7 +3,8 @@
 An article that was copied to several sites consists of widespread lines. Removing them from the later copies leaves
 bylines and edited sentences, which are worthless and which no deduplication of documents would recognise any more. So
 a document goes whole if it is a variant of the one that keeps most of its lost words, or if too little is left of it.
-Each document is compared with that one other at most, however many share its lines.
+Each document is compared with that one other at most, however many share its lines, and the copies of a much-copied
+document are dealt over many tasks.
 
 A document that loses no line always stays as it is, also if it is null, empty or short. Of equally large losses, that
 to the least id counts, and of rows that share this id, the one whose text has the least hash. Repeated rows get the
@@ -25,6 +26,7 @@ from tickerfold.session import materialize
 
 # Two texts that are each 80% similar to one original are at least 60% similar to each other.
 VARIANTS = Banding(percent=60)
+SUSPECTS_PER_PART = 250
 
 
 def remove_boilerplate_and_leftovers(
@@ -63,14 +65,27 @@ def _suspects(lines: DataFrame, unwanted: DataFrame, variants: Banding) -> DataF
 def _variants(docs: DataFrame, suspects: DataFrame, variants: Banding) -> DataFrame:
     """The ``row_key`` of the suspects whose shingles bear the suspicion out."""
     ship_library(docs.sparkSession)
+    pairs = _with_both_texts(docs, suspects)
+    confirmed = pairs.mapInArrow(variants.confirm, pairs.select("src", "dst").schema)
+    return materialize(confirmed.selectExpr("src AS row_key"))
+
+
+def _with_both_texts(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each suspect, ``src``, beside the document that it may vary, ``dst``, with the texts of both.
+
+    Many suspects of one document are hashed into parts, at most one per shuffle partition, and each part gets its text.
+    """
 
     def texts(key: str, wanted: DataFrame) -> DataFrame:
         keyed = docs.select("doc_id", row_key("source").alias("src"), valid_text().alias("text"))
-        return with_findings(keyed, F.col(key), wanted, lambda found: {"dst": found["first_id"]}).dropna(subset="dst")
+        marked = with_findings(keyed, F.col(key), wanted, lambda found: {"dst": found["first_id"], "found": found})
+        return marked.dropna(subset="dst")
 
-    own = texts("src", suspects).selectExpr("src", "dst", "text AS src_text")
-    kept = texts("doc_id", suspects.selectExpr("first_id AS row_key", "first_id").distinct())
-    theirs = first_per_key(kept.selectExpr("dst", "text AS dst_text"), ["dst"], ["xxhash64(dst_text)"])
-    pairs = match(own, theirs, ["dst"], "inner")
-    confirmed = pairs.mapInArrow(variants.confirm, pairs.select("src", "dst").schema)
-    return materialize(confirmed.selectExpr("src AS row_key"))
+    most_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowds = aggregate(suspects, ["first_id"], f"least({most_parts}, 1 + count(*) div {SUSPECTS_PER_PART}) AS n_parts")
+    own = texts("src", match(suspects, crowds, ["first_id"], "inner"))
+    own = own.selectExpr("src", "dst", "text AS src_text", "pmod(xxhash64(src), found.n_parts) AS part")
+    kept = texts("doc_id", crowds.selectExpr("first_id AS row_key", "*")).select("dst", "text", "found.n_parts")
+    theirs = first_per_key(kept, ["dst"], ["xxhash64(text)"])
+    theirs = theirs.selectExpr("dst", "text AS dst_text", "explode(sequence(0, n_parts - 1)) AS part")
+    return match(own, theirs, ["dst", "part"], "inner").drop("part")
