@@ -1,6 +1,7 @@
 """The sweeps equal sums over all segmentations, and the model names the language of unseen documents."""
 
 import math
+import re
 import tracemalloc
 
 import numpy as np
@@ -72,6 +73,34 @@ def test_expected_pieces_weigh_all_segmentations(spark, tiny):
     assert model.expected_pieces(frame(spark, "lang string, word binary, n bigint", *rows)) == pytest.approx(expected)
 
 
+def test_a_whole_fit_and_prediction_equal_those_over_listed_segmentations(spark, monkeypatch):
+    monkeypatch.setattr("tickerfold.llm.language_id.read_ranks", lambda _: PIECES)
+    taught = [("x", "abab, ABA a"), ("y", "bb bba-b"), ("x", "ab ab"), ("y", "bbabb"), ("x", "ab ab"), (None, "aaa")]
+    asked = ["ab", "b A", "bab!bb", "aa 7 ba"]
+
+    def cuts_per_word(text):
+        return [list(segmentations(f" {word}")) for word in re.findall("[ab]+", text.lower())]
+
+    words = [("xy".index(lang), cuts) for lang, text in taught if lang for cuts in cuts_per_word(text)]
+    probabilities = np.full((len(PIECES), 2), 1 / len(PIECES))
+    for _ in range(3):
+        counts = np.zeros_like(probabilities)
+        for lang, cuts in words:
+            weights = [math.prod(probabilities[cut, lang]) for cut in cuts]
+            for cut, weight in zip(cuts, weights):
+                np.add.at(counts[:, lang], cut, weight / sum(weights))
+        probabilities = 0.7 * counts / counts.sum(axis=0) + 0.3 / len(PIECES)
+
+    def verdict(text):
+        likelihoods = (sum(probabilities[cut].prod(axis=0) for cut in cuts) for cuts in cuts_per_word(text))
+        joint = math.prod(likelihoods) * np.bincount([lang for lang, _ in words])
+        return "xy"[joint.argmax()], pytest.approx(joint.max() / joint.sum(), rel=1e-5)
+
+    docs = documents(spark, *({"lang": lang, "text": text} for lang, text in taught))
+    predicted = LanguageModel.fit(docs, "unread", iterations=3, smoothing=0.3).predict(documents(spark, *asked))
+    assert by_id(predicted, "lang_pred", "score") == dict(enumerate(map(verdict, asked)))
+
+
 def test_whole_texts_in_any_script_and_case(spark):
     latin, greek = "aeioklmn", "αεοκλμνπ"
     useless = [(None, "zzz"), ("no", "1"), ("la", None)]

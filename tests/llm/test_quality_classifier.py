@@ -1,11 +1,16 @@
 """The discriminant equals its textbook formula, and tells junk from prose on documents that it has not seen."""
 
+import math
+import re
+import unicodedata
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, physical_plan, prose
+from tests.llm.support import ODD_TEXTS, WORD, by_id, documents, physical_plan, prose
 from tests.support.compare import read_table
 from tests.support.frames import frame
 from tickerfold.llm import quality_classifier, queries
@@ -19,6 +24,41 @@ def labels(spark, *qualities):
     return frame(spark, "doc_id bigint, quality int", *enumerate(qualities))
 
 
+def character_kind(char):
+    for marks, kind in (("!?", "exclamations"), ("#%&*@\\{}", "symbols"), (" \t\n\v\f\r", None)):
+        if char in marks:
+            return kind
+    category = unicodedata.category(char)
+    by_initial = {"N": "digits", "P": "stops", "S": "symbols", "C": "symbols"}
+    return "upper_case" if category == "Lu" else by_initial.get(category[0])
+
+
+def plain_statistics(text):
+    """Every statistic, from the characters, words and lines themselves instead of tables and hashes."""
+    words = WORD.findall(re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
+    trigrams = list(zip(words, words[1:], words[2:]))
+    lines = Counter(line for line in text.split("\n") if line.strip())
+    n_words, n_chars = len(words) + 20, len(text) + 120
+    sizes = {"words": n_words, "word_length": n_chars / n_words, "line_words": n_words / (lines.total() + 1)}
+    shares = {kind: n / n_chars for kind, n in Counter(map(character_kind, text)).items()} | {
+        "repeated_words": (len(words) - len(set(words))) / n_words,
+        "top_word": max(Counter(words).values(), default=0) / n_words,
+        "stutters": sum(word == following for word, following in pairwise(words)) / n_words,
+        "repeated_trigrams": (len(trigrams) - len(set(trigrams))) / n_words,
+        "repeated_lines": sum(len(line) * (n - 1) for line, n in lines.items()) / n_chars,
+    }
+    return [
+        *(math.log(sizes[name]) for name in quality_classifier.SIZES),
+        *(math.asin(math.sqrt(shares.get(name, 0))) for name in quality_classifier.SHARES),
+    ]
+
+
+def test_statistics_equal_plain_counting(sample_dir):
+    stored = [row["text"] for row in read_table(sample_dir, "documents")]
+    texts = [text or "" for text in (*ODD_TEXTS, *GOOD, *BAD, "a b\na b\n\nA B\na b", *stored)]
+    assert statistics(texts) == pytest.approx(np.array(list(map(plain_statistics, texts))))
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_log_odds_equal_the_textbook_formula(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(quality_classifier, "BROADCAST_LABELS", broadcast_limit)
