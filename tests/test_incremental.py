@@ -199,6 +199,20 @@ def test_refreshing_a_company_neither_reads_nor_rewrites_other_buckets(spark, st
     assert tuples(store.read(STOCK_PEERS), "count(*)", "count_if(peer_symbol = 'NEW')") == [(n_edges, 1)]
 
 
+def test_a_merge_meets_the_edges_that_it_imports_and_a_repeat_undoes_nothing(spark, store):
+    edges = frame(spark, "id bigint, symbol string, peer_symbol string", (1, "A", "KEPT"), (2, "A", "MET"))
+    body = json.dumps([{"symbol": peer, "companyName": "Fetched"} for peer in ("MET", "NEW", "A")])
+    answers = responses(spark, {"data_source": "stock_peers", "symbol": "A", "response_id": 1, "body": body})
+    report = peers.merge_lists(store, answers, edges).report
+    assert tuples(report, "n_inserted", "n_updated", "n_skipped") == [(1, 1, 1)]
+
+    before = stored_files(store, STOCK_PEERS)
+    peers.merge_lists(store, answers, edges)
+    assert stored_files(store, STOCK_PEERS) == before
+    names = dict(tuples(store.read(STOCK_PEERS), "peer_symbol", "company_name"))
+    assert names == {"KEPT": None, "MET": "Fetched", "NEW": "Fetched"}
+
+
 def test_a_batch_without_peer_lists_writes_no_edges(spark, store):
     store.append(STOCK_PEERS, frame(spark, "symbol string, peer_symbol string", ("A", "B")))
     before = store.current(STOCK_PEERS)

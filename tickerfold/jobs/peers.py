@@ -12,7 +12,7 @@ from tickerfold.jobs import staging
 from tickerfold.jobs.fetching import archive, fetch
 from tickerfold.operators.keys import aggregate
 from tickerfold.plans import peer_lists, requests
-from tickerfold.session import checkpoint, concurrently
+from tickerfold.session import checkpoint, concurrently, materialize
 from tickerfold.sources.service import Service
 from tickerfold.sources.store import Store
 from tickerfold.tables import STOCK_PEERS, Table, columns
@@ -43,12 +43,16 @@ def upsert_edges(store: Store, lists: DataFrame) -> DataFrame:
     return store.upsert(STOCK_PEERS, peer_lists.edges(lists), unless="response_id = stored.response_id")
 
 
-def merge_lists(store: Store, responses: DataFrame) -> Merge:
-    """Archive the peer responses and upsert their edges, keeping those that are no longer mentioned."""
+def merge_lists(store: Store, responses: DataFrame, imported: DataFrame | None = None) -> Merge:
+    """Archive the peer responses and upsert their edges, keeping those that are no longer mentioned.
+
+    With ``imported`` edges, `import_edges` first starts the table from them, while the responses are being parsed.
+    """
     responses = responses.where(f"data_source = '{PEERS_SOURCE}'")
 
     def merge() -> Merge:
-        lists = peer_lists.fetched_lists(responses)
+        start = [] if imported is None else [partial(import_edges, store, imported)]
+        lists = concurrently(store.spark, [lambda: materialize(peer_lists.fetched_lists(responses)), *start])[0]
         upserted = upsert_edges(store, lists)
         return Merge(upserted, store.append(MERGE_REPORTS, peer_lists.refresh_report(lists, upserted)))
 

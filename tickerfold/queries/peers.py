@@ -60,27 +60,30 @@ def peer_mentions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def refresh_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the fetched peer lists into the stored edges, and return the table with what happened to each edge."""
-    store, log = _store_and_log(spark, data_dir)
-    fetched = jobs.merge_lists(store, log).edges
+    landing, store = Landing(spark, data_dir), Store.scratch(spark)
+    fetched = jobs.merge_lists(store, landing.responses(), landing.peers()).edges
     return with_actions(store.read(STOCK_PEERS), fetched, STOCK_PEERS.key, "updated").drop("response_id")
 
 
 def peer_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the fetched peer lists, and return per company how many listings inserted, updated or were skipped."""
-    return jobs.merge_lists(*_store_and_log(spark, data_dir)).report
+    landing = Landing(spark, data_dir)
+    return jobs.merge_lists(Store.scratch(spark), landing.responses(), landing.peers()).report
 
 
 def replace_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each company's whole peer list by its latest fetched one, and return the table."""
-    store, log = _store_and_log(spark, data_dir)
-    jobs.replace_lists(store, log)
+    landing, store = Landing(spark, data_dir), Store.scratch(spark)
+    jobs.import_edges(store, landing.peers())
+    jobs.replace_lists(store, landing.responses())
     return store.read(STOCK_PEERS).selectExpr("* EXCEPT (response_id)", "response_id IS NOT NULL AS refreshed")
 
 
 def refresh_peers_with_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the peer lists, then fetch and stage each peer's statements and ratios once. Lists the requests."""
-    store, log = _store_and_log(spark, data_dir)
-    jobs.merge_lists(store, log)
+    landing, store = Landing(spark, data_dir), Store.scratch(spark)
+    log = landing.responses()
+    jobs.merge_lists(store, log, landing.peers())
     return jobs.stage_peer_statements(store, RecordedService(log), log)
 
 
@@ -109,9 +112,3 @@ def peer_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_suggestions(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """Peers that each company may be missing, from the peers of its peers."""
     return peer_graph.suggestions(Landing(spark, data_dir).peers(), limit)
-
-
-def _store_and_log(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame]:
-    landing, store = Landing(spark, data_dir), Store.scratch(spark)
-    jobs.import_edges(store, landing.peers())
-    return store, landing.responses()
