@@ -73,6 +73,17 @@ def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame
     The report has one row per table, even an empty one. Its counts come from reading the tables back; counters on the
     writes would count a task twice if it has to be repeated.
     """
+    return _report_load(store, _load_all(store, offered))
+
+
+def load_and_fold(store: Store, offered: Mapping[Dataset, DataFrame], run_date: date) -> DataFrame:
+    """`load_tables`, then `fold_tables`. Returns the load report, which is counted while the fold runs."""
+    report = partial(_report_load, store, _load_all(store, offered))
+    return concurrently(store.spark, [report, partial(fold_tables, store, run_date, list(offered))])[0]
+
+
+def _load_all(store: Store, offered: Mapping[Dataset, DataFrame]) -> list[DataFrame]:
+    """Load the tables side by side. Returns tallies of the rows that each was offered, gained and now holds."""
 
     def load(dataset: Dataset, rows: DataFrame) -> DataFrame:
         is_new = not store.exists(table := dataset.table)
@@ -88,8 +99,12 @@ def load_tables(store: Store, offered: Mapping[Dataset, DataFrame]) -> DataFrame
         counts = [(*row, 0, 0) for row in found] + [(name, 0, 0, 0, 0) for name in by_name]
         return literal_rows(store.spark, columns(string="table_name", bigint="input rejected inserted stored"), counts)
 
+    return concurrently(store.spark, [count_input, *(partial(load, *each) for each in offered.items())])
+
+
+def _report_load(store: Store, tallies: Sequence[DataFrame]) -> DataFrame:
     report = aggregate(
-        union_all(concurrently(store.spark, [count_input, *(partial(load, *each) for each in offered.items())])),
+        union_all(tallies),
         ["table_name"],
         "sum(input) AS n_input",
         "sum(rejected) AS n_rejected",

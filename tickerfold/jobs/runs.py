@@ -109,13 +109,9 @@ def load_files(store: Store, files: DataFrame, run_date: date, datasets: Sequenc
 
 def load_landing(store: Store, landing: Landing, run_date: date, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Load and fold a landing folder's tables. A store without peer lists takes those too. Returns the load report."""
-    report = loading.load_tables(store, {dataset: landing.rows(dataset) for dataset in datasets})
-    loading.fold_tables(store, run_date, datasets)
-    peers.import_edges(store, landing.peers())
-    return report
+    load = partial(loading.load_and_fold, store, {dataset: landing.rows(dataset) for dataset in datasets}, run_date)
+    return concurrently(store.spark, [load, partial(peers.import_edges, store, landing.peers())])[0]
 
 
 def _load_and_fold(store: Store, rows: DataFrame, run_date: date, datasets: Sequence[Dataset]) -> DataFrame:
-    report = loading.load_tables(store, staging.typed_rows(rows, datasets))
-    loading.fold_tables(store, run_date, datasets)
-    return report
+    return loading.load_and_fold(store, staging.typed_rows(rows, datasets), run_date)
