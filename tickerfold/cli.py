@@ -103,6 +103,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.compact_store(Store(spark, args.store), args.run_date, WIDE_DATASETS)
 
 
+def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return maintenance.copy_store(Store(spark, args.store), args.to, args.run_date, WIDE_DATASETS, args.bucket_mb << 20)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.landing)
 
@@ -149,18 +153,22 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = add("compact", _compact, "Merge the small files that appends have left in a store.")
 
+    copy = add("copy", _copy, "Copy a store's current rows to a new one, whose buckets fit their size.")
+    copy.add_argument("--to", required=True, help="root folder of the new store")
+    copy.add_argument("--bucket-mb", type=int, default=maintenance.BUCKET_BYTES >> 20, help="mean size to stay within")
+
     listing = "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
     layout = {"epilog": listing, "formatter_class": argparse.RawDescriptionHelpFormatter}
     query = add("query", _query, "Run a ready-made query on a landing folder.", **layout)
     query.add_argument("name", choices=QUERIES, metavar="name")
 
-    for command in (run, load, show, export, compact):
+    for command in (run, load, show, export, compact, copy):
         command.add_argument("--store", required=True, help="root folder of the store")
     for command in (load, query):
         command.add_argument("--landing", required=True, help="folder of landed Parquet tables")
     for command in (run, load):
         command.add_argument("--buckets", type=int, help="buckets of new tables; by default one per core")
-    for command in (run, load, compact):
+    for command in (run, load, compact, copy):
         command.add_argument("--run-date", type=date.fromisoformat, default=today, help="date of undated documents")
     for command in (run, show):
         command.add_argument("--first-year", type=int, default=requests.YEARS[0])

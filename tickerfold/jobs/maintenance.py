@@ -1,4 +1,4 @@
-"""Merging the small files that frequent appends leave behind. No other job does so on its own."""
+"""Keeping a growing store cheap to use: merging small files, and splitting large buckets. No other job does either."""
 
 from __future__ import annotations
 
@@ -9,15 +9,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tickerfold.datasets import DATASETS, Dataset
-from tickerfold.jobs import loading, peers, price_targets, watchlist
+from tickerfold.jobs import exporting, fetching, loading, peers, price_targets, staging, watchlist
 from tickerfold.operators.keys import aggregate
-from tickerfold.session import concurrently
-from tickerfold.sources.files import FILE_COLUMNS, literal_rows
-from tickerfold.sources.store import Store
+from tickerfold.session import concurrently, planned_bytes
+from tickerfold.sources.files import FILE_COLUMNS, Folder, literal_rows
+from tickerfold.sources.store import Partitions, Store
 from tickerfold.streaming import monitors, targets
-from tickerfold.tables import FETCH_LOG, FINANCIAL_METRICS, TEXT_METRICS, Table, columns, ddl
+from tickerfold.tables import (
+    BUCKET,
+    BUCKET_OF,
+    FETCH_LOG,
+    FINANCIAL_METRICS,
+    STOCK_PEERS,
+    TEXT_METRICS,
+    Table,
+    columns,
+    ddl,
+)
 
 SMALL_FILE_BYTES = 8 << 20
+BUCKET_BYTES = 128 << 20
 
 _APPENDED_TO = (
     FINANCIAL_METRICS,
@@ -33,6 +44,14 @@ _APPENDED_TO = (
     monitors.CURRENT_MARGINS,
     *targets.TABLES,
 )
+_OTHERS = (
+    fetching.RAW_ARCHIVE,
+    staging.STAGED_FILES,
+    staging.SKIPPED_FILES,
+    STOCK_PEERS,
+    loading.LOAD_AUDIT,
+    exporting.METRIC_BAGS,
+)
 
 
 def compact_store(store: Store, run_date: date, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -47,18 +66,61 @@ def compact_store(store: Store, run_date: date, datasets: Sequence[Dataset] = DA
     return literal_rows(store.spark, columns(string="table_name", bigint="n_rewritten"), report)
 
 
+def copy_store(
+    store: Store, root: str, run_date: date, datasets: Sequence[Dataset] = DATASETS, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
+    """Copy the current rows of all tables to a new store at ``root``, and report each one's rows and buckets there.
+
+    Refreshing a company rewrites its buckets, so it gets dearer as they grow. In the copy a table has as many more as
+    bring those of its largest dataset down to ``bucket_bytes`` on average. Superseded generations, CSV exports and the
+    streams' checkpoints stay behind. As in `compact_store`, whatever the fold has not seen yet is folded first.
+    """
+    if Folder(store.spark, root).glob("*"):
+        raise FileExistsError(f"{root} is not empty. Copy a store to a new folder.")
+    loading.fold_tables(store, run_date, datasets)
+
+    def copy(table: Table) -> tuple[str, int, int | None]:
+        if (files := _files(store, table)) is None:
+            return table.name, 0, None
+        n_buckets = _bucket_count(table, files, bucket_bytes) if table.bucket_by else None
+        return table.name, _rewrite(store, Store(store.spark, root, n_buckets), table).count(), n_buckets
+
+    tables = [*(dataset.table.intake for dataset in datasets), *_APPENDED_TO, *_OTHERS]
+    report = concurrently(store.spark, (partial(copy, table) for table in tables))
+    return literal_rows(store.spark, columns(string="table_name", bigint="n_rows", int="n_buckets"), report)
+
+
 def _compact(store: Store, table: Table) -> int:
-    """Rewrite the partitions whose files are small on average, with any columns that other writers have added."""
-    if not (folders := store.current(table)):
+    """Rewrite the partitions whose files are small on average."""
+    if (files := _files(store, table)) is None:
         return 0
-    spark, base = store.spark, {"basePath": f"{store.root}/{table.folder}"}
-    files = spark.read.load(folders, "binaryFile", ddl(FILE_COLUMNS | table.levels), **base)
     sizes = aggregate(files, [f"{table.label} AS label"], "count(*) AS n_files", "avg(length) AS mean_bytes")
     scattered = {row.label for row in sizes.where(f"n_files > 1 AND mean_bytes < {SMALL_FILE_BYTES}").collect()}
     if scattered:
-        found = spark.read.load(store.current(table, scattered), "parquet", mergeSchema=True, **base)
-        extra = found.drop("load_id", "generation", *table.levels, *table.columns)
-        whole = table.with_columns(**dict(extra.dtypes))
-        rows = store.read(whole, scattered)
-        store.replace(whole, rows if table.levels else rows.hint("rebalance"), scattered)
+        _rewrite(store, store, table, scattered)
     return len(scattered)
+
+
+def _files(store: Store, table: Table) -> DataFrame | None:
+    """The ``length`` and the partition of each of a table's current files. An absent or emptied table gives None."""
+    if not (folders := store.current(table)):
+        return None
+    schema, base = ddl(FILE_COLUMNS | table.levels), f"{store.root}/{table.folder}"
+    files = store.spark.read.load(folders, "binaryFile", schema, basePath=base)
+    return files.select("length", *table.levels) if planned_bytes(files) else None
+
+
+def _bucket_count(table: Table, files: DataFrame, bucket_bytes: int) -> int:
+    present = f"max(int(substring_index({BUCKET}, '{BUCKET_OF}', -1)))"
+    needed = f"greatest({present}, ceil(sum(length) / {bucket_bytes})) AS n_buckets"
+    return aggregate(files, table.partition_by, needed).selectExpr("max(n_buckets)").first()[0]
+
+
+def _rewrite(source: Store, target: Store, table: Table, within: Partitions | None = None) -> DataFrame:
+    """Write all or some partitions anew, with any columns that other writers have added to a Parquet table."""
+    if table.file_format == "parquet":
+        reader = source.spark.read.options(mergeSchema=True, basePath=f"{source.root}/{table.folder}")
+        found = reader.parquet(*source.current(table, within))
+        table = table.with_columns(**dict(found.drop("load_id", "generation", *table.levels, *table.columns).dtypes))
+    rows = source.read(table, within)
+    return target.replace(table, rows if table.levels else rows.hint("rebalance"), within)
