@@ -113,6 +113,39 @@ def test_damaged_arc_files_give_what_they_still_hold():
     assert problems(capture) == [None] and problems() == []
 
 
+@given(st.integers(1, 4), st.integers(0, 9999), st.integers(1, 255), st.booleans(), st.booleans())
+def test_a_damaged_gzip_member_costs_only_its_own_record(number, place, flipped, is_cut, is_warc):
+    payloads = [PAGE + random.Random(n).randbytes(200) + b"\x1f\x8b\x08" for n in range(5)]
+    records = arc_records(2, *(("http://a.test/", HEAD + payload) for payload in payloads))
+    members = [gzip.compress(record, mtime=0) for record in (map(render, parsed(*records)) if is_warc else records)]
+    sound = members[number]
+    place = 1 + place % (len(sound) - 1)
+    members[number] = sound[:place] + (b"" if is_cut else bytes([sound[place] ^ flipped]) + sound[place + 1 :])
+    _, *rows = (parse_warc if is_warc else parse_arc)("made-up", unpacked(b"".join(members)))
+
+    found = [row["problem"] or row["payload"] for row in rows]
+    # No checksum covers a member's time stamp or its spare bits, so a flip there is harmless.
+    assert found == [*payloads[: number - 1], "bad_gzip", *payloads[number:]] or (found == payloads and not is_cut)
+
+
+def test_padding_is_no_damage_and_a_file_packed_whole_gives_all_before_its_cut():
+    payloads = [random.Random(n).randbytes(100_000) for n in range(30)]
+    records = arc_records(1, *(("http://a.test/", HEAD + payload) for payload in payloads))
+    padded = parsed(*(gzip.compress(record) + bytes(7) for record in records))
+    assert [row["payload"] for row in padded[1:]] == payloads
+    cut = parsed(gzip.compress(b"".join(records))[:-150_000])
+    assert [row["problem"] or row["payload"] for row in cut[1:]] == [*payloads[:28], "bad_gzip"]
+
+
+def test_a_conversion_reports_a_garbled_capture_and_keeps_those_after_it(spark, tmp_path):
+    captures = ((f"http://a.test/{n}", HEAD + b"page %d" % n) for n in range(3))
+    content = b"".join(gzip.compress(record, compresslevel=0) for record in arc_records(1, *captures))
+    (tmp_path / "a.arc.gz").write_bytes(content.replace(b"page 1", b"rage 1"))
+    assert tuples(convert_archives(spark, str(tmp_path), str(tmp_path / "new")), "problem") == [("bad_gzip",)]
+    blocks = [block for fields, block in written_records(tmp_path / "new") if fields["WARC-Type"] == "response"]
+    assert sorted(blocks) == [HEAD + b"page 0", HEAD + b"page 2"]
+
+
 def test_warc_files_of_other_writers_are_read_and_verified():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
     record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n <a:b>\r\nX: y\r\n z\r\nContent-Length: 3\r\n"

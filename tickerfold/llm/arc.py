@@ -17,12 +17,13 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from gzip import BadGzipFile
 from typing import BinaryIO
 from urllib.parse import quote_from_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerfold.llm.archive_files import GZIP_ERRORS, read_block, read_records, split_http
+from tickerfold.llm.archive_files import read_block, read_records, split_http
 from tickerfold.tables import columns
 
 CAPTURE = columns(
@@ -51,43 +52,46 @@ def parse_arc(archive: str, stream: BinaryIO) -> Iterator[dict]:
     """The records of one file, each with its ``offset`` in the unpacked bytes. Files joined end to end are one file.
 
     Damage is a row with a ``problem``. A record that the end of the file cuts short is ``truncated`` and keeps what it
-    has. The others have no ``record_id``: a ``bad_header``, after which reading goes on at the next sound one, and an
-    ``unknown_version`` or ``bad_gzip``, which end the file. Without a description, a file is taken as version 1.
+    has. The others have no ``record_id``: a ``bad_header`` or ``bad_gzip``, after which reading goes on at the next
+    sound record, and an ``unknown_version``, which ends the file. Without a description, a file is taken as version 1.
     """
-    version, described, offset, is_lost = 1, {}, 0, False
-    try:
-        while line := stream.readline():
-            start, offset = offset, offset + len(line)
+    version, described, is_lost = 1, {}, False
+    while True:
+        start = stream.tell()
+        try:
+            if not (line := stream.readline()):
+                return
             if line.isspace():
                 continue
             is_description = line.startswith(_DESCRIPTION)
             header = parse_header(line, 1 if is_description else version)
-            if header is None:
-                if not is_lost:
-                    yield {"archive": archive, "offset": start, "problem": "bad_header"}
-                is_lost = True
-                continue
-            length = header.pop("length")
+            length = header.pop("length") if header else 0
             block = read_block(stream, length)
-            offset, is_lost = offset + len(block), False
-            record = header | {
-                "archive": archive,
-                "offset": start,
-                "record_id": uuid.uuid5(uuid.NAMESPACE_URL, f"{archive}#{start} {header['url']} {header['date']}").urn,
-                "date": header["date"] or described.get("date", _NO_DATE),
-                "problem": "truncated" if len(block) < length else None,
-            }
-            if is_description:
-                if block[:2] not in (b"1 ", b"2 "):
-                    yield {"archive": archive, "offset": start, "problem": "unknown_version"}
-                    return
-                version, described = int(block[:1]), record
-                yield record | _as_warcinfo(header["url"], block) | {"version": version}
-            else:
-                origin = {"version": version, "warcinfo_id": described.get("record_id")}
-                yield record | _as_capture(record, block) | origin
-    except GZIP_ERRORS:
-        yield {"archive": archive, "offset": offset, "problem": "bad_gzip"}
+        except BadGzipFile:
+            yield {"archive": archive, "offset": start, "problem": "bad_gzip"}
+            is_lost = True
+            continue
+        was_lost, is_lost = is_lost, header is None
+        if is_lost:
+            if not was_lost:
+                yield {"archive": archive, "offset": start, "problem": "bad_header"}
+            continue
+        record = header | {
+            "archive": archive,
+            "offset": start,
+            "record_id": uuid.uuid5(uuid.NAMESPACE_URL, f"{archive}#{start} {header['url']} {header['date']}").urn,
+            "date": header["date"] or described.get("date", _NO_DATE),
+            "problem": "truncated" if len(block) < length else None,
+        }
+        if is_description:
+            if block[:2] not in (b"1 ", b"2 "):
+                yield {"archive": archive, "offset": start, "problem": "unknown_version"}
+                return
+            version, described = int(block[:1]), record
+            yield record | _as_warcinfo(header["url"], block) | {"version": version}
+        else:
+            origin = {"version": version, "warcinfo_id": described.get("record_id")}
+            yield record | _as_capture(record, block) | origin
 
 
 def parse_header(line: bytes, version: int) -> dict | None:

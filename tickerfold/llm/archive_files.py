@@ -9,7 +9,9 @@ import gzip
 import io
 import re
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -21,10 +23,11 @@ from tickerfold.llm.tasks import SLICE_BYTES, ship_library
 from tickerfold.sources.files import Folder
 from tickerfold.tables import Columns, ddl
 
-# What reading a cut-off or garbled gzip stream raises.
-GZIP_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
-
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# Deflate unpacks to about a thousand times its size at most, which bounds what one step can give.
+_PACKED_BYTES_PER_STEP = 8 << 10
+_PADDING = re.compile(rb"\0*")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _RECORDS_PER_BATCH = 2000
 
@@ -73,9 +76,13 @@ def write_records(rows: DataFrame, render: Callable[[dict], bytes], folder: str,
 
 
 def unpacked(content: bytes) -> BinaryIO:
-    """The bytes of a file, decompressed as they are read if they start like gzip."""
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream
+    """The bytes of a file, decompressed as they are read if they start like gzip.
+
+    A read that meets damaged members raises ``BadGzipFile``, and the next one goes on at the first sound member after
+    them. A member that the end of the file cuts off gives what it has. A garbled one withholds its last `SLICE_BYTES`
+    or so, which for a member that holds one ordinary record is all of it.
+    """
+    return io.BufferedReader(_GzipMembers(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
@@ -95,6 +102,70 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block[: end.end()], block[end.end() :]) if end else (block, b"")
 
 
+class _GzipMembers(io.RawIOBase):
+    """`_inflated` as a stream."""
+
+    def __init__(self, content: bytes) -> None:
+        self._slices = (part for part in _inflated(content) if part != b"")
+        self._rest, self._n_read = memoryview(b""), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._n_read
+
+    def readinto(self, buffer: memoryview) -> int:
+        if not self._rest:
+            if (part := next(self._slices, b"")) is None:
+                raise gzip.BadGzipFile(f"Damaged member after {self._n_read} unpacked bytes")
+            self._rest = memoryview(part)
+        size = min(len(buffer), len(self._rest))
+        buffer[:size], self._rest = self._rest[:size], self._rest[size:]
+        self._n_read += size
+        return size
+
+
+def _inflated(content: bytes) -> Iterator[bytearray | None]:
+    """The bytes of all gzip members in slices, with None in place of each run of damaged ones."""
+    start = 0
+    while (start := _PADDING.match(content, start).end()) < len(content):
+        held = bytearray()
+        try:
+            for data, end in _member(content, start):
+                if len(held) >= SLICE_BYTES:
+                    yield held
+                    held = bytearray()
+                held += data
+            yield held
+        except (EOFError, zlib.error) as damage:
+            end = _next_sound_member(content, start)
+            if isinstance(damage, EOFError) and end == len(content):
+                yield held
+            yield None
+        start = end
+
+
+def _member(content: bytes, start: int) -> Iterator[tuple[bytes, int]]:
+    """The bytes of the gzip member at ``start`` step by step, each time with the place reached in ``content``."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    while not inflater.eof:
+        if not (packed := content[start : start + _PACKED_BYTES_PER_STEP]):
+            raise EOFError
+        data = inflater.decompress(packed)
+        start += len(packed) - len(inflater.unused_data)
+        yield data, start
+
+
+def _next_sound_member(content: bytes, start: int) -> int:
+    """Where the first member after ``start`` begins that fits its checksum, or else the end of ``content``."""
+    while (start := content.find(_GZIP_MAGIC, start + 1)) >= 0:
+        with suppress(EOFError, zlib.error):
+            deque(_member(content, start), maxlen=0)
+            return start
+    return len(content)
+
+
 def _batches(records: Iterable[dict], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, n_bytes = [], 0
     for record in records:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator, Sequence
+from gzip import BadGzipFile
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerfold.llm.archive_files import GZIP_ERRORS, read_block, read_records, split_http, write_records
+from tickerfold.llm.archive_files import read_block, read_records, split_http, write_records
 from tickerfold.operators.keys import first_per_key, match, union_all
 from tickerfold.tables import columns
 
@@ -86,11 +87,11 @@ def parse_warc(archive: str, stream: BinaryIO) -> Iterator[dict]:
     A revisit has no payload, and keeps the digest that it declares. The ``problem`` of a record is ``truncated`` or a
     ``bad_digest``. A ``bad_header`` and ``bad_gzip`` are rows of their own, as in `arc.parse_arc`.
     """
-    start, is_lost = 0, False
-    try:
-        while True:
-            start, line = stream.tell(), stream.readline()
-            if not line:
+    is_lost = False
+    while True:
+        start = stream.tell()
+        try:
+            if not (line := stream.readline()):
                 return
             if line.isspace():
                 continue
@@ -101,8 +102,9 @@ def parse_warc(archive: str, stream: BinaryIO) -> Iterator[dict]:
                 yield record | _measured(record, read_block(stream, int(length)))
             elif not was_lost:
                 yield {"archive": archive, "offset": start, "problem": "bad_header"}
-    except GZIP_ERRORS:
-        yield {"archive": archive, "offset": start, "problem": "bad_gzip"}
+        except BadGzipFile:
+            yield {"archive": archive, "offset": start, "problem": "bad_gzip"}
+            is_lost = True
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
