@@ -10,12 +10,12 @@ import pytest
 from tests.llm.support import by_id, documents, prose
 from tests.support.compare import read_table
 from tests.support.frames import frame
-from tickerfold.llm import queries
+from tickerfold.llm import language_id, queries
 from tickerfold.llm.language_id import LanguageModel
-from tickerfold.llm.vocabulary import vocabulary_file
+from tickerfold.llm.vocabulary import read_ranks, vocabulary_file
 
 PIECES = [" ", "a", "b", " a", "ab", "ba", "aba", " ab", "bb"]
-WORDS = ["a", "abab", "bbabab", "ababababa"]
+WORDS = ["a", "abab", "bbabab", "ababababa", "aabaaabbaa"]
 
 
 def segmentations(text):
@@ -37,7 +37,9 @@ def fit(spark, *rows):
     return LanguageModel.fit(docs, vocabulary_file(queries.MULTILINGUAL_RANKS), iterations=2)
 
 
-def test_a_likelihood_is_the_sum_over_all_segmentations(tiny):
+@pytest.mark.parametrize("stretch_bytes", [1, 3, 128])
+def test_a_likelihood_is_the_sum_over_all_segmentations(tiny, monkeypatch, stretch_bytes):
+    monkeypatch.setattr(language_id, "_STRETCH_BYTES", stretch_bytes)
     model, probabilities = tiny
     expected = [sum(probabilities[cut].prod(axis=0) for cut in segmentations(f" {word}")) for word in WORDS]
     assert model.log_likelihoods([word.encode() for word in WORDS]) == pytest.approx(np.log(expected))
@@ -62,7 +64,22 @@ def test_memory_does_not_grow_with_bytes_times_languages(word_bytes):
     assert found[-1, 7] == pytest.approx(sums[-1], rel=1e-12)
 
 
-def test_expected_pieces_weigh_all_segmentations(spark, tiny):
+def test_a_megabyte_without_separators_is_swept_in_short_stretches_with_the_same_score(monkeypatch):
+    chance, pieces = np.random.default_rng(2), list(read_ranks(vocabulary_file(queries.MULTILINGUAL_RANKS)))
+    model = LanguageModel(pieces, ["x", "y"], np.zeros(2), np.log(chance.dirichlet(np.ones(len(pieces)), 2).T))
+    word = "".join(map(chr, chance.integers(0x4E00, 0x9FA5, 350_000))).encode()
+    stretches, _ = model._stretches([word])
+    assert "".join(stretches).encode("latin-1") == b" " + word and max(map(len, stretches)) < 256
+
+    whole, opening = model.log_likelihoods([word, word[:30_000]])
+    assert whole == pytest.approx(35 * opening, rel=0.02)
+    monkeypatch.setattr(language_id, "_STRETCH_BYTES", len(word))
+    assert opening == pytest.approx(model.log_likelihoods([word[:30_000]])[0], rel=1e-12)
+
+
+@pytest.mark.parametrize("stretch_bytes", [2, 128])
+def test_expected_pieces_weigh_all_segmentations(spark, tiny, monkeypatch, stretch_bytes):
+    monkeypatch.setattr(language_id, "_STRETCH_BYTES", stretch_bytes)
     model, probabilities = tiny
     rows = [("xy"[n % 2], word.encode(), n + 1) for n, word in enumerate(WORDS)]
     expected = np.zeros_like(probabilities)

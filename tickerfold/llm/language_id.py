@@ -37,6 +37,8 @@ _SEPARATORS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord
 _WORD_END = "Ā"
 # Bytes of words, times languages, that are scored at once.
 _CELLS_PER_BLOCK = 1 << 22
+# A sweep takes a step per byte of its longest word, so longer ones are swept in stretches side by side.
+_STRETCH_BYTES = 128
 
 
 @dataclass
@@ -87,10 +89,11 @@ class LanguageModel:
 
     def log_likelihoods(self, words: Sequence[bytes]) -> np.ndarray:
         """A row per word with its log likelihood in each language. A word is read with a space before it."""
-        n_cells = np.cumsum([len(word) + 2 for word in words], dtype=np.int64) * len(self.languages)
-        found = np.empty((len(words), len(self.languages)))
-        for start, stop in pairwise([*np.flatnonzero(np.diff(n_cells // _CELLS_PER_BLOCK, prepend=-1)), len(words)]):
-            found[start:stop] = self._lattice(words[start:stop]).totals(self.log_probabilities)
+        stretches, owners = self._stretches(words)
+        n_cells = np.cumsum([len(stretch) + 1 for stretch in stretches], dtype=np.int64) * len(self.languages)
+        found = np.zeros((len(words), len(self.languages)))
+        for start, stop in pairwise([*np.flatnonzero(np.diff(n_cells // _CELLS_PER_BLOCK, prepend=-1)), len(owners)]):
+            np.add.at(found, owners[start:stop], self._lattice(stretches[start:stop]).totals(self.log_probabilities))
         return found
 
     def _classify(self, texts: pa.StringArray) -> list[np.ndarray]:
@@ -111,21 +114,36 @@ class LanguageModel:
         weights = self.log_probabilities.reshape(-1, 1)
         expected = np.zeros(len(weights))
         for rows in (batch[part] for batch in batches for part in slices(batch["word"])):
-            lattice = self._lattice(rows["word"].to_numpy(zero_copy_only=False))
-            languages = pc.index_in(rows["lang"], pa.array(self.languages)).to_numpy()
+            stretches, owners = self._stretches(rows["word"].to_numpy(zero_copy_only=False))
+            lattice = self._lattice(stretches)
+            languages = pc.index_in(rows["lang"], pa.array(self.languages)).to_numpy()[owners]
             cells = lattice.pieces * len(self.languages) + languages[lattice.words]
             forward, backward = lattice.sweep(weights, cells), lattice.sweep(weights, cells, backward=True)
             through = forward[lattice.starts] + weights[cells] + backward[lattice.ends]
             shares = np.exp(through - forward[lattice.last_nodes[lattice.words]])[:, 0]
-            np.add.at(expected, cells, shares * rows["n"].to_numpy()[lattice.words])
+            np.add.at(expected, cells, shares * rows["n"].to_numpy()[owners][lattice.words])
         used = np.flatnonzero(expected)
         yield pa.record_batch({"cell": used, "expected": expected[used]})
 
-    def _lattice(self, words: Sequence[bytes]) -> _Lattice:
-        text = "".join(f" {word.decode('latin-1')}{_WORD_END}" for word in words)
+    def _stretches(self, words: Sequence[bytes]) -> tuple[list[str], np.ndarray]:
+        """Each word after a space, in Latin-1 and in several stretches if long, and the word that each comes from."""
+        texts = (f" {word.decode('latin-1')}" for word in words)
+        per_word = [self._cut(text) if len(text) > _STRETCH_BYTES else (text,) for text in texts]
+        return list(chain.from_iterable(per_word)), np.repeat(np.arange(len(words)), list(map(len, per_word)))
+
+    def _cut(self, text: str) -> list[str]:
+        """Cut only where no piece reaches across. Every segmentation does too, so the stretches' sums multiply."""
+        lattice = self._lattice([text])
+        opened, closed = (np.bincount(nodes, minlength=len(text) + 1) for nodes in (lattice.starts + 1, lattice.ends))
+        free = np.flatnonzero(np.cumsum(opened - closed)[:-1] == 0)
+        starts = free[np.diff(free // _STRETCH_BYTES, prepend=-1) > 0]
+        return [text[start:stop] for start, stop in pairwise([*starts, len(text)])]
+
+    def _lattice(self, words: Sequence[str]) -> _Lattice:
+        text = _WORD_END.join(words)
         matches = np.fromiter(chain.from_iterable(self._matcher.iter(text)), np.int64).reshape(-1, 2)
         ends, pieces = matches[:, 0] + 1, matches[:, 1]
-        n_nodes = np.fromiter(map(len, words), np.int64) + 2
+        n_nodes = np.fromiter(map(len, words), np.int64) + 1
         last_nodes = np.cumsum(n_nodes) - 1
         starts = ends - self._piece_lengths[pieces]
         return _Lattice(last_nodes - n_nodes + 1, last_nodes, np.searchsorted(last_nodes, ends), starts, ends, pieces)
