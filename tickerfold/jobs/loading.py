@@ -121,7 +121,7 @@ def append_financial_facts(store: Store, by_type: Mapping[str, DataFrame], valua
     Stored keys are read only for the metric types and years that the rows touch.
     """
     stored = store.read(FINANCIAL_METRICS, _touched(store, by_type)) if store.exists(FINANCIAL_METRICS) else None
-    return store.append(FINANCIAL_METRICS, facts.fold_financial(by_type, valuations, stored))
+    return store.append(FINANCIAL_METRICS.clustered, facts.fold_financial(by_type, valuations, stored, clustered=True))
 
 
 def append_valued_facts(store: Store, by_type: Mapping[str, DataFrame]) -> DataFrame:
@@ -131,7 +131,7 @@ def append_valued_facts(store: Store, by_type: Mapping[str, DataFrame]) -> DataF
         touched = _touched(store, by_type)
         stored, years = store.read(FINANCIAL_METRICS, touched), {label.rpartition("/")[2] for label in touched}
     valuations = Valuations(store.read(ENTERPRISE_VALUES.table, years), store.read(CASH_FLOW_MODELS.table, years))
-    return store.append(FINANCIAL_METRICS, facts.fold_financial(by_type, valuations, stored))
+    return store.append(FINANCIAL_METRICS.clustered, facts.fold_financial(by_type, valuations, stored, clustered=True))
 
 
 def append_text_facts(store: Store, by_type: Mapping[str, DataFrame], run_date: date) -> DataFrame:
@@ -143,7 +143,7 @@ def append_text_facts(store: Store, by_type: Mapping[str, DataFrame], run_date:
     if store.exists(TEXT_METRICS):
         stored = store.read(TEXT_METRICS, store.partitions_of(TEXT_METRICS, facts.documents(by_type, run_date)))
         undated = store.read(TEXT_METRICS).where("is_undated")
-    return store.append(TEXT_METRICS, facts.fold_text(by_type, run_date, stored, undated))
+    return store.append(TEXT_METRICS.clustered, facts.fold_text(by_type, run_date, stored, undated, clustered=True))
 
 
 def report_fold(store: Store, by_type: Mapping[str, DataFrame], appended: DataFrame) -> DataFrame:

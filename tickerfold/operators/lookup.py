@@ -5,24 +5,23 @@ Both operators first reduce a company to one entry per day, so the calendar boun
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
-from tickerfold.operators.keys import aggregate, match, union_all, window
+from tickerfold.operators.keys import aggregate, cluster, match, union_all, window
 
 
-def nearest_in_year(rows: DataFrame, **candidates: DataFrame) -> DataFrame:
+def nearest_in_year(rows: DataFrame, sort_by: Sequence[str] = (), **candidates: DataFrame) -> DataFrame:
     """Per named set of candidates, add a struct with the ``date`` and values of each row's best-dated one, or null.
 
     A candidate of the same day beats one of the same month, which beats one of the same year. Within a tier the
     nearest wins, then the earlier. A match may lie ahead but never in another year, and wins even if its values are
     null. Candidates must be unique by ``symbol`` and ``date``, which limits a company's year to 366 of them. All
-    lookups join on the same key, so ``rows`` is shuffled once at most.
+    lookups join on the same key, so ``rows`` is shuffled once at most. With ``sort_by``, that shuffle is a `cluster` by
+    ``year(date)`` and symbol, and rows come back sorted by those and then by ``sort_by``, for a later window to use.
     """
-    joined = rows.selectExpr("*", "year(date) AS _year")
-    for name, offered in candidates.items():
-        fields = ", ".join(["date", *(field for field in offered.columns if field not in ("symbol", "date"))])
-        by_year = aggregate(offered, ["symbol", "year(date) AS _year"], f"collect_list(struct({fields})) AS {name}")
-        joined = joined.join(by_year, ["symbol", "_year"], "left")
+    joined = _gather_years(rows, candidates, sort_by) if sort_by else _join_years(rows, candidates)
     closeness = """candidate -> struct(month(candidate.date) <> month(date) AS other_month,
         abs(datediff(candidate.date, date)) AS days_off, candidate AS picked)"""
     return joined.selectExpr(
@@ -46,6 +45,31 @@ def least_from(rows: DataFrame, events: DataFrame, name: str) -> DataFrame:
     return _as_of(rows, events, name, "min", "day DESC")
 
 
+def _join_years(rows: DataFrame, candidates: Mapping[str, DataFrame]) -> DataFrame:
+    """``rows`` with an array per set of candidates: those of the row's company and year."""
+    joined = rows.selectExpr("*", "year(date) AS _year")
+    for name, offered in candidates.items():
+        by_year = aggregate(offered, ["symbol", "year(date) AS _year"], f"collect_list({_entry(offered)}) AS {name}")
+        joined = joined.join(by_year, ["symbol", "_year"], "left")
+    return joined
+
+
+def _gather_years(rows: DataFrame, candidates: Mapping[str, DataFrame], sort_by: Sequence[str]) -> DataFrame:
+    """The same arrays. A join cannot work on ranges, so the candidates travel among the rows."""
+    entries = (
+        offered.dropna(subset=["symbol", "date"]).selectExpr("symbol", "date", f"{_entry(offered)} AS {name}")
+        for name, offered in candidates.items()
+    )
+    together = cluster(union_all([rows.selectExpr("*", "true AS _is_row"), *entries]), ["year(date)"], ["symbol"])
+    whole_year = window(["year(date)", "symbol"], sort_by, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    arrays = (f"collect_list({name}) {whole_year} AS {name}" for name in candidates)
+    return together.selectExpr(*rows.columns, "_is_row", *arrays).where("_is_row")
+
+
+def _entry(offered: DataFrame) -> str:
+    return f"struct({', '.join(['date', *(field for field in offered.columns if field not in ('symbol', 'date'))])})"
+
+
 def _as_of(rows: DataFrame, events: DataFrame, name: str, pick: str, order: str) -> DataFrame:
     """Answer once per distinct company and day, then hand the answers out by an equi-join."""
     day = ["symbol", "day"]

@@ -12,7 +12,7 @@ from tickerfold.functions import bags, ratios
 from tickerfold.functions.literals import is_among, literal, literals
 from tickerfold.functions.periods import fiscal_quarter
 from tickerfold.operators.conform import cast_columns, cell, in_declared_types
-from tickerfold.operators.keys import first_per_key, match, new_rows, union_all
+from tickerfold.operators.keys import contenders, first_per_key, match, new_rows, union_all
 from tickerfold.plans.valuation import Valuations
 from tickerfold.tables import FACT_KEY, LINEAGE, arrival_order, columns
 
@@ -37,12 +37,16 @@ _ROLE_COLUMNS = {name for roles in _TEXT_ROLES.values() for names in roles.value
 
 
 def fold_financial(
-    by_type: Mapping[str, DataFrame], valuations: Valuations | None = None, stored: DataFrame | None = None
+    by_type: Mapping[str, DataFrame],
+    valuations: Valuations | None = None,
+    stored: DataFrame | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
     """One fact per company, date and metric type, from its earliest row, leaving out the keys of ``stored``.
 
     A row's measures go into the bag ``metric_values`` and its leftover fields into ``attributes``. With
     ``valuations``, statements and ratios also get the derived metrics. Stored facts are dropped before that.
+    If ``clustered``, one shuffle picks the rows, finds their valuations and groups them by year, ready to be written.
     """
     enriched = {kind: rows for kind, rows in by_type.items() if valuations and kind in ENRICHED_TYPES}
     plain = {kind: rows for kind, rows in by_type.items() if kind not in enriched}
@@ -52,7 +56,15 @@ def fold_financial(
         known = None if stored is None else stored.where(is_among("metric_type", group))
         if lookup and stored is not None:
             lookup = lookup.near(rows)
-        return _pack_facts(new_rows(rows, known, FACT_KEY, arrival_order(rows.columns)), group, lookup)
+        order, years = arrival_order(rows.columns), ["year(date)"] if clustered else []
+        if not lookup:
+            firsts = new_rows(rows, known, FACT_KEY, order, years)
+        elif clustered:
+            valued = lookup.attach(contenders(rows, known, FACT_KEY, order), sort_by=["date", "metric_type", *order])
+            firsts = first_per_key(valued, [*years, *FACT_KEY], order)
+        else:
+            firsts = lookup.attach(new_rows(rows, known, FACT_KEY, order))
+        return _pack_facts(firsts, group, is_valued=bool(lookup))
 
     return union_all(fold(group, lookup) for group, lookup in ((enriched, valuations), (plain, None)) if group)
 
@@ -61,23 +73,28 @@ def corrections(by_type: Mapping[str, DataFrame]) -> DataFrame:
     """The latest row of each key as a whole fact, to replace the stored one. Nothing is derived."""
     rows = _unpacked_facts(by_type)
     newest = first_per_key(rows, FACT_KEY, [f"{name} DESC" for name in arrival_order(rows.columns)])
-    return _pack_facts(newest, by_type, None)
+    return _pack_facts(newest, by_type, is_valued=False)
 
 
 def fold_text(
-    by_type: Mapping[str, DataFrame], run_date: date, stored: DataFrame | None = None, undated: DataFrame | None = None
+    by_type: Mapping[str, DataFrame],
+    run_date: date,
+    stored: DataFrame | None = None,
+    undated: DataFrame | None = None,
+    clustered: bool = False,
 ) -> DataFrame:
     """One document per company, day and type, from its earliest row, leaving out the keys of ``stored``.
 
     A document without a fiscal year takes that of its date. One without any date is known by its origin: if it is
     among the stored facts that came ``undated``, a later run does not store it again under its own date.
+    If ``clustered``, the shuffle that picks the documents also groups them by year, ready to be written.
     """
     offered = documents(by_type, run_date)
     origin = arrival_order(offered.columns)
     if undated is not None:
         unseen = match(offered.where("is_undated"), undated, ["symbol", "metric_type", *origin], "left_anti")
         offered = offered.where("NOT is_undated").unionByName(unseen)
-    return new_rows(offered, stored, FACT_KEY, origin).selectExpr(
+    return new_rows(offered, stored, FACT_KEY, origin, ["year(date)"] if clustered else []).selectExpr(
         "* EXCEPT (fiscalyear)",
         "coalesce(fiscalyear, year(date)) AS fiscalyear",
         f"{fiscal_quarter('period')} AS fiscalquarter",
@@ -145,17 +162,16 @@ def _unpacked_facts(by_type: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(reshape(kind, rows) for kind, rows in by_type.items())
 
 
-def _pack_facts(facts: DataFrame, by_type: Mapping[str, DataFrame], valuations: Valuations | None) -> DataFrame:
+def _pack_facts(facts: DataFrame, by_type: Mapping[str, DataFrame], is_valued: bool) -> DataFrame:
     def names_of(chosen: Callable[[DataFrame], list[str]]) -> str:
         by_kind = ", ".join(f"{literal(kind)}, array({literals(chosen(rows))})" for kind, rows in by_type.items())
         return f"CAST(map({by_kind}) AS map<string,array<string>>)[metric_type]"
 
     names, values = names_of(_measures), "measures"
-    if valuations:
+    if is_valued:
         derived = ratios.derived_metrics(facts.columns)
         names = f"concat({names}, array({literals(derived)}))"
         values = f"concat({values}, array({', '.join(derived.values())}))"
-        facts = valuations.attach(facts)
     return facts.selectExpr(
         *FACT_KEY,
         *_CONTEXT,

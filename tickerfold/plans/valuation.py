@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,10 +40,11 @@ class Valuations:
         tables = (self.enterprise_values, self.cash_flow_models)
         return Valuations(*(narrow(table, batch, ["symbol"]) for table in tables))
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         """Add the structs ``ev`` and ``dcf``, each picked on its own: same day, else same month, else same year."""
         return nearest_in_year(
             rows,
+            sort_by,
             ev=_candidates(self.enterprise_values, *MARKET_FIELDS, "stockprice"),
             dcf=_candidates(self.cash_flow_models, "dilutedsharesoutstanding"),
         )

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickerfold.operators.keys import first_per_key
+from tickerfold.operators.keys import first_per_key, same_companies
+from tickerfold.session import is_tiny
 from tickerfold.tables import REQUEST_KEY
 
 MAX_CONCURRENCY = 1000
@@ -57,10 +58,12 @@ class RecordedService:
     def answer(self, requests: DataFrame) -> DataFrame:
         """See `Service.answer`. Picking and joining share one struct key, so bodies are shuffled only once.
 
-        They are never broadcast: bodies compress so well that the size of the log says little about theirs.
+        They are never broadcast: bodies compress so well that the size of the log says little about theirs. If the
+        requests are about few companies, only the bodies of those are shuffled.
         """
         request = f"struct({', '.join(REQUEST_KEY)}) AS request"
-        logged = self.log.selectExpr(request, "response_id", "fetched_at", "status", "body", "string(NULL) AS error")
+        log = self.log if is_tiny(self.log) else same_companies(self.log, requests)
+        logged = log.selectExpr(request, "response_id", "fetched_at", "status", "body", "string(NULL) AS error")
         latest = first_per_key(logged, ["request"], ["response_id DESC"])
         return requests.selectExpr("*", request).join(latest.hint("merge"), "request", "left").drop("request")
 
